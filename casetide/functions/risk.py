@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetide.functions.numeric import floor_at, min_max_scale
+from casetide.functions.numeric import floor_at, latest_known, min_max_scale
 
 LOW, MEDIUM, HIGH = LABELS = ("Low", "Medium", "High")
 
@@ -88,6 +88,12 @@ def label_color(label: Column, colors: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(text) for pair in colors.items() for text in pair)), label)
 
 
+def latest_label(label: Column, date: Column) -> Column:
+    """Aggregate: the latest non-null label. It goes by number, as text would rule out hash aggregation."""
+    labels = F.lit(list(LABELS))
+    return F.try_element_at(labels, latest_known(F.array_position(labels, label), date).cast("int"))
+
+
 def label_counts(label: Column) -> list[Column]:
     """Aggregates ``high_risk_count``, ``medium_risk_count`` and ``low_risk_count``."""
     return [F.count_if(label == name).alias(f"{name.lower()}_risk_count") for name in reversed(LABELS)]

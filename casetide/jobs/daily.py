@@ -10,7 +10,7 @@ from casetide.jobs.ingest import load_csv_folder
 from casetide.jobs.summary import SUMMARY_COUNTS, read_summary, write_summary
 from casetide.models.regressors import BOOSTED, FOREST, LINEAR, compare_models, fit_regressors, predict_all
 from casetide.models.store import ModelStore
-from casetide.models.training import TEST, TRAIN, side, training_table, with_position
+from casetide.models.training import sides, training_table, with_position
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, feature_ranking
 from casetide.operators.alerts import SPIKE_THRESHOLD, spike_alerts
 from casetide.operators.features import with_trend_features
@@ -51,7 +51,7 @@ def run_daily(
     scored = stored("scored", files, lambda: with_risk(with_trend_features(panel)))
     alerts = stored("alerts", f"{files} above {threshold}", lambda: spike_alerts(scored, threshold))
     training = stored("training", files, lambda: with_position(training_table(scored)).drop("position"))
-    train, test = side(training, TRAIN), side(training, TEST)
+    train, test = sides(training)
 
     fitted = f"{files} with {trees}"
     store = ModelStore(spark, f"{output_folder}/models")
@@ -74,13 +74,9 @@ def run_report(spark: SparkSession, output_folder: str) -> DataFrame:
     def table(name: str) -> DataFrame:
         return Table(spark, f"{output_folder}/{name}").read()
 
-    training, metrics = table("training"), table("metrics")
-    sizes = {
-        "panel_rows": table("panel"),
-        "feature_rows": table("scored"),
-        "train_rows": side(training, TRAIN),
-        "test_rows": side(training, TEST),
-    }
+    train, test = sides(table("training"))
+    metrics = table("metrics")
+    sizes = {"panel_rows": table("panel"), "feature_rows": table("scored"), "train_rows": train, "test_rows": test}
     scores = {"linear_r2": LINEAR, "forest_r2": FOREST, "boosted_r2": BOOSTED}
     return read_summary(spark, f"{output_folder}/{SUMMARY_FILE}").select(
         *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in sizes.items()),

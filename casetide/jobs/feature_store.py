@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import month_of
 from casetide.keys import LOCATION, in_date_order
 from casetide.operators.features import FEATURE_SCHEMA, LOOKBACK_ROWS, with_trend_features
 from casetide.operators.panel import accumulate
@@ -16,7 +17,7 @@ from casetide.operators.reports import (
     with_change,
 )
 from casetide.storage.scratch import cached, materialize
-from casetide.storage.table import Table, month_of
+from casetide.storage.table import Table
 
 # The partition of each location's newest report. It sorts after every month.
 _IN_FORCE = "open"

@@ -7,7 +7,7 @@ from casetide.keys import Keys
 from casetide.operators.reports import invalid_reports, valid_reports
 from casetide.operators.wide_csv import accepted_panel, check_lines, rejected_lines
 from casetide.sources.csv_files import read_lines
-from casetide.storage.scratch import cached
+from casetide.storage.scratch import cached, scratch_scope
 from casetide.storage.table import Table
 
 
@@ -18,7 +18,7 @@ def load_csv_folder(spark: SparkSession, input_folder: str, output_folder: str,
     """
     panel = Table(spark, f"{output_folder}/panel")
     if not panel.is_at(batch):
-        with cached(check_lines(read_lines(spark, input_folder), ["file"])) as checked:
+        with scratch_scope(spark), cached(check_lines(read_lines(spark, input_folder), ["file"])) as checked:
             Table(spark, f"{output_folder}/quarantine").replace(rejected_lines(checked), batch)
             panel.replace(accepted_panel(checked).orderBy("country", "date"), batch)
     return panel.read()

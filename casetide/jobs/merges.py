@@ -10,11 +10,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import month_of
 from casetide.operators.alerts import SPIKE_THRESHOLD, spike_alerts
 from casetide.operators.features import with_trend_features
 from casetide.operators.releases import release_dates, release_panel
 from casetide.operators.reports import CURRENT_REPORT_SCHEMA, current_reports, valid_reports
-from casetide.storage.table import Table, month_of
+from casetide.storage.table import Table
 
 _DAY = ["country", "date"]
 _COUNT_HISTORY_SCHEMA = (

@@ -58,6 +58,11 @@ def side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
 
 
+def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the held-out rows."""
+    return side(rows, TRAIN), side(rows, TEST)
+
+
 def with_position(training: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     """Add each row's ``position`` by country and date, and the ``split`` that holds out the last ones.
 

@@ -55,11 +55,12 @@ def delay_quantiles(reports: DataFrame, accuracy: int = 1000) -> DataFrame:
     delay = F.col("published_at") - F.col("report_date").cast("timestamp_ntz")
     hours = delay.cast("decimal(18, 6)").cast("double") / 3600
     once = valid_reports(reports).select("report_id", "country", hours.alias("hours")).distinct()
-    groups = once.rollup("country").agg(
+    measures = [
         F.count("*").alias("reports"),
         F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy).alias("quantiles"),
         F.max("hours").alias("max_hours"),
-    )
+    ]
+    groups = once.groupBy("country").agg(*measures).unionByName(once.agg(*measures), allowMissingColumns=True)
     quantiles = [F.col("quantiles")[index].alias(f"p{share}_hours") for index, share in enumerate((50, 90, 99))]
     return groups.where(F.col("reports") > 0).select("country", "reports", *quantiles, "max_hours")
 

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetide.functions.numeric import latest_known
-from casetide.functions.risk import label_counts
+from casetide.functions.risk import label_counts, latest_label
 from casetide.keys import RELEASE_COUNTRY
 from casetide.operators.alerts import SPIKE_THRESHOLD, with_z_scores
 from casetide.operators.features import with_trend_features
@@ -78,7 +77,7 @@ def risk_counts(panels: DataFrame, threshold: float = SPIKE_THRESHOLD) -> DataFr
         with_z_scores(_scored(panels), RELEASE_COUNTRY)
         .groupBy(*RELEASE_COUNTRY)
         .agg(
-            latest_known(F.col("risk_label"), F.col("date")).alias("risk_label"),
+            latest_label(F.col("risk_label"), F.col("date")).alias("risk_label"),
             F.count_if(F.col("z_score") > threshold).alias("alerts"),
         )
     )

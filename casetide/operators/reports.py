@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import in_utc
 from casetide.keys import LOCATION, earlier_rows, in_date_order, rows_so_far, whole_series
 from casetide.operators.panel import accumulate, has_country
 
@@ -36,9 +37,7 @@ def delay_days() -> Column:
 
 def published_before(moment: dt.datetime) -> Column:
     """Whether a report was out before ``moment``, which is read as UTC unless it has a zone."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.col("published_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.col("published_at") < F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
@@ -55,14 +54,25 @@ def invalid_reports(reports: DataFrame) -> DataFrame:
     return invalid.groupBy(*invalid.columns).agg(F.count("*").alias("deliveries"))
 
 
-def last_published() -> Column:
+def last_published(among: Column | None = None) -> Column:
     """Aggregate: the report published last, the one with the greater id within the same instant."""
-    return F.max(F.struct("published_at", "report_id", "confirmed"))
+    report = F.struct("published_at", "report_id", "confirmed")
+    return F.max(report if among is None else F.when(among, report))
+
+
+def location_day() -> list[Column | str]:
+    """The grouping keys of a location's day.
+
+    Picking a report sorts by these keys. Leading them with a number lets the sort do without
+    comparing names, and leaves each location's days in order for the window that follows.
+    """
+    number = F.shiftleft(F.hash(*LOCATION).cast("bigint"), 31) + F.unix_date("report_date")
+    return [number.alias("sort_key"), *LOCATION, "report_date"]
 
 
 def current_reports(valid: DataFrame) -> DataFrame:
     """The report that stands for each location and day, however often it was repeated or revised."""
-    current = valid.groupBy(*LOCATION, "report_date").agg(last_published().alias("current"))
+    current = valid.groupBy(*location_day()).agg(last_published().alias("current"))
     return current.select(*LOCATION, "report_date", "current.*").select(*CURRENT_REPORT_COLUMNS)
 
 
@@ -93,20 +103,17 @@ def panel_then_and_now(reports: DataFrame, moment: dt.datetime) -> DataFrame:
 
     Both versions travel through the same shuffles side by side, so the feed is read once.
     """
-    known = published_before(moment)
-    report = F.struct("published_at", "report_id", "confirmed")
-    # Reports published before the moment cannot be for a day that begins after it, in any zone.
-    relevant = valid_reports(reports).where(F.col("report_date") <= moment.date() + dt.timedelta(days=1))
-    counts = relevant.groupBy(*LOCATION, F.col("report_date").alias("date")).agg(
-        F.max(F.when(known, report))["confirmed"].alias("then"), last_published()["confirmed"].alias("now")
-    )
-    location = in_date_order(LOCATION)
-    earlier_then = F.last("then", ignorenulls=True).over(earlier_rows(LOCATION))
-    changes = counts.withColumns(
-        {"then": F.col("then") - F.zeroifnull(earlier_then), "now": F.col("now") - F.lag("now", 1, 0).over(location)}
+    valid = valid_reports(reports).where(F.col("report_date") <= in_utc(moment).date())
+    counts = valid.groupBy(*location_day()).agg(
+        last_published(among=published_before(moment))["confirmed"].alias("then"),
+        last_published()["confirmed"].alias("confirmed"),
     )
-    daily = changes.groupBy("country", "date").agg(
-        F.sum("now").alias("change"), F.sum("then").alias("change_then"), F.count("then").alias("reports_then")
+    earlier_then = F.last("then", ignorenulls=True).over(earlier_rows(LOCATION, "report_date"))
+    changes = with_change(counts.withColumn("earlier_then", earlier_then))
+    daily = changes.groupBy("country", F.col("report_date").alias("date")).agg(
+        F.sum("change").alias("change"),
+        F.sum(F.col("then") - F.zeroifnull("earlier_then")).alias("change_then"),
+        F.count("then").alias("reports_then"),
     )
     panel = accumulate(daily).withColumn("day_then", F.when(F.col("reports_then") > 0, F.col("date")))
     spans = panel.withColumns(

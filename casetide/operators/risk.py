@@ -52,7 +52,7 @@ def risk_points(features: DataFrame, keys: Keys = COUNTRY, rule: RiskRule = DEFA
         *keys, "date", *(value.alias(f"{name}_points") for name, value in points.items())
     )
     sizes = F.array(*(comparable(F.col(f"{name}_points")) for name in points))
-    greatest = F.element_at(F.lit(list(points)), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    greatest = F.try_element_at(F.lit(list(points)), F.array_position(sizes, F.array_max(sizes)).cast("int"))
     total = sum(F.col(f"{name}_points") for name in points)
     return rows.withColumn("main_driver", F.when(total.isNotNull(), greatest))
 

@@ -5,12 +5,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import in_utc
 from casetide.functions.numeric import comparable, finite_or_null, latest_known, round_even
-from casetide.functions.risk import LABELS, PAGE_COLORS, label_color, label_counts
+from casetide.functions.risk import LABELS, PAGE_COLORS, label_color, label_counts, latest_label
 from casetide.keys import COUNTRY, Keys
 from casetide.operators.ordering import top_ranked, with_rank
 
-SNAPSHOT_VALUES = ("confirmed", "daily_new_cases", "ma_7", "growth_rate", "risk_score", "risk_label")
+SNAPSHOT_NUMBERS = ("confirmed", "daily_new_cases", "ma_7", "growth_rate", "risk_score")
 
 
 def latest_snapshot(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
@@ -21,7 +22,8 @@ def latest_snapshot(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     """
     date = F.col("date")
     snapshot = scored.groupBy(*keys).agg(
-        *(latest_known(F.col(name), date).alias(name) for name in SNAPSHOT_VALUES),
+        *(latest_known(F.col(name), date).alias(name) for name in SNAPSHOT_NUMBERS),
+        latest_label(F.col("risk_label"), date).alias("risk_label"),
         F.max(F.when(F.col("risk_score").isNotNull(), date)).alias("score_date"),
     )
     return snapshot.where(F.col("score_date").isNotNull())
@@ -34,7 +36,8 @@ def by_falling_risk(keys: Keys = COUNTRY) -> list[Column | str]:
 
 def rank_by_risk(snapshot: DataFrame) -> DataFrame:
     """Add every country's ``rank`` among all countries."""
-    return with_rank(snapshot, by_falling_risk()).select("country", "rank", *SNAPSHOT_VALUES, "score_date")
+    ranked = with_rank(snapshot, by_falling_risk())
+    return ranked.select("country", "rank", *SNAPSHOT_NUMBERS, "risk_label", "score_date")
 
 
 def rank_provinces(snapshot: DataFrame) -> DataFrame:
@@ -61,9 +64,7 @@ def risk_summary(snapshot: DataFrame, alerts: DataFrame, generated_at: dt.dateti
 
     ``generated_at`` defaults to now and is given in UTC without a zone.
     """
-    moment = generated_at or dt.datetime.now(dt.timezone.utc)
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    moment = in_utc(generated_at or dt.datetime.now(dt.timezone.utc))
     entries = F.collect_list(F.struct("rank", F.struct(*_published_values()).alias("entry")))
     top_ten = _highest_scores(snapshot, 10).agg(F.sort_array(entries)["entry"])
     counts = snapshot.agg(F.count("*").alias("total_countries"), *label_counts(F.col("risk_label")))
@@ -84,8 +85,8 @@ def label_count_change(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     rows = scored.withColumn("as_of", scored.agg(F.max("date")).scalar())
     labels = rows.groupBy(*keys).agg(
         F.max("as_of").alias("as_of"),
-        latest_known(label, date).alias("now"),
-        latest_known(F.when(date <= F.date_sub("as_of", 7), label), date).alias("week_ago"),
+        latest_label(label, date).alias("now"),
+        latest_label(F.when(date <= F.date_sub("as_of", 7), label), date).alias("week_ago"),
     )
     cards = [
         F.struct(

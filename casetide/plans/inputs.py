@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from casetide.jobs.csv_export import restore_files
 from casetide.keys import COUNTRY, Keys
+from casetide.models.training import training_table
 from casetide.operators.features import with_trend_features
 from casetide.operators.risk import with_risk
 from casetide.operators.sheet import sheet_to_panel
 from casetide.sources.tables import read_csv_archive, read_sheet
-from casetide.storage.scratch import new_folder
+from casetide.storage.scratch import materialize, new_folder
 
 
 def sheet_panel(spark: SparkSession, data_dir: str, keys: Keys = COUNTRY) -> DataFrame:
@@ -27,6 +28,11 @@ def sheet_scores(spark: SparkSession, data_dir: str, keys: Keys = COUNTRY) -> Da
     return with_risk(sheet_features(spark, data_dir, keys))
 
 
+def stored_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet's training table, written once for the several passes of splitting and fitting."""
+    return materialize(training_table(sheet_features(spark, data_dir)), "training")
+
+
 def newest_release_files(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the archive's newest release as CSV files."""
     archive = read_csv_archive(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.jobs.daily import SUMMARY_FILE, run_daily
 from casetide.jobs.dashboard import Dashboard
 from casetide.jobs.summary import read_summary, summary_rows, write_summary
-from casetide.models.training import TEST, TRAIN, side, split_by_position, training_table
+from casetide.models.training import sides, split_by_position, training_table
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, fit_boosted
 from casetide.operators.alerts import spike_alerts
 from casetide.operators.snapshot import latest_snapshot, risk_summary
@@ -28,9 +28,9 @@ def country_dashboard(
 ) -> DataFrame:
     """Write the four tables of one country's dashboard; returns its trend and risk history."""
     scored = materialize(sheet_scores(spark, data_dir), "scored")
-    training = split_by_position(training_table(scored))
+    train, test = sides(split_by_position(training_table(scored)))
     dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
-    dashboard.publish(scored, country, fit_boosted(side(training, TRAIN), trees), side(training, TEST))
+    dashboard.publish(scored, country, fit_boosted(train, trees), test)
     return dashboard.history()
 
 

@@ -1,17 +1,15 @@
 """Training, comparing and explaining the models of the same day's cases."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.models import regressors, training
 from casetide.models.linear import coefficient_table
 from casetide.models.moments import correlations, standardize
 from casetide.models.store import ModelStore
-from casetide.models.training import FEATURES, TEST, TRAIN, side, split_by_date, split_by_position
+from casetide.models.training import FEATURES, TRAIN, side, sides, split_by_date, split_by_position
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, error_curve, feature_ranking, fit_boosted
-from casetide.plans.inputs import sheet_features
-from casetide.storage.scratch import materialize, new_folder
+from casetide.plans.inputs import sheet_features, stored_training
+from casetide.storage.scratch import new_folder
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +29,7 @@ def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features standardised by the training side alone, as the linear model weighs them."""
-    rows = _stored_split(spark, data_dir, split_by_position)
+    rows = split_by_position(stored_training(spark, data_dir))
     return standardize(rows, side(rows, TRAIN), FEATURES).select("country", "date", "split", *FEATURES)
 
 
@@ -42,25 +40,25 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of three simple rules, as yardsticks for the trained models."""
-    _, test = _sides(spark, data_dir, split_by_position)
+    _, test = sides(split_by_position(stored_training(spark, data_dir)))
     return regressors.rule_of_thumb_errors(test)
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's scaling and weights."""
-    train, _ = _sides(spark, data_dir, split_by_position)
+    train, _ = sides(split_by_position(stored_training(spark, data_dir)))
     return coefficient_table(spark, regressors.fit_baseline(train))
 
 
 def country_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled linear model's errors on the latest dates, country by country."""
-    train, test = _sides(spark, data_dir, split_by_date)
+    train, test = sides(split_by_date(stored_training(spark, data_dir)))
     return regressors.errors_by_country(regressors.fit_baseline(train), test)
 
 
 def train_regressors(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """Fit and save the three models, and predict every held-out row with each as it was saved."""
-    train, test = _sides(spark, data_dir, split_by_position)
+    train, test = sides(split_by_position(stored_training(spark, data_dir)))
     store = ModelStore(spark, new_folder(spark, "models"))
     store.save(regressors.fit_regressors(train, trees))
     return regressors.predict_all(store.load(), test)
@@ -68,40 +66,32 @@ def train_regressors(spark: SparkSession, data_dir: str, trees: TreeSettings = D
 
 def model_comparison(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """MAE, RMSE and R² of the three models on countries they were not trained on."""
-    return _compare(*_sides(spark, data_dir, split_by_position), trees)
+    return _compare(split_by_position(stored_training(spark, data_dir)), trees)
 
 
 def model_comparison_by_date(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """MAE, RMSE and R² of the three models on dates later than any they were trained on."""
-    return _compare(*_sides(spark, data_dir, split_by_date), trees)
+    return _compare(split_by_date(stored_training(spark, data_dir)), trees)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """The features ranked by their weight in the boosted model."""
-    train, _ = _sides(spark, data_dir, split_by_position)
+    train, _ = sides(split_by_position(stored_training(spark, data_dir)))
     return feature_ranking(spark, fit_boosted(train, trees))
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """The first 200 held-out rows with the boosted model's estimates."""
-    train, test = _sides(spark, data_dir, split_by_position)
+    train, test = sides(split_by_position(stored_training(spark, data_dir)))
     return regressors.first_predictions(fit_boosted(train, trees), test)
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """Training and test error as the boosted model gains trees."""
-    train, test = _sides(spark, data_dir, split_by_date)
+    train, test = sides(split_by_date(stored_training(spark, data_dir)))
     return error_curve(fit_boosted(train, trees), train, test)
 
 
-def _stored_split(spark: SparkSession, data_dir: str, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return split(materialize(training_table(spark, data_dir), "training"))
-
-
-def _sides(spark: SparkSession, data_dir: str, split: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    rows = _stored_split(spark, data_dir, split)
-    return side(rows, TRAIN), side(rows, TEST)
-
-
-def _compare(train: DataFrame, test: DataFrame, trees: TreeSettings) -> DataFrame:
+def _compare(rows: DataFrame, trees: TreeSettings) -> DataFrame:
+    train, test = sides(rows)
     return regressors.compare_models(regressors.predict_all(regressors.fit_regressors(train, trees), test), train)

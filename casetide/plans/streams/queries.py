@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.jobs.csv_export import restore_files
 from casetide.models.regressors import LINEAR, fit_baseline
 from casetide.models.store import ModelStore
-from casetide.models.training import TRAIN, side, split_by_position, training_table
+from casetide.models.training import TRAIN, side, split_by_position
 from casetide.operators.releases import ARCHIVED_FILE
-from casetide.plans.inputs import sheet_features
+from casetide.plans.inputs import stored_training
 from casetide.sources.csv_files import stream_release_text
 from casetide.sources.feeds import replay, stream_notices, stream_reports
 from casetide.sources.tables import read_csv_archive, read_notices, read_reports
-from casetide.storage.scratch import materialize, new_folder
+from casetide.storage.scratch import new_folder
 from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.job import StreamJob
 from casetide.streaming.landing import NoticeCounter, ReportIngest
@@ -63,8 +63,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model, fitted on the sheet and saved, applied to each closed day of the live feed."""
-    training = split_by_position(materialize(training_table(sheet_features(spark, data_dir)), "training"))
-    fitted = fit_baseline(side(training, TRAIN))
+    fitted = fit_baseline(side(split_by_position(stored_training(spark, data_dir)), TRAIN))
     store = ModelStore(spark, new_folder(spark, "models"))
     store.save({LINEAR: fitted} if fitted else {})
     check = ModelCheck(spark, new_folder(spark, "live-predictions"), store.load().get(LINEAR))

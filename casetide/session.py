@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 def create_session(app_name: str = "casetide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session without the web UI. Master and sizing come from ``settings`` or spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -5,11 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, with Spark's own checkpoints enabled in it.
@@ -41,9 +46,28 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, name)
     rows.write.parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within a ``with`` block when the block ends.
+
+    This is for work that stores its results elsewhere and is repeated, such as a stream's batches.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            parent, name = path.rsplit("/", 1)
+            Folder(spark, parent).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a ``with`` block. Lost blocks are recomputed from lineage."""

@@ -12,7 +12,6 @@ from collections import deque
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casetide.session import small_frame
@@ -24,11 +23,6 @@ REMEMBERED_BATCHES = 10_000
 _WHOLE_TABLE = ""
 
 
-def month_of(date: Column | str) -> Column:
-    """A partition name such as 2024-03, for a date or a timestamp."""
-    return F.to_date(date).cast("string").substr(1, 7)
-
-
 class Table:
     """A table in the folder ``path``.
 

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casetide.storage.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A stream that is applied to tables batch by batch.
@@ -35,7 +37,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda rows, number: self.apply(rows, str(number)))
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
         )
@@ -43,3 +45,7 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
         self.start(stream).awaitTermination()
+
+    def _on_batch(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, str(number))

@@ -8,11 +8,12 @@ belongs in the same partition, and a batch is checked only against the partition
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import month_of
 from casetide.operators.notices import distinct_cases
 from casetide.operators.reports import GRACE_DAYS, delay_days, invalid_reports, valid_reports
 from casetide.sources.tables import REPORT_SCHEMA
 from casetide.storage.scratch import cached
-from casetide.storage.table import Table, month_of
+from casetide.storage.table import Table
 from casetide.streaming.job import StreamJob
 
 

@@ -1,9 +1,14 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from casetide.session import create_session
+from casetide.storage.files import Folder
+from tests import awkward
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +38,46 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), days=20, keep_rows=False)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Makes a job die once, after it has written a table's files and before they are published."""
+
+    def arrange(table: str, passes: int = 0) -> None:
+        write_text = Folder.write_text
+        calls = itertools.count()
+
+        def stopping(folder, name, text, replace=False):
+            if folder.path.endswith(f"/{table}") and next(calls) == passes:
+                raise InterruptedError(f"stopped before publishing {table}")
+            write_text(folder, name, text, replace)
+
+        monkeypatch.setattr(Folder, "write_text", stopping)
+
+    return arrange
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
