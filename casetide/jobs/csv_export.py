@@ -10,7 +10,7 @@ from casetide.storage.table import Table
 
 LINES_PER_FILE = 100_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The quote in mid-field makes any line that starts like this malformed.
 _DAMAGE_MARK = 'damaged"'
 # Spark's row ids count the rows of a partition in their lowest bits.

@@ -1,7 +1,6 @@
 """Loading raw deliveries into clean tables, with everything unusable set aside in a quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetide.keys import Keys
 from casetide.operators.reports import invalid_reports, valid_reports

@@ -39,8 +39,8 @@ def forecast_origins(features: DataFrame, horizons: Sequence[int] = HORIZONS) ->
 
 def by_horizon(origins: DataFrame) -> DataFrame:
     """One row per origin and ``horizon``, with its ``target_date`` and the ``target`` count or null."""
-    ahead = [name for name in origins.columns if name.startswith(_AHEAD)]
-    pairs = [F.struct(F.lit(int(name.removeprefix(_AHEAD))).alias("horizon"), F.col(name).alias("target")) for name in ahead]
+    ahead = {name: int(name.removeprefix(_AHEAD)) for name in origins.columns if name.startswith(_AHEAD)}
+    pairs = [F.struct(F.lit(days).alias("horizon"), F.col(name).alias("target")) for name, days in ahead.items()]
     rows = origins.select(*(name for name in origins.columns if name not in ahead), F.inline(F.array(*pairs)))
     return rows.withColumn("target_date", F.date_add("date", "horizon"))
 

@@ -47,6 +47,11 @@ class LinearModel:
     terms: tuple[Term, ...]
     train_rows: int
 
+    @property
+    def offset(self) -> float:
+        """The estimate where all inputs are 0; ``intercept`` is that where all are at their means."""
+        return self.intercept - sum(term.slope * term.mean for term in self.terms)
+
     def estimate(self, inputs: Mapping[str, Column] | None = None) -> Column:
         """The estimate from the columns named like the terms, or from the given expressions."""
         value = F.col if inputs is None else inputs.__getitem__
@@ -89,16 +94,13 @@ def transform_by(rows: DataFrame, keys: Keys, models: Mapping[tuple, LinearModel
     key_schema = rows.select(*keys).schema.toNullable().toDDL()
     table = small_frame(
         rows.sparkSession,
-        [
-            (*key, model.train_rows, model.intercept, [t.slope for t in model.terms], [t.mean for t in model.terms])
-            for key, model in models.items()
-        ],
-        f"{key_schema}, train_rows bigint, intercept double, slopes array<double>, means array<double>",
+        [(*key, model.train_rows, model.offset, [term.slope for term in model.terms]) for key, model in models.items()],
+        f"{key_schema}, train_rows bigint, offset double, slopes array<double>",
     )
     terms = next(iter(models.values())).terms if models else ()
-    parts = (F.col("slopes")[index] * (F.col(term.name) - F.col("means")[index]) for index, term in enumerate(terms))
+    parts = (F.get("slopes", index) * F.col(term.name) for index, term in enumerate(terms))
     joined = rows.join(F.broadcast(table), list(keys))
-    return joined.select(*rows.columns, "train_rows", sum(parts, F.col("intercept")).alias("prediction"))
+    return joined.select(*rows.columns, "train_rows", sum(parts, F.col("offset")).alias("prediction"))
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:

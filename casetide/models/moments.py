@@ -80,7 +80,8 @@ def _measure(
         return F.expr(f"array({', '.join(aggregates)})").alias(name)
 
     values = [f"double(`{name}`)" for name in columns]
-    offsets = [f"({value} - {start!r}D)" if start else value for value, start in zip(values, origin.tolist(), strict=True)]
+    starts = zip(values, origin.tolist(), strict=True)
+    offsets = [f"({value} - {start!r}D)" if start else value for value, start in starts]
     pairs = itertools.combinations_with_replacement(offsets, 2)
     groups = (
         rows.withColumn("row_weight", F.lit(1.0) if weight is None else weight)

@@ -33,7 +33,7 @@ def fit_next_day(panel: DataFrame) -> LinearModel | None:
 def roll_forward(panel: DataFrame, model: LinearModel | None, days: int = FORECAST_DAYS) -> DataFrame:
     """The ``predicted`` count of every country with features for each of the next ``days``."""
     ahead = _continued(panel, model, days).where(F.col("horizon") > 0)
-    return ahead.select("country", "horizon", F.col("date").alias("target_date"), F.col("daily_new_cases").alias("predicted"))
+    return ahead.withColumnsRenamed({"date": "target_date", "daily_new_cases": "predicted"})
 
 
 def future_risk(
@@ -73,8 +73,8 @@ def _continued(panel: DataFrame, model: LinearModel | None, days: int) -> DataFr
     else:
         rolled = countries.withColumn("counts", F.aggregate(F.array_repeat(F.lit(0), days), "counts", add_day))
     rows = rolled.select("country", "last_date", F.posexplode_outer("counts").alias("age", "daily_new_cases"))
-    horizon = days - F.col("age")
-    return rows.select("country", F.date_add("last_date", horizon).alias("date"), horizon.alias("horizon"), "daily_new_cases")
+    dated = rows.withColumn("horizon", days - F.col("age")).withColumn("date", F.date_add("last_date", "horizon"))
+    return dated.select("country", "horizon", "date", "daily_new_cases")
 
 
 def _mean_of_first(counts: Column, days: int) -> Column:

@@ -85,10 +85,9 @@ def rule_of_thumb_errors(test: DataFrame) -> DataFrame:
 def errors_by_country(model: Regressor | None, test: DataFrame) -> DataFrame:
     """A pooled model's errors and ``bias`` in each country, to show where one model for all fails."""
     actual, predicted = F.col("label"), F.col("predicted")
-    return (
-        with_prediction(test, model)
-        .groupBy("country")
-        .agg(F.count("*").alias("test_rows"), *error_metrics(actual, predicted), F.avg(predicted - actual).alias("bias"))
+    per_country = with_prediction(test, model).groupBy("country")
+    return per_country.agg(
+        F.count("*").alias("test_rows"), *error_metrics(actual, predicted), F.avg(predicted - actual).alias("bias")
     )
 
 

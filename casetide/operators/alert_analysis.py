@@ -65,6 +65,31 @@ def lead_times(
     return peaks.withColumn("lead_days", F.datediff("peak_date", "first_warning"))
 
 
+def onsets(features: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
+    """The days on which cases return after a week or more without any.
+
+    Growth from nothing is undefined, so the risk score is silent just then. ``quiet_days`` is the
+    time since the last case among the feature rows, null if there is none; ``first_week_cases``
+    covers this row and the next six; ``first_scored`` is the next date that has a score, if any.
+    """
+    series, earlier = in_date_order(keys), earlier_rows(keys)
+    has_cases = F.col("daily_new_cases") > 0
+    # Today's cases are all that the 7-day average holds, and the day before that week had none.
+    returns = has_cases & (F.col("ma_7") == F.col("daily_new_cases") / 7) & (F.col("lag_7") == 0)
+    rows = features.select(
+        *keys,
+        "date",
+        returns.alias("returns"),
+        F.col("case_acceleration").isNotNull().alias("scorable"),
+        (F.datediff("date", F.max(F.when(has_cases, F.col("date"))).over(earlier)) - 1).alias("quiet_days"),
+        F.sum(F.col("daily_new_cases").cast("bigint")).over(series.rowsBetween(0, 6)).alias("first_week_cases"),
+    )
+    from_here_on = whole_series(keys).orderBy(F.desc("date"))
+    first_scored = F.min(F.when(F.col("scorable"), F.col("date"))).over(from_here_on)
+    found = rows.withColumn("first_scored", first_scored).where(F.col("returns"))
+    return found.drop("returns", "scorable")
+
+
 def threshold_sweep(features: DataFrame, tenths: Sequence[int] = SWEEP_TENTHS) -> DataFrame:
     """Alert days, episodes and countries for several thresholds, given in tenths, from one pass."""
     series = in_date_order()

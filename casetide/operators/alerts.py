@@ -103,14 +103,14 @@ def quiet_baselines(features: DataFrame, threshold: float = SPIKE_THRESHOLD, key
         .agg(F.sort_array(F.collect_list("candidate"), asc=False).alias("candidates"))
     )
 
-    def state(judge: Column, passes: Column, settled: bool) -> Column:
-        return F.struct(judge.alias("judge"), passes.alias("passes"), F.lit(settled).alias("settled"))
+    def state(baseline: Column, passes: Column, settled: bool) -> Column:
+        return F.struct(baseline.alias("baseline"), passes.alias("passes"), F.lit(settled).alias("settled"))
 
     def step(walk: Column, kept: Column) -> Column:
-        def is_spike(judge: Column) -> Column:
-            return comparable(z_score(kept["highest"], judge["mean"], judge["std"])) > threshold
+        def is_spike(baseline: Column) -> Column:
+            return comparable(z_score(kept["highest"], baseline["mean"], baseline["std"])) > threshold
 
-        in_same_pass = (walk["passes"] > 0) & is_spike(walk["judge"])
+        in_same_pass = (walk["passes"] > 0) & is_spike(walk["baseline"])
         return (
             F.when(walk["settled"] | in_same_pass, walk)
             .when(is_spike(kept), state(kept, walk["passes"] + 1, False))
@@ -122,8 +122,8 @@ def quiet_baselines(features: DataFrame, threshold: float = SPIKE_THRESHOLD, key
     return walked.select(
         *keys,
         F.col("walk.passes").alias("rounds"),
-        F.col("walk.judge.days").alias("kept_days"),
-        (everything["days"] - F.col("walk.judge.days")).alias("spike_days"),
-        F.col("walk.judge.mean").alias("baseline_mean"),
-        F.col("walk.judge.std").alias("baseline_std"),
+        F.col("walk.baseline.days").alias("kept_days"),
+        (everything["days"] - F.col("walk.baseline.days")).alias("spike_days"),
+        F.col("walk.baseline.mean").alias("baseline_mean"),
+        F.col("walk.baseline.std").alias("baseline_std"),
     )

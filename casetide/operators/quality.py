@@ -11,7 +11,7 @@ from casetide.operators.sharding import join_sharded, with_shard
 from casetide.operators.sheet import count_cells, named_rows, sheet_to_panel
 
 # Spaces, tabs and no-break spaces: the characters ignored when spellings are compared.
-_BLANKS = " \t "
+_BLANKS = " \t\N{NO-BREAK SPACE}"
 
 
 def audit_sheet(sheet: DataFrame) -> DataFrame:

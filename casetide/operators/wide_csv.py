@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.csv_text import are_counts, parse_count, parse_date, quote, split_fields, unquote
+from casetide.functions.evaluation import computed_once
 from casetide.keys import COUNTRY, LOCATION, Keys, in_date_order
 from casetide.operators.panel import BLOCK_DAYS, sum_wide_rows
 from casetide.operators.reports import current_reports, valid_reports
@@ -27,8 +28,8 @@ def good_headers(lines: DataFrame, file_keys: Keys) -> DataFrame:
     parsed = (
         lines.where(F.col("line_no") == 1)
         .select(*file_keys, F.col("line_text").alias("header"))
-        .withColumn("names", _computed_once(F.transform(split_fields(F.col("header")), unquote)))
-        .withColumn("dates", _computed_once(F.transform(names, lambda name: F.unix_date(parse_date(name)))))
+        .withColumn("names", computed_once(F.transform(split_fields(F.col("header")), unquote)))
+        .withColumn("dates", computed_once(F.transform(names, lambda name: F.unix_date(parse_date(name)))))
     )
     days = F.array_compact(dates)
     known_once = F.size(F.array_intersect(names, F.lit(list(PLACE_HEADERS)))) + F.size(F.array_distinct(days))
@@ -70,7 +71,7 @@ def check_lines(lines: DataFrame, file_keys: Keys) -> DataFrame:
         .when(F.col("country") == "", "no_country")
         .when(~are_counts(F.col("counts")), "bad_count")
     )
-    return split.withColumn("reason", _computed_once(reason)).select(
+    return split.withColumn("reason", computed_once(reason)).select(
         *lines.columns,
         "reason",
         "country",
@@ -134,8 +135,3 @@ def _calendar_blocks(days: Column) -> Column:
         return F.struct(number.alias("number"), F.transform(found, lambda slot: F.when(slot > 0, slot)).alias("slots"))
 
     return F.transform(F.array_distinct(F.transform(days, lambda day: (day / BLOCK_DAYS).cast("int"))), block)
-
-
-def _computed_once(value: Column) -> Column:
-    """``value`` as a one-row generator, which keeps filters from inlining and repeating the parsing."""
-    return F.explode(F.array(value))

@@ -53,6 +53,11 @@ def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_analysis.lead_times(sheet_features(spark, data_dir))
 
 
+def outbreak_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which cases return after a week without any, which the risk score cannot rate."""
+    return alert_analysis.onsets(sheet_features(spark, data_dir))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts, episodes and countries that thresholds from 1.5 to 4 would give."""
     return alert_analysis.threshold_sweep(sheet_features(spark, data_dir))

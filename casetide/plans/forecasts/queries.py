@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.jobs.forecasting import publish_forecasts
 from casetide.models import forecast, recursive
+from casetide.models.intervals import with_interval
 from casetide.models.per_country import ERROR_COLUMNS, fit_country_models
-from casetide.models.training import TRAIN, side
+from casetide.models.training import TRAIN, side, sides
 from casetide.plans.inputs import sheet_features, sheet_panel
 from casetide.storage.scratch import materialize, new_folder
 from casetide.storage.table import Table
@@ -29,6 +30,16 @@ def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.errors_by_horizon(targets, forecast.fit_forecasters(side(targets, TRAIN)))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
+    """Each country's latest forecasts with 90% bounds, calibrated on the errors of the test period."""
+    origins = materialize(forecast.forecast_origins(sheet_features(spark, data_dir)), "origins")
+    train, test = sides(forecast.labelled_targets(origins))
+    models = forecast.fit_forecasters(train)
+    held_out = forecast.with_forecast(test, models).withColumnRenamed("target", "actual")
+    latest = forecast.forecasts(origins, models).where("is_latest").drop("is_latest", "actual")
+    return with_interval(latest, held_out, coverage)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear forecast tested on four successive periods, refitted before each."""
     return forecast.backtest(sheet_features(spark, data_dir))

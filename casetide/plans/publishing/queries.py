@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.jobs.daily import SUMMARY_FILE, run_daily
 from casetide.jobs.dashboard import Dashboard
 from casetide.jobs.summary import read_summary, summary_rows, write_summary
-from casetide.models.training import sides, split_by_position, training_table
-from casetide.models.trees import DEFAULT_TREES, TreeSettings, fit_boosted
+from casetide.models.regressors import BOOSTED
+from casetide.models.store import ModelStore
+from casetide.models.training import sides, split_by_position
+from casetide.models.trees import DEFAULT_TREES, TreeSettings
 from casetide.operators.alerts import spike_alerts
 from casetide.operators.snapshot import latest_snapshot, risk_summary
-from casetide.plans.inputs import newest_release_files, sheet_scores
-from casetide.storage.scratch import materialize, new_folder
+from casetide.plans.inputs import newest_release_files, sheet_scores, stored_training
+from casetide.storage.scratch import new_folder
 
 DASHBOARD_COUNTRY = "Korvenia"
 
@@ -24,13 +26,23 @@ def risk_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_dashboard(
-    spark: SparkSession, data_dir: str, country: str = DASHBOARD_COUNTRY, trees: TreeSettings = DEFAULT_TREES
+    spark: SparkSession,
+    data_dir: str,
+    country: str = DASHBOARD_COUNTRY,
+    models: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Write the four tables of one country's dashboard; returns its trend and risk history."""
-    scored = materialize(sheet_scores(spark, data_dir), "scored")
-    train, test = sides(split_by_position(training_table(scored)))
-    dashboard = Dashboard(spark, new_folder(spark, "dashboard"))
-    dashboard.publish(scored, country, fit_boosted(train, trees), test)
+    """Write the tables of one country's dashboard; returns its trend and risk history.
+
+    A dashboard trains nothing. Given the folder of the ``models`` that `train_regressors` saved, it
+    also gets the tables of predictions and of feature importance. ``output`` chooses their folder.
+    """
+    boosted, test = None, None
+    if models is not None:
+        boosted = ModelStore(spark, models).load().get(BOOSTED)
+        _, test = sides(split_by_position(stored_training(spark, data_dir)))
+    dashboard = Dashboard(spark, output or new_folder(spark, "dashboard"))
+    dashboard.publish(sheet_scores(spark, data_dir), country, boosted, test)
     return dashboard.history()
 
 

@@ -56,10 +56,15 @@ def country_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressors.errors_by_country(regressors.fit_baseline(train), test)
 
 
-def train_regressors(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """Fit and save the three models, and predict every held-out row with each as it was saved."""
+def train_regressors(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, models: str | None = None
+) -> DataFrame:
+    """Fit and save the three models, and predict every held-out row with each as it was saved.
+
+    They are saved in the folder ``models``, if one is given.
+    """
     train, test = sides(split_by_position(stored_training(spark, data_dir)))
-    store = ModelStore(spark, new_folder(spark, "models"))
+    store = ModelStore(spark, models or new_folder(spark, "models"))
     store.save(regressors.fit_regressors(train, trees))
     return regressors.predict_all(store.load(), test)
 

@@ -15,6 +15,8 @@ def create_session(app_name: str = "casetide", settings: Mapping[str, str] | Non
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One batch of a stream generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

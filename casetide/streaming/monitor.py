@@ -14,6 +14,7 @@ from casetide.operators.reports import (
     country_changes,
     delay_days,
     last_published,
+    location_day,
     valid_reports,
     with_change,
 )
@@ -41,12 +42,14 @@ class DayMonitor(StreamJob):
     small tables: every location's last count, and every country's last `LOOKBACK_ROWS` days. No
     state grows with time, and none is keyed by country until its locations have been summed.
 
-    A country's silent days are emitted once it reports again.
+    A country's silent days are emitted once it reports again. For a feed whose files can arrive up
+    to some days out of order, ``slack_days`` holds every day back by that long.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, outputs: Sequence[DayOutput]):
+    def __init__(self, spark: SparkSession, folder: str, outputs: Sequence[DayOutput], slack_days: int = 0):
         super().__init__(spark, folder)
         self._outputs = outputs
+        self._slack_days = slack_days
         location_schema = "country string, province string, report_date date, confirmed bigint"
         self._locations = Table(spark, f"{folder}/locations", location_schema)
         self._tails = Table(spark, f"{folder}/tails", "country string, date date, change bigint")
@@ -60,10 +63,10 @@ class DayMonitor(StreamJob):
             valid_reports(stream)
             .where(delay_days() <= GRACE_DAYS)
             .withColumn("day_start", day_start)
-            .withWatermark("day_start", f"{GRACE_DAYS + 1} days")
-            .groupBy("day_start", "report_date", *LOCATION)
+            .withWatermark("day_start", f"{GRACE_DAYS + 1 + self._slack_days} days")
+            .groupBy(*location_day(), "day_start")
             .agg(last_published()["confirmed"].alias("confirmed"))
-            .drop("day_start")
+            .select(*LOCATION, "report_date", "confirmed")
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:

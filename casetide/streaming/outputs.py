@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from casetide.functions.evaluation import computed_once
 from casetide.keys import earlier_rows
 from casetide.models.regressors import Regressor, with_prediction
 from casetide.models.training import training_table
@@ -37,24 +38,24 @@ class SpikeWatch:
 
     def add(self, features: DataFrame, batch: str) -> None:
         history, baseline = self._baselines.read(), F.col("baseline")
+        pooled = _pooled(F.col("history"), F.col("recent"))
         days = (
             features.select("country", "date", "ma_7", _summary(earlier_rows()).alias("recent"))
             .join(history, "country", "left")
-            .withColumn("baseline", _pooled(F.col("history"), F.col("recent")))
+            .withColumn("baseline", computed_once(pooled))
         )
         deviation = F.sqrt(baseline["squares"] / (baseline["rows"] - 1))
-        judged = days.withColumns(
+        compared = days.withColumns(
             {
                 "baseline_rows": baseline["rows"],
                 "baseline_mean": baseline["mean"],
                 "baseline_std": F.when(baseline["lowest"] < baseline["highest"], deviation),
             }
         )
-        alerts = above_baseline(judged, self._threshold)
+        alerts = above_baseline(compared, self._threshold)
         self.alerts.append(alerts.select("country", "date", "ma_7", "baseline_rows", "z_score"), batch)
 
         both = features.groupBy("country").agg(_summary().alias("recent")).join(history, "country", "full")
-        pooled = _pooled(F.col("history"), F.col("recent"))
         self._baselines.replace(both.select("country", pooled.alias("history")), batch)
 
 

@@ -50,10 +50,10 @@ class ReleaseWatcher(StreamJob):
 
     def _summarize(self, releases: list[str], checked: DataFrame) -> DataFrame:
         panels = self.panels.read(releases)
-        is_rejected = F.col("reason").isNotNull().cast("bigint")
+        rejected = F.col("reason").isNotNull().cast("bigint")
         parts = [
             self.summaries.read(releases).select("release_date", *_LINE_COUNTS),
-            checked.select("release_date", (1 - is_rejected).alias("accepted_lines"), is_rejected.alias("rejected_lines")),
+            checked.select("release_date", (1 - rejected).alias("accepted_lines"), rejected.alias("rejected_lines")),
             panels.select("release_date", "date"),
             risk_counts(panels),
         ]

@@ -16,12 +16,12 @@ COUNTRIES = [
     "Korvenia",
     "korvenia",
     " Korvenia",
-    "Kor venia\t",
+    "Kor\N{NO-BREAK SPACE}venia\t",
     " ",
     "Isle, East",
     'Vessel "Tern"',
     "Île",
-    "Île",
+    "I\N{COMBINING CIRCUMFLEX ACCENT}le",
     "Ｚ-land",
     "𐌰-land",
     "two\nlines",
@@ -129,7 +129,7 @@ def _csv_lines(draw: random.Random, days: int) -> pa.Table:
             6: [header + ",2/30/24", good + ",1"],
             7: [header + ",01/05/99,1/5/99", good + ",1,1"],
             8: [header.replace("Lat", "Long"), good],
-            9: ["﻿" + header, good],
+            9: ["\N{BYTE ORDER MARK}" + header, good],
             10: [header + "\r", good],
             11: [None, header, good],
             12: [header.replace("Country/Region", "country/region"), good],
@@ -144,7 +144,8 @@ def _csv_lines(draw: random.Random, days: int) -> pa.Table:
 
 
 def _damaged_lines(header: str, good: str, ones: str) -> list[str]:
-    cells = ['"12"', '""', "", "-4", "007", "n/a", "37.5", '"1,204"', " 1", "+1", "-", "٣", "1" * 16, "1 ", '"""1"']
+    cells = ['"12"', '""', "", "-4", "007", "n/a", "37.5", '"1,204"', " 1", "+1", "-", "1" * 16, '"""1"']
+    cells += ["\N{ARABIC-INDIC DIGIT THREE}", "1\N{LINE SEPARATOR}"]
     return [
         good,
         good,

@@ -31,7 +31,7 @@ def expected_frame(data_dir: str, query: str) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; floating-point numbers may differ by ``tolerance``."""
     actual, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, wanted))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert (actual.schema.names, actual.schema.types) == (wanted.schema.names, wanted.schema.types)
     assert actual.num_rows == wanted.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]

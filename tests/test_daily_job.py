@@ -60,7 +60,7 @@ def test_a_run_without_training_rows_writes_the_rest_and_follows_new_files(spark
 def test_dashboard_shows_one_country_on_the_scale_of_all(spark, awkward_data):
     rows = expected_frame(awkward_data, "trend_features").merge(expected_frame(awkward_data, "risk_scores"))
     rows["color"] = rows["risk_label"].map({"Low": "#2ecc71", "Medium": "#f39c12", "High": "#e74c3c"})
-    history = country_dashboard(spark, awkward_data, "Korvenia", FEW_TREES).toArrow()
+    history = country_dashboard(spark, awkward_data, "Korvenia").toArrow()
     assert_same_rows(history, history.from_pandas(rows[rows["country"] == "Korvenia"], history.schema))
 
 

@@ -11,7 +11,7 @@ from casetide.plans.trends.queries import feature_quantiles
 from tests.builders import FIRST_DAY, tuples
 from tests.compare import expected_frame, run_sql
 
-VALID_REPORTS = "SELECT * FROM case_reports WHERE country <> '' AND confirmed >= 0 AND report_date <= published_at::DATE"
+VALID_REPORTS = "FROM case_reports WHERE country <> '' AND confirmed >= 0 AND report_date <= published_at::DATE"
 
 
 def assert_near_rank(values: pd.Series, estimate: float, share: float, error: float) -> None:

@@ -143,9 +143,9 @@ def test_summary_counts_labels_and_stamps_the_time_in_utc(spark):
 def test_backfilled_score_equals_a_run_on_that_day(spark):
     features = with_trend_features(panel_of(spark, SERIES))
     on_day = F.col("date") == day(9)
-    backfilled = risk_as_known_then(features).where(on_day).select("country", F.col("risk_score_then").alias("risk_score"))
+    backfilled = risk_as_known_then(features).where(on_day).select("country", "risk_score_then")
     run_then = with_risk(features.where(F.col("date") <= day(9))).where(on_day).select("country", "risk_score")
-    assert_same_rows(backfilled, run_then)
+    assert_same_rows(backfilled.toDF(*run_then.columns), run_then)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

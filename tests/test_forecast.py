@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from casetide.jobs.forecasting import publish_forecasts
 from casetide.models.forecast import HORIZONS, fit_forecasters, forecast_origins, labelled_targets
+from casetide.models.intervals import with_interval
 from casetide.models.store import ModelStore
 from casetide.models.training import TRAIN, side
 from casetide.operators.features import with_trend_features
-from casetide.plans.forecasts.queries import forecast_evaluation
+from casetide.plans.forecasts.queries import forecast_evaluation, forecast_intervals
 from casetide.plans.inputs import sheet_features
 from casetide.storage.table import Table
 from tests.builders import panel_of, totals
@@ -65,6 +66,22 @@ def test_evaluation_describes_the_published_forecast_which_beats_both_naive_ones
         assert row.mae < 0.95 * row.naive_mae < row.baseline_mae
 
 
+def test_intervals_cover_countries_they_were_not_calibrated_on(published):
+    tested = published[1].where(~F.col("is_latest") & F.col("actual").isNotNull())
+    calibrates = F.pmod(F.hash("country"), F.lit(2)) == 0
+    rows = with_interval(tested.where(~calibrates), tested.where(calibrates)).toPandas()
+    bounded = rows.dropna()
+    assert len(bounded) > 0.98 * len(rows)
+    assert 0.85 < bounded["actual"].between(bounded["lower"], bounded["upper"]).mean() < 0.97
+
+
+def test_each_latest_forecast_gets_an_interval(spark, published, medium_data):
+    intervals = forecast_intervals(spark, medium_data).toArrow()
+    assert_same_rows(intervals.drop(["lower", "upper"]), Table(spark, f"{published[0]}/forecast").read(), 1e-6)
+    bounded = intervals.to_pandas().dropna()
+    assert len(bounded) > 0.98 * intervals.num_rows and bounded["lower"].between(0, bounded["upper"]).all()
+
+
 def test_counts_of_the_test_period_do_not_reach_the_models(spark):
     daily = np.random.default_rng(1).integers(20, 90, 108).tolist()
 

@@ -48,8 +48,8 @@ def sides(data: str, split: str) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def test_planted_weights_are_found_despite_constant_doubled_and_offset_inputs(spark):
     a, b = np.random.default_rng(0).integers(0, 50, (2, 400)).astype(float)
-    rows = spark.createDataFrame(pd.DataFrame({"a": a, "twin": 2 * a, "far": 1e12 + b, "flat": 0.1, "y": 7 + 4 * a - b}))
-    model = fit_linear(rows, ["a", "twin", "far", "flat"], "y")
+    rows = pd.DataFrame({"a": a, "twin": 2 * a, "far": 1e12 + b, "flat": 0.1, "y": 7 + 4 * a - b})
+    model = fit_linear(spark.createDataFrame(rows), ["a", "twin", "far", "flat"], "y")
     assert [term.slope for term in model.terms] == close_to([2, 1, -1, 0])
     assert (model.terms[3].mean, model.terms[3].deviation, model.terms[3].coefficient) == (0.1, 0, 0)
     assert model.intercept == close_to(np.mean(7 + 4 * a - b))
@@ -65,7 +65,8 @@ def test_metrics_agree_with_hand_values_and_with_mllib(spark):
     rows = rows.withColumn("prediction", as_case_count(F.col("raw")))
     (found,) = tuples(rows.agg(*error_metrics(F.col("label"), F.col("prediction"))))
     assert found == close_to((1, (5 / 3) ** 0.5, 0.375))
-    assert found == close_to(tuple(RegressionEvaluator(metricName=name).evaluate(rows) for name in ("mae", "rmse", "r2")))
+    from_mllib = tuple(RegressionEvaluator(metricName=name).evaluate(rows) for name in ("mae", "rmse", "r2"))
+    assert found == close_to(from_mllib)
 
 
 def test_r2_of_a_constant_label_is_1_if_exact_and_else_0(spark):
@@ -81,7 +82,8 @@ def test_linear_coefficients(spark, awkward_data):
     weights = np.linalg.lstsq((inputs - means) / deviations, train["label"], rcond=None)[0]
     found = {row[0]: row[1:] for row in tuples(regression.linear_coefficients(spark, awkward_data))}
     assert found.pop("intercept") == (close_to(train["label"].mean()), None, None)
-    assert found == {name: close_to((w, means[name], deviations[name])) for name, w in zip(FEATURES, weights, strict=True)}
+    terms = zip(weights, means, deviations, strict=True)
+    assert found == dict(zip(FEATURES, map(close_to, terms), strict=True))
 
 
 def test_errors_of_the_pooled_model_by_country(spark, awkward_data):

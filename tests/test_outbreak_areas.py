@@ -12,7 +12,8 @@ DEGREES_PER_KM = 180 / (np.pi * 6371)
 
 def first_members(points: np.ndarray, reach_km: float) -> np.ndarray:
     lat, lon = np.radians(points.T)
-    half = np.sin((lat[:, None] - lat) / 2) ** 2 + np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
+    north, east = (np.sin((angle[:, None] - angle) / 2) ** 2 for angle in (lat, lon))
+    half = north + np.outer(np.cos(lat), np.cos(lat)) * east
     linked = 2 * 6371 * np.arcsin(np.sqrt(half.clip(max=1))) <= reach_km
     first = np.arange(len(points))
     while not np.array_equal(first, lowered := np.where(linked, first, len(points)).min(axis=1)):
@@ -41,7 +42,7 @@ def test_crowded_places_just_out_of_reach_join_only_through_a_single_close_pair(
     draw = np.random.default_rng(5)
 
     def crowd(north_km: float, lon: float) -> np.ndarray:
-        return np.column_stack([north_km + draw.uniform(0, 8, 300), draw.uniform(0, 8, 300)]) * DEGREES_PER_KM + (20, lon)
+        return (draw.uniform(0, 8, (300, 2)) + (north_km, 0)) * DEGREES_PER_KM + (20, lon)
 
     bridge = np.array([(8.1, 4), (158.05, 4)]) * DEGREES_PER_KM + (20, 60)
     same_spot = np.tile((-5.0, -5.0), (400, 1))

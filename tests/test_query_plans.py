@@ -58,7 +58,8 @@ def test_top_lists_do_not_sort_the_whole_table(spark, awkward_data, static_plans
 
 
 def test_report_scans_are_filtered_and_pruned(spark, awkward_data, static_plans):
-    scans = [line for line in plan_of(QUERIES["reporting_gaps"](spark, awkward_data)).splitlines() if "FileScan" in line]
+    plan = plan_of(QUERIES["reporting_gaps"](spark, awkward_data))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("PushedFilters: [IsNotNull" in scan and "report_id" not in scan for scan in scans)
 
 

@@ -1,16 +1,16 @@
 """The ensembles and k-means. Small ensembles stand in for the full ones, which take minutes to fit."""
 
-import dataclasses
-
 import numpy as np
 import pandas as pd
 import pytest
 
+from casetide.jobs.dashboard import Dashboard
 from casetide.models import trees
 from casetide.models.regressors import BOOSTED, FOREST, LINEAR, fit_regressors, predict_all
 from casetide.models.shapes import with_cluster
 from casetide.models.store import ModelStore
 from casetide.models.training import FEATURES
+from casetide.plans.publishing.queries import country_dashboard
 from casetide.plans.regression import queries
 from casetide.plans.trends.queries import trend_shape_clusters
 from casetide.session import small_frame
@@ -65,7 +65,8 @@ def test_error_curve_ends_at_the_error_of_the_whole_model(planted):
 
 
 @pytest.mark.parametrize(
-    ("query", "split"), [(queries.model_comparison, "positional_split"), (queries.model_comparison_by_date, "date_split")]
+    ("query", "split"),
+    [(queries.model_comparison, "positional_split"), (queries.model_comparison_by_date, "date_split")],
 )
 def test_every_model_clearly_beats_the_mean_on_held_out_rows(spark, medium_data, query, split):
     sizes = expected_frame(medium_data, split)["split"].value_counts()
@@ -76,19 +77,24 @@ def test_every_model_clearly_beats_the_mean_on_held_out_rows(spark, medium_data,
         assert row.mae <= row.rmse and row.mae < 0.6 * row.baseline_mae and 0 < row.r2 <= 1
 
 
-def test_each_model_predicts_each_held_out_row_and_the_chart_shows_the_first(spark, awkward_data):
+def test_each_model_predicts_each_held_out_row_and_the_chart_shows_the_first(spark, awkward_data, tmp_path):
     rows = expected_frame(awkward_data, "training_table").merge(expected_frame(awkward_data, "positional_split"))
     held_out = rows[rows["split"] == "test"].sort_values("position")[["country", "date", "label"]]
-    found = tuples(queries.train_regressors(spark, awkward_data, FEW_TREES))
+    found = tuples(queries.train_regressors(spark, awkward_data, FEW_TREES, f"{tmp_path}/models"))
     assert [row[:4] for row in found] == [(name, *row) for name in (BOOSTED, LINEAR, FOREST) for row in held_out.values]
     assert all(row[4] >= 0 for row in found)
     chart = tuples(queries.predicted_vs_actual(spark, awkward_data, FEW_TREES))
     assert chart == [(position, *row[1:]) for position, row in enumerate(found[:200], start=1)]
 
+    country_dashboard(spark, awkward_data, models=f"{tmp_path}/models", output=f"{tmp_path}/dashboard")
+    dashboard = Dashboard(spark, f"{tmp_path}/dashboard")
+    assert tuples(dashboard.predictions.read()) == chart
+    assert_same_rows(dashboard.importance.read(), queries.feature_importance(spark, awkward_data, FEW_TREES))
+
 
 def test_trend_shapes_sit_nearest_to_their_own_cluster_mean(spark, medium_data):
-    shapes = expected_frame(medium_data, "trend_sparkline").pivot(index="country", columns="position", values="height_pct")
-    shapes = shapes.dropna()
+    heights = expected_frame(medium_data, "trend_sparkline")
+    shapes = heights.pivot(index="country", columns="position", values="height_pct").dropna()
     found = trend_shape_clusters(spark, medium_data).toPandas().set_index("country").sort_index()
     assert list(found.index) == list(shapes.index) and set(found["cluster"]) == set(range(6))
     assert (found["cluster_size"] == found.groupby("cluster")["cluster"].transform("size")).all()

@@ -77,7 +77,8 @@ def test_lines_with_thousands_of_quoted_fields_and_very_long_names_load(spark):
 def test_folder_of_differing_files_loads_in_order_and_a_rerun_replaces_it(spark, tmp_path):
     inbox, output = tmp_path / "in put", str(tmp_path / "out")
     inbox.mkdir()
-    (inbox / "a.csv").write_bytes(f"{HEADER}\r\nNorth,Alpha,1,2,1,3,6\r\nSouth,Alpha,1,2,2,,4\r\nOrphan,,0,0,9,9,9".encode())
+    lines = [HEADER, "North,Alpha,1,2,1,3,6", "South,Alpha,1,2,2,,4", "Orphan,,0,0,9,9,9"]
+    (inbox / "a.csv").write_bytes("\r\n".join(lines).encode())
     (inbox / "b.csv.gz").write_bytes(gzip.compress('1/24/20,Country/Region\n4,"Île, East"\n1,Alpha\n'.encode()))
     (inbox / "empty.csv").touch()
     wanted = [("Alpha", day(0), 3), ("Alpha", day(1), 3), ("Alpha", day(2), 11), ("Île, East", day(2), 4)]
@@ -102,7 +103,8 @@ def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path,
 def test_files_restored_in_parts_load_like_the_archive(spark, awkward_data, tmp_path):
     archive = read_csv_archive(spark, awkward_data).where("release_date = '2024-03-04'")
     restore_files(archive, str(tmp_path), lines_per_file=2)
-    from_files, from_archive = check_lines(read_lines(spark, str(tmp_path)), ["file"]), check_lines(archive, ARCHIVED_FILE)
+    from_files = check_lines(read_lines(spark, str(tmp_path)), ["file"])
+    from_archive = check_lines(archive, ARCHIVED_FILE)
     assert max(len(path.read_bytes().splitlines()) for path in tmp_path.rglob("part-*")) == 3
     assert_same_rows(from_files.groupBy("reason").count(), from_archive.groupBy("reason").count())
     assert_same_rows(accepted_panel(from_files), accepted_panel(from_archive))
