@@ -12,5 +12,5 @@ def in_utc(moment: dt.datetime) -> dt.datetime:
 
 
 def month_of(date: Column | str) -> Column:
-    """The month of a date or moment as text, such as 2024-03."""
-    return F.to_date(date).cast("string").substr(1, 7)
+    """The month of a date or moment as a number, such as 202403."""
+    return F.year(date) * 100 + F.month(date)

@@ -20,7 +20,7 @@ from casetide.storage.scratch import cached, materialize
 from casetide.storage.table import Table
 
 # The partition of each location's newest report. It sorts after every month.
-_IN_FORCE = "open"
+_IN_FORCE = 999_999
 
 
 class FeatureStore:
@@ -68,7 +68,8 @@ class FeatureStore:
 
     def _days_to_redo(self, valid: DataFrame) -> DataFrame:
         reported = valid.groupBy("country").agg(F.min("report_date").alias("first_reported"))
-        known = self._reports.read([_IN_FORCE]).groupBy("country").agg(F.max("report_date").alias("last_known"))
+        newest = self._reports.read([str(_IN_FORCE)])
+        known = newest.groupBy("country").agg(F.max("report_date").alias("last_known"))
         redo_from = F.least("first_reported", F.date_add("last_known", 1))
         return reported.join(known, "country", "left").select("country", redo_from.alias("redo_from"))
 
@@ -81,4 +82,4 @@ def _recomputed(in_force: DataFrame, redo: DataFrame) -> DataFrame:
 
 
 def _from_month_of(table: Table, day: dt.date) -> list[str]:
-    return [name for name in table.partitions() if name >= day.isoformat()[:7]]
+    return [name for name in table.partitions() if int(name) >= day.year * 100 + day.month]

@@ -1,49 +1,79 @@
 """Live feeds of reports and notices, and playing a stored feed back in the order it happened."""
 
+import bisect
+import datetime as dt
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.session import shuffle_partitions
 from casetide.sources.tables import NOTICE_SCHEMA, REPORT_SCHEMA
+from casetide.storage.files import Folder
+from casetide.storage.scratch import new_folder
+
+_LEAST_ROWS_PER_FILE = 50_000
+
+
+class _Span(NamedTuple):
+    first: dt.date
+    last: dt.date
+    rows: int
 
 
 def stream_reports(spark: SparkSession, inbox: str) -> DataFrame:
-    """Reports from the Parquet files that arrive in ``inbox``."""
-    return spark.readStream.schema(REPORT_SCHEMA).parquet(inbox)
+    """Reports from the Parquet files that arrive anywhere under ``inbox``."""
+    return spark.readStream.schema(REPORT_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
 def stream_notices(spark: SparkSession, inbox: str) -> DataFrame:
-    """Notices from the Parquet files that arrive in ``inbox``."""
-    return spark.readStream.schema(NOTICE_SCHEMA).parquet(inbox)
+    """Notices from the Parquet files that arrive anywhere under ``inbox``."""
+    return spark.readStream.schema(NOTICE_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
 def time_slices(feed: DataFrame, time: str, count: int) -> dict[str, DataFrame]:
     """Cut a feed at midnights into ``count`` slices of about equal size, oldest first.
 
-    Every row is in exactly one slice; ``time`` must not be null. The same feed always gives the
-    same slices under the same names, so a restarted job can tell which ones it has done.
+    Every row is in exactly one slice; ``time`` must not be null. There are fewer slices only if the
+    feed has fewer days. The same feed always gives the same slices under the same names, so a
+    restarted job can tell which ones it has done.
     """
+    return {
+        f"{span.first}..{span.last} ({span.rows} rows)": feed.where(F.to_date(time).between(span.first, span.last))
+        for span in _spans(feed, time, count)
+    }
+
+
+def replay(feed: DataFrame, time: str, inbox: str, deliveries: int = 3) -> Iterator[dt.date]:
+    """Deliver the `time_slices` of a stored feed to ``inbox``, on the file system of the shared folder.
+
+    One pass writes all slices, and they are then moved in one at a time. After each, its last day is
+    yielded so that a stream can catch up.
+    """
+    spark = feed.sparkSession
+    spans = _spans(feed, time, deliveries)
+    if not spans:
+        return
+    staging = Folder(spark, new_folder(spark, "replay"))
     day = F.to_date(time)
-    per_day = sorted(feed.groupBy(day).count().collect())
-    total = sum(size for _, size in per_day)
-    members = [[] for _ in range(count)]
-    seen = 0
-    for date, size in per_day:
-        members[seen * count // total].append((date, size))
-        seen += size
-    slices = {}
-    for index, days in enumerate(members):
-        if days:
-            first, last, rows = days[0][0], days[-1][0], sum(size for _, size in days)
-            slices[f"{first}..{last} ({rows} rows)"] = feed.where(day.between(first, last))
-        else:
-            slices[f"empty-{index}"] = feed.limit(0)
-    return slices
-
-
-def replay(feed: DataFrame, time: str, inbox: str, deliveries: int = 3) -> Iterator[str]:
-    """Deliver a stored feed to ``inbox`` slice by slice, pausing after each for a stream to catch up."""
-    for name, rows in time_slices(feed, time, deliveries).items():
-        rows.write.parquet(inbox, mode="append")
-        yield name
+    up_to = F.coalesce(*(F.when(day <= span.last, span.last) for span in spans))
+    rows_per_file = max(_LEAST_ROWS_PER_FILE, spans[0].rows // shuffle_partitions(spark))
+    files = feed.withColumn("up_to", up_to).write.option("maxRecordsPerFile", rows_per_file)
+    files.parquet(staging.path, partitionBy="up_to")
+    for span in spans:
+        staging.move(f"up_to={span.last}", Folder(spark, inbox))
+        yield span.last
+
+
+def _spans(feed: DataFrame, time: str, count: int) -> list[_Span]:
+    """Runs of whole days with about equally many rows, from one collected count per day."""
+    days = sorted(feed.groupBy(F.to_date(time)).count().collect())
+    spans = []
+    for remaining in range(min(count, len(days)), 0, -1):
+        running = list(itertools.accumulate(rows for _, rows in days))
+        last = min(bisect.bisect_left(running, running[-1] / remaining), len(days) - remaining)
+        spans.append(_Span(days[0][0], days[last][0], running[last]))
+        days = days[last + 1 :]
+    return spans

@@ -58,6 +58,12 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
         context.rename(draft, target, options)
 
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move an entry that the caller has made into another folder of the same file system."""
+        self._files.mkdirs(destination._resolve(""))
+        if not self._files.rename(self._resolve(name), destination._resolve(name)):
+            raise OSError(f"Could not move {self.path}/{name} to {destination.path}")
+
     def remove(self, name: str) -> None:
         """Remove an entry that the caller has made."""
         self._files.delete(self._resolve(name), True)

@@ -26,8 +26,8 @@ _WHOLE_TABLE = ""
 class Table:
     """A table in the folder ``path``.
 
-    ``partition`` names each row's partition, such as its month; the number of names must be bounded
-    by the calendar. With a ``schema``, a table that was never written reads as empty.
+    ``partition`` gives each row's partition as a number or a date, such as its month; the calendar
+    must bound how many there are. With a ``schema``, a table that was never written reads as empty.
 
     A write may carry the name of its ``batch``. Repeating the latest batch changes nothing, which
     is what a restarted job or stream does.
@@ -70,7 +70,7 @@ class Table:
         """The names of the partitions that ``rows`` belong in."""
         if self._partition is None:
             return [_WHOLE_TABLE]
-        return sorted(name for (name,) in rows.select(self._partition).distinct().collect())
+        return sorted(str(name) for (name,) in rows.select(self._partition).distinct().collect())
 
     def folders(self) -> list[str]:
         """The plain folders of data files behind the current version, for other tools to read."""

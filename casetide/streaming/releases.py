@@ -33,7 +33,7 @@ class ReleaseWatcher(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        release = F.col("release_date").cast("string")
+        release = F.col("release_date")
         self.panels = Table(spark, f"{folder}/panels", _PANEL_SCHEMA, release)
         self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, release)
         self.summaries = Table(spark, f"{folder}/summaries", _SUMMARY_SCHEMA, release)

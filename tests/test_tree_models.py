@@ -1,8 +1,11 @@
 """The ensembles and k-means. Small ensembles stand in for the full ones, which take minutes to fit."""
 
+import dataclasses
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from casetide.jobs.dashboard import Dashboard
 from casetide.models import trees
@@ -28,7 +31,7 @@ def planted(spark):
 
 
 def test_the_default_ensembles_have_their_full_sizes(spark, monkeypatch):
-    monkeypatch.setattr(trees, "_fit", lambda ensemble, train: ensemble)
+    monkeypatch.setattr(trees, "_fit", lambda ensemble, *_: ensemble)
     forest, boosted = trees.fit_forest(None), trees.fit_boosted(None)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (200, 10, 5)
     assert (forest.getFeatureSubsetStrategy(), forest.getBootstrap(), forest.getSeed()) == ("all", True, 42)
@@ -54,6 +57,20 @@ def test_reloaded_models_predict_the_same_and_a_new_set_replaces_the_old(spark,
     assert store.load() == {"only": models[LINEAR]}
 
 
+def test_merging_rows_that_no_tree_can_tell_apart_gives_the_same_trees(spark, planted):
+    rows = planted[0].withColumns({name: F.lit(1.0) for name in ("lag_7", "ma_7", "ma_14", "case_acceleration")})
+    unsampled = dataclasses.replace(FEW_TREES, row_share=1, feature_share=1)
+    one_by_one = trees.fit_boosted(rows, unsampled)
+    merged = trees.fit_boosted(rows, dataclasses.replace(unsampled, merge_above_rows=100))
+    assert_same_rows(predict_all({BOOSTED: merged}, rows), predict_all({BOOSTED: one_by_one}, rows))
+    assert_same_rows(trees.error_curve(merged, rows, rows, every=1), trees.error_curve(one_by_one, rows, rows, every=1))
+
+
+def test_a_merged_forest_counts_leaf_sizes_in_rows(spark, planted):
+    forest = trees.fit_forest(planted[0], dataclasses.replace(FEW_TREES, merge_above_rows=100)).stages[-1]
+    assert 4 < forest.getMinWeightFractionPerNode() * planted[0].count() <= 5
+
+
 def test_error_curve_ends_at_the_error_of_the_whole_model(planted):
     train, models = planted
     test = train.where("lag_7 < 5")
