@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.metrics import error_metrics, mean_absolute_error
+from casetide.functions.numeric import clamp
 from casetide.keys import in_date_order
 from casetide.models.linear import LinearModel, fit_linear_by, transform_by
 from casetide.models.regressors import as_case_count
@@ -132,7 +133,7 @@ def _model_inputs() -> dict[str, Column]:
     """The forecast's inputs, made from the features of the origin and the weekday of the target.
 
     ``level`` is the 7-day average limited to twice that of the week before, which keeps a backlog
-    from being carried forward. Growth and the weekly reporting pattern act in proportion to it.
+    from being carried forward. Growth, its change and the weekend dip act in proportion to it.
     """
     ma_7, ma_14, growth = F.col("ma_7"), F.col("ma_14"), F.col("growth_rate")
     level = F.greatest(F.least(ma_7, 2 * (2 * ma_14 - ma_7)), F.lit(0.0))
@@ -144,9 +145,9 @@ def _model_inputs() -> dict[str, Column]:
     return {
         "level": level,
         "steady_growth": level_if(F.abs(growth) <= 60) * growth / 100,
-        "surge": level_if(growth > 100),
+        "turning": level * clamp(F.col("case_acceleration"), -20.0, 20.0) / 100,
+        "surge": level_if(F.col("doubling_time") < 1),
         "weekend": level_if(weekday >= 5),
-        "monday": level_if(weekday == 0),
         "yesterday": F.least("lag_1", 3 * level),
         "week_ago": F.least("lag_7", 7 * level),
         "ma_7": ma_7,
