@@ -4,14 +4,16 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from casetide.functions.metrics import metric_texts
 from casetide.jobs.daily import run_daily
 from casetide.models.regressors import LINEAR
 from casetide.models.store import ModelStore
-from casetide.operators.alerts import SPIKE_THRESHOLD
+from casetide.operators.alerts import SPIKE_THRESHOLD, first_alerts
 from casetide.plans.catalog import all_queries
 from casetide.session import create_session
 from casetide.sources.csv_files import stream_release_text
 from casetide.sources.feeds import stream_notices, stream_reports
+from casetide.storage.table import Table
 from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor
@@ -42,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("input", help="folder of CSV files")
     daily.add_argument("output", help="folder for the tables, the models and the summary")
     daily.add_argument("--country", required=True, help="country of the dashboard, spelled as in the files")
+    daily.add_argument("--date-format", help="Spark pattern of the date columns, if they are not like 3/31/24")
     daily.set_defaults(run=_daily)
 
     monitor = commands.add_parser("monitor", help="log features and raise alerts as the days of the feed close")
@@ -73,7 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _daily(arguments: argparse.Namespace) -> None:
-    report = run_daily(create_session(), arguments.input, arguments.output, arguments.country, arguments.threshold)
+    spark, folder = create_session(), arguments.output
+    report = run_daily(
+        spark, arguments.input, folder, arguments.country, arguments.threshold, date_format=arguments.date_format
+    )
+    first_alerts(Table(spark, f"{folder}/alerts").read()).show()
+    Table(spark, f"{folder}/metrics").read().select("model", *metric_texts()).show()
+    Table(spark, f"{folder}/importance").read().orderBy("rank").show()
     report.show(truncate=False, vertical=True)
 
 

@@ -53,7 +53,12 @@ def parse_count(field: Column) -> Column:
     return F.when(~field.isin("", '""'), digits.cast("bigint"))
 
 
-def parse_date(name: Column) -> Column:
-    """The date in a column name such as 3/31/24, in the years 20yy; null if there is none."""
+def parse_date(name: Column, date_format: str | None = None) -> Column:
+    """The date in a column name; null if there is none.
+
+    ``date_format`` is a Spark date pattern. Without one, names are like 3/31/24, in the years 20yy.
+    """
+    if date_format is not None:
+        return F.try_to_date(name, date_format)
     iso = F.regexp_replace(name, _MONTH_DAY_YEAR, "20$3-$1-$2")
     return F.when(name.rlike(_MONTH_DAY_YEAR), iso.try_cast("date"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from casetide.functions.numeric import floor_at, latest_known, min_max_scale
@@ -65,6 +65,16 @@ def term_extremes() -> Column:
     return F.struct(*ends)
 
 
+def merged_extremes(extremes: Column, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the `term_extremes` of several sets of rows together, in a group or over a window."""
+    ends = {
+        f"{name}_{end}": pick(extremes[f"{name}_{end}"])
+        for name in (*trend_terms(), "date")
+        for end, pick in (("low", F.min), ("high", F.max))
+    }
+    return F.struct(*((end if window is None else end.over(window)).alias(name) for name, end in ends.items()))
+
+
 def scaled_trend_terms(extremes: Column) -> dict[str, Column]:
     """The trend terms of a row, each scaled between its ``extremes``."""
     return {

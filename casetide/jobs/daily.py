@@ -29,6 +29,7 @@ def run_daily(
     country: str,
     threshold: float = SPIKE_THRESHOLD,
     trees: TreeSettings = DEFAULT_TREES,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Run the whole chain on the CSV files in ``input_folder`` and return its `run_report`.
 
@@ -46,8 +47,8 @@ def run_daily(
             table.replace(build(), version)
         return table.read()
 
-    files = fingerprint(spark, input_folder)
-    panel = load_csv_folder(spark, input_folder, output_folder, files)
+    files = f"{fingerprint(spark, input_folder)} dated {date_format}"
+    panel = load_csv_folder(spark, input_folder, output_folder, date_format, files)
     scored = stored("scored", files, lambda: with_risk(with_trend_features(panel)))
     alerts = stored("alerts", f"{files} above {threshold}", lambda: spike_alerts(scored, threshold))
     training = stored("training", files, lambda: with_position(training_table(scored)).drop("position"))

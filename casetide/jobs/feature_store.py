@@ -1,6 +1,7 @@
 """A stored feature table that follows the report feed without recomputing its history."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,11 @@ class FeatureStore:
             F.coalesce(month_of("next_date"), F.lit(_IN_FORCE)),
         )
 
-    def merge(self, reports: DataFrame, batch: str) -> None:
-        """Apply a named batch of raw reports, unless a batch of that name was applied before."""
+    def merge(self, reports: DataFrame, batch: str, on_change: Callable[[list[str]], None] | None = None) -> None:
+        """Apply a named batch of raw reports, unless a batch of that name was applied before.
+
+        ``on_change`` is given the rewritten months of ``features`` before the batch counts as applied.
+        """
         if batch in self._reports.batches():
             return
         valid = valid_reports(reports)
@@ -62,8 +66,10 @@ class FeatureStore:
             stored = self.features.read(feature_months).join(redo, "country", "left")
             kept = stored.where(F.col("redo_from").isNull() | (F.col("date") < F.col("redo_from")))
             updated = kept.unionByName(_recomputed(in_force, redo)).drop("redo_from")
-            # The reports go last: until they are written, a restart derives the same days to redo.
             self.features.replace(updated, batch, feature_months)
+            if on_change is not None:
+                on_change(_from_month_of(self.features, earliest))
+            # The reports go last: until they are written, a restart derives the same days to redo.
             self._reports.replace(in_force.drop("change"), batch, report_months)
 
     def _days_to_redo(self, valid: DataFrame) -> DataFrame:

@@ -10,14 +10,20 @@ from casetide.storage.scratch import cached, scratch_scope
 from casetide.storage.table import Table
 
 
-def load_csv_folder(spark: SparkSession, input_folder: str, output_folder: str, batch: str | None = None) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, input_folder: str, output_folder: str, date_format: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Read wide CSV files, each by its own header, into the tables ``panel`` and ``quarantine``.
 
-    Both replace those of an earlier load. Returns the stored panel.
+    Both replace those of an earlier load. Dates are like 3/31/24 unless ``date_format`` says
+    otherwise. Returns the stored panel.
     """
     panel = Table(spark, f"{output_folder}/panel")
     if not panel.is_at(batch):
-        with scratch_scope(spark), cached(check_lines(read_lines(spark, input_folder), ["file"])) as checked:
+        with (
+            scratch_scope(spark),
+            cached(check_lines(read_lines(spark, input_folder), ["file"], date_format)) as checked,
+        ):
             Table(spark, f"{output_folder}/quarantine").replace(rejected_lines(checked), batch)
             panel.replace(accepted_panel(checked).orderBy("country", "date"), batch)
     return panel.read()

@@ -60,7 +60,7 @@ def strongest_alerts(alerts: DataFrame, count: int = 5, keys: Keys = COUNTRY) ->
     """The ``count`` strongest alerts with at most one per series, its latest on ties."""
     place = F.row_number().over(whole_series(keys).orderBy(F.desc("z_score"), F.desc("date")))
     strongest = alerts.withColumn("place", place).where(F.col("place") == 1).drop("place")
-    return top_ranked(strongest, [F.desc("z_score"), *keys], count)
+    return top_ranked(strongest, [-F.col("z_score"), *keys], count)
 
 
 def expanding_spikes(features: DataFrame, threshold: float = SPIKE_THRESHOLD, keys: Keys = COUNTRY) -> DataFrame:

@@ -46,7 +46,7 @@ def hot_series(features: DataFrame, rule: HotspotRule = DEFAULT_HOTSPOT_RULE, ke
 
 def ranked_hotspots(features: DataFrame, rule: HotspotRule = DEFAULT_HOTSPOT_RULE, keys: Keys = COUNTRY) -> DataFrame:
     """All hot series, ranked by their growth."""
-    ranked = with_rank(hot_series(features, rule, keys), [comparable(F.col("growth_rate")).desc(), *keys])
+    ranked = with_rank(hot_series(features, rule, keys), [-comparable(F.col("growth_rate")), *keys])
     return ranked.select(*keys, "rank", "date", "growth_rate", "ma_7", "doubling_time", "streak_days")
 
 

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from casetide.keys import Keys
 from casetide.storage.scratch import cached, materialize
 
+# Values to sort by, ascending and with nulls first. Negate a number to put its highest value first.
 Order = Sequence[Column | str]
 
 
 def top_ranked(rows: DataFrame, order: Order, count: int, name: str = "rank") -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1 in a leading column.
 
-    Every task keeps its own best rows, and only the overall ``count`` reach the numbering window.
+    Every task keeps its own best rows, and only the overall ``count`` are brought together.
     """
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
+    best = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    numbered = best.select(F.posexplode("entries.row").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).alias(name), "row.*")
 
 
 def with_rank(rows: DataFrame, order: Order, name: str = "rank", within: Keys = ()) -> DataFrame:
@@ -32,19 +35,21 @@ def with_running_total(rows: DataFrame, order: Order, value: Column, name: str,
     summed on its own. What a range lacks is the total that its first group gathered in earlier
     ranges: at most one number per range, and so small enough to broadcast.
     """
-    in_range = Window.partitionBy("range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    stretch = ["range", "group"]
+    # As one struct, a group with null keys or with no keys at all joins like any other.
+    keys = {"range": F.spark_partition_id(), "group": F.struct(F.lit(True), *within)}
+    in_range = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     with cached(rows):
-        ranges = rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id())
+        ranges = rows.repartitionByRange(*within, *order).withColumns(keys)
         # Range bounds are sampled anew by every query, so they are fixed before they are read twice.
         summed = materialize(ranges.withColumn(name, F.sum(value).over(in_range)), "ranges")
 
-    earlier_ranges = Window.partitionBy(*within).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    stretch = F.struct("range", *within)
+    earlier_ranges = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        summed.groupBy("range", *within)
+        summed.groupBy(*stretch)
         .agg(F.sum(value).alias("total"))
-        .select(stretch.alias("stretch"), F.sum("total").over(earlier_ranges).alias("carried"))
+        .select(*stretch, F.sum("total").over(earlier_ranges).alias("carried"))
         .where(F.col("carried").isNotNull())
     )
-    joined = summed.join(F.broadcast(carried), stretch == F.col("stretch"), "left")
-    return joined.select(*rows.columns, (F.col(name) + F.coalesce("carried", F.lit(0))).alias(name))
+    joined = summed.join(F.broadcast(carried), stretch, "left")
+    return joined.select(*rows.columns, (F.col(name) + F.zeroifnull("carried")).alias(name))

@@ -69,6 +69,7 @@ def events_to_panel(events: DataFrame, date: Column, weight: Column | None = Non
     """
     dated = events.select(*keys, date.alias("date"), (F.lit(1) if weight is None else weight).alias("weight"))
     daily = dated.where(F.col("date").isNotNull()).groupBy(*keys, "date").agg(F.sum("weight").alias("change"))
+    # Asking for the sums keeps this subquery's plan equal to the main one, so the two share their shuffle.
     span = daily.where(F.col("change").isNotNull()).agg(F.array(F.min("date"), F.max("date"))).scalar()
 
     # Each series' first row also yields an empty day at both ends of the span, without a shuffle.

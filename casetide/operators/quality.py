@@ -31,10 +31,27 @@ def audit_sheet(sheet: DataFrame) -> DataFrame:
 
 
 def reporting_gaps(reports: DataFrame) -> DataFrame:
-    """Each run of days without a report, from a location's first report to the feed's latest day."""
+    """Each run of days without a report, from a location's first report to the feed's latest day.
+
+    Reported days are gathered as the bits of 64-day words on the map side, and only the days at
+    either end of a run of bits become rows again.
+    """
     days = valid_reports(reports).select(*LOCATION, "report_date")
-    next_report = F.lead("report_date").over(in_date_order(LOCATION, "report_date"))
-    reported = days.distinct().withColumn("next_report", next_report)
+    words = (
+        days.withColumn("day", F.unix_date("report_date"))
+        .groupBy(*LOCATION, F.expr("date_sub(report_date, pmod(day, 64))").alias("word_start"))
+        .agg(F.expr("bit_or(shiftleft(1L, pmod(day, 64)))").alias("bits"))
+    )
+    bits, bit = F.col("bits"), F.col("bit")
+    starts_run = F.getbit(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))), bit) == 1
+    ends_run = F.getbit(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))), bit) == 1
+    reported = (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(starts_run | ends_run)
+        .withColumn("report_date", F.date_add("word_start", bit))
+        .withColumn("next_report", F.lead("report_date").over(in_date_order(LOCATION, "report_date")))
+        .where(ends_run)
+    )
     gaps = reported.select(
         *LOCATION,
         F.date_add("report_date", 1).alias("gap_start"),

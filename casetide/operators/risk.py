@@ -7,10 +7,10 @@ from casetide.functions.numeric import comparable
 from casetide.functions.risk import (
     DEFAULT_RULE,
     RiskRule,
+    merged_extremes,
     scaled_terms,
     scaled_trend_terms,
     term_extremes,
-    trend_terms,
 )
 from casetide.keys import COUNTRY, Keys, earlier_rows, in_date_order, rows_so_far
 
@@ -63,13 +63,8 @@ def risk_as_known_then(features: DataFrame, keys: Keys = COUNTRY, rule: RiskRule
     All past runs are replayed at once from running extremes. These take one row per date, so the
     calendar bounds both their window and their broadcast.
     """
-    so_far = Window.orderBy("date")
-    ends = [
-        pick(F.col("day")[f"{name}_{end}"]).over(so_far).alias(f"{name}_{end}")
-        for name in trend_terms()
-        for end, pick in (("low", F.min), ("high", F.max))
-    ]
-    known = features.groupBy("date").agg(term_extremes().alias("day")).select("date", F.struct(*ends).alias("known"))
+    days = features.groupBy("date").agg(term_extremes().alias("extremes"))
+    known = days.select("date", merged_extremes(F.col("extremes"), Window.orderBy("date")).alias("known"))
     rows = with_risk(features, rule).withColumnRenamed("risk_score", "risk_score_now").join(F.broadcast(known), "date")
     then = with_score(rows, {**scaled_trend_terms(F.col("known")), "recency": F.lit(1.0)}, rule)
     return then.select(

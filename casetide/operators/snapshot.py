@@ -31,7 +31,7 @@ def latest_snapshot(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
 
 def by_falling_risk(keys: Keys = COUNTRY) -> list[Column | str]:
     """The order of rankings: highest score first, and by name where scores agree to 6 decimals."""
-    return [comparable(F.col("risk_score")).desc(), *keys]
+    return [-comparable(F.col("risk_score")), *keys]
 
 
 def rank_by_risk(snapshot: DataFrame) -> DataFrame:
@@ -102,7 +102,8 @@ def label_count_change(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
 
 
 def _highest_scores(snapshot: DataFrame, count: int) -> DataFrame:
-    return top_ranked(snapshot, [F.desc("risk_score"), "country"], count)
+    listed = snapshot.select("country", "risk_score", "risk_label", "ma_7", "growth_rate")
+    return top_ranked(listed, [-F.col("risk_score"), "country"], count)
 
 
 def _published_values() -> list[Column | str]:

@@ -19,7 +19,7 @@ PLACE_HEADERS = (PROVINCE_HEADER, COUNTRY_HEADER, "Lat", "Long")
 LINES_PER_HEADER_COPY = 1024
 
 
-def good_headers(lines: DataFrame, file_keys: Keys) -> DataFrame:
+def good_headers(lines: DataFrame, file_keys: Keys, date_format: str | None = None) -> DataFrame:
     """One row per file whose first line is a usable header, with the ``header`` text and its layout.
 
     A usable header has the country, holds only `PLACE_HEADERS` and real dates, and repeats nothing.
@@ -29,7 +29,7 @@ def good_headers(lines: DataFrame, file_keys: Keys) -> DataFrame:
         lines.where(F.col("line_no") == 1)
         .select(*file_keys, F.col("line_text").alias("header"))
         .withColumn("names", computed_once(F.transform(split_fields(F.col("header")), unquote)))
-        .withColumn("dates", computed_once(F.transform(names, lambda name: F.unix_date(parse_date(name)))))
+        .withColumn("dates", computed_once(F.transform(names, lambda name: F.unix_date(parse_date(name, date_format)))))
     )
     days = F.array_compact(dates)
     known_once = F.size(F.array_intersect(names, F.lit(list(PLACE_HEADERS)))) + F.size(F.array_distinct(days))
@@ -44,7 +44,7 @@ def good_headers(lines: DataFrame, file_keys: Keys) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, file_keys: Keys) -> DataFrame:
+def check_lines(lines: DataFrame, file_keys: Keys, date_format: str | None = None) -> DataFrame:
     """Read every line by the header of its own file, which ``file_keys`` identify.
 
     Returns all lines but the usable headers. A rejected line has a ``reason``: ``bad_header``,
@@ -52,7 +52,7 @@ def check_lines(lines: DataFrame, file_keys: Keys) -> DataFrame:
     ``country``, and ``cells`` and ``blocks`` for `accepted_panel`.
     """
     sharded = with_shard(lines, F.floor(F.col("line_no") / LINES_PER_HEADER_COPY))
-    headed = join_sharded(sharded, good_headers(lines, file_keys).drop("header"), file_keys)
+    headed = join_sharded(sharded, good_headers(lines, file_keys, date_format).drop("header"), file_keys)
     has_header = F.col("width").isNotNull()
     fields = F.col("fields")
     split = (
@@ -134,4 +134,5 @@ def _calendar_blocks(days: Column) -> Column:
         found = F.transform(calendar, lambda day: F.array_position(days, day).cast("int"))
         return F.struct(number.alias("number"), F.transform(found, lambda slot: F.when(slot > 0, slot)).alias("slots"))
 
-    return F.transform(F.array_distinct(F.transform(days, lambda day: (day / BLOCK_DAYS).cast("int"))), block)
+    numbers = F.transform(days, lambda day: F.floor(day / BLOCK_DAYS).cast("int"))
+    return F.transform(F.array_distinct(numbers), block)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import month_of
 from casetide.jobs.feature_store import FeatureStore
 from casetide.keys import LOCATION
+from casetide.operators.digest import digest, snapshot_of_digests
 from casetide.operators.reports import valid_reports
-from casetide.operators.risk import with_risk
-from casetide.operators.snapshot import latest_snapshot, rank_by_risk
+from casetide.operators.snapshot import rank_by_risk
 from casetide.storage.table import Table
 from casetide.streaming.job import StreamJob
 
@@ -49,15 +50,20 @@ class LatestTotals(StreamJob):
 class RiskBoard(StreamJob):
     """Keeps ``board``: all countries ranked by their current risk.
 
-    Features are updated only where a batch changes them. Scores are scaled over all countries and
-    days, so they are derived anew from the stored features, and the board is swapped in one step.
+    Any report can move the scale of all scores. So that rescoring does not read all history, each
+    month of features is kept as a `digest`, redone only when a batch changes that month. The board
+    is swapped in one step.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA)
+        self._digests = Table(spark, f"{folder}/digests", partition=F.col("period"))
         self._store = FeatureStore(spark, folder)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self._store.merge(rows, batch)
-        self.board.replace(rank_by_risk(latest_snapshot(with_risk(self._store.features.read()))), batch)
+        def rescore(months: list[str]) -> None:
+            self._digests.replace(digest(self._store.features.read(months), month_of("date")), batch, months)
+            self.board.replace(rank_by_risk(snapshot_of_digests(self._digests.read())), batch)
+
+        self._store.merge(rows, batch, on_change=rescore)

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import month_of
 from casetide.functions.numeric import min_max_scale, round_even
 from casetide.functions.risk import DEFAULT_RULE, RiskRule
 from casetide.operators.alerts import spike_alerts, with_z_scores
+from casetide.operators.digest import digest, snapshot_of_digests
 from casetide.operators.features import LOOKBACK_ROWS, with_trend_features
 from casetide.operators.risk import risk_as_known_then, with_risk
 from casetide.operators.snapshot import label_count_change, latest_snapshot, leaderboard, risk_summary
@@ -117,6 +119,12 @@ def test_snapshot_pairs_the_current_average_with_the_last_score(spark):
     assert (row.country, row.ma_7, row.growth_rate, row.score_date) == ("Faded", 0, -100, day(23))
 
 
+def test_digests_give_the_same_snapshot_as_all_features(spark):
+    features = with_trend_features(panel_of(spark, SERIES | ONSET | {"Faded": totals([5, 9] * 8 + [0] * 70)}))
+    digests = digest(features, month_of("date"))
+    assert tuples(snapshot_of_digests(digests)) == tuples(latest_snapshot(with_risk(features)))
+
+
 def test_a_country_without_any_label_is_counted_under_none(spark):
     counts = tuples(label_count_change(scored(spark, SERIES)), "risk_label", "count_now", "count_week_ago")
     assert counts == [("High", 0, 0), ("Low", 0, 0), ("Medium", 3, 0)]

@@ -18,7 +18,7 @@ def many_ranges(configure):
 def test_ranks_continue_across_ranges_and_restart_in_each_group(spark, many_ranges):
     sizes = {None: 90, "a": 1, "hot": 300, "z": 7}
     rows = small_frame(spark, [(group, n) for group, size in sizes.items() for n in range(size)], "team string, n int")
-    ranked = with_rank(rows, [F.desc("n")], within=["team"])
+    ranked = with_rank(rows, [-F.col("n")], within=["team"])
     assert tuples(ranked) == [(group, n, size - n) for group, size in sizes.items() for n in range(size)]
 
 
