@@ -64,16 +64,17 @@ def risk_as_known_then(features: DataFrame, keys: Keys = COUNTRY, rule: RiskRule
     calendar bounds both their window and their broadcast.
     """
     days = features.groupBy("date").agg(term_extremes().alias("extremes"))
-    known = days.select("date", merged_extremes(F.col("extremes"), Window.orderBy("date")).alias("known"))
-    rows = with_risk(features, rule).withColumnRenamed("risk_score", "risk_score_now").join(F.broadcast(known), "date")
-    then = with_score(rows, {**scaled_trend_terms(F.col("known")), "recency": F.lit(1.0)}, rule)
-    return then.select(
+    ends, so_far = F.col("extremes"), Window.orderBy("date")
+    all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scales = days.withColumns({"then": merged_extremes(ends, so_far), "now": merged_extremes(ends, all_days)})
+    scores = features.join(F.broadcast(scales), "date").select(
         *keys,
         "date",
-        F.col("risk_score").alias("risk_score_then"),
-        F.col("risk_label").alias("risk_label_then"),
-        "risk_score_now",
+        rule.score({**scaled_trend_terms(F.col("then")), "recency": F.lit(1.0)}).alias("risk_score_then"),
+        rule.score(scaled_terms(F.col("now"))).alias("risk_score_now"),
     )
+    label = rule.label(F.col("risk_score_then")).alias("risk_label_then")
+    return scores.select(*keys, "date", "risk_score_then", label, "risk_score_now")
 
 
 def label_periods(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
