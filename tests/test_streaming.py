@@ -112,6 +112,26 @@ def test_a_running_monitor_emits_days_as_they_close_and_keeps_only_open_ones(spa
     assert tuples(log.features.read(), "confirmed") == [(80,), (95,), (100,), (110,), (120,), (130,)]
 
 
+def test_slack_holds_days_open_for_a_file_that_arrives_out_of_order(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    log = FeatureLog(spark, str(tmp_path))
+    monitor = DayMonitor(spark, str(tmp_path), [log], slack_days=2)
+    for offsets in ([*range(8), *range(9, 14)], [8, 14]):
+        reports = [("A", None, offset, offset, moment(offset)) for offset in offsets]
+        reports_of(spark, reports, first_id=100 * offsets[0]).write.parquet(inbox, mode="append")
+        monitor.catch_up(stream_reports(spark, inbox))
+    assert tuples(log.features.read(), "date", "confirmed") == [(day(8), 8)]
+
+
+@pytest.mark.parametrize(
+    ("rows_per_day", "sizes"),
+    [([5] * 6, [10, 10, 10]), ([1, 1, 1, 90], [2, 1, 90]), ([90, 1, 1], [90, 1, 1]), ([4], [4]), ([], [])],
+)
+def test_time_slices_hold_whole_days_and_every_row_once(spark, rows_per_day, sizes):
+    reports = [("A", None, 0, 1, moment(offset, 0)) for offset, rows in enumerate(rows_per_day) for _ in range(rows)]
+    assert [rows.count() for rows in time_slices(reports_of(spark, reports), "published_at", 3).values()] == sizes
+
+
 def test_releases_spread_over_batches_count_each_file_once(spark, awkward_data, tmp_path, stop_before_publishing):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
     archive = read_csv_archive(spark, awkward_data)
