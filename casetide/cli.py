@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitor", help="log features and raise alerts as the days of the feed close")
     monitor.add_argument("--models", help="models saved by the daily job, to check each closed day against")
     monitor.add_argument("--model-name", default=LINEAR, help="which of them (default: %(default)s)")
+    monitor.add_argument("--slack-days", type=int, default=0, help="days by which files may arrive out of order")
     monitor.set_defaults(run=_monitor)
 
     stream = commands.add_parser("stream", help="run another streaming job")
@@ -94,7 +95,8 @@ def _monitor(arguments: argparse.Namespace) -> None:
         if model is None:
             raise SystemExit(f"{arguments.models} holds no model named {arguments.model_name!r}")
         outputs.append(ModelCheck(spark, folder, model))
-    DayMonitor(spark, folder, outputs).start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
+    monitor = DayMonitor(spark, folder, outputs, arguments.slack_days)
+    monitor.start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
 
 
 def _stream(arguments: argparse.Namespace) -> None:

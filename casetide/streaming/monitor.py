@@ -84,7 +84,11 @@ class DayMonitor(StreamJob):
 
     def finish(self) -> None:
         """Close the days still open when a feed has ended for good. The stream must have caught up."""
-        if not Folder(self.spark, self.checkpoint).names("commits"):
+        checkpoint = Folder(self.spark, self.checkpoint)
+        begun, done = (max(map(int, checkpoint.names(log)), default=None) for log in ("offsets", "commits"))
+        if begun != done:
+            raise RuntimeError("The stream stopped in mid-batch and has to catch up before it is finished")
+        if done is None:
             return
         state = self.spark.read.format("statestore").load(self.checkpoint)
         open_days = state.select("key.country", "key.province", "key.report_date", "value.*")

@@ -60,6 +60,15 @@ def test_order_repeats_and_a_stop_do_not_matter(
         assert_same_rows(job.quarantine.read().select("report_id", "reason"), invalid)
 
 
+def test_a_feed_landed_by_day_still_knows_a_late_repeat(spark, tmp_path):
+    job = ReportIngest(spark, str(tmp_path), period=F.to_date)
+    reports = [("A", None, offset, 1, moment(offset)) for offset in (0, 30)]
+    job.apply(reports_of(spark, reports[:1]), "0")
+    job.apply(reports_of(spark, reports), "1")
+    assert job.reports.partitions() == [str(day(0)), str(day(30))]
+    assert tuples(job.reports.read(), "report_id") == [(0,), (1,)]
+
+
 def test_notices_are_counted_once_despite_repeats_and_a_stop(spark, awkward_data, tmp_path, stop_before_publishing):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
     stop_before_publishing("counted", passes=1)
@@ -112,6 +121,17 @@ def test_a_running_monitor_emits_days_as_they_close_and_keeps_only_open_ones(spa
     assert tuples(log.features.read(), "confirmed") == [(80,), (95,), (100,), (110,), (120,), (130,)]
 
 
+def test_a_monitor_that_died_in_mid_batch_cannot_be_finished(spark, tmp_path, stop_before_publishing):
+    inbox = str(tmp_path / "inbox")
+    reports_of(spark, [("A", None, offset, 1, moment(offset)) for offset in range(6)]).write.parquet(inbox)
+    monitor = DayMonitor(spark, str(tmp_path), [])
+    stop_before_publishing("locations")
+    with pytest.raises(StreamingQueryException):
+        monitor.catch_up(stream_reports(spark, inbox))
+    with pytest.raises(RuntimeError, match="catch up"):
+        monitor.finish()
+
+
 def test_slack_holds_days_open_for_a_file_that_arrives_out_of_order(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     log = FeatureLog(spark, str(tmp_path))
