@@ -16,6 +16,11 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._resolve("").getFileSystem(self._settings)
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def _resolve(self, name: str):
         return self._hadoop.Path(f"{self.path}/{name}")
 
