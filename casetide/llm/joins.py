@@ -1,0 +1,57 @@
+"""Bringing what was found about documents, or about keys that many of them share, back to their rows."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casetide.operators.sharding import join_sharded, with_shard
+from casetide.storage.scratch import materialize
+
+BROADCAST_SETTING = "spark.casetide.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
+
+def document_key() -> Column:
+    """A join key named ``document`` that is never null and tells apart different texts under one id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")).alias("document")
+
+
+DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The `document_key` and the whole row as the struct ``row``, where its names cannot clash."""
+    return docs.select(document_key(), F.struct("*").alias("row"))
+
+
+def unpacked(rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
+    """The columns that `packed` put away, and the ``added`` ones, which replace their namesakes."""
+    added = added or {}
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(
+        *(F.col("row")[name].alias(name) for name in names), *(column.alias(name) for name, column in added.items())
+    )
+
+
+class Lookup:
+    """A table to be joined on ``key`` to rows among which one key may be very frequent.
+
+    The table is stored and measured, as JSON text. Up to `BROADCAST_SETTING` bytes it is broadcast.
+    Beyond that the rows are salted, so that a frequent key is spread over all partitions.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.table = materialize(table, "lookup")
+        self._key = key
+        size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        self.n_rows, n_bytes = self.table.agg(F.count("*"), size).first()
+        self._is_small = n_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def join_to(self, rows: DataFrame, spread_by: Column | str | None = None, how: str = "inner") -> DataFrame:
+        """``rows`` joined with the table. ``spread_by`` varies within a key; leave it out for unique keys."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._key, how)
+        if spread_by is None:
+            return rows.join(self.table.hint("merge"), self._key, how)
+        return join_sharded(with_shard(rows, spread_by), self.table, [self._key], how=how).drop("shard")
