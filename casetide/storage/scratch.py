@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/casetide/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A `new_folder` that the enclosing `scratch_scope`, if there is one, removes."""
+    path = new_folder(spark, name)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -44,10 +52,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     real size of the rows, on which it bases its choice between broadcasting and shuffling them.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, name)
+    path = scratch_folder(spark, name)
     rows.write.parquet(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
