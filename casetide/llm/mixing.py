@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.joins import Lookup, unpacked
+from casetide.llm.rows import unpacked
 from casetide.operators.ordering import with_rank
+from casetide.operators.sharding import Lookup
 from casetide.storage.scratch import materialize
 
 

@@ -12,15 +12,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.llm import mixing
-from casetide.llm.joins import Lookup
+from casetide.llm.decontamination import contamination_report
+from casetide.llm.line_index import LineIndex
+from casetide.llm.main_text import main_text
+from casetide.llm.personal_data import SEED_FORMS, find_personal_data
+from casetide.llm.quality_rules import assess_quality
 from casetide.llm.repeated_passages import remove_repeated_passages
+from casetide.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from casetide.llm.simhash import near_duplicate_groups
 from casetide.llm.text import utf8, word_count
 from casetide.llm.token_files import read_token_files, write_token_files
+from casetide.operators.sharding import Lookup
 from casetide.sources.tables import read_table
 from casetide.storage.scratch import materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+MIN_QUALITY_SCORE = 0.3
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the well-formed personal data, and all spans as ``kind:start:end``."""
+    well_formed = F.filter("spans", lambda span: span["by_form"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(well_formed, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
+
+    return find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(count(form.kind) for form in SEED_FORMS),
+        F.sha2(listed(well_formed), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics, and whether the weighted votes of the quality rules keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return assess_quality(_texts(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "probability")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +80,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score from the quality classifier, and whether it was held out from training."""
+    docs = _texts(spark, data_dir)
+    score = train_quality_classifier(docs, read_table(spark, data_dir, "labels")).score("text")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier one has, by way of a new line index."""
+    docs = _texts(spark, data_dir)
+    index = LineIndex(spark, new_folder(spark, "line-index"), min_chars=10)
+    index.insert(docs)
+    kept = index.drop_repeated_lines(docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place, length and checksum as read back."""
     return export_tokens(_texts(spark, data_dir), new_folder(spark, "tokens"))
@@ -54,6 +115,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, from how many items, and a digest of their ids."""
+    report = contamination_report(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def train_quality_classifier(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
+    """Learn ``labels.quality``, holding out the fifth of the documents that a checksum of the id selects."""
+    return fit_rule_ensemble(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))
+
+
 def training_mix_plan(docs: DataFrame, size: Column) -> DataFrame:
     """Sources weigh 5, 2 and 1 in turn and share 150% of the corpus; none is taken more than twice."""
     weighted = mixing.with_repeating_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
@@ -71,6 +150,10 @@ def export_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None
     return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum.alias("ids_crc32"))
 
 
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
 def _crc32_of_ids(documents: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents], pa.int64())
 

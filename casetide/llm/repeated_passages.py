@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetide.llm.joins import unpacked
+from casetide.llm.rows import unpacked
 from casetide.llm.suffix_buckets import BLOCK_SCHEMA, FINDING_SCHEMA, Shape, deal, sample_keys, search
 from casetide.llm.text import utf8
 from casetide.operators.ordering import with_rank

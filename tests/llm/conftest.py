@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from casetide.llm.joins import BROADCAST_SETTING
+from casetide.operators.sharding import BROADCAST_SETTING
 
 
 @pytest.fixture
