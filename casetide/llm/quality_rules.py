@@ -20,7 +20,7 @@ from casetide.storage.scratch import materialize
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # The documents are counted per combination of votes, so at most 3 ** MAX_RULES rows are collected.
-MAX_RULES = 11
+MAX_RULES = 12
 
 # What is believed before any document is seen, and how many documents that belief is worth.
 PRIOR_GOOD_SHARE = 0.8
@@ -58,6 +58,7 @@ PROSE_RULES = (
     Rule("capital_share", usual=(0, 0.15), possible=(0, 0.3)),
     Rule("punctuation_share", usual=(0, 0.07), possible=(0, 0.11), min_words=10),
     Rule("repeated_word_share", usual=(0, 0.05), possible=(0, 0.2), min_words=10),
+    Rule("echo_share", usual=(0, 0.05), possible=(0, 0.3), min_words=10),
     Rule("repeated_line_share", usual=(0, 0.1), possible=(0, 0.3), min_words=10),
     Rule("vocabulary", usual=(0.8, 1), possible=(0.7, 1), min_words=10),
     Rule("short_word_share", usual=(0.15, 0.6), possible=(0.08, 0.85), min_words=20),

@@ -15,6 +15,7 @@ def text_counts(text: Column | str) -> Column:
     Words lie between ASCII white space, and lines are those with a word. ``word_chars`` are the code
     points in words, ``n_dup_lines`` the lines that equal an earlier one, and ``n_repeat_words`` the
     words in windows of `REPEAT_WINDOW_WORDS` that occur twice or more, the first time included.
+    ``n_echoes`` are the words that equal the one before.
     """
     text = or_empty(text)
     parts = F.struct(
@@ -39,6 +40,7 @@ def text_counts(text: Column | str) -> Column:
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(all_words)),
             "n_short_words": F.size(F.filter(all_words, lambda word: F.length(word).isin(2, 3))),
+            "n_echoes": F.size(F.filter(all_words, lambda word, index: word == F.get(all_words, index - 1))),
             "n_marks": F.length(marks),
             "n_capitals": marks_in(r"\p{Lu}"),
             "n_digits": marks_in(r"\p{Nd}"),
@@ -65,6 +67,7 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "stops_per_word": per(counts["n_stops"], "n_words"),
         "short_word_share": per(counts["n_short_words"], "n_words"),
         "repeated_word_share": per(counts["n_repeat_words"], "n_words"),
+        "echo_share": per(counts["n_echoes"], "n_words"),
         "repeated_line_share": per(counts["n_dup_lines"], "n_lines"),
         "capital_share": per(counts["n_capitals"], "word_chars"),
         "digit_share": per(counts["n_digits"], "word_chars"),
