@@ -48,7 +48,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
 
     suspects = candidates.join_to(docs.select(document_key(), "text"))
     passages = suspects.select("document", "n_words", F.inline(let(words("text", WORD), spelt_out)))
-    return windows.join_to(passages, F.struct("document", "start")).select("document", "n_words", "item_id", "start", "end")
+    verified = windows.join_to(passages, F.struct("document", "start"))
+    return verified.select("document", "n_words", "item_id", "start", "end")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, one_in: int = 20) -> DataFrame:

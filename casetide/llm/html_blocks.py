@@ -15,7 +15,9 @@ _BLOCKS = HEADINGS | frozenset(
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Start tags, the open elements that they end, and the elements that shield those from them.
 _ENDED_BY = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -167,8 +169,8 @@ class _BlockReader(HTMLParser):
 
 def _declared(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     """A new element with what its tag and attributes say about it."""
-    classes, named = attributes.get("class", ""), set()
-    for name in f"{classes} {attributes.get('id', '')} {attributes.get('role', '')} {attributes.get('itemprop', '')}".split():
+    named = set()
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
         parts = [part.lower() for part in _NAME_WORD.findall(name)]
         if not _QUALIFIERS.intersection(parts[:-1]) and not _GENERATED_NAME.search(name):
             named.update(parts)
@@ -176,7 +178,7 @@ def _declared(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return Element(
         tag,
-        classes,
+        attributes.get("class", ""),
         parent,
         is_furniture=tag in _FURNITURE_TAGS or not named.isdisjoint(_FURNITURE_WORDS),
         is_content=tag in _CONTENT_WORDS or not named.isdisjoint(_CONTENT_WORDS),

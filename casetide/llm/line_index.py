@@ -53,7 +53,8 @@ class LineIndex:
     def __init__(self, spark: SparkSession, path: str, min_chars: int = 10, n_shards: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._updates = [json.loads(self._folder.read_text(f"updates/{name}")) for name in self._folder.names("updates")]
+        published = self._folder.names("updates")
+        self._updates = [json.loads(self._folder.read_text(f"updates/{name}")) for name in published]
         settings = {"min_chars": min_chars, "n_shards": n_shards or shuffle_partitions(spark)}
         self._settings = self._updates[0]["settings"] if self._updates else settings
 
@@ -190,7 +191,8 @@ def _keyed_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[
                     numbers.append(number)
                     keys.append(blake2b(line, digest_size=KEY_BYTES).digest())
         documents = batch["document"].take(pa.array(rows, pa.int32()))
-        yield pa.record_batch({"document": documents, "line": pa.array(numbers, pa.int32()), "key": pa.array(keys, pa.binary())})
+        columns = [documents, pa.array(numbers, pa.int32()), pa.array(keys, pa.binary())]
+        yield pa.record_batch(columns, ["document", "line", "key"])
 
 
 def _key_bytes(rows: pa.Table) -> np.ndarray:

@@ -61,7 +61,8 @@ def main_text(html: Column | str, threshold: float = 0.5) -> Column:
     """
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([extract_main_text(page.as_py().decode(errors="replace"), threshold) for page in pages], pa.string())
+        texts = [extract_main_text(page.as_py().decode(errors="replace"), threshold) for page in pages]
+        return pa.array(texts, pa.string())
 
     return F.arrow_udf(extract, "string")(utf8(html))
 
@@ -97,7 +98,7 @@ def _paths(elements: list[Element]) -> dict[Element, _Path]:
     path_of, known, article_headers = {root: _Path(root.tag)}, {}, set()
     for element in elements[1:]:
         parent = path_of.get(element.parent)
-        if parent is None or element.parent in article_headers and not element.has_headline:
+        if parent is None or (element.parent in article_headers and not element.has_headline):
             continue
         if element.is_furniture and not _wraps_content(element, root):
             if not (parent.in_content and element.has_headline):
@@ -113,17 +114,18 @@ def _paths(elements: list[Element]) -> dict[Element, _Path]:
 def _wraps_content(element: Element, root: Element) -> bool:
     """Whether an element only sounds like furniture, such as a form around the whole page."""
     holds_most = element.has_headline and 2 * element.n_chars > root.n_chars
-    return element.has_main or holds_most and element.tag != "header"
+    return element.has_main or (holds_most and element.tag != "header")
 
 
 def _extended(parent: _Path, element: Element) -> _Path:
     """The path one step further, with the shares of a ratio that pass that step outwards and inwards."""
     is_article = element.tag == "article"
-    declares = element.is_content and not parent.in_content or is_article and element.has_headline and not parent.in_article
-    is_prose = element.tag in _PROSE_TAGS or parent.in_content and (element.tag == "section" or element.has_headline)
+    is_lead_article = is_article and element.has_headline and not parent.in_article
+    declares = is_lead_article or (element.is_content and not parent.in_content)
+    is_prose = element.tag in _PROSE_TAGS or (parent.in_content and (element.tag == "section" or element.has_headline))
     # A table cell may be a column of the page's layout, so what it holds says little about its neighbours.
-    is_open = is_prose and element.tag not in ("td", "th") or parent.in_content and not declares
-    belongs = parent.in_article or parent.in_content and element.is_content
+    is_open = (is_prose and element.tag not in ("td", "th")) or (parent.in_content and not declares)
+    belongs = parent.in_article or (parent.in_content and element.is_content)
     return _Path(
         element.tag,
         parent,

@@ -8,8 +8,10 @@ what no format describes: local phone numbers, spelt-out addresses, handles. Eac
 per pattern, so a page that was copied a million times carries no more weight than any other.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,15 +25,19 @@ CONTEXT_CHARS = 48
 
 @dataclass(frozen=True)
 class Form:
-    """Text that matches ``pattern``, leftmost and without overlap, and then passes ``is_valid``."""
+    """Text that matches ``pattern``, leftmost and without overlap, and then passes ``is_valid``.
+
+    Every match has one of the characters in ``needs``, so texts without them skip the costlier search.
+    """
 
     kind: str | None
+    needs: str
     pattern: str
     is_valid: Callable[[Column], Column]
 
 
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
+def _digit_count(value: Column) -> Column:
+    return F.length(F.regexp_replace(value, "[^0-9]", ""))
 
 
 def _is_ip(value: Column) -> Column:
@@ -45,7 +51,7 @@ def _is_card(value: Column) -> Column:
 
     terms = F.transform(words(F.reverse(value), "[0-9]"), luhn_term)
     passes = F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
-    return F.length(_digits(value)).between(12, 19) & passes
+    return _digit_count(value).between(12, 19) & passes
 
 
 # The look-behinds and possessive repeats change no match. They keep the search linear and off the
@@ -53,12 +59,13 @@ def _is_card(value: Column) -> Column:
 SEED_FORMS = (
     Form(
         "email",
+        "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: F.lit(True),
     ),
-    Form("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip),
-    Form("card", r"[0-9](?:[\x20-]?+[0-9])++", _is_card),
-    Form("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
+    Form("ip", digits, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip),
+    Form("card", digits, r"[0-9](?:[\x20-]?+[0-9])++", _is_card),
+    Form("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: _digit_count(value).between(9, 15)),
 )
 
 _SPELT_EMAIL = r"[\w.%+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)++"
@@ -68,6 +75,7 @@ _TOKEN_WITH_DIGIT = r"(?=[A-Za-z_.:%+/-]*+[0-9@])[@+]?\w++(?:[.:@%+/-]++\w++)*+"
 # Whatever might identify someone. Only its contexts can make it personal data.
 CANDIDATE_FORM = Form(
     None,
+    digits + "@[(",
     rf"(?<![\w.:@%+/-])(?:{_SPELT_EMAIL}|{_DIGIT_GROUPS}|{_TOKEN_WITH_DIGIT})",
     lambda value: F.length(value) >= 6,
 )
@@ -86,7 +94,12 @@ class Bootstrap:
     max_passes: int = 4
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+DEFAULT_BOOTSTRAP = Bootstrap()
+
+
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP
+) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: (kind, start, end, by_form, confidence), by start and kind.
 
     Places are code points, and ends exclusive. Matches of `SEED_FORMS` are ``by_form`` with confidence 1,
@@ -99,7 +112,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     """
     text = or_empty("text")
     matches = F.concat(*(_matches(text, form, order) for order, form in enumerate((*SEED_FORMS, CANDIDATE_FORM))))
-    rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), matches.alias("all")), "matches")
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(docs.select("doc_id", row, matches.alias("all")), "matches")
     mentions = materialize(_mentions(rows.select("row", F.inline("all"))), "mentions")
     by_form, unknown = mentions.where(F.isnotnull("kind")), mentions.where(F.isnull("kind")).drop("kind")
 
@@ -111,14 +125,16 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstra
     found = by_form.withColumns({"confidence": F.lit(1.0), "by_form": F.lit(True)}).unionByName(by_context)
 
     span = F.struct("kind", "start", "end", "by_form", "confidence").alias("span")
-    spans = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "form", span)))["span"].alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "form", span)))["span"]
+    spans = found.groupBy("row").agg(in_order.alias("spans"))
     return rows.join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def score_identifiers(contexts: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def score_identifiers(contexts: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
     """The ``seeds`` and what ``contexts`` (``pattern``, ``value``) lead to: ``value``, ``kind``, ``confidence``."""
     graph = materialize(contexts.distinct(), "pattern-graph")
-    seeds = materialize(seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")), "seeds")
+    certain = seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
+    seeds = materialize(certain, "seeds")
     unknown = graph.join(seeds, "value", "left_anti")
     known, n_discovered = seeds, 0
     for _ in range(bootstrap.max_passes):
@@ -136,7 +152,7 @@ def score_identifiers(contexts: DataFrame, seeds: DataFrame, bootstrap: Bootstra
     return known
 
 
-def trusted_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def trusted_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
     """Each ``pattern`` that is trusted for a ``kind``, with its ``confidence``.
 
     That is the summed confidence of its ``known`` identifiers of the kind, over all its identifiers
@@ -172,7 +188,8 @@ def _matches(text: Column, form: Form, order: int) -> Column:
     def with_gaps(values: Column) -> Column:
         return let(F.when(F.size(values) > 0, F.split(text, form.pattern)), lambda gaps: describe(values, gaps))
 
-    return let(words(text, form.pattern), with_gaps)
+    searched = F.when(text.rlike(f"[{re.escape(form.needs)}]"), text)
+    return let(words(searched, form.pattern), with_gaps)
 
 
 def _mentions(matches: DataFrame) -> DataFrame:

@@ -99,7 +99,11 @@ class LabelModel:
 
     def keeps(self, text: Column | str, min_probability: float = 0.5) -> Column:
         """The verdict of `assess_quality` as a filter for any table of texts."""
-        return let(text_counts(text), lambda counts: ~_base_failed(counts) & (self.probability(counts) >= min_probability))
+
+        def passes(counts: Column) -> Column:
+            return ~_base_failed(counts) & (self.probability(counts) >= min_probability)
+
+        return let(text_counts(text), passes)
 
 
 def fit_label_model(counted: DataFrame, rules: Sequence[Rule] = PROSE_RULES, max_steps: int = 200) -> LabelModel:
@@ -132,8 +136,8 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min_pro
     """
     counted = materialize(docs.select("doc_id", text_counts("text").alias("counts")), "text-counts")
     counts = F.col("counts")
-    probability = fit_label_model(counted, rules).probability(counts)
-    judged = counted.select("doc_id", "counts.*", _base_failed(counts).alias("base_failed"), probability.alias("probability"))
+    probability = fit_label_model(counted, rules).probability(counts).alias("probability")
+    judged = counted.select("doc_id", "counts.*", _base_failed(counts).alias("base_failed"), probability)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= min_probability))
 
 

@@ -86,7 +86,9 @@ def fit_rule_ensemble(
             return RuleEnsemble(math.log((n_ones + 1) / (n_examples - n_ones + 1)), {})
         indicators = _with_features(examples, [_holds(rule, examples) for rule in rules])
         # Left unscaled, a rule that covers few examples has to earn its weight against the full penalty.
-        regression = LogisticRegression(regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5)
+        regression = LogisticRegression(
+            regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5
+        )
         fitted = regression.fit(indicators)
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
@@ -108,7 +110,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
 def _grow_rules(examples: DataFrame, n_trees: int, max_conditions: int, seed: int) -> list[Rule]:
     """The distinct paths of a random forest, read from the table of nodes that MLlib saves."""
     spark, measures = examples.sparkSession, examples.columns[1:]
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed
+    )
     folder = scratch_folder(spark, "forest")
     forest.fit(_with_features(examples, measures)).save(folder)
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}

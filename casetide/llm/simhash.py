@@ -90,12 +90,14 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_row
     common = cut.groupBy("segment", "value").count().where(2 * F.col("count") > block_rows)
     variants_of = F.map_from_entries(F.array(*map(_segment, segments)))
     crowded = common.withColumn("variants", variants_of[F.col("segment")]).select("value", "count", variant)
-    blocks = Lookup(crowded.groupBy(signature).agg(F.ceil(2 * F.max("count") / block_rows).alias("blocks")), "signature")
+    needed = F.ceil(2 * F.max("count") / block_rows).alias("blocks")
+    blocks = Lookup(crowded.groupBy(signature).agg(needed), "signature")
 
     signed = cut.select("fingerprint", "value", variant).select("fingerprint", signature)
     n_blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), n_blocks)
-    paired = blocks.join_to(signed, "fingerprint", "left").withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    other = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    paired = blocks.join_to(signed, "fingerprint", "left").withColumn("other", other)
     tile = F.xxhash64("signature", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
     tiles = paired.select(tile, "fingerprint").repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(lambda batches: _spanning_links(batches, max_distance), "a bigint, b bigint")
@@ -110,7 +112,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
             yield pa.record_batch({"document": batch["document"], "fingerprint": values.view(np.int64)})
 
     texts = docs.select(document_key(), utf8("text").alias("text"))
-    rows = materialize(texts.mapInArrow(fingerprint_texts, f"document {DOCUMENT_KEY_TYPE}, fingerprint bigint"), "prints")
+    schema = f"document {DOCUMENT_KEY_TYPE}, fingerprint bigint"
+    rows = materialize(texts.mapInArrow(fingerprint_texts, schema), "prints")
     place = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
     classes = rows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
     classes = materialize(classes, "distinct-prints")
@@ -126,8 +129,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
 def _segment(bits: range) -> Column:
     """The mask of a ``segment``, and its ``variants`` with one bit left out."""
-    variants = [_mask(other for other in bits if other != bit) for bit in bits]
-    return F.struct(F.lit(_mask(bits)).cast("long").alias("segment"), F.lit(variants).cast("array<long>").alias("variants"))
+    variants = F.lit([_mask(other for other in bits if other != bit) for bit in bits]).cast("array<long>")
+    return F.struct(F.lit(_mask(bits)).cast("long").alias("segment"), variants.alias("variants"))
 
 
 def _mask(bits: Iterable[int]) -> int:

@@ -29,7 +29,8 @@ def brute_force(rows):
 
 
 def deduplicated(index, docs):
-    return Counter(map(tuple, index.drop_repeated_lines(docs).select("doc_id", "text", "n_lines", "n_dropped").collect()))
+    kept = index.drop_repeated_lines(docs).select("doc_id", "text", "n_lines", "n_dropped")
+    return Counter(map(tuple, kept.collect()))
 
 
 def random_keys(seed, count):

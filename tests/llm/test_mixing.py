@@ -68,7 +68,8 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
 def test_query_takes_about_the_target_of_every_source(spark, medium_data):
     rows = queries.source_mix(spark, medium_data).toPandas()
     docs = pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
-    assert sorted(zip(rows["doc_id"], rows["size"])) == sorted((d["doc_id"], len(d["text"].encode().split())) for d in docs)
+    sizes = sorted((doc["doc_id"], len(doc["text"].encode().split())) for doc in docs)
+    assert sorted(zip(rows["doc_id"], rows["size"], strict=True)) == sizes
     assert (rows["taken"] <= 2 * rows["size"]).all()
     assert rows.groupby("source")["target"].first().sum() == pytest.approx(1.5 * rows["size"].sum())
     for _, source in rows.groupby("source"):

@@ -39,7 +39,8 @@ def discovered(spark, texts, **options):
 
 
 def test_well_formed_spans_match_the_plain_patterns(spark, rng):
-    pieces = [*"aZ_@@...--  ++()%0125é😀\n", "255", "256", "000000000007", "1.2.3.4", "a@b.co", "4111 1111 1111 1111", "+1 (202) 555-0147"]
+    pieces = [*"aZ_@@...--  ++()%0125é😀\n", "255", "256", "000000000007"]
+    pieces += ["1.2.3.4", "a@b.co", "4111 1111 1111 1111", "+1 (202) 555-0147"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(4000)] + ["a@b.c_d@e.f", "999.1.2.3.4"]
     for row in find_personal_data(frame(spark, list(enumerate(texts)))).collect():
         wanted = plain_spans(texts[row.doc_id])
@@ -52,7 +53,8 @@ def test_trusted_contexts_discover_unseen_identifiers(spark, rng, either_join):
     texts = [f"{prose(rng, 9)} Please call +1 202 555 01{n:02d} {prose(rng, 9)}" for n in range(20)]
     texts += [f"{prose(rng, 9)} Mailbox: user{n}@example.org {prose(rng, 9)}" for n in range(20)]
     texts += [f"It sold {100_000 + n} copies, see 192.0.2.{n} or see report-{n}." for n in range(20)]
-    texts += ["😀 please call (202) 555-0199 now", "mailbox: jo [at] example [dot] org", "Or (202) 555-0199.", "call mother"]
+    texts += ["😀 please call (202) 555-0199 now", "mailbox: jo [at] example [dot] org"]
+    texts += ["Or (202) 555-0199.", "call mother"]
     assert discovered(spark, texts) == {("phone", "(202) 555-0199"): 2, ("email", "jo [at] example [dot] org"): 1}
 
 
@@ -68,14 +70,16 @@ def test_copies_of_one_page_do_not_make_a_pattern(spark):
 
 
 def test_given_seeds_add_a_kind(spark):
-    seeds = frame(spark, [(f"P-1000{n}", "patient") for n in range(8)] + [(None, "patient")], "value string, kind string")
+    known = [(f"P-1000{n}", "patient") for n in range(8)] + [(None, "patient")]
+    seeds = frame(spark, known, "value string, kind string")
     found = discovered(spark, [f"admitted P-1000{n} today" for n in range(9)], seeds=seeds)
     assert found == {("patient", f"P-1000{n}"): 1 for n in range(9)}
 
 
 def test_odd_rows_and_endless_runs(spark, rng):
     endless = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "a." * 150_000, "+1" + "(" * 300_000, "a-" * 150_000]
-    rows = odd_rows(rng) + list(enumerate(endless)) + [(50, "a@b.co"), (50, "a@b.co"), (50, "x"), (None, "c@d.eu " * 20_000)]
+    rows = odd_rows(rng) + list(enumerate(endless))
+    rows += [(50, "a@b.co"), (50, "a@b.co"), (50, "x"), (None, "c@d.eu " * 20_000)]
     found = find_personal_data(with_clashing_columns(frame(spark, rows))).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     assert Counter((row.doc_id, len(row.spans)) for row in found if row.spans) == {(50, 1): 2, (None, 20_000): 1}

@@ -41,7 +41,6 @@ class RecordedRule:
 
     def __init__(self, index):
         self.vote = lambda counts: counts[self.index]
-        self.index = index
 
 
 def test_counts_match_plain_python_on_odd_rows(spark, rng):
@@ -54,7 +53,7 @@ def test_counts_match_plain_python_on_odd_rows(spark, rng):
 
 
 def test_accuracies_are_recovered_from_agreement_alone(spark, rng):
-    truths = [{GOOD: 0.97, BAD: 0.9}, {GOOD: 0.9, BAD: 0.6}, {GOOD: 0.7, BAD: 0.85}, {GOOD: 0.95, BAD: 0.8}, {GOOD: 0.5, BAD: 0.5}]
+    truths = [{GOOD: good, BAD: bad} for good, bad in ((0.97, 0.9), (0.9, 0.6), (0.7, 0.85), (0.95, 0.8), (0.5, 0.5))]
     labels = rng.choices([GOOD, BAD], [7, 3], k=20_000)
     votes = [
         ([ABSTAIN if rng.random() < 0.2 else label if rng.random() < truth[label] else -label for truth in truths],)

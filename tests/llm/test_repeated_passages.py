@@ -47,7 +47,8 @@ def test_multikey_quicksort_orders_strings_and_marks_equal_runs(strings):
 
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark, rng):
     passage = "".join(rng.choices("abcdefgh", k=50))
-    rows = [(1, f"<{passage}>{passage}"), (2, f"[{passage}]"), (3, f"({passage[:49]})"), (4, passage[:25]), (5, passage[25:])]
+    rows = [(1, f"<{passage}>{passage}"), (2, f"[{passage}]"), (3, f"({passage[:49]})")]
+    rows += [(4, passage[:25]), (5, passage[25:])]
     cut = {row.doc_id: row for row in remove_repeated_passages(frame(spark, rows)).collect()}
     assert (cut[2].kept, [tuple(run) for run in cut[2].removed]) == (b"[]", [(1, 51)])
     assert all(cut[doc_id].kept == text.encode() for doc_id, text in rows if doc_id != 2)

@@ -61,7 +61,8 @@ def test_links_connect_what_all_close_pairs_would(spark, rng, monkeypatch, dista
     centres = [rng.getrandbits(64) for _ in range(150)]
     values = centres + [flipped(rng, centre, distance + index % 2) for index, centre in enumerate(centres)]
     values = signed(values + [flipped(rng, centres[0], rng.randint(1, 9), range(20, 64)) for _ in range(200)])
-    links = close_fingerprints(frame(spark, [(v,) for v in values], "fingerprint bigint"), distance, block_rows).collect()
+    fingerprints = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    links = close_fingerprints(fingerprints, distance, block_rows).collect()
     assert groups_of(values, links) == groups_of(values, all_close_pairs(values, distance))
 
 
