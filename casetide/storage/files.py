@@ -32,42 +32,55 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read_text(self, name: str) -> str:
-        """The content of a UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a file."""
         stream = self._files.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str, replace: bool = False) -> None:
-        """Write a UTF-8 file under a hidden name and rename it, so readers see all of it or nothing."""
-        target = self._resolve(name)
-        draft = self._resolve(posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}"))
-        stream = self._files.create(draft, False)
+    def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def write_bytes(self, name: str, content: bytes, replace: bool = False) -> None:
+        """Write a file under a hidden name and rename it, so readers see all of it or nothing."""
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        stream = self._files.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+        try:
+            self.move(draft, self, name, replace)
+        except FileExistsError:
+            self.remove(draft)
+            raise
+
+    def write_text(self, name: str, text: str, replace: bool = False) -> None:
+        """`write_bytes` for UTF-8 text."""
+        self.write_bytes(name, text.encode(), replace)
+
+    def move(self, name: str, destination: "Folder", new_name: str | None = None, replace: bool = False) -> None:
+        """Move an entry that the caller has made into a folder of the same file system.
+
+        It takes the place of a file of that name only if told to ``replace``, and never that of a folder.
+        """
+        source, target = self._resolve(name), destination._resolve(new_name or name)
         taken = self._files.exists(target)
         if taken and not (replace and self._files.getFileStatus(target).isFile()):
-            self._files.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
-        if self._files.rename(draft, target):
+            raise FileExistsError(target.toString())
+        self._files.mkdirs(target.getParent())
+        if self._files.rename(source, target):
             return
         if not taken:
-            raise OSError(f"Could not publish {self.path}/{name}")
+            raise OSError(f"Could not move {self.path}/{name} to {target.toString()}")
         # HDFS renames onto an existing file only when asked to through this second interface.
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
-        context.rename(draft, target, options)
-
-    def move(self, name: str, destination: "Folder") -> None:
-        """Move an entry that the caller has made into another folder of the same file system."""
-        self._files.mkdirs(destination._resolve(""))
-        if not self._files.rename(self._resolve(name), destination._resolve(name)):
-            raise OSError(f"Could not move {self.path}/{name} to {destination.path}")
+        context.rename(source, target, options)
 
     def remove(self, name: str) -> None:
         """Remove an entry that the caller has made."""

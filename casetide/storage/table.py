@@ -6,10 +6,11 @@ names the folders that make up the table. Until that file appears, readers see t
 A table has one writer at a time.
 """
 
+import datetime as dt
 import json
+import time
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,10 +18,17 @@ from pyspark.sql.types import StructType
 from casetide.session import small_frame
 from casetide.storage.files import Folder
 
-READABLE_VERSIONS = 20
-REMEMBERED_BATCHES = 10_000
+RETENTION = dt.timedelta(days=1)
+MOST_FOLDERS = 16
+
+Condense = Callable[[DataFrame], DataFrame]
 
 _WHOLE_TABLE = ""
+_UNWRITTEN = {"number": 0, "published": 0.0, "batch": None, "batches": [], "last_number": -1, "folders": {}}
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Table:
@@ -30,10 +38,12 @@ class Table:
     must bound how many there are. With a ``schema``, a table that was never written reads as empty.
 
     A write may carry the name of its ``batch``. Repeating the latest batch changes nothing, which
-    is what a restarted job or stream does.
+    is what a restarted job or stream does. All names are remembered. Plain numbers, such as a stream's,
+    must come in rising order, and only the highest is kept.
 
-    A long-running job removes what it wrote itself once that is `READABLE_VERSIONS` versions out
-    of date. Files of earlier runs are never removed; `unused_folders` lists those that may go.
+    A version stays readable for ``retention`` after it was replaced. A job that runs for longer then
+    removes what it wrote itself. Files of earlier runs are never removed; `unused_folders` lists those
+    that may go.
     """
 
     def __init__(
@@ -42,22 +52,29 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         partition: Column | None = None,
-        file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
+        retention: dt.timedelta = RETENTION,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition = partition
-        self._format = file_format
-        self._write_options = dict(write_options or {})
-        self._written: set[str] = set()
-        self._readable: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
+        self._retention = retention.total_seconds()
+        # What this writer has made, with the time since which no current version needs it.
+        self._written: dict[str, float | None] = {}
+
+    def version(self) -> int:
+        """A number that every write raises; 0 before the first."""
+        return self._current()["number"]
 
     def batches(self) -> list[str]:
-        """The names of the batches applied so far, oldest first."""
+        """The named batches applied so far, oldest first."""
         return self._current()["batches"]
 
+    def has_applied(self, batch: str) -> bool:
+        """Whether any write was that of ``batch``, however long ago."""
+        version = self._current()
+        return batch in version["batches"] or _is_number(batch) and int(batch) <= version["last_number"]
+
     def is_at(self, batch: str | None) -> bool:
         """Whether the latest write was that of ``batch``."""
         return batch is not None and self._current()["batch"] == batch
@@ -77,12 +94,17 @@ class Table:
         return self._paths(self._current(), None)
 
     def unused_folders(self) -> list[str]:
-        """The folders under ``data/`` that the current version needs nothing from."""
-        used = {name.split("/")[1] for names in self._current()["folders"].values() for name in names}
+        """The folders under ``data/`` that no readable version needs. Ask while nothing writes the table."""
+        used = set()
+        for name in reversed(self._folder.names("versions")):
+            version = self._load(name)
+            used.update(folder.split("/")[1] for folders in version["folders"].values() for folder in folders)
+            if version["published"] <= time.time() - self._retention:
+                break
         return [f"{self._folder.path}/data/{name}" for name in self._folder.names("data") if name not in used]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current version, or some of its partitions. Later writes do not change the frame."""
+        """The current version, or some of its partitions. The frame stays as it is for the retention time."""
         version = self._current()
         schema = StructType.fromJson(version["schema"]) if version["number"] else self._schema
         if schema is None:
@@ -90,7 +112,7 @@ class Table:
         paths = self._paths(version, partitions)
         if not paths:
             return small_frame(self._spark, [], schema)
-        return self._spark.read.load(paths, format=self._format, schema=schema)
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, batch: str | None = None, partitions: Iterable[str] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
@@ -101,48 +123,38 @@ class Table:
         folders = {name: list(kept) for name, kept in version["folders"].items() if name not in dropped}
         for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)
-        batches = version["batches"] if batch is None else [*version["batches"], batch]
-        self._publish(
-            {
-                "number": version["number"] + 1,
-                "batch": batch,
-                "batches": batches[-REMEMBERED_BATCHES:],
-                "folders": folders,
-                "schema": rows.schema.toNullable().jsonValue(),
-            }
-        )
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add ``rows`` to the table."""
+        update = {"batch": batch, "folders": folders, "schema": rows.schema.toNullable().jsonValue()}
+        if batch is not None:
+            update |= {"last_number": int(batch)} if _is_number(batch) else {"batches": [*version["batches"], batch]}
+        self._publish(version | update)
+
+    def append(self, rows: DataFrame, batch: str | None = None, condense: Condense = _unchanged) -> None:
+        """Add ``rows`` to the table, and `compact` it where it has become scattered."""
         self.replace(rows, batch, partitions=())
+        self.compact(MOST_FOLDERS, condense)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Condense, batch: str | None = None) -> None:
         """Rewrite only the partitions that ``rows`` touch, as ``combine`` of their old and new rows."""
         if not self.is_at(batch):
             touched = self.partitions_of(rows)
             self.replace(combine(self.read(touched).unionByName(rows)), batch, touched)
 
-    def clear(self) -> None:
-        """Leave the table without rows. One that was never written stays unwritten."""
-        version = self._current()
-        if version["folders"]:
-            self._publish({**version, "number": version["number"] + 1, "batch": None, "folders": {}})
-
-    def compact(self, most_folders: int = 16) -> None:
-        """Rewrite the partitions that appends have spread over more than ``most_folders`` folders."""
+    def compact(self, most_folders: int = 1, condense: Condense = _unchanged) -> None:
+        """Rewrite the partitions that are spread over more than ``most_folders``, as ``condense`` of their rows."""
         version = self._current()
         scattered = [name for name, folders in version["folders"].items() if len(folders) > most_folders]
         if scattered:
-            written = self._write(self.read(scattered))
+            written = self._write(condense(self.read(scattered)))
             folders = {name: kept for name, kept in version["folders"].items() if name not in scattered}
             folders.update({name: [folder] for name, folder in written.items()})
-            self._publish({**version, "number": version["number"] + 1, "folders": folders})
+            self._publish(version | {"folders": folders})
 
     def _current(self) -> dict:
         names = self._folder.names("versions")
-        if not names:
-            return {"number": 0, "batch": None, "batches": [], "folders": {}}
-        return json.loads(self._folder.read_text(f"versions/{names[-1]}"))
+        return self._load(names[-1]) if names else _UNWRITTEN
+
+    def _load(self, name: str) -> dict:
+        return _UNWRITTEN | json.loads(self._folder.read_text(f"versions/{name}"))
 
     def _paths(self, version: dict, partitions: Iterable[str] | None) -> list[str]:
         folders = version["folders"]
@@ -154,20 +166,28 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if self._partition is None:
-            rows.write.save(path, self._format, **self._write_options)
+            rows.write.parquet(path)
             written = {_WHOLE_TABLE: folder}
         else:
-            named = rows.withColumn("part", self._partition)
-            named.write.save(path, self._format, partitionBy="part", **self._write_options)
+            # Rebalancing gives a small partition one file, and still splits a large one over tasks.
+            rows.withColumn("part", self._partition).hint("rebalance", "part").write.parquet(path, partitionBy="part")
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in self._folder.names(folder)}
-        self._written.update(written.values())
+        self._written.update(dict.fromkeys(written.values()))
         return written
 
-    def _publish(self, version: dict) -> None:
+    def _publish(self, changed: dict) -> None:
+        """Make ``changed``, an altered copy of the current version, the next one."""
+        now = time.time()
+        version = changed | {"number": changed["number"] + 1, "published": now}
         name = f"versions/{version['number']:012d}.json"
         self._folder.write_text(name, json.dumps(version))
-        self._written.add(name)
-        self._readable.append({name}.union(*version["folders"].values()))
-        for outdated in self._written.difference(*self._readable):
-            self._folder.remove(outdated)
-            self._written.remove(outdated)
+        for outdated in set(self._written).difference(*version["folders"].values()):
+            since = self._written[outdated] = self._written[outdated] or now
+            if since <= now - self._retention:
+                self._folder.remove(outdated)
+                del self._written[outdated]
+        self._written[name] = None
+
+
+def _is_number(batch: str) -> bool:
+    return batch.isascii() and batch.isdigit()

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import itertools
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,12 @@ def archive_of(spark: SparkSession, *files: Iterable[str], release: dt.date = FI
     return small_frame(spark, rows, CSV_LINE_SCHEMA)
 
 
+def csv_of(series: Mapping[str, Sequence[int]]) -> list[str]:
+    """The header and lines of a wide file whose series start on the first day."""
+    dates = [f"{date.month}/{date.day}/{date:%y}" for date in map(day, range(max(map(len, series.values()))))]
+    return [",".join(map(str, [name, *cells])) for name, cells in {"Country/Region": dates, **series}.items()]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as plain tuples in ascending order."""
     chosen = rows.select(*(columns or rows.columns))

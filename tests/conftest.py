@@ -57,15 +57,15 @@ def stop_before_publishing(monkeypatch):
     """Makes a job die once, after it has written a table's files and before they are published."""
 
     def arrange(table: str, passes: int = 0) -> None:
-        write_text = Folder.write_text
+        move = Folder.move
         calls = itertools.count()
 
-        def stopping(folder, name, text, replace=False):
-            if folder.path.endswith(f"/{table}") and next(calls) == passes:
+        def stopping(folder, name, destination, *arguments, **options):
+            if destination.path.endswith(f"/{table}") and next(calls) == passes:
                 raise InterruptedError(f"stopped before publishing {table}")
-            write_text(folder, name, text, replace)
+            move(folder, name, destination, *arguments, **options)
 
-        monkeypatch.setattr(Folder, "write_text", stopping)
+        monkeypatch.setattr(Folder, "move", stopping)
 
     return arrange
 
@@ -77,9 +77,12 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

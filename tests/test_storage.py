@@ -1,12 +1,16 @@
+import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casetide.storage import table as table_module
 from casetide.storage.files import Folder
+from casetide.storage.keyed import KeyedTable
+from casetide.storage.published import PublishedTable
 from casetide.storage.scratch import materialize, scratch_scope, shared_folder
 from casetide.storage.table import Table
 
@@ -17,6 +21,14 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+@pytest.fixture
+def clock(monkeypatch):
+    """The time as tables see it, in seconds."""
+    fixed = SimpleNamespace(now=1e9, time=lambda: fixed.now)
+    monkeypatch.setattr(table_module, "time", fixed)
+    return fixed
+
+
 def test_an_unwritten_table_is_empty_if_it_has_a_schema(spark, tmp_path):
     assert ids(Table(spark, str(tmp_path), "id bigint").read()) == []
     with pytest.raises(FileNotFoundError):
@@ -59,16 +71,66 @@ def test_compaction_keeps_the_rows_and_the_latest_batch(spark, tmp_path):
     assert (ids(table.read()), len(table.folders()), table.is_at("10")) == ([0, 1, 2, 10], 2, True)
 
 
-def test_a_writer_removes_only_its_own_outdated_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "READABLE_VERSIONS", 2)
+def test_a_writer_removes_only_its_own_outdated_files(spark, tmp_path, clock):
     earlier_run = Table(spark, str(tmp_path))
     earlier_run.replace(spark.range(1))
     written = earlier_run.folders()
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path), retention=dt.timedelta(hours=1))
     for _ in range(3):
+        clock.now += 3600
         table.replace(spark.range(1))
         written += table.folders()
     assert [Path(folder).exists() for folder in written] == [True, False, True, True]
+    assert table.unused_folders() == written[:1]
+
+
+def test_a_reader_outlasts_any_number_of_writes_within_the_retention(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    reader = table.read()
+    for _ in range(22):
+        table.replace(spark.range(0, 1, 1, 1))
+    assert (ids(reader), table.unused_folders()) == ([0, 1], [])
+
+
+def test_no_batch_is_forgotten_and_numbered_ones_take_no_room(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for batch in ("by name", "7", "50000"):
+        table.append(spark.range(1), batch)
+    assert all(map(table.has_applied, ("by name", "7", "50000")))
+    assert not any(map(table.has_applied, ("50001", "other")))
+    assert table.batches() == ["by name"]
+
+
+def test_a_keyed_table_stays_in_few_folders_over_many_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MOST_FOLDERS", 3)
+    for batch in range(10):
+        table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
+        table.upsert(spark.range(batch // 5, 2).withColumn("batch", F.lit(batch)), str(batch))
+        assert len(table.changes.folders()) <= 3
+    assert sorted(map(tuple, table.read().collect())) == [(0, 4), (1, 9)]
+    assert table.changes.read().count() == 2
+
+
+def test_a_small_partition_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition=F.expr(TENS))
+    table.replace(spark.range(30).repartition(8))
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_published_path_holds_only_the_current_rows_and_spares_other_files(spark, tmp_path, stop_before_publishing):
+    folder = tmp_path / "numbers"
+    table = PublishedTable(spark, str(folder))
+    table.replace(spark.range(0, 40, 1, 4))
+    (folder / "_notes.txt").write_text("not ours")
+    stop_before_publishing("numbers", passes=1)
+    with pytest.raises(InterruptedError):
+        table.replace(spark.range(50, 54, 1, 2))
+    for _ in range(2):
+        table.replace(spark.range(50, 54, 1, 2))
+    assert pq.read_table(folder)["id"].to_pylist() == [50, 51, 52, 53]
+    assert (folder / "_notes.txt").exists() and len(list(folder.glob("*.parquet"))) == 4
+    assert list(tmp_path.iterdir()) == [folder]
 
 
 def test_a_document_is_replaced_only_on_request_and_never_takes_the_place_of_a_folder(spark, tmp_path):
