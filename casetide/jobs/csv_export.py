@@ -1,13 +1,15 @@
 """Writing wide CSV files: the feed's current counts, and releases restored from the line archive."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.csv_text import has_line_break
 from casetide.operators.releases import ARCHIVED_FILE
-from casetide.operators.wide_csv import good_headers
-from casetide.storage.table import Table
+from casetide.storage.published import publish_files
 
+# How many lines one task writes. It changes nothing that is read back.
 LINES_PER_FILE = 100_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -17,48 +19,61 @@ _DAMAGE_MARK = 'damaged"'
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def publish_wide_csv(lines: DataFrame, folder: str) -> str:
-    """Publish the rows of `render_reports` as UTF-8 files that each start with the header.
+def publish_wide_csv(lines: DataFrame, folder: str) -> None:
+    """Publish the rows of `render_reports` as UTF-8 ``.csv`` files that each start with the header.
 
-    The files take the place of those published to ``folder`` before. Returns the plain folder that
-    holds them, which the daily job can read as it is.
+    They lie directly in ``folder``, which the daily job can read as it is, and take the place of those
+    published there before.
     """
-    header = lines.where(F.col("country").isNull()).select("line_text")
+    header = lines.where(F.col("country").isNull()).select("line_text").coalesce(1)
     body = lines.where(F.col("country").isNotNull())
     if body.isEmpty():
         text = header
     else:
         starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
         text = body.select(F.concat_ws("\n", F.when(starts_file, header.first()[0]), "line_text").alias("line_text"))
-    files = Table(lines.sparkSession, folder, file_format="text", write_options={"maxRecordsPerFile": "0"})
-    files.replace(text)
-    return files.folders()[0]
+    publish_files(lines.sparkSession, folder, ".csv", partial(_write_text, text), partial(_write_text, header))
 
 
 def restore_files(archive: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Lay archived lines out as files under ``<folder>/release_date=yyyy-MM-dd/``.
+    """Lay archived lines out as the files ``<folder>/release_date=yyyy-MM-dd/file=<file_id>``.
 
-    Reading the files accepts and rejects the same lines as checking the archive does:
+    Each is stored in parts of ``lines_per_file``, as `casetide.sources.csv_files` describes, so that
+    several tasks write a long one. Its name, line numbers and texts read the same however it was cut.
 
-    * A long file is written in parts by several tasks, each part with a copy of a usable header.
-    * A line that a text file cannot carry as it is gets a mark that keeps it malformed. These are
-      lines holding a line break, and first lines that only the loss of the real header or of a
-      byte order mark would turn into a header.
+    Reading the files accepts and rejects the same lines as checking the archive does. For that, a line
+    which a text file cannot carry as it is gets a mark that keeps it malformed. These are lines holding
+    a line break, and first lines that only the loss of the real header or of a byte order mark would
+    turn into a header.
     """
-    part = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_file), F.lit(0))
-    lines = archive.withColumn("part", part)
-    later_parts = lines.where(F.col("line_no") > lines_per_file).select(*ARCHIVED_FILE, "part").distinct()
-    header_copies = later_parts.join(good_headers(archive, ARCHIVED_FILE), list(ARCHIVED_FILE)).select(
-        *ARCHIVED_FILE, "part", F.lit(1).alias("line_no"), F.col("header").alias("line_text")
-    )
-    named = lines.unionByName(header_copies).withColumns(
-        {"file": F.concat_ws("-", "file_id", "part"), "is_data": F.col("line_no") != 1}
+    file, text = list(ARCHIVED_FILE), F.col("line_text")
+    place = F.struct((F.col("line_no") != 1).alias("is_data"), "line_no")
+    lines = archive.withColumn("part", F.greatest(F.floor((F.col("line_no") - 1) / lines_per_file), F.lit(0)))
+    in_file = Window.partitionBy(*file).orderBy("part")
+    parts = (
+        lines.groupBy(*file, "part")
+        .agg(F.count("*").alias("size"), F.min(F.struct(place.alias("place"), text)).alias("first"))
+        .withColumn("from_line", F.sum("size").over(in_file) - F.col("size") + 1)
+        .withColumn("first", F.min("first").over(in_file))
     )
+    first_text = F.col("first.line_text")
+    opening = _marked(first_text, F.col("first.place.is_data") | first_text.startswith(_BYTE_ORDER_MARK))
+    openings = parts.select(*file, "part", "from_line", F.col("first.place.line_no").alias("first_no"), opening)
+
+    # Every part opens with the file's first line, whose row also brings what the other rows need to know.
+    in_part = Window.partitionBy(*file, "part").orderBy(F.asc_nulls_first("line_no"))
+    rows = openings.unionByName(lines.select(*file, "part", "line_no", _marked(text)), allowMissingColumns=True)
+    placed = rows.withColumns({name: F.first(name).over(in_part) for name in ("from_line", "first_no")})
+    kept = placed.where(~F.col("line_no").eqNullSafe(F.col("first_no"))).withColumnRenamed("file_id", "file")
+    path = ["release_date", "file", "from_line"]
+    _write_text(kept.sortWithinPartitions(*path, "line_no").select(*path, "line_text"), folder, *path)
 
-    file, order, text = ["release_date", "file"], ["is_data", "line_no"], F.col("line_text")
-    is_first = F.row_number().over(Window.partitionBy(*file).orderBy(*order)) == 1
-    damaged = has_line_break(text) | (is_first & (F.col("is_data") | text.startswith(_BYTE_ORDER_MARK)))
+
+def _marked(text: Column, is_false_header: Column | bool = False) -> Column:
     marked = F.concat(F.lit(_DAMAGE_MARK), F.translate(text, "\r\n", "␍␊"))
-    written = named.withColumn("line_text", F.when(damaged, marked).otherwise(text))
-    ordered = written.sortWithinPartitions(*file, *order).select(*file, "line_text")
-    ordered.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*file).text(folder)
+    return F.when(has_line_break(text) | is_false_header, marked).otherwise(text).alias("line_text")
+
+
+def _write_text(lines: DataFrame, folder: str, *partition_by: str) -> None:
+    """Add one file per task and partition, whatever the session's limit on a file's rows."""
+    lines.write.save(folder, "text", "append", list(partition_by), maxRecordsPerFile="0")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.keys import Keys
 from casetide.operators.reports import invalid_reports, valid_reports
-from casetide.operators.wide_csv import accepted_panel, check_lines, rejected_lines
-from casetide.sources.csv_files import read_lines
+from casetide.operators.wide_csv import accepted_panel, check_files, check_lines, rejected_lines, tally_files
+from casetide.sources.csv_files import read_text
 from casetide.storage.scratch import cached, scratch_scope
 from casetide.storage.table import Table
 
@@ -20,11 +20,8 @@ def load_csv_folder(
     """
     panel = Table(spark, f"{output_folder}/panel")
     if not panel.is_at(batch):
-        with (
-            scratch_scope(spark),
-            cached(check_lines(read_lines(spark, input_folder), ["file"], date_format)) as checked,
-        ):
-            Table(spark, f"{output_folder}/quarantine").replace(rejected_lines(checked), batch)
+        with scratch_scope(spark), cached(check_files(read_text(spark, input_folder), date_format)) as checked:
+            Table(spark, f"{output_folder}/quarantine").replace(rejected_lines(tally_files(checked)), batch)
             panel.replace(accepted_panel(checked).orderBy("country", "date"), batch)
     return panel.read()
 

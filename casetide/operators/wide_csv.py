@@ -8,26 +8,25 @@ from casetide.functions.evaluation import computed_once
 from casetide.keys import COUNTRY, LOCATION, Keys, in_date_order
 from casetide.operators.panel import BLOCK_DAYS, sum_wide_rows
 from casetide.operators.reports import current_reports, valid_reports
-from casetide.operators.sharding import join_sharded, with_shard
+from casetide.operators.sharding import Lookup
 from casetide.session import small_frame
+from casetide.sources.csv_files import first_lines, tally_lines
+from casetide.storage.scratch import cached
 
 # The columns of a published file that are not dates. Only the country is required.
 PROVINCE_HEADER, COUNTRY_HEADER = "Province/State", "Country/Region"
 PLACE_HEADERS = (PROVINCE_HEADER, COUNTRY_HEADER, "Lat", "Long")
 
-# Neighbouring lines share a copy of their header, so a small file needs only one.
-LINES_PER_HEADER_COPY = 1024
 
-
-def good_headers(lines: DataFrame, file_keys: Keys, date_format: str | None = None) -> DataFrame:
-    """One row per file whose first line is a usable header, with the ``header`` text and its layout.
+def header_layouts(headers: DataFrame, date_format: str | None = None) -> DataFrame:
+    """One row per usable ``header`` text: its digest as ``layout``, and where its fields are.
 
     A usable header has the country, holds only `PLACE_HEADERS` and real dates, and repeats nothing.
     """
     names, dates = F.col("names"), F.col("dates")
     parsed = (
-        lines.where(F.col("line_no") == 1)
-        .select(*file_keys, F.col("line_text").alias("header"))
+        headers.select("header")
+        .distinct()
         .withColumn("names", computed_once(F.transform(split_fields(F.col("header")), unquote)))
         .withColumn("dates", computed_once(F.transform(names, lambda name: F.unix_date(parse_date(name, date_format)))))
     )
@@ -35,8 +34,7 @@ def good_headers(lines: DataFrame, file_keys: Keys, date_format: str | None = No
     known_once = F.size(F.array_intersect(names, F.lit(list(PLACE_HEADERS)))) + F.size(F.array_distinct(days))
     good = parsed.where(F.array_contains(names, COUNTRY_HEADER) & (known_once == F.size(names)))
     return good.withColumn("days", days).select(
-        *file_keys,
-        "header",
+        _layout(),
         F.size(names).alias("width"),
         (F.array_position(names, COUNTRY_HEADER) - 1).cast("int").alias("country_field"),
         F.array_compact(F.transform(dates, lambda day, field: F.when(day.isNotNull(), field))).alias("count_fields"),
@@ -45,44 +43,40 @@ def good_headers(lines: DataFrame, file_keys: Keys, date_format: str | None = No
 
 
 def check_lines(lines: DataFrame, file_keys: Keys, date_format: str | None = None) -> DataFrame:
-    """Read every line by the header of its own file, which ``file_keys`` identify.
+    """Read every numbered line by the header of its own file, which ``file_keys`` identify.
 
     Returns all lines but the usable headers. A rejected line has a ``reason``: ``bad_header``,
-    ``malformed``, ``no_country`` or ``bad_count``, the first that applies. An accepted line has its
-    ``country``, and ``cells`` and ``blocks`` for `accepted_panel`.
+    ``malformed``, ``no_country`` or ``bad_count``, the first that applies. An accepted line has, in
+    place of its text, its ``country``, and ``cells`` and ``blocks`` for `accepted_panel`.
     """
-    sharded = with_shard(lines, F.floor(F.col("line_no") / LINES_PER_HEADER_COPY))
-    headed = join_sharded(sharded, good_headers(lines, file_keys, date_format).drop("header"), file_keys)
-    has_header = F.col("width").isNotNull()
-    fields = F.col("fields")
-    split = (
-        headed.where(~has_header | (F.col("line_no") != 1))
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns(
-            {
-                "country": unquote(F.get(fields, F.col("country_field"))),
-                "counts": F.transform("count_fields", lambda field: F.get(fields, field)),
-            }
-        )
-    )
-    reason = (
-        F.when(~has_header, "bad_header")
-        .when(fields.isNull() | (F.size(fields) != F.col("width")), "malformed")
-        .when(F.col("country") == "", "no_country")
-        .when(~are_counts(F.col("counts")), "bad_count")
-    )
-    return split.withColumn("reason", computed_once(reason)).select(
-        *lines.columns,
-        "reason",
-        "country",
-        F.when(F.col("reason").isNull(), F.transform("counts", parse_count)).alias("cells"),
-        "blocks",
-    )
+    keyed = lines.withColumn("file_key", F.struct(*file_keys))
+    headers = keyed.where(F.col("line_no") == 1).select("file_key", F.col("line_text").alias("header"))
+    checked = _read_by_header(keyed, headers, "file_key", "line_no", date_format).drop("file_key")
+    return checked.where((F.col("line_no") != 1) | (F.col("reason") == "bad_header"))
+
+
+def check_files(text: DataFrame, date_format: str | None = None) -> DataFrame:
+    """As `check_lines`, for the rows of `read_text`. Cache the result for `accepted_panel` and `tally_files`.
+
+    Lines are not numbered here, so headers are still among them, but add nothing to a panel.
+    """
+    headers = first_lines(text, containing=COUNTRY_HEADER)
+    return _read_by_header(text, headers, "path", "split_start", date_format)
+
+
+def tally_files(checked: DataFrame) -> DataFrame:
+    """The lines of `check_files` without the usable headers, as groups of so many ``lines`` of a ``file``.
+
+    Each rejected line is a group of its own, with its ``line_no``.
+    """
+    groups = tally_lines(checked.drop("country", "cells", "blocks"), F.isnotnull("reason"))
+    is_header = F.col("is_copy") | ((F.col("line_no") == 1) & ~F.col("reason").eqNullSafe("bad_header"))
+    return groups.withColumn("lines", F.col("lines") - is_header.cast("int")).where("lines > 0").drop("is_copy")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines that `check_lines` rejected, with their text and reason."""
-    return checked.where(F.col("reason").isNotNull()).drop("country", "cells", "blocks")
+    """The rejected lines of `check_lines` or `tally_files`, with their text and reason."""
+    return checked.where(F.col("reason").isNotNull()).drop("country", "cells", "blocks", "lines")
 
 
 def accepted_panel(checked: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
@@ -126,6 +120,44 @@ def render_reports(reports: DataFrame) -> DataFrame:
     return header.unionByName(stretches.select(*LOCATION, line.alias("line_text")))
 
 
+def _read_by_header(
+    lines: DataFrame, headers: DataFrame, file_key: str, spread_by: str, date_format: str | None
+) -> DataFrame:
+    """Parse lines by the ``header`` of their file.
+
+    Files mostly share their header, so a file is given only a digest, and each distinct header is
+    parsed once. While both are small enough to broadcast, lines are parsed where they are read.
+    """
+    with cached(headers):
+        files = Lookup(headers.select(file_key, _layout()), file_key)
+        layouts = Lookup(header_layouts(headers, date_format), "layout")
+    headed = layouts.join_to(files.join_to(lines, spread_by, "left"), F.struct(file_key, spread_by), "left")
+    fields = F.col("fields")
+    split = headed.withColumn("fields", split_fields(F.col("line_text"))).withColumns(
+        {
+            "country": unquote(F.get(fields, F.col("country_field"))),
+            "counts": F.transform("count_fields", lambda field: F.get(fields, field)),
+        }
+    )
+    # With dates like 20240331, a header would otherwise pass for a line of counts.
+    is_dated_header = (F.col("country") == COUNTRY_HEADER) & (_layout("line_text") == F.col("layout"))
+    reason = (
+        F.when(F.isnull("width"), "bad_header")
+        .when(fields.isNull() | (F.size(fields) != F.col("width")), "malformed")
+        .when(F.col("country") == "", "no_country")
+        .when(~are_counts(F.col("counts")) | (is_dated_header & (F.size("counts") > 0)), "bad_count")
+    )
+    accepted = F.isnull("reason")
+    cells = F.when(accepted, F.transform("counts", parse_count)).alias("cells")
+    judged = split.withColumn("reason", computed_once(reason))
+    checked = judged.select(*lines.columns, "reason", "country", cells, "blocks")
+    return checked.withColumn("line_text", F.when(~accepted, F.col("line_text")))
+
+
+def _layout(header: str = "header") -> Column:
+    return F.md5(header).alias("layout")
+
+
 def _calendar_blocks(days: Column) -> Column:
     """The ``blocks`` of `sum_wide_rows` for count columns on the given days since 1970."""
 

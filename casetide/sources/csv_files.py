@@ -1,43 +1,75 @@
-"""Folders of CSV files as numbered lines of text."""
+"""Folders of CSV files as lines of text that know where they come from.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A long file may be stored in parts, ``<file>/from_line=<n>/<any name>``, so that several tasks can write
+it. Each part but the first begins with a copy of the file's first line and goes on with line ``n``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetide.storage.scratch import materialize
+# The stored file that a line was read from, the split of it, and an id that counts up within the split.
+ORIGIN = ("path", "split_start", "row_id")
 
 _RELEASE_IN_PATH = r".*/release_date=([0-9-]+)/"
+_PART_IN_PATH = r"/from_line=([0-9]+)/[^/]*\z"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, ``line_no`` and ``line_text`` of every line of every file under ``folder``."""
-    return number_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The `ORIGIN` and ``line_text`` of every line of every file under ``folder``."""
+    return with_row_ids(_with_split(spark.read.text(folder, recursiveFileLookup=True)))
 
 
 def stream_release_text(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The text of files as they arrive under ``<inbox>/release_date=yyyy-MM-dd/``.
 
-    A batch holds whole files, so it can be handed to `number_lines`.
+    A batch holds whole files, and `with_row_ids` makes it what `read_text` gives.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = _with_origin(reader.text(f"{inbox}/release_date=*"))
-    return text.withColumn("release_date", F.regexp_extract("file", _RELEASE_IN_PATH, 1).cast("date"))
+    text = _with_split(reader.text(f"{inbox}/release_date=*"))
+    return text.withColumn("release_date", F.regexp_extract("path", _RELEASE_IN_PATH, 1).cast("date"))
+
+
+def with_row_ids(text: DataFrame) -> DataFrame:
+    """Add ``row_id`` to lines as they are read. Ids agree only within one query, or one cached frame."""
+    return text.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def first_lines(text: DataFrame, containing: str) -> DataFrame:
+    """Each ``path`` with its first line as ``header``; null unless that line is one ``containing`` the text.
+
+    All other lines fall into one group per file, so this is a scan with a tiny shuffle.
+    """
+    header = F.when(F.col("line_text").contains(containing), F.col("line_text")).alias("header")
+    groups = text.where(F.col("split_start") == 0).groupBy("path", header).agg(F.min("row_id").alias("first_id"))
+    return groups.groupBy("path").agg(F.min_by("header", "first_id").alias("header"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give each line its ``line_no``, counting from 1 in every file.
+def tally_lines(text: DataFrame, singled_out: Column) -> DataFrame:
+    """Count the lines that agree in all columns, but keep apart the ones that are ``singled_out``.
 
-    A large file is read in many splits and is never brought together. Row ids count up within a
-    split, so a line's number follows from its id and the sizes of the file's earlier splits.
+    Each group has its ``file``, its number of ``lines``, the ``line_no`` of its first one, and whether
+    that ``is_copy`` of line 1 in a later part. A line's number follows from its id and the sizes of the
+    earlier splits, so only the groups are shuffled, and a large file is never brought together.
     """
-    split = ["file", "split_start"]
-    lines = materialize(text.withColumn("row_id", F.monotonically_increasing_id()), "csv-lines")
-    sizes = lines.groupBy(*split).agg(F.min("row_id").alias("first_id"), F.count("*").alias("size"))
-    lines_before = F.sum("size").over(Window.partitionBy("file").orderBy("split_start")) - F.col("size")
-    shifts = sizes.select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
-    numbered = lines.join(shifts, split, "left").withColumn("line_no", F.col("row_id") + F.col("shift"))
-    return numbered.drop("split_start", "row_id", "shift")
+    split, others = ["path", "split_start"], [name for name in text.columns if name not in ORIGIN]
+    groups = text.groupBy(*split, *others, F.when(singled_out, F.col("row_id"))).agg(
+        F.min("row_id").alias("first_id"), F.count("*").alias("lines")
+    )
+    sizes = text.groupBy(*split).agg(F.min("row_id").alias("split_id"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy("path").orderBy("split_start")) - F.col("size")
+    shifts = sizes.select(*split, (lines_before - F.col("split_id")).alias("shift"))
+
+    index = F.col("first_id") + F.col("shift")
+    from_line = F.coalesce(F.regexp_extract("path", _PART_IN_PATH, 1).try_cast("bigint"), F.lit(1))
+    return groups.join(shifts, split).select(
+        F.regexp_replace("path", _PART_IN_PATH, "").alias("file"),
+        F.when(index == 0, 1).otherwise(F.greatest(from_line, F.lit(2)) + index - 1).alias("line_no"),
+        *others,
+        "lines",
+        ((index == 0) & (from_line > 1)).alias("is_copy"),
+    )
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -47,9 +79,9 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     return f"{count}:{digest}"
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_split(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("file", metadata={}),
+        F.col("_metadata.file_path").alias("path", metadata={}),
         F.col("_metadata.file_block_start").alias("split_start", metadata={}),
         F.col("value").alias("line_text"),
     )

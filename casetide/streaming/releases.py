@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from casetide.jobs.summary import SUMMARY_COUNTS
 from casetide.keys import RELEASE_COUNTRY
 from casetide.operators.releases import risk_counts
-from casetide.operators.wide_csv import accepted_panel, check_lines, rejected_lines
+from casetide.operators.wide_csv import accepted_panel, check_files, rejected_lines, tally_files
 from casetide.session import small_frame
-from casetide.sources.csv_files import number_lines
+from casetide.sources.csv_files import with_row_ids
 from casetide.storage.scratch import cached
 from casetide.storage.table import Table
 from casetide.streaming.job import StreamJob
@@ -21,7 +21,7 @@ _SUMMARY_SCHEMA = (
     "high_risk_count bigint, medium_risk_count bigint, low_risk_count bigint, total_alerts bigint"
 )
 _PANEL_SCHEMA = "release_date date, country string, date date, confirmed bigint"
-_QUARANTINE_SCHEMA = "file string, line_text string, release_date date, line_no bigint, reason string"
+_QUARANTINE_SCHEMA = "file string, line_no bigint, line_text string, release_date date, reason string"
 
 
 class ReleaseWatcher(StreamJob):
@@ -39,21 +39,20 @@ class ReleaseWatcher(StreamJob):
         self.summaries = Table(spark, f"{folder}/summaries", _SUMMARY_SCHEMA, release)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        lines = number_lines(rows)
-        releases = self.summaries.partitions_of(lines)
-        with cached(check_lines(lines, ["file"])) as checked:
-            self.quarantine.append(rejected_lines(checked), batch)
+        with cached(check_files(with_row_ids(rows))) as checked, cached(tally_files(checked)) as tally:
+            releases = self.summaries.partitions_of(checked)
+            self.quarantine.append(rejected_lines(tally), batch)
             counts = self.panels.read(releases).unionByName(accepted_panel(checked, RELEASE_COUNTRY))
             summed = counts.groupBy(*RELEASE_COUNTRY, "date").agg(F.sum("confirmed").alias("confirmed"))
             self.panels.replace(summed, batch, releases)
-            self.summaries.replace(self._summarize(releases, checked), batch, releases)
+            self.summaries.replace(self._summarize(releases, tally), batch, releases)
 
-    def _summarize(self, releases: list[str], checked: DataFrame) -> DataFrame:
+    def _summarize(self, releases: list[str], tally: DataFrame) -> DataFrame:
         panels = self.panels.read(releases)
-        rejected = F.col("reason").isNotNull().cast("bigint")
+        accepted, rejected = (F.when(test("reason"), F.col("lines")) for test in (F.isnull, F.isnotnull))
         parts = [
             self.summaries.read(releases).select("release_date", *_LINE_COUNTS),
-            checked.select("release_date", (1 - rejected).alias("accepted_lines"), rejected.alias("rejected_lines")),
+            tally.select("release_date", accepted.alias("accepted_lines"), rejected.alias("rejected_lines")),
             panels.select("release_date", "date"),
             risk_counts(panels),
         ]

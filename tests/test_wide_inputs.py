@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,11 +13,20 @@ from casetide.jobs.csv_export import publish_wide_csv, restore_files
 from casetide.jobs.ingest import load_csv_folder
 from casetide.operators.releases import ARCHIVED_FILE
 from casetide.operators.reports import reports_to_panel
+from casetide.operators.sharding import BROADCAST_SETTING
 from casetide.operators.sheet import sheet_to_panel
-from casetide.operators.wide_csv import accepted_panel, check_lines, render_reports
+from casetide.operators.wide_csv import (
+    accepted_panel,
+    check_files,
+    check_lines,
+    rejected_lines,
+    render_reports,
+    tally_files,
+)
 from casetide.session import small_frame
-from casetide.sources.csv_files import read_lines
+from casetide.sources.csv_files import read_text
 from casetide.sources.tables import read_csv_archive, read_reports
+from casetide.storage.scratch import cached
 from casetide.storage.table import Table
 from tests.builders import archive_of, day, moment, reports_of, tuples
 from tests.compare import assert_same_rows
@@ -58,7 +68,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         HEADER: "bad_count",
     }
     checked = check_lines(archive_of(spark, [HEADER, *reasons]), ARCHIVED_FILE)
-    assert dict(tuples(checked, "line_text", "reason")) == reasons
+    wanted = [(no, reason and text, reason) for no, (text, reason) in enumerate(reasons.items(), start=2)]
+    assert tuples(checked, "line_no", "line_text", "reason") == wanted
     assert tuples(accepted_panel(checked).where(F.col("date") == day(2)), "country", "confirmed") == [
         (" ", 999999999999999),
         ("Beta, East", 4),
@@ -94,36 +105,71 @@ def test_folder_of_differing_files_loads_in_order_and_a_rerun_replaces_it(spark,
     assert quarantine.read().isEmpty()
 
 
-def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path, configure):
-    (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 5001)))
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    assert tuples(read_lines(spark, str(tmp_path)), "line_no", "line_text") == [(no, str(no)) for no in range(1, 5001)]
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path, configure, broadcast_bytes):
+    (tmp_path / "in").mkdir()
+    lines = ["Country/Region,20200122", *(f"A,{'x' * (no % 7 == 0)}{no}" for no in range(2, 5001))]
+    (tmp_path / "in" / "long.csv").write_text("\n".join([*lines, lines[0]]))
+    configure({"spark.sql.files.maxPartitionBytes": "4000", BROADCAST_SETTING: broadcast_bytes})
+    panel = load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path), "yyyyMMdd")
+    assert tuples(panel) == [("A", day(0), sum(no for no in range(2, 5001) if no % 7))]
+    wanted = [*((no, f"A,x{no}") for no in range(7, 5001, 7)), (5001, lines[0])]
+    assert tuples(Table(spark, f"{tmp_path}/quarantine").read(), "line_no", "line_text") == wanted
 
 
-def test_files_restored_in_parts_load_like_the_archive(spark, awkward_data, tmp_path):
-    archive = read_csv_archive(spark, awkward_data).where("release_date = '2024-03-04'")
-    restore_files(archive, str(tmp_path), lines_per_file=2)
-    from_files = check_lines(read_lines(spark, str(tmp_path)), ["file"])
-    from_archive = check_lines(archive, ARCHIVED_FILE)
-    assert max(len(path.read_bytes().splitlines()) for path in tmp_path.rglob("part-*")) == 3
-    assert_same_rows(from_files.groupBy("reason").count(), from_archive.groupBy("reason").count())
-    assert_same_rows(accepted_panel(from_files), accepted_panel(from_archive))
+def test_lines_are_parsed_where_they_are_read_and_accepted_text_goes_no_further(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n,A,,,1,2,3\nbroken")
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    checked = check_files(read_text(spark, str(tmp_path)))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and not re.search(r"\bExchange|Sort", plan)
+    assert tuples(checked.where("reason IS NULL"), "country", "line_text") == [("A", None)]
 
 
-def test_published_csv_loads_back_as_the_panel_of_the_feed(spark, small_data, tmp_path):
-    reports = read_reports(spark, small_data)
-    folder = publish_wide_csv(render_reports(reports).repartition(3), str(tmp_path / "csv"))
-    texts = [path.read_text(encoding="utf-8") for path in Path(folder).glob("part-*")]
+def test_files_restored_in_parts_load_like_whole_ones_and_like_the_archive(spark, awkward_data, tmp_path):
+    archive = read_csv_archive(spark, awkward_data).where("release_date = '2024-03-04'")
+    from_archive = check_lines(archive, ARCHIVED_FILE)
+    quarantines = []
+    for lines_per_file in (2, 1000):
+        folder = tmp_path / str(lines_per_file)
+        restore_files(archive, str(folder), lines_per_file)
+        with cached(check_files(read_text(spark, str(folder)))) as checked:
+            counts = tally_files(checked).groupBy("reason").agg(F.sum("lines").alias("count"))
+            assert_same_rows(counts, from_archive.groupBy("reason").count())
+            assert_same_rows(accepted_panel(checked), accepted_panel(from_archive))
+            name = F.substring_index("file", "/", -2)
+            quarantines.append(tuples(rejected_lines(tally_files(checked)).withColumn("file", name)))
+    assert max(len(path.read_bytes().splitlines()) for path in (tmp_path / "2").rglob("part-*")) == 3
+    assert quarantines[0] == quarantines[1]
+
+
+def test_a_line_in_a_later_part_is_quarantined_as_it_was_archived(spark, tmp_path):
+    files = [[HEADER, *[",A,,,1,2,3"] * 5, "cut short"], ["No header", "one", "two", "three"]]
+    restore_files(archive_of(spark, *files), str(tmp_path / "in"), lines_per_file=2)
+    load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path))
+    quarantine = Table(spark, f"{tmp_path}/quarantine").read().withColumn("file", F.substring_index("file", "/", -1))
+    headless = [("file=1", no, text, "bad_header") for no, text in enumerate(files[1], start=1)]
+    assert tuples(quarantine) == [("file=0", 7, "cut short", "malformed"), *headless]
+
+
+def test_published_csv_loads_back_as_the_panel_of_the_latest_feed(spark, small_data, tmp_path):
+    reports, folder = read_reports(spark, small_data), tmp_path / "csv"
+    publish_wide_csv(render_reports(reports).repartition(3), str(folder))
+    texts = [path.read_text(encoding="utf-8") for path in folder.glob("*.csv")]
     assert len(texts) == 3 and all(text.startswith("Province/State,Country/Region,4/") for text in texts)
     panel = reports_to_panel(reports).select("country", "date", "confirmed")
-    loaded = load_csv_folder(spark, folder, str(tmp_path / "loaded"))
+    loaded = load_csv_folder(spark, str(folder), str(tmp_path / "loaded"))
     assert_same_rows(loaded.join(panel, ["country", "date"], "left_semi"), panel)
 
+    publish_wide_csv(render_reports(reports_of(spark, [("New", None, 0, 5, moment(0))])), str(folder))
+    assert tuples(load_csv_folder(spark, str(folder), str(tmp_path / "loaded"))) == [("New", day(0), 5)]
+    assert Table(spark, str(tmp_path / "loaded" / "quarantine")).read().isEmpty()
+
 
 def test_publishing_again_replaces_the_files_even_with_no_reports(spark, tmp_path):
     def published(reports):
-        folder = publish_wide_csv(render_reports(reports_of(spark, reports)), str(tmp_path))
-        return [path.read_text(encoding="utf-8") for path in Path(folder).glob("part-*")]
+        publish_wide_csv(render_reports(reports_of(spark, reports)), str(tmp_path / "csv"))
+        return [path.read_text(encoding="utf-8") for path in (tmp_path / "csv").glob("[!.]*")]
 
     assert published([('A "B"', "", 0, 5, moment(0))]) == ['Province/State,Country/Region,1/22/20\n,"A ""B""",5\n']
     assert published([]) == ["Province/State,Country/Region\n"]
