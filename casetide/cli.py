@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--models", help="models saved by the daily job, to check each closed day against")
     monitor.add_argument("--model-name", default=LINEAR, help="which of them (default: %(default)s)")
     monitor.add_argument("--slack-days", type=int, default=0, help="days by which files may arrive out of order")
+    monitor.add_argument("--finish", action="store_true", help="the feed has ended: catch up and close all days")
     monitor.set_defaults(run=_monitor)
 
     stream = commands.add_parser("stream", help="run another streaming job")
@@ -72,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
     query.set_defaults(run=_query)
 
+    unused = commands.add_parser("unused", help="list the folders of stored tables that no reader needs any more")
+    unused.add_argument("tables", nargs="+", metavar="table", help="folder of a table that nothing is writing")
+    unused.set_defaults(run=_unused)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser
 
@@ -96,7 +101,10 @@ def _monitor(arguments: argparse.Namespace) -> None:
             raise SystemExit(f"{arguments.models} holds no model named {arguments.model_name!r}")
         outputs.append(ModelCheck(spark, folder, model))
     monitor = DayMonitor(spark, folder, outputs, arguments.slack_days)
-    monitor.start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
+    if arguments.finish:
+        monitor.finish(arguments.inbox)
+    else:
+        monitor.start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -113,6 +121,13 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _unused(arguments: argparse.Namespace) -> None:
+    spark = create_session()
+    for table in arguments.tables:
+        for folder in Table(spark, table).unused_folders():
+            print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(all_queries().items()):
         print(f"{name:<28} {inspect.getdoc(query).splitlines()[0]}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
-from casetide.keys import LOCATION, in_date_order
+from casetide.keys import LOCATION, in_date_order, whole_series
 from casetide.operators.features import FEATURE_SCHEMA, LOOKBACK_ROWS, with_trend_features
 from casetide.operators.panel import accumulate
 from casetide.operators.reports import (
@@ -17,7 +17,9 @@ from casetide.operators.reports import (
     valid_reports,
     with_change,
 )
-from casetide.storage.scratch import cached, materialize
+from casetide.operators.sharding import Lookup
+from casetide.storage.keyed import KeyedTable
+from casetide.storage.scratch import cached, scratch_scope
 from casetide.storage.table import Table
 
 # The partition of each location's newest report. It sorts after every month.
@@ -28,16 +30,17 @@ class FeatureStore:
     """The tables ``features`` and ``reports`` in one folder.
 
     A batch changes a country's features from the earliest day it reports for, or from the day after
-    the country's last report if that is earlier. Only those rows are recomputed, and only their
-    months are read and rewritten.
+    the country's last report if that is earlier. Only those countries' reports around those days are
+    regrouped, and only the rows that result are written; no stored file is rewritten for a batch.
 
-    That takes the count which each location carried into those months, however long ago it was
+    That takes the count which each location carried into those days, however long ago it was
     reported. Reports are therefore filed under the month in which they were superseded by a later
     day's, and the newest ones apart: the partitions from any month on hold all that was in force.
+    A report that is filed anew leaves a copy behind, which is harmless, as any repeated report is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.features = Table(spark, f"{folder}/features", FEATURE_SCHEMA, month_of("date"))
+        self.features = KeyedTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["country", "date"], month_of("date"))
         self._reports = Table(
             spark,
             f"{folder}/reports",
@@ -45,46 +48,69 @@ class FeatureStore:
             F.coalesce(month_of("next_date"), F.lit(_IN_FORCE)),
         )
 
-    def merge(self, reports: DataFrame, batch: str, on_change: Callable[[list[str]], None] | None = None) -> None:
+    def merge(self, reports: DataFrame, batch: str, on_change: Callable[[DataFrame], None] | None = None) -> None:
         """Apply a named batch of raw reports, unless a batch of that name was applied before.
 
-        ``on_change`` is given the rewritten months of ``features`` before the batch counts as applied.
+        Before the batch counts as applied, ``on_change`` is given all features of each country and
+        month in which some were redone.
         """
-        if batch in self._reports.batches():
+        if self._reports.has_applied(batch):
             return
-        valid = valid_reports(reports)
-        redo = materialize(self._days_to_redo(valid), "days-to-redo")
-        earliest = redo.agg(F.min("redo_from")).first()[0]
-        if earliest is None:
-            return
-        report_months = _from_month_of(self._reports, earliest - dt.timedelta(days=LOOKBACK_ROWS))
-        feature_months = _from_month_of(self.features, earliest)
-
-        current = current_reports(self._reports.read(report_months).drop("next_date").unionByName(valid))
-        next_date = F.lead("report_date").over(in_date_order(LOCATION, "report_date"))
-        with cached(with_change(current.withColumn("next_date", next_date))) as in_force:
-            stored = self.features.read(feature_months).join(redo, "country", "left")
-            kept = stored.where(F.col("redo_from").isNull() | (F.col("date") < F.col("redo_from")))
-            updated = kept.unionByName(_recomputed(in_force, redo)).drop("redo_from")
-            self.features.replace(updated, batch, feature_months)
-            if on_change is not None:
-                on_change(_from_month_of(self.features, earliest))
-            # The reports go last: until they are written, a restart derives the same days to redo.
-            self._reports.replace(in_force.drop("change"), batch, report_months)
+        with scratch_scope(reports.sparkSession), cached(valid_reports(reports)) as valid:
+            redo = Lookup(self._days_to_redo(valid), "country")
+            if not redo.n_rows:
+                return
+            earliest = redo.table.agg(F.min("redo_from")).first()[0]
+            stored = self._reports_in_force(redo, earliest)
+            current = current_reports(stored.drop("next_date").unionByName(valid))
+            next_date = F.lead("report_date").over(in_date_order(LOCATION, "report_date"))
+            with cached(with_change(current.withColumn("next_date", next_date))) as in_force:
+                self.features.upsert(_recomputed(in_force, redo), batch)
+                if on_change is not None:
+                    on_change(self._redone_months(redo, earliest))
+                # The reports go last: until they are written, a restart derives the same days to redo.
+                self._reports.append(_to_file(in_force, stored, redo), batch, condense=_without_copies_in_force)
 
     def _days_to_redo(self, valid: DataFrame) -> DataFrame:
-        reported = valid.groupBy("country").agg(F.min("report_date").alias("first_reported"))
-        newest = self._reports.read([str(_IN_FORCE)])
-        known = newest.groupBy("country").agg(F.max("report_date").alias("last_known"))
-        redo_from = F.least("first_reported", F.date_add("last_known", 1))
-        return reported.join(known, "country", "left").select("country", redo_from.alias("redo_from"))
+        reported = Lookup(valid.groupBy("country").agg(F.min("report_date").alias("first_reported")), "country")
+        newest = reported.join_to(self._reports.read([str(_IN_FORCE)]), "province", "left_semi")
+        both = reported.table.unionByName(newest.select("country", "report_date"), allowMissingColumns=True)
+        redo_from = F.least(F.min("first_reported"), F.date_add(F.max("report_date"), 1))
+        return both.groupBy("country").agg(redo_from.alias("redo_from"))
+
+    def _reports_in_force(self, redo: Lookup, earliest: dt.date) -> DataFrame:
+        """The stored reports that count on some day which the redone features look back to."""
+        months = _from_month_of(self._reports, earliest - dt.timedelta(days=LOOKBACK_ROWS))
+        reports = redo.join_to(self._reports.read(months), "province")
+        still_counts = F.isnull("next_date") | (F.col("next_date") > F.date_sub("redo_from", LOOKBACK_ROWS))
+        return reports.where(still_counts).drop("redo_from")
+
+    def _redone_months(self, redo: Lookup, earliest: dt.date) -> DataFrame:
+        def redone(rows: DataFrame) -> DataFrame:
+            return redo.join_to(rows).where(F.col("date") >= F.trunc("redo_from", "month")).drop("redo_from")
+
+        return self.features.read(_from_month_of(self.features.changes, earliest), redone)
 
 
-def _recomputed(in_force: DataFrame, redo: DataFrame) -> DataFrame:
+def _recomputed(in_force: DataFrame, redo: Lookup) -> DataFrame:
     series = ["country", "redo_from"]
-    panel = accumulate(country_changes(in_force).join(redo.hint("merge"), "country"), series)
+    panel = accumulate(redo.join_to(country_changes(in_force)), series)
     needed = panel.where(F.col("date") >= F.date_sub("redo_from", LOOKBACK_ROWS)).select(*series, "date", "confirmed")
-    return with_trend_features(needed, series).where(F.col("date") >= F.col("redo_from"))
+    return with_trend_features(needed, series).where(F.col("date") >= F.col("redo_from")).drop("redo_from")
+
+
+def _to_file(in_force: DataFrame, stored: DataFrame, redo: Lookup) -> DataFrame:
+    """The reports that are new, or that the batch has superseded earlier than before."""
+    filing = F.struct("report_id", "next_date").alias("filing")
+    affected = F.isnull("next_date") | (F.col("next_date") >= F.col("redo_from"))
+    candidates = redo.join_to(in_force, "province").where(affected).select(*stored.columns, filing)
+    return candidates.join(stored.select(filing), "filing", "left_anti").drop("filing")
+
+
+def _without_copies_in_force(reports: DataFrame) -> DataFrame:
+    """Leave each location only its newest report among those that are filed as not yet superseded."""
+    dated = reports.withColumn("newest", F.max("report_date").over(whole_series(LOCATION)))
+    return dated.where(F.isnotnull("next_date") | (F.col("report_date") == F.col("newest"))).drop("newest")
 
 
 def _from_month_of(table: Table, day: dt.date) -> list[str]:

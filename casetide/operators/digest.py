@@ -6,23 +6,40 @@ from pyspark.sql import functions as F
 from casetide.functions.numeric import latest_known
 from casetide.functions.risk import DEFAULT_RULE, RiskRule, merged_extremes, scaled_terms, term_extremes
 from casetide.operators.risk import with_score
+from casetide.storage.scratch import materialize
+
+DIGEST_SCHEMA = (
+    "country string, period int, extremes struct<growth_low: double, growth_high: double, level_low: double, "
+    "level_high: double, acceleration_low: double, acceleration_high: double, date_low: date, date_high: date>, "
+    "shown struct<confirmed: bigint, daily_new_cases: double, ma_7: double, growth_rate: double>, "
+    "scorable struct<date: date, ma_7: double, growth_rate: double, case_acceleration: double>"
+)
 
 _SHOWN = ("confirmed", "daily_new_cases", "ma_7", "growth_rate")
 _SCORED = ("date", "ma_7", "growth_rate", "case_acceleration")
 
 
-def digest(features: DataFrame, period: Column) -> DataFrame:
+def digest(features: DataFrame, period: Column, *further: Column) -> DataFrame:
     """Per country and ``period``: the extremes of the risk terms, the latest values and the last scorable day."""
     date = F.col("date")
     # A row that has an acceleration has every term of the score.
     scorable_date = F.when(F.col("case_acceleration").isNotNull(), date)
-    return features.groupBy("country", period.alias("period")).agg(
+    return features.withColumn("period", period).groupBy("country", "period").agg(
         term_extremes().alias("extremes"),
         F.struct(*(latest_known(F.col(name), date).alias(name) for name in _SHOWN)).alias("shown"),
         F.struct(*(F.max_by(name, scorable_date).alias(name) for name in _SCORED)).alias("scorable"),
+        *further,
     )
 
 
+def country_digests(features: DataFrame, *further: Column) -> DataFrame:
+    """One stored `digest` per country, with any ``further`` aggregates.
+
+    This is the only pass over the features that the snapshot, its rankings and the summary need.
+    """
+    return materialize(digest(features, F.lit(0), *further), "digests")
+
+
 def snapshot_of_digests(digests: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """The `latest_snapshot` that scoring all the features behind ``digests`` would give."""
     period, extremes = F.col("period"), F.col("extremes")

@@ -91,13 +91,14 @@ def stream_csv_releases(spark: SparkSession, data_dir: str, batches: int = 2) ->
     return job.summaries.read()
 
 
-def _play_reports(spark: SparkSession, data_dir: str, job: StreamJob) -> None:
+def _play_reports(spark: SparkSession, data_dir: str, job: StreamJob) -> str:
+    """Run the job on all deliveries of the report feed and return their inbox."""
     inbox = new_folder(spark, "inbox")
     for _ in replay(read_reports(spark, data_dir), "published_at", inbox):
         job.catch_up(stream_reports(spark, inbox))
+    return inbox
 
 
 def _monitor_reports(spark: SparkSession, data_dir: str, output: DayOutput) -> None:
     monitor = DayMonitor(spark, new_folder(spark, "monitor"), [output])
-    _play_reports(spark, data_dir, monitor)
-    monitor.finish()
+    monitor.finish(_play_reports(spark, data_dir, monitor))

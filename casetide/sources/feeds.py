@@ -28,6 +28,11 @@ def stream_reports(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(REPORT_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
+def delivered_reports(spark: SparkSession, inbox: str) -> DataFrame:
+    """All that `stream_reports` would bring so far, as a table."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+
+
 def stream_notices(spark: SparkSession, inbox: str) -> DataFrame:
     """Notices from the Parquet files that arrive anywhere under ``inbox``."""
     return spark.readStream.schema(NOTICE_SCHEMA).parquet(inbox, recursiveFileLookup=True)

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
 from casetide.jobs.feature_store import FeatureStore
-from casetide.keys import LOCATION
-from casetide.operators.digest import digest, snapshot_of_digests
+from casetide.keys import COUNTRY, LOCATION
+from casetide.operators.digest import DIGEST_SCHEMA, digest, snapshot_of_digests
 from casetide.operators.reports import valid_reports
+from casetide.operators.sharding import Lookup
 from casetide.operators.snapshot import rank_by_risk
+from casetide.storage.keyed import KeyedTable
+from casetide.storage.scratch import materialize
 from casetide.storage.table import Table
 from casetide.streaming.job import StreamJob
 
+_LOCATION_SCHEMA = "country string, province string, report_date date, confirmed bigint"
 _TOTALS_SCHEMA = "country string, confirmed bigint, locations bigint, latest_date date, oldest_date date"
 _BOARD_SCHEMA = (
     "country string, rank bigint, confirmed bigint, daily_new_cases double, ma_7 double, growth_rate double, "
@@ -23,47 +27,53 @@ class LatestTotals(StreamJob):
     """Keeps ``totals``: per country, the sum of its locations' newest counts.
 
     Spark's state holds one report per location, so it does not grow with time and a large country
-    is spread over all partitions.
+    is spread over all partitions. A batch emits only the locations that it reports for, and only their
+    countries are summed and written again.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = Table(spark, f"{folder}/totals", _TOTALS_SCHEMA)
+        self.totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, COUNTRY)
+        self._locations = KeyedTable(spark, f"{folder}/locations", _LOCATION_SCHEMA, LOCATION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("report_date", "published_at", "report_id", "confirmed"))
-        return valid_reports(stream).groupBy(*LOCATION).agg(newest.alias("newest"))
+        locations = valid_reports(stream).groupBy(*LOCATION).agg(newest.alias("newest"))
+        return locations.select(*LOCATION, "newest.report_date", "newest.confirmed")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        totals = rows.groupBy("country").agg(
-            F.sum("newest.confirmed").alias("confirmed"),
+        changed = materialize(rows, "changed-locations")
+        self._locations.upsert(changed, batch)
+        countries = Lookup(changed.select("country").distinct(), "country")
+        locations = self._locations.read(only=lambda stored: countries.join_to(stored, "province", "left_semi"))
+        totals = locations.groupBy("country").agg(
+            F.sum("confirmed").alias("confirmed"),
             F.count("*").alias("locations"),
-            F.max("newest.report_date").alias("latest_date"),
-            F.min("newest.report_date").alias("oldest_date"),
+            F.max("report_date").alias("latest_date"),
+            F.min("report_date").alias("oldest_date"),
         )
-        # Unnamed, so that a repeated batch is read and written again; the totals come out the same.
-        self.totals.replace(totals)
+        self.totals.upsert(totals, batch)
 
 
 class RiskBoard(StreamJob):
     """Keeps ``board``: all countries ranked by their current risk.
 
     Any report can move the scale of all scores. So that rescoring does not read all history, each
-    month of features is kept as a `digest`, redone only when a batch changes that month. The board
+    country's month of features is kept as a `digest`, redone only when a batch changes it. The board
     is swapped in one step.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA)
-        self._digests = Table(spark, f"{folder}/digests", partition=F.col("period"))
+        self._digests = KeyedTable(spark, f"{folder}/digests", DIGEST_SCHEMA, ["country", "period"], F.col("period"))
         self._store = FeatureStore(spark, folder)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        def rescore(months: list[str]) -> None:
-            self._digests.replace(digest(self._store.features.read(months), month_of("date")), batch, months)
+        def rescore(changed_months: DataFrame) -> None:
+            self._digests.upsert(digest(changed_months, month_of("date")), batch)
             self.board.replace(rank_by_risk(snapshot_of_digests(self._digests.read())), batch)
 
         self._store.merge(rows, batch, on_change=rescore)

@@ -3,7 +3,7 @@
 A watermark would bound how late a repeat may come, and state without one would grow for ever. The
 landed rows are the record of what was seen instead. A repeat is identical to its original and so
 belongs in the same partition, and a batch is checked only against the partitions it touches.
-Partitions are months unless another ``period`` is given; for a busy feed, take days with ``to_date``.
+Partitions are days unless another ``period`` is given; for a sparse feed, take months with ``month_of``.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions.calendar import month_of
 from casetide.operators.notices import distinct_cases
 from casetide.operators.reports import GRACE_DAYS, delay_days, invalid_reports, valid_reports
 from casetide.sources.tables import REPORT_SCHEMA
@@ -25,26 +24,27 @@ Period = Callable[[str], Column]
 class ReportIngest(StreamJob):
     """Appends each valid report once to ``reports``, marked if late, and each invalid one to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = month_of):
+    def __init__(self, spark: SparkSession, folder: str, period: Period = F.to_date):
         super().__init__(spark, folder)
         published = period("published_at")
         self.reports = Table(spark, f"{folder}/reports", f"{REPORT_SCHEMA}, delay_days int, late boolean", published)
         self.quarantine = Table(spark, f"{folder}/quarantine", f"{REPORT_SCHEMA}, reason string", published)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        touched = self.reports.partitions_of(rows)
         lateness = {"delay_days": delay_days(), "late": delay_days() > GRACE_DAYS}
-        for table, reports in (
-            (self.reports, valid_reports(rows).distinct().withColumns(lateness)),
-            (self.quarantine, invalid_reports(rows).drop("deliveries")),
-        ):
-            table.append(reports.join(table.read(touched), "report_id", "left_anti"), batch)
+        with cached(rows):
+            touched = self.reports.partitions_of(rows)
+            for table, reports in (
+                (self.reports, valid_reports(rows).distinct().withColumns(lateness)),
+                (self.quarantine, invalid_reports(rows).drop("deliveries")),
+            ):
+                table.append(reports.join(table.read(touched), "report_id", "left_anti"), batch)
 
 
 class NoticeCounter(StreamJob):
     """Keeps ``counts`` of the cases per country and day that came before and after the day closed."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = month_of):
+    def __init__(self, spark: SparkSession, folder: str, period: Period = F.to_date):
         super().__init__(spark, folder)
         schema = "country string, date date, on_time_cases bigint, late_cases bigint"
         self.counts = Table(spark, f"{folder}/counts", schema, period("date"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.keys import LOCATION
-from casetide.operators.features import LOOKBACK_ROWS, with_trend_features
+from casetide.operators.features import LOOKBACK_ROWS, TREND_COLUMNS, is_warmed_up, with_daily_cases, with_trends
 from casetide.operators.panel import accumulate
 from casetide.operators.reports import (
     GRACE_DAYS,
     country_changes,
+    current_reports,
     delay_days,
     last_published,
     location_day,
@@ -19,6 +20,7 @@ from casetide.operators.reports import (
     with_change,
 )
 from casetide.operators.trends import last_rows
+from casetide.sources.feeds import delivered_reports, stream_reports
 from casetide.storage.files import Folder
 from casetide.storage.scratch import cached
 from casetide.storage.table import Table
@@ -60,8 +62,7 @@ class DayMonitor(StreamJob):
         # No valid report precedes its own day, so one for day D proves that day D - 4 has closed.
         day_start = F.timestamp_seconds(F.unix_date("report_date").cast("bigint") * _SECONDS_PER_DAY)
         return (
-            valid_reports(stream)
-            .where(delay_days() <= GRACE_DAYS)
+            _on_time(stream)
             .withColumn("day_start", day_start)
             .withWatermark("day_start", f"{GRACE_DAYS + 1 + self._slack_days} days")
             .groupBy(*location_day(), "day_start")
@@ -82,27 +83,30 @@ class DayMonitor(StreamJob):
             )
             self._locations.replace(last, batch)
 
-    def finish(self) -> None:
-        """Close the days still open when a feed has ended for good. The stream must have caught up."""
-        checkpoint = Folder(self.spark, self.checkpoint)
-        begun, done = (max(map(int, checkpoint.names(log)), default=None) for log in ("offsets", "commits"))
-        if begun != done:
-            raise RuntimeError("The stream stopped in mid-batch and has to catch up before it is finished")
-        if done is None:
+    def finish(self, inbox: str) -> None:
+        """Take in what is left in ``inbox`` and close the days still open, when a feed has ended for good."""
+        if self._locations.is_at(_END_OF_FEED) or not Folder(self.spark, inbox).names():
             return
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        open_days = state.select("key.country", "key.province", "key.report_date", "value.*")
-        reports = open_days.toDF(*LOCATION, "report_date", "report")
-        self.apply(reports.select(*LOCATION, "report_date", "report.confirmed"), _END_OF_FEED)
+        self.catch_up(stream_reports(self.spark, inbox))
+        # A day closes for all locations at once, so the open ones are those after the last that closed.
+        last_closed = self._locations.read().agg(F.max("report_date")).first()[0]
+        reports = delivered_reports(self.spark, inbox)
+        if last_closed is not None:
+            reports = reports.where(F.col("report_date") > last_closed)
+        self.apply(current_reports(_on_time(reports)).select(*LOCATION, "report_date", "confirmed"), _END_OF_FEED)
 
     def _extend_countries(self, changes: DataFrame, batch: str) -> None:
         emitted = self._tails.read().withColumn("emitted", F.lit(1))
         new = changes.select("country", "date", "change", F.lit(0).alias("emitted"))
-        with cached(accumulate(emitted.unionByName(new))) as panel:
-            features = with_trend_features(panel).where(F.col("emitted") == 0).drop("change", "emitted")
+        with cached(with_trends(with_daily_cases(accumulate(emitted.unionByName(new))))) as panel:
+            closed = panel.where(is_warmed_up() & (F.col("emitted") == 0))
             for output in self._outputs:
-                output.add(features, batch)
+                output.add(closed.select("country", "date", "confirmed", *TREND_COLUMNS), batch)
             # A tail opens with the whole total, so that its running sum gives the counts again.
             change = F.when(F.col("position") == 1, F.col("confirmed")).otherwise(F.col("change"))
             tails = last_rows(panel, LOOKBACK_ROWS).select("country", "date", change.alias("change"))
             self._tails.replace(tails, batch)
+
+
+def _on_time(reports: DataFrame) -> DataFrame:
+    return valid_reports(reports).where(delay_days() <= GRACE_DAYS)

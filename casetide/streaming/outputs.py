@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from casetide.functions.calendar import month_of
 from casetide.functions.evaluation import computed_once
 from casetide.keys import earlier_rows
 from casetide.models.regressors import Regressor, with_prediction
@@ -18,7 +19,7 @@ class FeatureLog:
     """Appends the features of closed days to ``features``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.features = Table(spark, f"{folder}/features", FEATURE_SCHEMA)
+        self.features = Table(spark, f"{folder}/features", FEATURE_SCHEMA, month_of("date"))
 
     def add(self, features: DataFrame, batch: str) -> None:
         self.features.append(features, batch)
@@ -32,7 +33,7 @@ class SpikeWatch:
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SPIKE_THRESHOLD):
         alert_schema = "country string, date date, ma_7 double, baseline_rows bigint, z_score double"
-        self.alerts = Table(spark, f"{folder}/alerts", alert_schema)
+        self.alerts = Table(spark, f"{folder}/alerts", alert_schema, month_of("date"))
         self._baselines = Table(spark, f"{folder}/baselines", f"country string, history {_BASELINE_TYPE}")
         self._threshold = threshold
 
@@ -64,7 +65,7 @@ class ModelCheck:
 
     def __init__(self, spark: SparkSession, folder: str, model: Regressor | None):
         schema = "country string, date date, actual double, predicted double"
-        self.predictions = Table(spark, f"{folder}/predictions", schema)
+        self.predictions = Table(spark, f"{folder}/predictions", schema, month_of("date"))
         self._model = model
 
     def add(self, features: DataFrame, batch: str) -> None:

@@ -61,7 +61,7 @@ def test_order_repeats_and_a_stop_do_not_matter(
 
 
 def test_a_feed_landed_by_day_still_knows_a_late_repeat(spark, tmp_path):
-    job = ReportIngest(spark, str(tmp_path), period=F.to_date)
+    job = ReportIngest(spark, str(tmp_path))
     reports = [("A", None, offset, 1, moment(offset)) for offset in (0, 30)]
     job.apply(reports_of(spark, reports[:1]), "0")
     job.apply(reports_of(spark, reports), "1")
@@ -88,8 +88,8 @@ def test_monitor_loses_and_doubles_nothing_wherever_it_stops(spark, awkward_data
         stop_before_publishing(table, passes=1)
     deliveries = replay(read_reports(spark, awkward_data), "published_at", inbox, deliveries=2)
     assert [run_until_done(monitor, stream_reports(spark, inbox)) for _ in deliveries] == [0, 4]
-    monitor().finish()
-    monitor().finish()
+    monitor().finish(inbox)
+    monitor().finish(inbox)
     assert_same_rows(FeatureLog(spark, folder).features.read(), expected(awkward_data, "stream_trend_features"))
     assert_same_rows(SpikeWatch(spark, folder).alerts.read(), expected(awkward_data, "stream_spike_alerts"))
     with pytest.raises(RuntimeError, match="closed all days"):
@@ -117,19 +117,30 @@ def test_a_running_monitor_emits_days_as_they_close_and_keeps_only_open_ones(spa
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
     finally:
         query.stop()
-    monitor.finish()
+    monitor.finish(str(inbox))
     assert tuples(log.features.read(), "confirmed") == [(80,), (95,), (100,), (110,), (120,), (130,)]
 
 
-def test_a_monitor_that_died_in_mid_batch_cannot_be_finished(spark, tmp_path, stop_before_publishing):
+def test_finishing_a_monitor_that_died_in_mid_batch_completes_that_batch(spark, tmp_path, stop_before_publishing):
     inbox = str(tmp_path / "inbox")
-    reports_of(spark, [("A", None, offset, 1, moment(offset)) for offset in range(6)]).write.parquet(inbox)
-    monitor = DayMonitor(spark, str(tmp_path), [])
+    reports_of(spark, [("A", None, offset, offset, moment(offset)) for offset in range(15)]).write.parquet(inbox)
+    log = FeatureLog(spark, str(tmp_path))
+    monitor = DayMonitor(spark, str(tmp_path), [log])
     stop_before_publishing("locations")
     with pytest.raises(StreamingQueryException):
         monitor.catch_up(stream_reports(spark, inbox))
-    with pytest.raises(RuntimeError, match="catch up"):
-        monitor.finish()
+    monitor.finish(inbox)
+    assert tuples(log.features.read(), "confirmed") == [(count,) for count in range(8, 15)]
+
+
+def test_a_batch_of_totals_writes_only_the_countries_it_reports_for(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), LatestTotals(spark, str(tmp_path / "job"))
+    first = [(country, province, 1, 10, moment(1)) for country in "ABC" for province in (None, "North")]
+    for number, reports in enumerate([first, [("B", "North", 2, 25, moment(2))]]):
+        reports_of(spark, reports, 100 * number).write.parquet(inbox, mode="append")
+        job.catch_up(stream_reports(spark, inbox))
+    assert tuples(job.totals.read(), "country", "confirmed") == [("A", 20), ("B", 35), ("C", 20)]
+    assert tuples(spark.read.parquet(job.totals.changes.folders()[-1]), "country") == [("B",)]
 
 
 def test_slack_holds_days_open_for_a_file_that_arrives_out_of_order(spark, tmp_path):
