@@ -1,6 +1,6 @@
 """Prediction intervals from a forecast's own held-out errors: split conformal prediction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.models.regressors import as_case_count
@@ -11,23 +11,32 @@ def with_interval(forecasts: DataFrame, held_out: DataFrame, coverage: float = 0
 
     ``held_out`` has ``actual`` and ``predicted`` for rows the models were not trained on. Errors
     grow with the forecast, but less than in proportion, so their quantiles are taken per horizon and
-    per power of ten of the forecast. Those few rows are broadcast. Where too few errors are known to
-    place both quantiles, the bounds are null.
+    per power of ten of the forecast. Where too few errors are known there to place both quantiles,
+    those of the nearest power with enough stand in, and failing that those of the whole horizon. One
+    row per horizon is broadcast. Only a horizon without any held-out row has null bounds.
     """
     if not 0 < coverage < 1:
         raise ValueError(f"The coverage must lie between 0 and 1, not {coverage}")
-    predicted, tail = F.col("predicted"), (1 - coverage) / 2
+    predicted, tail = F.col("predicted"), round((1 - coverage) / 2, 12)
     scale = 1 + predicted
     magnitude = F.floor(F.log10(scale))
-    quantiles = (
-        held_out.where(F.col("actual").isNotNull())
-        .groupBy("horizon", magnitude.alias("magnitude"))
+    errors = held_out.where(F.col("actual").isNotNull()).withColumn("magnitude", magnitude)
+    calibrations = (
+        errors.groupingSets([["horizon", "magnitude"], ["horizon"]], "horizon", "magnitude")
         .agg(
             F.count("*").alias("known"),
             F.percentile_approx((F.col("actual") - predicted) / scale, [tail, 1 - tail], 1000).alias("errors"),
         )
-        .where(F.col("known") * tail >= 1)
+        .where(F.isnull("magnitude") | (F.col("known") * tail >= 1))
+        .groupBy("horizon")
+        .agg(F.collect_list(F.struct("magnitude", "errors")).alias("calibrations"))
     )
-    rows = forecasts.withColumn("magnitude", magnitude).join(F.broadcast(quantiles), ["horizon", "magnitude"], "left")
+
+    def ranked(calibration: Column) -> Column:
+        own = calibration["magnitude"]
+        return F.struct(own.isNull(), F.abs(own - magnitude), own, calibration["errors"].alias("errors"))
+
+    rows = forecasts.join(F.broadcast(calibrations), "horizon", "left")
+    rows = rows.withColumn("errors", F.array_min(F.transform("calibrations", ranked))["errors"])
     lower, upper = (as_case_count(predicted + scale * F.col("errors")[end]) for end in (0, 1))
     return rows.select(*forecasts.columns, lower.alias("lower"), upper.alias("upper"))

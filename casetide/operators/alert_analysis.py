@@ -66,16 +66,17 @@ def lead_times(
 
 
 def onsets(features: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
-    """The days on which cases return after a week or more without any.
+    """The days on which cases return after 13 or more days without any.
 
-    Growth from nothing is undefined, so the risk score is silent just then. ``quiet_days`` is the
+    The week that such a day is compared with is empty. Growth from nothing is undefined, so the risk
+    score is silent just then; after a shorter lull the day is scored as usual. ``quiet_days`` is the
     time since the last case among the feature rows, null if there is none; ``first_week_cases``
     covers this row and the next six; ``first_scored`` is the next date that has a score, if any.
     """
     series, earlier = in_date_order(keys), earlier_rows(keys)
     has_cases = F.col("daily_new_cases") > 0
-    # Today's cases are all that the 7-day average holds, and the day before that week had none.
-    returns = has_cases & (F.col("ma_7") == F.col("daily_new_cases") / 7) & (F.col("lag_7") == 0)
+    # Today's cases are all that the 7-day average holds, and the week before had none.
+    returns = has_cases & (F.col("ma_7") == F.col("daily_new_cases") / 7) & F.isnull("growth_rate")
     rows = features.select(
         *keys,
         "date",

@@ -1,11 +1,12 @@
--- Days with cases whose previous 7-day average is 0.
+-- Days with cases after 13 days without any.
 -- steps: sheet_cells, sheet_panel, averages, growth, features, scored
 WITH courses AS (
     SELECT country, date,
            (sum(daily_new_cases) OVER (series ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING))::BIGINT AS first_week_cases
     FROM averages
     WINDOW series AS (PARTITION BY country ORDER BY date)
-    QUALIFY row_no > 8 AND daily_new_cases > 0 AND lag(ma_7) OVER series = 0
+    QUALIFY row_no > 8 AND daily_new_cases > 0
+        AND sum(daily_new_cases) OVER (series ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING) = 0
 )
 SELECT country, date,
        (SELECT c.date - max(s.date) - 1 FROM scored s

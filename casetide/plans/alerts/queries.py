@@ -54,7 +54,7 @@ def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbreak_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which cases return after a week without any, which the risk score cannot rate."""
+    """The days on which cases return after 13 or more days without any, which the risk score cannot rate."""
     return alert_analysis.onsets(sheet_features(spark, data_dir))
 
 

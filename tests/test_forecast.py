@@ -12,8 +12,9 @@ from casetide.models.training import TRAIN, side
 from casetide.operators.features import with_trend_features
 from casetide.plans.forecasts.queries import forecast_evaluation, forecast_intervals
 from casetide.plans.inputs import sheet_features
+from casetide.session import small_frame
 from casetide.storage.table import Table
-from tests.builders import panel_of, totals
+from tests.builders import panel_of, totals, tuples
 from tests.compare import assert_same_rows, expected_frame
 
 
@@ -70,16 +71,24 @@ def test_intervals_cover_countries_they_were_not_calibrated_on(published):
     tested = published[1].where(~F.col("is_latest") & F.col("actual").isNotNull())
     calibrates = F.pmod(F.hash("country"), F.lit(2)) == 0
     rows = with_interval(tested.where(~calibrates), tested.where(calibrates)).toPandas()
-    bounded = rows.dropna()
-    assert len(bounded) > 0.98 * len(rows)
-    assert 0.85 < bounded["actual"].between(bounded["lower"], bounded["upper"]).mean() < 0.97
+    assert rows.notna().all(axis=None)
+    assert 0.85 < rows["actual"].between(rows["lower"], rows["upper"]).mean() < 0.97
+
+
+def test_a_thin_magnitude_borrows_from_the_nearest_and_then_from_its_whole_horizon(spark):
+    # Errors are relative to the forecast plus one: 50% at 9, 10% at 99, and 20% in the two rows of horizon 8.
+    held_out = [(7, 9.0, 4.0), (7, 9.0, 14.0), (7, 99.0, 89.0), (7, 99.0, 109.0)] * 10
+    held_out += [(7, 9999.0, 0.0), (8, 9.0, 7.0), (8, 99.0, 119.0)]
+    forecasts = small_frame(spark, [(7, 9.0), (7, 9999.0), (8, 9999.0), (9, 9.0)], "horizon int, predicted double")
+    bounded = with_interval(forecasts, small_frame(spark, held_out, "horizon int, predicted double, actual double"))
+    assert tuples(bounded) == [(7, 9, 4, 14), (7, 9999, 8999, 10999), (8, 9999, 7999, 11999), (9, 9, None, None)]
 
 
 def test_each_latest_forecast_gets_an_interval(spark, published, medium_data):
     intervals = forecast_intervals(spark, medium_data).toArrow()
     assert_same_rows(intervals.drop(["lower", "upper"]), Table(spark, f"{published[0]}/forecast").read(), 1e-6)
-    bounded = intervals.to_pandas().dropna()
-    assert len(bounded) > 0.98 * intervals.num_rows and bounded["lower"].between(0, bounded["upper"]).all()
+    bounded = intervals.to_pandas()
+    assert bounded.notna().all(axis=None) and bounded["lower"].between(0, bounded["upper"]).all()
 
 
 def test_counts_of_the_test_period_do_not_reach_the_models(spark):
