@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from casetide.jobs.dashboard import Dashboard
 from casetide.jobs.ingest import load_csv_folder
-from casetide.jobs.summary import SUMMARY_COUNTS, read_summary, write_summary
-from casetide.models.regressors import BOOSTED, FOREST, LINEAR, compare_models, fit_regressors, predict_all
+from casetide.jobs.summary import SUMMARY_COUNTS, SUMMARY_FILE, read_summary, write_summary
+from casetide.models.regressors import (
+    BOOSTED,
+    FOREST,
+    LINEAR,
+    compare_models,
+    fit_regressors,
+    predict_all,
+    training_summary,
+)
 from casetide.models.store import ModelStore
 from casetide.models.training import sides, training_table, with_position
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, feature_ranking
@@ -17,10 +25,9 @@ from casetide.operators.features import with_trend_features
 from casetide.operators.risk import with_risk
 from casetide.operators.snapshot import latest_snapshot, risk_summary
 from casetide.sources.csv_files import fingerprint
+from casetide.storage.scratch import scratch_scope
 from casetide.storage.table import Table
 
-SUMMARY_FILE = "summary.json"
-
 
 def run_daily(
     spark: SparkSession,
@@ -44,7 +51,8 @@ def run_daily(
     def stored(name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = Table(spark, f"{output_folder}/{name}")
         if not table.is_at(version):
-            table.replace(build(), version)
+            with scratch_scope(spark):
+                table.replace(build(), version)
         return table.read()
 
     files = f"{fingerprint(spark, input_folder)} dated {date_format}"
@@ -61,11 +69,11 @@ def run_daily(
     else:
         models = fit_regressors(train, trees)
         store.save(models, fitted)
-    stored("metrics", fitted, lambda: compare_models(predict_all(models, test), train))
+    stored("metrics", fitted, lambda: compare_models(predict_all(models, test), training_summary(train)))
     stored("importance", fitted, lambda: feature_ranking(spark, models.get(BOOSTED)))
 
     Dashboard(spark, f"{output_folder}/dashboard").publish(scored, country, models.get(BOOSTED), test)
-    write_summary(risk_summary(latest_snapshot(scored), alerts), f"{output_folder}/{SUMMARY_FILE}")
+    write_summary(risk_summary(latest_snapshot(scored), alerts.count()), f"{output_folder}/{SUMMARY_FILE}")
     return run_report(spark, output_folder)
 
 

@@ -1,39 +1,47 @@
-"""The tables behind the four charts of one country's dashboard."""
+"""The tables behind the dashboard's charts, as plain Parquet files at fixed paths for other tools."""
+
+import datetime as dt
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.risk import CHART_COLORS, label_color
+from casetide.jobs.summary import SUMMARY_FILE, write_summary
 from casetide.models.regressors import first_predictions
 from casetide.models.trees import feature_ranking
+from casetide.operators.alerts import SPIKE_THRESHOLD, spike_alerts
+from casetide.operators.features import with_trend_features
+from casetide.operators.risk import with_risk
+from casetide.operators.snapshot import latest_snapshot, risk_summary
+from casetide.storage.published import PublishedTable
 from casetide.storage.scratch import cached
-from casetide.storage.table import Table
 
 
 class Dashboard:
-    """The tables ``trend``, ``risk``, ``predictions`` and ``importance`` in one folder."""
+    """The tables ``trend``, ``risk``, ``alerts``, ``predictions`` and ``importance`` in one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.trend = Table(spark, f"{folder}/trend")
-        self.risk = Table(spark, f"{folder}/risk")
-        self.predictions = Table(spark, f"{folder}/predictions")
-        self.importance = Table(spark, f"{folder}/importance")
+        self._folder = folder
+        self.trend = PublishedTable(spark, f"{folder}/trend")
+        self.risk = PublishedTable(spark, f"{folder}/risk")
+        self.alerts = PublishedTable(spark, f"{folder}/alerts")
+        self.predictions = PublishedTable(spark, f"{folder}/predictions")
+        self.importance = PublishedTable(spark, f"{folder}/importance")
 
     def publish(
         self, features: DataFrame, country: str, boosted: PipelineModel | None = None, test: DataFrame | None = None
     ) -> None:
-        """Replace the tables.
+        """Replace the tables of one country's four charts.
 
         ``features`` covers all countries, because scores are scaled over all of them. The risk
         table needs scored features, and the two model tables need the boosted model and its
         held-out rows. A table that is skipped keeps no rows of an earlier run.
         """
         with cached(features.where(F.col("country") == country)) as series:
-            self.trend.replace(series.select("country", "date", "ma_7", "ma_14").orderBy("date"))
+            self.trend.replace(_trend(series).orderBy("date"))
             if "risk_score" in series.columns:
-                color = label_color(F.col("risk_label"), CHART_COLORS).alias("color")
-                self.risk.replace(series.select("country", "date", "risk_score", "risk_label", color).orderBy("date"))
+                self.risk.replace(_risk(series).orderBy("date"))
             else:
                 self.risk.clear()
         if boosted is not None and test is not None:
@@ -43,6 +51,33 @@ class Dashboard:
             self.predictions.clear()
             self.importance.clear()
 
+    def publish_release(self, panel: DataFrame, release: dt.date, threshold: float = SPIKE_THRESHOLD) -> None:
+        """Replace ``trend``, ``risk`` and ``alerts`` with those of all countries, and then ``summary.json``.
+
+        Every row carries the ``release_date``. If the job stops, running it again completes the change.
+        """
+        with cached(with_risk(with_trend_features(panel))) as scored:
+            alerts = spike_alerts(scored, threshold)
+            for table, rows in ((self.trend, _trend(scored)), (self.risk, _risk(scored)), (self.alerts, alerts)):
+                table.replace(rows.withColumn("release_date", F.lit(release).cast("date")))
+            summary = risk_summary(latest_snapshot(scored), self.alerts.read().count())
+            write_summary(summary, f"{self._folder}/{SUMMARY_FILE}")
+
     def history(self) -> DataFrame:
-        """The stored trend and risk tables side by side."""
-        return self.trend.read().join(self.risk.read(), ["country", "date"], "left")
+        """The stored trend and risk tables side by side, with ``is_alert`` if alerts were published too."""
+        trend, risk = self.trend.read(), self.risk.read()
+        day = [name for name in trend.columns if name in risk.columns]
+        history = trend.join(risk, day, "left")
+        if not self.alerts.exists():
+            return history
+        alerts = self.alerts.read().select(*day).withColumns({"date": F.to_date("date"), "is_alert": F.lit(True)})
+        return history.join(alerts, day, "left").fillna(False, ["is_alert"])
+
+
+def _trend(features: DataFrame) -> DataFrame:
+    return features.select("country", "date", "ma_7", "ma_14")
+
+
+def _risk(scored: DataFrame) -> DataFrame:
+    color = label_color(F.col("risk_label"), CHART_COLORS).alias("color")
+    return scored.select("country", "date", "risk_score", "risk_label", color)

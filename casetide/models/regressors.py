@@ -1,9 +1,7 @@
 """The three competing models of daily cases: fitting, predicting and comparing them."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from casetide.functions.metrics import error_metrics, mean_absolute_error, metri
 from casetide.functions.numeric import floor_at
 from casetide.models.linear import LinearModel, fit_linear
 from casetide.models.training import FEATURES
-from casetide.models.trees import DEFAULT_TREES, TreeSettings, fit_boosted, fit_forest
+from casetide.models.trees import DEFAULT_TREES, TreeSettings, booster, fit_ensembles, forest
 from casetide.operators.ordering import top_ranked
 
 Regressor = LinearModel | PipelineModel
@@ -27,18 +25,12 @@ def fit_baseline(train: DataFrame) -> LinearModel | None:
 
 
 def fit_regressors(train: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> dict[str, Regressor]:
-    """All three models by name; none without rows.
-
-    Boosting is a long chain of short jobs that leaves most cores idle, so the forest grows beside it.
-    """
+    """All three models by name; none without rows."""
     linear = fit_baseline(train)
     if linear is None:
         return {}
-    in_this_job = inheritable_thread_target(train.sparkSession)
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        forest = pool.submit(in_this_job(fit_forest), train, settings)
-        boosted = fit_boosted(train, settings)
-        return {LINEAR: linear, FOREST: forest.result(), BOOSTED: boosted}
+    bagged, boosted = fit_ensembles(train, forest(settings), booster(settings))
+    return {LINEAR: linear, FOREST: bagged, BOOSTED: boosted}
 
 
 def as_case_count(estimate: Column) -> Column:
@@ -61,9 +53,14 @@ def predict_all(models: Mapping[str, Regressor], rows: DataFrame) -> DataFrame:
     return _by_model(rows, columns)
 
 
-def compare_models(predictions: DataFrame, train: DataFrame) -> DataFrame:
-    """The errors of each model in `predict_all`, beside the MAE of always predicting the training mean."""
-    train_rows, mean_label = train.agg(F.count("*"), F.avg("label")).first()
+def training_summary(train: DataFrame) -> DataFrame:
+    """One row with what `compare_models` needs to know of the training rows."""
+    return train.agg(F.count("*").alias("train_rows"), F.avg("label").alias("mean_label"))
+
+
+def compare_models(predictions: DataFrame, summary: DataFrame) -> DataFrame:
+    """The errors of each model in `predict_all`, beside the MAE of the mean in the `training_summary`."""
+    train_rows, mean_label = summary.first()
     actual = F.col("actual")
     return predictions.groupBy("model").agg(
         F.lit(train_rows).cast("bigint").alias("train_rows"),

@@ -57,5 +57,5 @@ def _fit_without_empty_clusters(points: DataFrame, clusters: int, seed: int) ->
         )
         model = kmeans.fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"K-means left a cluster empty in {_MOST_STARTS} starts; ask for fewer than {clusters}")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.numeric import is_finite
-from casetide.keys import in_date_order
+from casetide.keys import COUNTRY, Keys, in_date_order
 from casetide.operators.features import is_warmed_up, with_daily_cases, with_trends
 from casetide.operators.ordering import with_running_total
 
@@ -23,13 +23,13 @@ def is_complete() -> Column:
     return is_finite(F.col("growth_rate")) & is_finite(F.col("case_acceleration"))
 
 
-def training_table(features: DataFrame) -> DataFrame:
+def training_table(features: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     """The complete feature rows, with the same day's new cases as ``label``.
 
     The averages already contain that day, so models of this label estimate the present.
     `casetide.models.forecast` pairs the rows with later days.
     """
-    return features.where(is_complete()).select("country", "date", *FEATURES, F.col("daily_new_cases").alias("label"))
+    return features.where(is_complete()).select(*keys, "date", *FEATURES, F.col("daily_new_cases").alias("label"))
 
 
 def stage_profile(panel: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.functions.geo import cartesian_km, chord_km
+from casetide.operators.components import connected_components
 from casetide.storage.scratch import materialize
 
 # A box is compared by this many of its points; one that holds more is split if they do not decide.
@@ -41,8 +42,9 @@ def with_cell(points: DataFrame, reach_km: float) -> DataFrame:
 
 def connected_cells(located: DataFrame) -> DataFrame:
     """One row per occupied ``cell`` of `with_cell`, with an ``area`` shared by all connected cells."""
-    points = located.select("point").distinct()
-    return _components(located.select("cell").distinct(), _links(points))
+    linked = connected_components(_links(located.select("point").distinct())).toDF("cell", "area")
+    cells = located.select("cell").distinct().join(linked, "cell", "left")
+    return cells.withColumn("area", F.coalesce("area", "cell"))
 
 
 def _links(points: DataFrame) -> DataFrame:
@@ -106,27 +108,6 @@ def _compare(pairs: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def _components(cells: DataFrame, links: DataFrame) -> DataFrame:
-    """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020).
-
-    Every node merges into the member of its neighbourhood that a fresh hash puts first. The graph
-    shrinks by a constant share each time, so even a long chain takes logarithmically many steps.
-    """
-    areas = cells.withColumn("area", F.col("cell"))
-    for step in itertools.count():
-        if links.isEmpty():
-            return areas
-        a, b = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("cell")) for end in "ab")
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-        merges = materialize(ends.groupBy("node").agg(F.min("first")["cell"].alias("into")), "cell-merges")
-        areas = areas.join(merges.toDF("area", "into"), "area", "left")
-        areas = areas.select("cell", F.coalesce("into", "area").alias("area"))
-        moved = links.join(merges.toDF("a", "one"), "a").join(merges.toDF("b", "two"), "b")
-        apart = moved.where(F.col("one") != F.col("two"))
-        remaining = apart.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
-        links = materialize(remaining.distinct(), "cell-links")
-
-
 def _vector(axes: Iterable[Column]) -> Column:
     return F.struct(*(axis.alias(name) for name, axis in zip(_AXES, axes, strict=True)))
 

@@ -59,7 +59,7 @@ def leaderboard(snapshot: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def risk_summary(snapshot: DataFrame, alerts: DataFrame, generated_at: dt.datetime | None = None) -> DataFrame:
+def risk_summary(snapshot: DataFrame, total_alerts: int, generated_at: dt.datetime | None = None) -> DataFrame:
     """One row: the countries per label, the ten highest risks and the alerts of all history.
 
     ``generated_at`` defaults to now and is given in UTC without a zone.
@@ -72,7 +72,7 @@ def risk_summary(snapshot: DataFrame, alerts: DataFrame, generated_at: dt.dateti
         F.lit(moment.isoformat()).alias("generated_at"),
         "*",
         top_ten.scalar().alias("top_10_high_risk"),
-        alerts.agg(F.count("*")).scalar().alias("total_alerts"),
+        F.lit(total_alerts).cast("bigint").alias("total_alerts"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetide.jobs.csv_export import restore_files
 from casetide.keys import COUNTRY, Keys
 from casetide.models.training import training_table
+from casetide.operators.digest import country_digests, snapshot_of_digests
 from casetide.operators.features import with_trend_features
 from casetide.operators.risk import with_risk
 from casetide.operators.sheet import sheet_to_panel
@@ -28,6 +29,11 @@ def sheet_scores(spark: SparkSession, data_dir: str, keys: Keys = COUNTRY) -> Da
     return with_risk(sheet_features(spark, data_dir, keys))
 
 
+def sheet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored country's latest known values, from a single pass over the sheet's features."""
+    return snapshot_of_digests(country_digests(sheet_features(spark, data_dir)))
+
+
 def stored_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's training table, written once for the several passes of splitting and fitting."""
     return materialize(training_table(sheet_features(spark, data_dir)), "training")

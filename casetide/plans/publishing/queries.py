@@ -1,27 +1,33 @@
 """The summary, the dashboard and the daily job that produces both."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casetide.jobs.daily import SUMMARY_FILE, run_daily
+from casetide.jobs.daily import run_daily
 from casetide.jobs.dashboard import Dashboard
-from casetide.jobs.summary import read_summary, summary_rows, write_summary
+from casetide.jobs.summary import SUMMARY_FILE, read_summary, summary_rows, write_summary
 from casetide.models.regressors import BOOSTED
 from casetide.models.store import ModelStore
 from casetide.models.training import sides, split_by_position
 from casetide.models.trees import DEFAULT_TREES, TreeSettings
-from casetide.operators.alerts import spike_alerts
-from casetide.operators.snapshot import latest_snapshot, risk_summary
-from casetide.plans.inputs import newest_release_files, sheet_scores, stored_training
-from casetide.storage.scratch import new_folder
+from casetide.operators.alerts import SPIKE_THRESHOLD, with_z_scores
+from casetide.operators.digest import country_digests, snapshot_of_digests
+from casetide.operators.releases import release_dates, release_panel
+from casetide.operators.snapshot import risk_summary
+from casetide.plans.inputs import newest_release_files, sheet_features, sheet_scores, stored_training
+from casetide.sources.tables import read_csv_archive
+from casetide.storage.scratch import new_folder, scratch_scope
 
 DASHBOARD_COUNTRY = "Korvenia"
 
 
 def risk_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON summary for the web page, written and read back as one row per top-ten entry."""
-    scored = sheet_scores(spark, data_dir)
+    alerts = F.count_if(F.col("z_score") > SPIKE_THRESHOLD).alias("alerts")
+    digests = country_digests(with_z_scores(sheet_features(spark, data_dir)), alerts)
+    total_alerts = digests.agg(F.zeroifnull(F.sum("alerts"))).first()[0]
     path = f"{new_folder(spark, 'summary')}/{SUMMARY_FILE}"
-    write_summary(risk_summary(latest_snapshot(scored), spike_alerts(scored)), path)
+    write_summary(risk_summary(snapshot_of_digests(digests), total_alerts), path)
     return summary_rows(read_summary(spark, path))
 
 
@@ -46,6 +52,16 @@ def country_dashboard(
     return dashboard.history()
 
 
+def dashboard_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All countries' dashboard data, published release after release at the same paths and read back from them."""
+    archive, folder = read_csv_archive(spark, data_dir), output or new_folder(spark, "dashboard")
+    # An archive without releases publishes empty tables.
+    for release in release_dates(archive) or [None]:
+        with scratch_scope(spark):
+            Dashboard(spark, folder).publish_release(release_panel(archive, release), release)
+    return Dashboard(spark, folder).history()
+
+
 def outbreak_daily_run(
     spark: SparkSession, data_dir: str, country: str = DASHBOARD_COUNTRY, trees: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:

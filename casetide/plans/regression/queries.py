@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.jobs import monitoring
 from casetide.models import regressors, training
 from casetide.models.linear import coefficient_table
 from casetide.models.moments import correlations, standardize
+from casetide.models.regressors import BOOSTED
 from casetide.models.store import ModelStore
 from casetide.models.training import FEATURES, TRAIN, side, sides, split_by_date, split_by_position
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, error_curve, feature_ranking, fit_boosted
+from casetide.operators.releases import release_dates
 from casetide.plans.inputs import sheet_features, stored_training
-from casetide.storage.scratch import new_folder
+from casetide.sources.tables import read_csv_archive
+from casetide.storage.scratch import materialize, new_folder
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +73,14 @@ def train_regressors(
     return regressors.predict_all(store.load(), test)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """MAE, RMSE and R² of the three models on countries they were not trained on."""
-    return _compare(split_by_position(stored_training(spark, data_dir)), trees)
+def model_comparison(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, models: str | None = None
+) -> DataFrame:
+    """MAE, RMSE and R² of the three models on countries they were not trained on.
+
+    Given the folder of the ``models`` that `train_regressors` saved, nothing is fitted.
+    """
+    return _compare(split_by_position(stored_training(spark, data_dir)), trees, models)
 
 
 def model_comparison_by_date(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
@@ -79,16 +88,23 @@ def model_comparison_by_date(spark: SparkSession, data_dir: str, trees: TreeSett
     return _compare(split_by_date(stored_training(spark, data_dir)), trees)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """The features ranked by their weight in the boosted model."""
+def feature_importance(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, models: str | None = None
+) -> DataFrame:
+    """The features ranked by their weight in the boosted model, fitted here unless saved ``models`` are given."""
+    if models is not None:
+        return feature_ranking(spark, ModelStore(spark, models).load(BOOSTED).get(BOOSTED))
     train, _ = sides(split_by_position(stored_training(spark, data_dir)))
     return feature_ranking(spark, fit_boosted(train, trees))
 
 
-def predicted_vs_actual(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """The first 200 held-out rows with the boosted model's estimates."""
+def predicted_vs_actual(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, models: str | None = None
+) -> DataFrame:
+    """The first 200 held-out rows with the boosted model's estimates, from saved ``models`` if given."""
     train, test = sides(split_by_position(stored_training(spark, data_dir)))
-    return regressors.first_predictions(fit_boosted(train, trees), test)
+    boosted = fit_boosted(train, trees) if models is None else ModelStore(spark, models).load(BOOSTED).get(BOOSTED)
+    return regressors.first_predictions(boosted, test)
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
@@ -97,6 +113,20 @@ def boosting_error_curve(spark: SparkSession, data_dir: str, trees: TreeSettings
     return error_curve(fit_boosted(train, trees), train, test)
 
 
-def _compare(rows: DataFrame, trees: TreeSettings) -> DataFrame:
+def saved_model_monitoring(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, folder: str | None = None
+) -> DataFrame:
+    """The errors on every CSV release of three models that were fitted once, on the oldest, and saved."""
+    archive, folder = read_csv_archive(spark, data_dir), folder or new_folder(spark, "monitoring")
+    releases = release_dates(archive)
+    rows = materialize(monitoring.release_training_rows(archive), "training")
+    if releases:
+        monitoring.fit_on_release(rows, releases[0], folder, trees)
+        monitoring.evaluate_releases(rows, releases, folder)
+    return monitoring.read_metrics(spark, folder)
+
+
+def _compare(rows: DataFrame, trees: TreeSettings, saved: str | None = None) -> DataFrame:
     train, test = sides(rows)
-    return regressors.compare_models(regressors.predict_all(regressors.fit_regressors(train, trees), test), train)
+    models = regressors.fit_regressors(train, trees) if saved is None else ModelStore(rows.sparkSession, saved).load()
+    return regressors.compare_models(regressors.predict_all(models, test), regressors.training_summary(train))

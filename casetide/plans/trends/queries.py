@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.keys import LOCATION
 from casetide.models import shapes
 from casetide.operators import hotspots, trends
-from casetide.operators.snapshot import latest_snapshot
-from casetide.plans.inputs import sheet_features, sheet_scores
+from casetide.plans.inputs import sheet_features, sheet_scores, sheet_snapshot
 from casetide.sources.tables import read_sheet
 from casetide.storage.scratch import materialize, new_folder
 from casetide.storage.table import Table
@@ -37,10 +36,10 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.measure_quantiles(sheet_scores(spark, data_dir))
 
 
-def trend_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries grouped by the shape of their last 30 days; each group's mean shape is stored."""
+def trend_shape_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Countries grouped by the shape of their last 30 days; each group's mean shape is stored in ``output``."""
     clustered = shapes.with_cluster(materialize(shapes.trend_shapes(sheet_features(spark, data_dir)), "shapes"))
-    means = Table(spark, new_folder(spark, "mean-shapes"))
+    means = Table(spark, output or new_folder(spark, "mean-shapes"))
     means.replace(shapes.mean_shapes(clustered))
     return shapes.distances_to_mean(clustered, means.read())
 
@@ -53,7 +52,7 @@ def growth_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map marker for every scored country, with its label, colour and case level."""
     positions = hotspots.country_positions(read_sheet(spark, data_dir))
-    return hotspots.risk_map(latest_snapshot(sheet_scores(spark, data_dir)), positions)
+    return hotspots.risk_map(sheet_snapshot(spark, data_dir), positions)
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from casetide.plans.catalog import all_queries
 from casetide.plans.inputs import newest_release_files
 from casetide.plans.publishing.queries import country_dashboard
 from casetide.storage.table import Table
-from tests.builders import FEW_TREES, moment, panel_of, reports_of, totals, tuples
+from casetide.streaming.boards import LatestTotals
+from tests.builders import FEW_TREES, day, moment, panel_of, reports_of, totals, tuples
 from tests.compare import assert_same_rows, expected, expected_frame
 
 
@@ -40,7 +42,8 @@ def test_a_stopped_run_resumes_without_training_again(spark, small_data, tmp_pat
     stamp = dt.datetime.fromisoformat(summary["generated_at"])
     assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - stamp) < dt.timedelta(minutes=10)
     dashboard = Dashboard(spark, f"{output}/dashboard")
-    sizes = [table.read().count() for table in vars(dashboard).values()]
+    charts = (dashboard.trend, dashboard.risk, dashboard.predictions, dashboard.importance)
+    sizes = [table.read().count() for table in charts]
     assert sizes == [panel["date"].nunique() - 8] * 2 + [min(200, report.test_rows), 8]
 
 
@@ -75,6 +78,28 @@ def test_a_dashboard_rerun_keeps_nothing_of_the_tables_it_skips(spark, tmp_path)
     assert dashboard.history().isEmpty()
 
 
+def test_a_release_leaves_nothing_of_the_one_before_and_its_summary_comes_last(spark, tmp_path, stop_before_publishing):
+    def publish(release, series):
+        Dashboard(spark, str(tmp_path)).publish_release(panel_of(spark, series), day(release))
+
+    def summary():
+        return json.loads((tmp_path / "summary.json").read_text())
+
+    spike = totals([1] * 40 + [900])
+    publish(50, {"Kept": spike, "Dropped": spike, "Also dropped": spike})
+    stop_before_publishing("alerts")
+    with pytest.raises(InterruptedError):
+        publish(57, {"Kept": spike})
+    assert summary()["total_alerts"] == 3
+    for _ in range(2):
+        publish(57, {"Kept": spike})
+    for name, n_rows in (("trend", 34), ("risk", 34), ("alerts", 1)):
+        rows = pq.read_table(tmp_path / name).to_pylist()
+        assert [(row["country"], row["release_date"]) for row in rows] == [("Kept", day(57))] * n_rows
+    assert summary()["total_alerts"] == 1
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == ["alerts", "risk", "trend"]
+
+
 def test_command_line_lists_and_runs_queries(spark, small_data, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
@@ -87,7 +112,9 @@ def test_command_line_runs_streams(spark, tmp_path):
     reports_of(spark, [("A", None, offset, offset, moment(offset)) for offset in range(14)]).write.parquet(inbox)
     cli.main(["stream", "totals", inbox, str(tmp_path / "a")])
     cli.main(["monitor", inbox, str(tmp_path / "b")])
-    assert tuples(Table(spark, str(tmp_path / "a" / "totals")).read(), "confirmed") == [(13,)]
+    assert tuples(LatestTotals(spark, str(tmp_path / "a")).totals.read(), "confirmed") == [(13,)]
     assert tuples(Table(spark, str(tmp_path / "b" / "features")).read(), "confirmed") == [(8,), (9,)]
+    cli.main(["monitor", inbox, str(tmp_path / "b"), "--finish"])
+    assert Table(spark, str(tmp_path / "b" / "features")).read().count() == 6
     with pytest.raises(SystemExit, match="no model"):
         cli.main(["monitor", inbox, str(tmp_path / "c"), "--models", str(tmp_path / "none")])

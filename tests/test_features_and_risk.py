@@ -142,7 +142,7 @@ def test_leaderboard_breaks_ties_by_name(spark):
 def test_summary_counts_labels_and_stamps_the_time_in_utc(spark):
     rows = scored(spark, SERIES)
     noon_in_tokyo = dt.datetime(2024, 4, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=9)))
-    summary = risk_summary(latest_snapshot(rows), spike_alerts(rows), noon_in_tokyo).first()
+    summary = risk_summary(latest_snapshot(rows), spike_alerts(rows).count(), noon_in_tokyo).first()
     assert summary[:5] == ("2024-04-01T03:00:00", 3, 0, 3, 0)
     assert [entry.country for entry in summary.top_10_high_risk] == ["Ramp", "Flat", "Revised"]
     assert summary.total_alerts == 0

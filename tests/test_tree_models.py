@@ -5,8 +5,10 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
+from casetide.jobs import monitoring
 from casetide.jobs.dashboard import Dashboard
 from casetide.models import trees
 from casetide.models.regressors import BOOSTED, FOREST, LINEAR, fit_regressors, predict_all
@@ -17,7 +19,9 @@ from casetide.plans.publishing.queries import country_dashboard
 from casetide.plans.regression import queries
 from casetide.plans.trends.queries import trend_shape_clusters
 from casetide.session import small_frame
-from tests.builders import FEW_TREES, day, tuples
+from casetide.sources.tables import read_csv_archive
+from casetide.storage.table import Table
+from tests.builders import FEW_TREES, archive_of, csv_of, day, totals, tuples
 from tests.compare import assert_same_rows, expected_frame
 
 
@@ -30,9 +34,8 @@ def planted(spark):
     return train, fit_regressors(train, FEW_TREES)
 
 
-def test_the_default_ensembles_have_their_full_sizes(spark, monkeypatch):
-    monkeypatch.setattr(trees, "_fit", lambda ensemble, *_: ensemble)
-    forest, boosted = trees.fit_forest(None), trees.fit_boosted(None)
+def test_the_default_ensembles_have_their_full_sizes(spark):
+    forest, boosted = trees.forest(), trees.booster()
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (200, 10, 5)
     assert (forest.getFeatureSubsetStrategy(), forest.getBootstrap(), forest.getSeed()) == ("all", True, 42)
     assert (boosted.getMaxIter(), boosted.getStepSize(), boosted.getMaxDepth()) == (300, 0.05, 6)
@@ -57,18 +60,17 @@ def test_reloaded_models_predict_the_same_and_a_new_set_replaces_the_old(spark,
     assert store.load() == {"only": models[LINEAR]}
 
 
-def test_merging_rows_that_no_tree_can_tell_apart_gives_the_same_trees(spark, planted):
-    rows = planted[0].withColumns({name: F.lit(1.0) for name in ("lag_7", "ma_7", "ma_14", "case_acceleration")})
-    unsampled = dataclasses.replace(FEW_TREES, row_share=1, feature_share=1)
-    one_by_one = trees.fit_boosted(rows, unsampled)
-    merged = trees.fit_boosted(rows, dataclasses.replace(unsampled, merge_above_rows=100))
-    assert_same_rows(predict_all({BOOSTED: merged}, rows), predict_all({BOOSTED: one_by_one}, rows))
-    assert_same_rows(trees.error_curve(merged, rows, rows, every=1), trees.error_curve(one_by_one, rows, rows, every=1))
+def test_both_ensembles_get_the_same_frame_with_every_row_and_no_weights(planted, monkeypatch):
+    alike = planted[0].withColumns({name: F.lit(1.0) for name in FEATURES})
+    given = []
 
+    def record(ensemble, rows):
+        given.append((rows, ensemble.isSet("weightCol"), tuples(rows, "label")))
 
-def test_a_merged_forest_counts_leaf_sizes_in_rows(spark, planted):
-    forest = trees.fit_forest(planted[0], dataclasses.replace(FEW_TREES, merge_above_rows=100)).stages[-1]
-    assert 4 < forest.getMinWeightFractionPerNode() * planted[0].count() <= 5
+    monkeypatch.setattr(Estimator, "fit", record)
+    fit_regressors(alike)
+    assert given[0][0] is given[1][0]
+    assert [entry[1:] for entry in given] == [(False, tuples(alike, "label"))] * 2
 
 
 def test_error_curve_ends_at_the_error_of_the_whole_model(planted):
@@ -109,15 +111,55 @@ def test_each_model_predicts_each_held_out_row_and_the_chart_shows_the_first(spa
     assert_same_rows(dashboard.importance.read(), queries.feature_importance(spark, awkward_data, FEW_TREES))
 
 
-def test_trend_shapes_sit_nearest_to_their_own_cluster_mean(spark, medium_data):
+def test_queries_given_saved_models_fit_nothing(spark, awkward_data, tmp_path, monkeypatch):
+    consumers = (queries.model_comparison, queries.feature_importance, queries.predicted_vs_actual)
+    refitted = [query(spark, awkward_data, FEW_TREES).toArrow() for query in consumers]
+    queries.train_regressors(spark, awkward_data, FEW_TREES, str(tmp_path))
+    monkeypatch.delattr(Estimator, "fit")
+    for query, wanted in zip(consumers, refitted, strict=True):
+        assert_same_rows(query(spark, awkward_data, models=str(tmp_path)), wanted)
+
+
+def test_the_error_curve_has_a_row_for_every_ten_trees(spark, awkward_data):
+    settings = dataclasses.replace(FEW_TREES, boosted_trees=30, boosted_depth=2)
+    curve = tuples(queries.boosting_error_curve(spark, awkward_data, settings))
+    assert [row[0] for row in curve] == [10, 20, 30] and curve[2][1] < curve[0][1]
+    assert [row for row in curve if row[3]] == [min(curve, key=lambda row: row[2])]
+
+
+def test_saved_models_are_judged_on_the_rows_that_each_release_adds(spark, tmp_path, monkeypatch):
+    a, b, c = (totals(daily.tolist()) for daily in np.random.default_rng(3).integers(20, 90, (3, 70)))
+    # A series of n days has n - 9 training rows. The third release adds nothing.
+    second = {"A": a[:62], "B": b[:62], "C": c[:62]}
+    for offset, series in ((100, {"A": a[:59], "B": b[:59]}), (107, second), (114, second)):
+        archive = archive_of(spark, csv_of(series), release=day(offset))
+        archive.write.parquet(str(tmp_path / "wide_csv_lines.parquet"), mode="append")
+    folder = str(tmp_path / "monitoring")
+    metrics = tuples(queries.saved_model_monitoring(spark, str(tmp_path), FEW_TREES, folder))
+    sizes = ((day(100), 20), (day(107), 3 + 3 + 53))
+    assert [row[:4] for row in metrics] == [(on, name, 80, n) for on, n in sizes for name in (BOOSTED, LINEAR, FOREST)]
+    tables = ("predictions", "chart", "importance")
+    latest = {name: spark.read.parquet(f"{folder}/releases/{day(107)}/{name}") for name in tables}
+    assert [rows.count() for rows in latest.values()] == [3 * 59, 59, 8]
+    assert [row[-1] for row in metrics] == [latest["importance"].where("rank = 1").first().feature, None, None] * 2
+
+    monkeypatch.delattr(Estimator, "fit")
+    rows = monitoring.release_training_rows(read_csv_archive(spark, str(tmp_path)))
+    monitoring.evaluate_releases(rows, [day(107)], folder)
+    assert tuples(monitoring.read_metrics(spark, folder)) == [pytest.approx(row) for row in metrics]
+
+
+def test_trend_shapes_sit_nearest_to_their_own_cluster_mean(spark, medium_data, tmp_path):
     heights = expected_frame(medium_data, "trend_sparkline")
     shapes = heights.pivot(index="country", columns="position", values="height_pct").dropna()
-    found = trend_shape_clusters(spark, medium_data).toPandas().set_index("country").sort_index()
+    found = trend_shape_clusters(spark, medium_data, str(tmp_path)).toPandas().set_index("country").sort_index()
     assert list(found.index) == list(shapes.index) and set(found["cluster"]) == set(range(6))
     assert (found["cluster_size"] == found.groupby("cluster")["cluster"].transform("size")).all()
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - shapes.groupby(found["cluster"]).mean().to_numpy(), axis=2)
     np.testing.assert_allclose(found["distance"], distances[np.arange(len(found)), found["cluster"]], atol=1e-9)
     assert np.mean(distances.argmin(axis=1) == found["cluster"]) >= 0.95
+    stored = [shape for _, _, shape in tuples(Table(spark, str(tmp_path)).read())]
+    np.testing.assert_allclose(stored, shapes.groupby(found["cluster"]).mean())
 
 
 @pytest.mark.parametrize("kinds", [1, 3])
