@@ -65,22 +65,28 @@ def strongest_alerts(alerts: DataFrame, count: int = 5, keys: Keys = COUNTRY) ->
 
 def expanding_spikes(features: DataFrame, threshold: float = SPIKE_THRESHOLD, keys: Keys = COUNTRY) -> DataFrame:
     """Spikes against each series' earlier rows only, so that later data never changes an alert."""
+    return above_baseline(with_earlier_baseline(features.select(*keys, "date", "ma_7"), keys), threshold)
+
+
+def with_earlier_baseline(features: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
+    """Add the number, mean and deviation of ``ma_7`` over each row's earlier ones."""
     earlier = earlier_rows(keys)
-    baselines = features.select(
-        *keys,
-        "date",
-        "ma_7",
+    return features.select(
+        "*",
         F.count("*").over(earlier).alias("baseline_rows"),
         F.avg("ma_7").over(earlier).alias("baseline_mean"),
         F.stddev_samp("ma_7").over(earlier).alias("baseline_std"),
     )
-    return above_baseline(baselines, threshold)
+
+
+def baseline_z_score() -> Column:
+    """The z-score of ``ma_7`` against ``baseline_mean`` and ``baseline_std``."""
+    return z_score(F.col("ma_7"), F.col("baseline_mean"), F.col("baseline_std"))
 
 
 def above_baseline(rows: DataFrame, threshold: float) -> DataFrame:
     """The rows whose ``ma_7`` is a spike against ``baseline_mean`` and ``baseline_std``."""
-    scored = rows.withColumn("z_score", z_score(F.col("ma_7"), F.col("baseline_mean"), F.col("baseline_std")))
-    return scored.where(comparable(F.col("z_score")) > threshold)
+    return rows.withColumn("z_score", baseline_z_score()).where(comparable(F.col("z_score")) > threshold)
 
 
 def quiet_baselines(features: DataFrame, threshold: float = SPIKE_THRESHOLD, keys: Keys = COUNTRY) -> DataFrame:

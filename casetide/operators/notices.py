@@ -1,20 +1,52 @@
 """The notice feed: one event per confirmed case."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.operators.panel import events_to_panel, has_country
 from casetide.operators.reports import GRACE_DAYS
+from casetide.storage.scratch import materialize
 
 
 def distinct_cases(notices: DataFrame) -> DataFrame:
-    """One row per case that has a country and a date, marked ``late`` if it came after its day closed."""
+    """One row per case that has a country and a date, with its ``delay`` in days and whether that is ``late``."""
     date = F.to_date("confirmed_at")
-    late = F.datediff(F.to_date("received_at"), date) > GRACE_DAYS
+    delay = F.datediff(F.to_date("received_at"), date)
     usable = notices.where(has_country() & F.col("confirmed_at").isNotNull())
-    return usable.select("notice_id", "country", date.alias("date"), late.alias("late")).distinct()
+    cases = usable.select("notice_id", "country", date.alias("date"), delay.alias("delay")).distinct()
+    return cases.withColumn("late", F.col("delay") > GRACE_DAYS)
 
 
 def notices_to_panel(notices: DataFrame) -> DataFrame:
     """Count the cases into a cumulative country panel."""
     return events_to_panel(distinct_cases(notices), F.col("date"))
+
+
+def nowcast(notices: DataFrame, today: dt.date, days: int = 14, settled_age: int = 30) -> DataFrame:
+    """Each country's cases on the last ``days`` up to ``today``, scaled up for the notices still to come.
+
+    Only notices received by ``today`` are used. Days at least ``settled_age`` old count as complete,
+    and their delays, pooled over all countries, give the ``completeness`` of a day of each age.
+    ``estimated_cases`` is ``known_cases`` over that; it is null where no settled case came that fast.
+
+    The cases are reduced once, to two short arrays per country, and the rest works on those.
+    """
+    age, delay = F.datediff(F.lit(today), "date"), F.col("delay")
+    is_settled = age >= settled_age
+    known = distinct_cases(notices).where((age >= 0) & (delay <= age))
+    counted = known.groupBy("country").agg(
+        F.array(*(F.count_if(age == n) for n in range(days))).alias("by_age"),
+        F.array(*(F.count_if(is_settled & (delay <= n)) for n in range(days))).alias("arrived"),
+        F.count_if(is_settled).alias("settled"),
+    )
+    countries = materialize(counted, "delays")
+    shares = countries.agg(F.array(*(F.try_divide(F.sum(F.col("arrived")[n]), F.sum("settled")) for n in range(days))))
+    rows = countries.select("country", F.posexplode("by_age").alias("age", "known_cases")).select(
+        "country",
+        F.date_sub(F.lit(today), "age").alias("date"),
+        "known_cases",
+        shares.scalar()[F.col("age")].alias("completeness"),
+    )
+    return rows.withColumn("estimated_cases", F.try_divide("known_cases", "completeness"))

@@ -58,7 +58,12 @@ def risk_points(features: DataFrame, keys: Keys = COUNTRY, rule: RiskRule = DEFA
 
 
 def risk_as_known_then(features: DataFrame, keys: Keys = COUNTRY, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
-    """Each row's score as a run on its own date would have given it, beside its score now.
+    """Each row's score as a run on its own date would have given it, beside its score now."""
+    return with_risk_then(features, rule).select(*keys, "date", "risk_score_then", "risk_label_then", "risk_score_now")
+
+
+def with_risk_then(features: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
+    """Add ``risk_score_then`` and ``risk_label_then``, which use no later data, and ``risk_score_now``.
 
     All past runs are replayed at once from running extremes. These take one row per date, so the
     calendar bounds both their window and their broadcast.
@@ -68,13 +73,11 @@ def risk_as_known_then(features: DataFrame, keys: Keys = COUNTRY, rule: RiskRule
     all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scales = days.withColumns({"then": merged_extremes(ends, so_far), "now": merged_extremes(ends, all_days)})
     scores = features.join(F.broadcast(scales), "date").select(
-        *keys,
-        "date",
+        *features.columns,
         rule.score({**scaled_trend_terms(F.col("then")), "recency": F.lit(1.0)}).alias("risk_score_then"),
         rule.score(scaled_terms(F.col("now"))).alias("risk_score_now"),
     )
-    label = rule.label(F.col("risk_score_then")).alias("risk_label_then")
-    return scores.select(*keys, "date", "risk_score_then", label, "risk_score_now")
+    return scores.withColumn("risk_label_then", rule.label(F.col("risk_score_then")))
 
 
 def label_periods(scored: DataFrame, keys: Keys = COUNTRY) -> DataFrame:

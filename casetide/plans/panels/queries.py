@@ -34,15 +34,23 @@ def notices_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return notices.notices_to_panel(read_notices(spark, data_dir))
 
 
+def notice_nowcast(spark: SparkSession, data_dir: str, today: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Each country's last 14 daily counts, with an estimate that allows for notices still on their way."""
+    return notices.nowcast(read_notices(spark, data_dir), today)
+
+
 def panel_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
     """The report panel as it was known at a past moment, and how later reports have changed it."""
     return reports.panel_then_and_now(read_reports(spark, data_dir), moment)
 
 
-def reports_to_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's current counts published as wide CSV; returns the header and each location's line."""
+def reports_to_wide_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The feed's current counts published as wide CSV; returns the header and each location's line.
+
+    The files replace those in the folder ``output``, if one is given.
+    """
     lines = materialize(render_reports(read_reports(spark, data_dir)), "csv-lines")
-    publish_wide_csv(lines, new_folder(spark, "wide-csv"))
+    publish_wide_csv(lines, output or new_folder(spark, "wide-csv"))
     return lines
 
 

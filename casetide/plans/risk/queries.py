@@ -8,7 +8,8 @@ from casetide.operators import risk, snapshot
 from casetide.operators.features import with_trend_features
 from casetide.operators.ordering import top_ranked
 from casetide.operators.panel import events_to_panel
-from casetide.plans.inputs import sheet_features, sheet_panel, sheet_scores
+from casetide.operators.skill import warning_skill
+from casetide.plans.inputs import sheet_features, sheet_panel, sheet_scores, sheet_snapshot
 from casetide.sources.tables import read_table
 
 
@@ -38,6 +39,11 @@ def risk_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_as_known_then(sheet_features(spark, data_dir))
 
 
+def risk_score_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each day's score, as known then, foretold a spike within 7 to 14 days."""
+    return warning_skill(sheet_features(spark, data_dir))
+
+
 def risk_label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's risk history as periods of one label."""
     return risk.label_periods(sheet_scores(spark, data_dir))
@@ -45,7 +51,7 @@ def risk_label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored country's latest known counts, growth, score and label."""
-    return snapshot.latest_snapshot(sheet_scores(spark, data_dir))
+    return sheet_snapshot(spark, data_dir)
 
 
 def risk_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

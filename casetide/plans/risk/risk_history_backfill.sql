@@ -1,18 +1,3 @@
--- Scores from the rows up to each date.
--- steps: sheet_cells, sheet_panel, averages, growth, features, scored
-WITH then_scaled AS (
-    SELECT country, date, risk_score,
-           CASE WHEN max(g) OVER known = min(g) OVER known THEN g * 0
-                ELSE (g - min(g) OVER known) / (max(g) OVER known - min(g) OVER known) END AS ng,
-           CASE WHEN max(m) OVER known = min(m) OVER known THEN m * 0
-                ELSE (m - min(m) OVER known) / (max(m) OVER known - min(m) OVER known) END AS nm,
-           CASE WHEN max(a) OVER known = min(a) OVER known THEN a * 0
-                ELSE (a - min(a) OVER known) / (max(a) OVER known - min(a) OVER known) END AS na
-    FROM scored
-    WINDOW known AS (ORDER BY date)
-)
-SELECT country, date, 100 * (0.4 * ng + 0.3 * nm + 0.2 * na + 0.1) AS risk_score_then,
-       CASE WHEN risk_score_then > 66 THEN 'High' WHEN risk_score_then > 33 THEN 'Medium'
-            WHEN risk_score_then <= 33 THEN 'Low' END AS risk_label_then,
-       risk_score AS risk_score_now
-FROM then_scaled
+-- Scores from the rows up to each date, beside those from all rows.
+-- steps: sheet_cells, sheet_panel, averages, growth, features, scored, scored_then
+SELECT country, date, risk_score_then, risk_label_then, risk_score AS risk_score_now FROM scored_then

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from casetide.operators import digest
+from casetide.operators.sharding import BROADCAST_SETTING
 from casetide.plans.catalog import all_queries
+from casetide.storage.scratch import materialize
 
 QUERIES = all_queries()
 
@@ -24,8 +27,6 @@ def static_plans(configure):
         "trend_features",
         "risk_scores",
         "spike_alerts",
-        "latest_snapshot",
-        "risk_leaderboard",
         "risk_label_periods",
         "alert_episodes",
         "alert_lead_time",
@@ -48,10 +49,26 @@ def test_all_windows_of_a_series_share_one_sort(spark, awkward_data, static_plan
 
 
 @pytest.mark.parametrize("query", ["spike_contributors", "series_quality_audit", "hotspot_map", "release_changes"])
-def test_tables_that_grow_with_the_data_are_not_broadcast(spark, awkward_data, static_plans, query):
+def test_growing_tables_are_not_broadcast_once_large(spark, awkward_data, static_plans, configure, query):
+    configure({BROADCAST_SETTING: "100"})
     assert not re.search("Broadcast|Cartesian", plan_of(QUERIES[query](spark, awkward_data)))
 
 
+@pytest.mark.parametrize("query", ["latest_snapshot", "risk_leaderboard", "risk_summary_export", "hotspot_map"])
+def test_the_present_state_scans_and_sorts_the_panel_once(spark, awkward_data, static_plans, monkeypatch, query):
+    stored = []
+
+    def watched(rows, name):
+        stored.append(plan_of(rows))
+        return materialize(rows, name)
+
+    monkeypatch.setattr(digest, "materialize", watched)
+    assert "Window" not in plan_of(QUERIES[query](spark, awkward_data))
+    (plan,) = stored
+    assert (plan.count("FileScan"), plan.count(" Sort ["), plan.count("Exchange")) == (1, 1, 2)
+    assert not re.search("Join|Cartesian|Python|Arrow|Subquery", plan)
+
+
 def test_top_lists_do_not_sort_the_whole_table(spark, awkward_data, static_plans):
     plan = plan_of(QUERIES["alert_feed"](spark, awkward_data))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
