@@ -29,7 +29,8 @@ def load_csv_folder(
 def quarantine_lines(lines: DataFrame, file_keys: Keys, output_folder: str) -> DataFrame:
     """Store the CSV lines that cannot be loaded, with text and reason, as the table ``quarantine``."""
     quarantine = Table(lines.sparkSession, f"{output_folder}/quarantine")
-    quarantine.replace(rejected_lines(check_lines(lines, file_keys)))
+    with scratch_scope(lines.sparkSession):
+        quarantine.replace(rejected_lines(check_lines(lines, file_keys)))
     return quarantine.read()
 
 

@@ -15,6 +15,7 @@ from casetide.operators.alerts import SPIKE_THRESHOLD, spike_alerts
 from casetide.operators.features import with_trend_features
 from casetide.operators.releases import release_dates, release_panel
 from casetide.operators.reports import CURRENT_REPORT_SCHEMA, current_reports, valid_reports
+from casetide.storage.scratch import scratch_scope
 from casetide.storage.table import Table
 
 _DAY = ["country", "date"]
@@ -32,9 +33,8 @@ def upsert_reports(spark: SparkSession, batches: Mapping[str, DataFrame], folder
     ``batches`` maps names to raw reports; names that the table has seen are skipped.
     """
     table = Table(spark, folder, CURRENT_REPORT_SCHEMA, month_of("report_date"))
-    merged = set(table.batches())
     for name, reports in batches.items():
-        if name not in merged:
+        if not table.has_applied(name):
             table.merge(valid_reports(reports), current_reports, name)
     return table.read()
 
@@ -83,5 +83,6 @@ def _merge_releases(
     if merged and waiting and waiting[0] < max(merged):
         raise ValueError(f"The release of {waiting[0]} is older than that of {max(merged)}, which is already merged")
     for release in waiting:
-        table.replace(merge(table.read(), release_panel(archive, release), release), release.isoformat())
+        with scratch_scope(archive.sparkSession):
+            table.replace(merge(table.read(), release_panel(archive, release), release), release.isoformat())
     return table.read()
