@@ -50,7 +50,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element, what its tag and names declare it to be, and what lies within it."""
+    """An element, what its tag and names declare it to be, and what lies within it; links are not counted."""
 
     tag: str
     classes: str
@@ -60,6 +60,7 @@ class Element:
     is_unread: bool = False
     is_link: bool = False
     n_chars: int = 0
+    has_blocks: bool = False
     has_headline: bool = False
     has_main: bool = False
 
@@ -111,6 +112,7 @@ class _BlockReader(HTMLParser):
         element.is_unread |= outer.is_unread
         if tag in _BLOCKS:
             self.elements.append(element)
+            self._block.has_blocks = True
             self._block = element
         elif element.is_furniture and self._depth(("p", "pre", "code", *HEADINGS)) == 0:
             element.is_unread = True
@@ -163,7 +165,7 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(self._block, text, min(self._n_link_chars, len(text))))
-            self._block.n_chars += len(text)
+            self._block.n_chars += max(len(text) - self._n_link_chars, 0)
         self._pieces, self._n_link_chars = [], 0
 
 

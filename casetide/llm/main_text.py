@@ -27,8 +27,9 @@ _PROSE_TAGS = HEADINGS | frozenset(
 # The share of a ratio that passes into or out of a layout element when smoothing, and the same within an article.
 _LAYOUT_DECAY = 0.3
 _ARTICLE_DECAY = 0.6
-# How many times more text counts in a region that the page declares as its content.
+# How many times more text counts in a region that the page declares as its content, and beside its headline.
 _CONTENT_WEIGHT = 20
+_HEADLINE_WEIGHT = 4
 _MAX_LINK_SHARE = 0.6
 
 
@@ -96,6 +97,8 @@ def _paths(elements: list[Element]) -> dict[Element, _Path]:
     """The path of every element that is not, and is not within, the page's furniture."""
     root = elements[0]
     path_of, known, article_headers = {root: _Path(root.tag)}, {}, set()
+    # The element that holds a headline together with a fair share of the text, and not just the site's name.
+    headed = next((h.parent for h in elements if h.tag == "h1" and 5 * h.parent.n_chars > root.n_chars), None)
     for element in elements[1:]:
         parent = path_of.get(element.parent)
         if parent is None or (element.parent in article_headers and not element.has_headline):
@@ -104,9 +107,10 @@ def _paths(elements: list[Element]) -> dict[Element, _Path]:
             if not (parent.in_content and element.has_headline):
                 continue
             article_headers.add(element)
-        step = (parent, element.tag, element.classes, element.is_content, element.has_headline)
+        step = (parent, element.tag, element.classes, element.is_content, element.has_headline, element.has_blocks)
         if step not in known:
             known[step] = _extended(parent, element)
+            known[step].weight *= _HEADLINE_WEIGHT if element is headed else 1
         path_of[element] = known[step]
     return path_of
 
@@ -124,7 +128,9 @@ def _extended(parent: _Path, element: Element) -> _Path:
     declares = is_lead_article or (element.is_content and not parent.in_content)
     is_prose = element.tag in _PROSE_TAGS or (parent.in_content and (element.tag == "section" or element.has_headline))
     # A table cell may be a column of the page's layout, so what it holds says little about its neighbours.
+    # A div with nothing but text in it serves as a paragraph.
     is_open = (is_prose and element.tag not in ("td", "th")) or (parent.in_content and not declares)
+    is_open |= element.tag == "div" and not (element.has_blocks or declares)
     belongs = parent.in_article or (parent.in_content and element.is_content)
     return _Path(
         element.tag,

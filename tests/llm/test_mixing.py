@@ -2,7 +2,6 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from casetide.llm import mixing, queries
 from casetide.llm.text import word_count
