@@ -5,9 +5,7 @@ texts, spans and files.
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,13 +103,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size"), F.monotonically_increasing_id().alias("n"))
-    sizes = materialize(sizes, "sizes")
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sizes = materialize(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     plan = training_mix_plan(sizes, F.col("size"))
-    taken = mixing.mix(sizes, plan).groupBy("n").agg(F.sum("size").alias("taken"))
+    taken = mixing.mix(sizes, plan).groupBy("row").agg(F.sum("size").alias("taken"))
     source = F.struct("source").alias("source_key")
     targets = Lookup(plan.select(source, "source_size", "target"), "source_key")
-    rows = targets.join_to(sizes.join(taken, "n", "left").select("*", source), "n")
+    rows = targets.join_to(sizes.join(taken, "row", "left").select("*", source), "row")
     return rows.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
 
 
@@ -145,18 +143,14 @@ def export_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    checksum = F.arrow_udf(_crc32_of_ids, "long")("ids")
-    stored = read_token_files(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum.alias("ids_crc32"))
+    stored = read_token_files(docs.sparkSession, folder, as_bytes=True)
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def _crc32_of_ids(documents: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents], pa.int64())
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

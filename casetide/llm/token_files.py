@@ -68,10 +68,11 @@ def write_token_files(
         for number, documents in enumerate(_tokenized(batches, shared_encoder.value, end_id, file_tokens)):
             name = f"data/{part:06d}-{number:05d}-{attempt}.tokens"
             sizes = _write_file(f"{address}/{name}", documents, widths)
+            pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_pylist([{"file": name, "part": part, "number": number, **sizes}])
 
     order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.make_valid_utf8("text")).alias("text"))
     written = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_part, _FILES_SCHEMA)
     with scratch_scope(spark):
         files = with_running_total(materialize(written, "token-files"), ["part", "number"], F.col("n_tokens"), "end")
@@ -85,21 +86,30 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the folder: ``doc_id``, the ``start`` of its tokens in the corpus, and its ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Every document of the folder: ``doc_id``, the ``start`` of its tokens in the corpus, and its ``ids``.
+
+    The ids are an array, or ``as_bytes`` little-endian unsigned 32-bit integers.
+    """
     address = Folder(spark, folder).address
 
     def read_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with TokenFile(f"{address}/{entry['file']}") as file:
                 doc_ids, offsets = file.documents()
-                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), file.read(0, len(file)).view(np.int32))
+                values = file.read(0, len(file)).astype("<u4", copy=False)
+            if as_bytes:
+                buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(values)]
+                ids = pa.Array.from_buffers(pa.binary(), len(doc_ids), buffers)
+            else:
+                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int32))
             yield pa.record_batch({"doc_id": doc_ids, "start": entry["start"] + offsets[:-1], "ids": ids})
 
     manifest = read_manifest(spark, folder)
     # The manifest is tiny, so left alone Spark would have one task read all the files.
     n_tasks = max(-(-manifest.count() // 8), spark.sparkContext.defaultParallelism)
-    return manifest.repartition(n_tasks, "file").mapInArrow(read_part, "doc_id bigint, start bigint, ids array<int>")
+    schema = f"doc_id bigint, start bigint, ids {'binary' if as_bytes else 'array<int>'}"
+    return manifest.repartition(n_tasks, "file").mapInArrow(read_part, schema)
 
 
 class TokenFile:

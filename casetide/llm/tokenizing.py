@@ -1,90 +1,136 @@
 """Turning many texts into token ids with the tokenizers library, which sees each distinct word only once."""
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from casetide.llm.arrays import flat_bytes
 
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 40 << 20
 
-_WORDS_PER_CALL = 2000
-# Bytes that no white space character begins with in UTF-8.
-_BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_IDS = pa.large_list(pa.uint32())
+_WORDS_PER_CALL = 500
+
+# Classes of bytes, as bits. A visible byte is one that no white space character begins with in UTF-8.
+_LETTER, _NO_LETTER, _BLANK, _BREAK, _VISIBLE = 1, 2, 4, 8, 16
+_MEMBERS = {
+    _LETTER: rb"[A-Za-z]",
+    _NO_LETTER: rb"[^A-Za-z\x80-\xff]",
+    _BLANK: rb"[ \t\r\n]",
+    _BREAK: rb"[\t\r\n]",
+    _VISIBLE: rb"[^\x00-\x20\xc2\xe1\xe2\xe3]",
+}
+_CLASSES = bytes(
+    sum(bit for bit, members in _MEMBERS.items() if re.match(members, bytes([byte]))) for byte in range(256)
+)
 
 
 class Encoder:
     """A tokenizer that adds no special tokens and can be broadcast, so executors need not see its file.
 
-    A byte-level tokenizer starts afresh at every space that stands before a word. Texts are cut
-    there, and the ids of recent words are remembered, up to `REMEMBERED_BYTES`. This gives the ids of
-    the whole text about ten times as fast. Tokenizers of any other kind get the texts in one piece.
+    A byte-level tokenizer treats every word on its own. Texts are cut where it is certain to start a
+    new one, and the ids of recurring words are remembered, up to `REMEMBERED_BYTES`. This gives the ids
+    of the whole text many times as fast. Tokenizers of any other kind get the texts in one piece.
     """
 
     def __init__(self, path: str):
+        settings = json.loads(Path(path).read_text(encoding="utf-8"))
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(Path(path).read_text(encoding="utf-8")))
-        self._forget()
-
-    @property
-    def largest_id(self) -> int:
-        """The largest id of the vocabulary."""
-        return max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._goes_by_words = _goes_by_words(settings)
+        self._added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        for token, token_id in vocabulary.items():
+            self._token_bytes[token_id] = len(self._added.get(token_id, token))
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(np.min_scalar_type(self.largest_id))))
+        self._recurred = np.empty(0, bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts (UTF-8, none null) one after the other, and where each text's ids end."""
-        data, offsets = flat_bytes(texts)
+        """The ids of all texts (valid UTF-8, none null) one after the other, and where each text's ids end."""
+        if self._goes_by_words:
+            data, offsets = flat_bytes(texts)
+            cuts = self._cuts(data.tobytes(), offsets)
+            buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+            words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+            ids, ends = self._ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets[1:])
+        else:
+            encodings = self._tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
+            ids, ends = pa.array([encoding.ids for encoding in encodings], self._ids.type), slice(1, None)
+        return ids.values.to_numpy().astype(np.uint32), ids.offsets.to_numpy()[ends]
+
+    def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Where a word is sure to start: with a text, at the last blank of a run, after a line break or a letter."""
+        classes = np.frombuffer(data.translate(_CLASSES), np.uint8)
+
+        def between(before: int, after: int) -> np.ndarray:
+            return (classes[:-1] & before != 0) & (classes[1:] & after != 0)
+
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = between(_LETTER, _NO_LETTER) | between(_BREAK, _VISIBLE)
+        is_cut[:-2] |= between(_BLANK, _VISIBLE)
+        # Blanks stay together at the end of a text, and so before an added token, which is one piece.
+        is_cut[offsets - 1] = False
+        for token in self._added.values():
+            start = -1
+            while (start := data.find(token, start + 1)) >= 0:
+                is_cut[max(start - 1, 0) : start + len(token)] = False
         is_cut[offsets] = True
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces[_BEGINS_WORD[data[spaces + 1]]]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:])]
+        return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``words``."""
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget_rare_words()
         # Looking the many remembered words up among the few asked for builds the smaller hash table.
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        self._recurred |= asked_at >= 0
         places = np.full(len(words), -1)
         places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        learnt = [self._tokenize(unknown.slice(at, _WORDS_PER_CALL)) for at in range(0, len(unknown), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, *learnt])
+        if len(unknown):
+            parts = (unknown.slice(start, _WORDS_PER_CALL) for start in range(0, len(unknown), _WORDS_PER_CALL))
+            self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, parts)])
+            self._words = pa.chunked_array([*self._words.chunks, unknown])
+            self._recurred = np.append(self._recurred, np.zeros(len(unknown), bool))
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = [word.decode(errors="replace") for word in words.to_pylist()]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(strings) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        """Encode the words in one call, and part their ids by the bytes that these stand for."""
+        batch = [_strings(words)]
+        (encoding,) = self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
+        ids = pa.array(encoding.ids, self._ids.type.value_type)
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids.to_numpy()]), flat_bytes(words)[1], "right")
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+    def _forget_rare_words(self) -> None:
+        """Keep only the words that were asked for again since they were learnt, or since the last call."""
+        self._words, self._ids = self._words.filter(self._recurred), self._ids.filter(self._recurred)
+        self._recurred = np.zeros(len(self._ids), bool)
+
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _cuts_at_spaces(settings: dict) -> bool:
-    """Whether nothing in the tokenizer looks across a space that stands before a word."""
-    splitter = settings["pre_tokenizer"] or {}
+def _goes_by_words(settings: dict) -> bool:
+    """Whether the tokenizer splits words by the usual byte-level rule and its tokens spell exactly their bytes."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("dropout")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token[rule] for token in settings["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
     )

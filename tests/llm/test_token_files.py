@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +16,7 @@ from casetide.llm.token_files import TokenFile, read_manifest, read_token_files,
 from casetide.llm.tokenizing import Encoder
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 
-PIECES = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "a", "B", "é", "漢", "'s", "'", "7", "!", "<|endoftext|>"]
+PIECES = [*"  \n\n\r\t\xa0\u2003\u3000\x85\x1caBé漢'7!.", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +68,9 @@ def test_a_value_that_is_too_wide_is_refused():
         addressable_codes.encode(np.array([256], np.uint32), [4, 4])
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=2000, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join) | st.text(max_size=12), max_size=4))
+@example(["\n\n", "a\n\n<|endoftext|>\n\nb"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encode_all(encoder, texts) == [ids_of(text) for text in texts]
 
