@@ -18,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     encoder = Encoder(tokenizer_path)
     widths = _level_widths(chunk_bits, max(encoder.largest_id, end_id))
-    shared_encoder, address = spark.sparkContext.broadcast(encoder), target.address
+    shared_encoder, address = spark.sparkContext.broadcast(_WithItsCode(encoder)), target.address
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
@@ -152,6 +152,16 @@ class TokenFile:
         return self._source.read_at(stop - start, self._body + self._header["sections"][section] + start)
 
 
+class _WithItsCode:
+    """Arrives as the value itself. A plain broadcast would only name its class, which executors may lack."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
 def _level_widths(chunk_bits: Sequence[int], largest_id: int) -> list[int]:
     widths = list(chunk_bits)
     while (missing := largest_id.bit_length() - sum(widths)) > 0:
