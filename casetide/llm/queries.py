@@ -5,6 +5,7 @@ texts, spans and files.
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,6 +149,11 @@ def export_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None
     return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def definition(query: str) -> str:
+    """What a query returns, stated a second time as DuckDB SQL for the tests; not every query has one."""
+    return Path(__file__).with_name(f"{query}.sql").read_text(encoding="utf-8")
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from casetide.llm import queries
 from casetide.llm.decontamination import contamination_report, drop_contaminated
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -69,7 +70,7 @@ def test_empty_tables(spark, rng):
     assert not report(frame(spark, []), frame(spark, [(1, prose(rng, 20))], ITEMS))
 
 
-def test_query_matches_brute_force(spark, medium_data):
+def test_query_matches_brute_force_and_its_definition(spark, medium_data):
     rows, items = (
         [tuple(row.values())[:2] for row in pq.read_table(f"{medium_data}/{name}.parquet").to_pylist()]
         for name in ("documents", "benchmark")
@@ -79,4 +80,6 @@ def test_query_matches_brute_force(spark, medium_data):
         for *counts, ids, contaminated in brute_force(rows, items)
     ]
     assert any(row[-1] for row in wanted)
-    assert sorted(map(tuple, queries.benchmark_overlap(spark, medium_data).collect())) == sorted(wanted)
+    found = queries.benchmark_overlap(spark, medium_data).toArrow()
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(wanted)
+    assert_same_rows(found, run_sql(medium_data, queries.definition("benchmark_overlap")))

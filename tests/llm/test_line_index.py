@@ -9,6 +9,7 @@ import pytest
 from casetide.llm import queries
 from casetide.llm.cuckoo import KEY_BYTES, CuckooFilter
 from casetide.llm.line_index import LineIndex
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import frame, odd_rows, sentence, with_clashing_columns
 
 
@@ -107,7 +108,9 @@ def test_empty_table(spark, tmp_path):
     assert not deduplicated(index, frame(spark, []))
 
 
-def test_query_matches_brute_force(spark, medium_data):
+def test_query_matches_brute_force_and_its_definition(spark, medium_data):
     rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{medium_data}/documents.parquet").to_pylist()]
     wanted = [(i, *counts, hashlib.sha256(text.encode()).hexdigest()) for i, text, *counts in brute_force(rows)]
-    assert sorted(map(tuple, queries.repeated_lines(spark, medium_data).collect())) == sorted(wanted)
+    found = queries.repeated_lines(spark, medium_data).toArrow()
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(wanted)
+    assert_same_rows(found, run_sql(medium_data, queries.definition("repeated_lines")))
