@@ -17,7 +17,8 @@ from casetide.llm.text import covered_length, let, lower_ascii, map_windows, wor
 from casetide.operators.sharding import Lookup
 from casetide.storage.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one instead of as ranges, the separators become a bit set in Java's matcher.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 SHINGLE_WORDS = 4
 
 
@@ -113,13 +114,16 @@ def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each ``position`` at which a ``document`` of ``n_words`` has a ``shingle`` of the benchmark."""
     # Items shorter than a shingle add narrower ones; there are at most SHINGLE_WORDS widths.
     widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
-
-    def placed(shingle: Column, position: Column) -> Column:
-        return F.struct(position.alias("position"), F.xxhash64(shingle).alias("shingle"))
-
     split = docs.select(document_key(), words(lower_ascii("text"), WORD).alias("words"))
-    every = F.concat(*(map_windows(F.col("words"), width, placed) for width in widths))
-    rows = split.withColumn("n_words", F.size("words")).select("document", "n_words", F.inline_outer(every))
+    # Zipping shifted copies, unlike a lambda per shingle, leaves the hashing to generated code.
+    # Several columns hash like the array of their values.
+    shifted = [F.slice("words", step + 1, F.size("words")).alias(f"word_{step}") for step in range(SHINGLE_WORDS)]
+    runs = split.withColumn("n_words", F.size("words")).select(
+        "document", "n_words", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run")
+    )
+    run = [F.col("run")[name] for name in runs.schema["run"].dataType.names]
+    hashes = F.array(*(F.when(run[width - 1].isNotNull(), F.xxhash64(*run[:width])) for width in widths))
+    rows = runs.select("document", "n_words", "position", F.explode(hashes).alias("shingle"))
     known = Lookup(shingles.select("shingle").distinct(), "shingle")
     return known.join_to(rows, F.struct("document", "position"), "left_semi")
 
