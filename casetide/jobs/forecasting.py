@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from casetide.models.forecast import fit_forecasters, forecast_origins, forecasts, labelled_targets
+from casetide.models.forecast import fit_forecasters, forecasts, labelled_targets, stored_origins
 from casetide.models.store import ModelStore
 from casetide.models.training import TRAIN, side
-from casetide.storage.scratch import materialize
 from casetide.storage.table import Table
 
 
@@ -15,7 +14,7 @@ def publish_forecasts(features: DataFrame, output_folder: str) -> DataFrame:
     Returns these forecasts together with those for the test period.
     """
     spark = features.sparkSession
-    origins = materialize(forecast_origins(features), "origins")
+    origins = stored_origins(features)
     store = ModelStore(spark, f"{output_folder}/models")
     fitted = fit_forecasters(side(labelled_targets(origins), TRAIN))
     store.save({str(horizon): model for horizon, model in fitted.items()})

@@ -10,7 +10,7 @@ from casetide.functions.numeric import clamp
 from casetide.keys import in_date_order
 from casetide.models.linear import LinearModel, fit_linear_by, transform_by
 from casetide.models.regressors import as_case_count
-from casetide.models.training import FEATURES, TEST, TRAIN, is_complete, side, split_by_date
+from casetide.models.training import FEATURES, TEST, TRAIN, is_complete, side, split_by_date, with_cutoff_date
 from casetide.storage.scratch import materialize
 
 HORIZONS = tuple(range(7, 15))
@@ -38,6 +38,11 @@ def forecast_origins(features: DataFrame, horizons: Sequence[int] = HORIZONS) ->
     return complete.select("country", "date", *FEATURES, is_latest.alias("is_latest"), *ahead)
 
 
+def stored_origins(features: DataFrame) -> DataFrame:
+    """The `forecast_origins` and their cutoff date, worked out once for the passes of fitting and predicting."""
+    return with_cutoff_date(materialize(forecast_origins(features), "origins"))
+
+
 def by_horizon(origins: DataFrame) -> DataFrame:
     """One row per origin and ``horizon``, with its ``target_date`` and the ``target`` count or null."""
     ahead = {name: int(name.removeprefix(_AHEAD)) for name in origins.columns if name.startswith(_AHEAD)}

@@ -93,12 +93,25 @@ def split_by_position(training: DataFrame, test_share: float = TEST_SHARE) -> Da
 
 
 def split_by_date(training: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Add the ``split`` that holds out the latest dates of all countries, from ``cutoff_date`` on."""
+    """Add the ``split`` that holds out the latest dates of all countries, from ``cutoff_date`` on.
+
+    Rows from `with_cutoff_date` keep theirs.
+    """
+    if "cutoff_date" not in training.columns:
+        training = training.withColumn("cutoff_date", _cutoff(training, test_share).scalar())
+    return _with_split(training, F.col("date") >= F.col("cutoff_date"))
+
+
+def with_cutoff_date(training: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Look the first held-out date up now and add it as a constant, for rows that several actions split."""
+    return training.withColumn("cutoff_date", F.lit(_cutoff(training, test_share).first()[0]).cast("date"))
+
+
+def _cutoff(training: DataFrame, test_share: float) -> DataFrame:
     share = _exact(test_share)
     calendar = training.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("dates"))
     test_dates = F.ceil(F.size("dates") * share.numerator / share.denominator).cast("int")
-    cutoff = calendar.select(F.get("dates", F.size("dates") - test_dates)).scalar()
-    return _with_split(training.withColumn("cutoff_date", cutoff), F.col("date") >= F.col("cutoff_date"))
+    return calendar.select(F.get("dates", F.size("dates") - test_dates))
 
 
 def _with_split(rows: DataFrame, is_test: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from casetide.models.intervals import with_interval
 from casetide.models.per_country import ERROR_COLUMNS, fit_country_models
 from casetide.models.training import TRAIN, side, sides
 from casetide.plans.inputs import sheet_features, sheet_panel
-from casetide.storage.scratch import materialize, new_folder
+from casetide.storage.scratch import new_folder
 from casetide.storage.table import Table
 
 
@@ -25,14 +25,14 @@ def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forecast's error grows with the horizon, beside that of two naive forecasts."""
-    origins = materialize(forecast.forecast_origins(sheet_features(spark, data_dir)), "origins")
+    origins = forecast.stored_origins(sheet_features(spark, data_dir))
     targets = forecast.labelled_targets(origins)
     return forecast.errors_by_horizon(targets, forecast.fit_forecasters(side(targets, TRAIN)))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
     """Each country's latest forecasts with 90% bounds, calibrated on the errors of the test period."""
-    origins = materialize(forecast.forecast_origins(sheet_features(spark, data_dir)), "origins")
+    origins = forecast.stored_origins(sheet_features(spark, data_dir))
     train, test = sides(forecast.labelled_targets(origins))
     models = forecast.fit_forecasters(train)
     held_out = forecast.with_forecast(test, models).withColumnRenamed("target", "actual")

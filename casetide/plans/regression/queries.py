@@ -8,7 +8,7 @@ from casetide.models.linear import coefficient_table
 from casetide.models.moments import correlations, standardize
 from casetide.models.regressors import BOOSTED
 from casetide.models.store import ModelStore
-from casetide.models.training import FEATURES, TRAIN, side, sides, split_by_date, split_by_position
+from casetide.models.training import FEATURES, TRAIN, side, sides, split_by_date, split_by_position, with_cutoff_date
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, error_curve, feature_ranking, fit_boosted
 from casetide.operators.releases import release_dates
 from casetide.plans.inputs import sheet_features, stored_training
@@ -56,7 +56,7 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled linear model's errors on the latest dates, country by country."""
-    train, test = sides(split_by_date(stored_training(spark, data_dir)))
+    train, test = sides(_stored_date_split(spark, data_dir))
     return regressors.errors_by_country(regressors.fit_baseline(train), test)
 
 
@@ -85,7 +85,7 @@ def model_comparison(
 
 def model_comparison_by_date(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """MAE, RMSE and R² of the three models on dates later than any they were trained on."""
-    return _compare(split_by_date(stored_training(spark, data_dir)), trees)
+    return _compare(_stored_date_split(spark, data_dir), trees)
 
 
 def feature_importance(
@@ -109,7 +109,7 @@ def predicted_vs_actual(
 
 def boosting_error_curve(spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """Training and test error as the boosted model gains trees."""
-    train, test = sides(split_by_date(stored_training(spark, data_dir)))
+    train, test = sides(_stored_date_split(spark, data_dir))
     return error_curve(fit_boosted(train, trees), train, test)
 
 
@@ -126,6 +126,10 @@ def saved_model_monitoring(
     return monitoring.read_metrics(spark, folder)
 
 
+def _stored_date_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_by_date(with_cutoff_date(stored_training(spark, data_dir)))
+
+
 def _compare(rows: DataFrame, trees: TreeSettings, saved: str | None = None) -> DataFrame:
     train, test = sides(rows)
     models = regressors.fit_regressors(train, trees) if saved is None else ModelStore(rows.sparkSession, saved).load()

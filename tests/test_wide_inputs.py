@@ -124,6 +124,10 @@ def test_lines_are_parsed_where_they_are_read_and_accepted_text_goes_no_further(
     plan = checked._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan text") == 1 and not re.search(r"\bExchange|Sort", plan)
     assert tuples(checked.where("reason IS NULL"), "country", "line_text") == [("A", None)]
+    with cached(checked):
+        for consumer in (accepted_panel, tally_files):
+            leaves = consumer(checked)._jdf.queryExecution().executedPlan().collectLeaves()
+            assert {leaves.apply(n).nodeName() for n in range(leaves.size())} == {"InMemoryTableScan"}
 
 
 def test_files_restored_in_parts_load_like_whole_ones_and_like_the_archive(spark, awkward_data, tmp_path):
