@@ -72,4 +72,4 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigint,
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+    return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in docs.columns))
