@@ -22,6 +22,7 @@ from casetide.llm.rows import unpacked
 from casetide.llm.suffix_buckets import BLOCK_SCHEMA, FINDING_SCHEMA, Shape, deal, sample_keys, search
 from casetide.llm.text import utf8
 from casetide.operators.ordering import with_rank
+from casetide.session import shuffle_partitions
 from casetide.storage.scratch import materialize
 
 SAMPLES_PER_BUCKET = 64
@@ -42,8 +43,9 @@ def remove_repeated_passages(
     removed bytes, and ``kept``, the other bytes. A cut may fall within a character.
 
     A task sorts ``bucket_records`` records at a time, with about 500 bytes of memory each; text gives
-    one record per 14 bytes. The buckets are worked off in ``waves``. Each wave reads the texts again
-    and shuffles only its share, so more waves need less disk. Neither setting changes the result.
+    one record per 14 bytes, so for terabytes raise it as far as memory allows. The buckets are worked
+    off in ``waves``. Each wave reads the texts again and shuffles only its share, so more waves need less
+    disk. Neither setting changes the result.
 
     A null text is empty. Rows that share an id take nothing from each other, and each is cut by its
     own text. A row without an id neither loses nor takes anything. An empty table stays empty.
@@ -87,7 +89,9 @@ def _search_wave(texts: DataFrame, shape: Shape, splitters: DataFrame, first: in
         yield from search(pa.Table.from_batches(blocks), shape)
 
     blocks = texts.mapInArrow(lambda batches: deal(batches, shape, joined, wanted), BLOCK_SCHEMA)
-    return materialize(blocks.groupBy("bucket").applyInArrow(search_bucket, FINDING_SCHEMA), "repeats")
+    # Dealt in turn, buckets fill the tasks evenly; by hash, some tasks would get several times their share.
+    dealt = blocks.repartitionById(min(n_buckets, shuffle_partitions(texts.sparkSession)), "bucket")
+    return materialize(dealt.groupBy("bucket").applyInArrow(search_bucket, FINDING_SCHEMA), "repeats")
 
 
 def _settle_boundaries(findings: DataFrame) -> DataFrame:

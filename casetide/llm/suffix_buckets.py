@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from casetide.llm.arrays import flat_bytes, over_runs, run_starts, slices_by_size
 from casetide.llm.suffix_sort import DIGIT_BYTES, as_digits, multikey_quicksort, padded_width, substrings
 
-BLOCK_SCHEMA = "bucket bigint, n_records bigint, labels binary, texts binary"
+BLOCK_SCHEMA = "bucket int, n_records bigint, compressed boolean, labels binary, texts binary"
 FINDING_SCHEMA = "doc_id bigint, version int, start int, length int, passage binary"
 
 # A record holds ``count`` passages from ``start`` in its document; its anchor is ``lead`` bytes in.
@@ -27,6 +28,7 @@ _POSITION_MASK = np.uint64((1 << 20) - 1)
 _SCAN_BYTES = 1 << 15
 _SLICE_BYTES = 6 << 20
 _RECORDS_AT_ONCE = 500_000
+_WORTH_COMPRESSING = 32
 
 
 @dataclass(frozen=True)
@@ -100,24 +102,17 @@ def sample_keys(batches: Iterable[pa.RecordBatch], shape: Shape, share: float) -
 def deal(
     batches: Iterable[pa.RecordBatch], shape: Shape, splitters: bytes, wanted: range
 ) -> Iterator[pa.RecordBatch]:
-    """Compressed blocks of the records that fall into the ``wanted`` ranges between the joined ``splitters``."""
+    """Blocks of the records that fall into the ``wanted`` ranges between the joined ``splitters``."""
     bounds = np.frombuffer(splitters, np.uint8).reshape(-1, shape.leading_bytes + DIGIT_BYTES)
-    codec = pa.Codec("zstd", 1)
     for records in _records(batches, shape):
         buckets = records.ranges(bounds)
         chosen = np.flatnonzero((buckets >= wanted.start) & (buckets < wanted.stop))
         chosen = chosen[np.argsort(buckets[chosen], kind="stable")]
-        blocks = [
-            {
-                "bucket": buckets[block[0]],
-                "n_records": len(block),
-                "labels": codec.compress(records.labels[block].tobytes(), asbytes=True),
-                "texts": codec.compress(records.texts(block).ravel(), asbytes=True),
-            }
-            for block in np.split(chosen, np.flatnonzero(run_starts(buckets[chosen])))[1:]
-        ]
-        if blocks:
-            yield pa.RecordBatch.from_pylist(blocks)
+        # Among very many buckets most blocks are a record or two, which cost more to compress than it saves.
+        in_large_block = np.bincount(buckets)[buckets[chosen]] >= _WORTH_COMPRESSING
+        for compressed in (False, True):
+            if len(part := chosen[in_large_block == compressed]):
+                yield _pack(buckets[part], records.labels.take(part), records.texts(part), compressed)
 
 
 def search(blocks: pa.Table, shape: Shape) -> Iterator[pa.RecordBatch]:
@@ -217,17 +212,34 @@ def _anchored_runs(
     return starts + begin, labels
 
 
+def _pack(buckets: np.ndarray, labels: np.ndarray, texts: np.ndarray, compressed: bool) -> pa.RecordBatch:
+    """One block for each run of ``buckets``."""
+    edges = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
+    blocks = {
+        "bucket": buckets[edges[:-1]].astype(np.int32),
+        "n_records": np.diff(edges),
+        "compressed": np.full(len(edges) - 1, compressed),
+    }
+    codec = pa.Codec("zstd", 1)
+    for name, rows in (("labels", labels), ("texts", texts)):
+        offsets = (edges * rows[:1].nbytes).astype(np.int32)
+        plain = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, *map(pa.py_buffer, (offsets, rows.ravel()))])
+        blocks[name] = [codec.compress(block.as_buffer(), asbytes=True) for block in plain] if compressed else plain
+    return pa.record_batch(blocks)
+
+
 def _unpack(blocks: pa.Table, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """The labels of a bucket's records, and their texts one after the other."""
-    sizes = blocks["n_records"].to_numpy()
-    labels = np.empty(sizes.sum(), _LABEL)
-    texts = np.zeros((len(labels) + 1, shape.record_bytes), np.uint8)
-    codec = pa.Codec("zstd")
-    for name, target in (("labels", labels), ("texts", texts)):
-        for end, size, block in zip(np.cumsum(sizes), sizes, blocks[name], strict=True):
-            part = target[end - size : end].view(np.uint8).ravel()
-            part[:] = np.frombuffer(codec.decompress(block.as_buffer(), len(part)), np.uint8)
-    return labels, texts.ravel()
+    """The labels of a bucket's records, and their texts one after the other with room for one more."""
+    plain, compressed = blocks.filter(pc.invert(blocks["compressed"])), blocks.filter(blocks["compressed"])
+    codec, sizes = pa.Codec("zstd"), compressed["n_records"].to_numpy()
+
+    def parts(name: str, width: int) -> Iterator[np.ndarray | bytes]:
+        yield flat_bytes(plain[name].combine_chunks())[0]
+        for block, size in zip(compressed[name], sizes, strict=True):
+            yield codec.decompress(block.as_buffer(), size * width, asbytes=True)
+
+    texts = b"".join([*parts("texts", shape.record_bytes), bytes(shape.record_bytes)])
+    return np.frombuffer(b"".join(parts("labels", _LABEL.itemsize)), _LABEL), np.frombuffer(texts, np.uint8)
 
 
 def _findings(
