@@ -1,10 +1,12 @@
 """The command line: run the daily job, a streaming job or any ready-made query."""
 
 import argparse
+import datetime as dt
 import inspect
 from collections.abc import Sequence
 
 from casetide.functions.metrics import metric_texts
+from casetide.jobs import monitoring
 from casetide.jobs.daily import run_daily
 from casetide.models.regressors import LINEAR
 from casetide.models.store import ModelStore
@@ -13,6 +15,8 @@ from casetide.plans.catalog import all_queries
 from casetide.session import create_session
 from casetide.sources.csv_files import stream_release_text
 from casetide.sources.feeds import stream_notices, stream_reports
+from casetide.sources.tables import read_csv_archive
+from casetide.storage.scratch import materialize, scratch_scope
 from casetide.storage.table import Table
 from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.landing import NoticeCounter, ReportIngest
@@ -67,6 +71,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder for the job's tables and its checkpoint")
         command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
+    evaluate = commands.add_parser("evaluate", help="judge saved models on the rows that a CSV release adds")
+    evaluate.add_argument("data", help="folder of the input tables")
+    evaluate.add_argument("output", help="folder of the saved models, and for each release's tables")
+    evaluate.add_argument("release", type=dt.date.fromisoformat, help="date of the release, such as 2024-04-01")
+    evaluate.add_argument("--fit", action="store_true", help="first fit the models on this release and save them")
+    evaluate.set_defaults(run=_evaluate)
+
     query = commands.add_parser("query", help="run one ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="name", help="a name from the list command")
     query.add_argument("data", help="folder of the input tables")
@@ -96,7 +107,7 @@ def _monitor(arguments: argparse.Namespace) -> None:
     spark, folder = create_session(), arguments.output
     outputs = [FeatureLog(spark, folder), SpikeWatch(spark, folder, arguments.threshold)]
     if arguments.models:
-        model = ModelStore(spark, arguments.models).load().get(arguments.model_name)
+        model = ModelStore(spark, arguments.models).load(arguments.model_name).get(arguments.model_name)
         if model is None:
             raise SystemExit(f"{arguments.models} holds no model named {arguments.model_name!r}")
         outputs.append(ModelCheck(spark, folder, model))
@@ -113,6 +124,16 @@ def _stream(arguments: argparse.Namespace) -> None:
     job(spark, arguments.output).start(read(spark, arguments.inbox), arguments.every).awaitTermination()
 
 
+def _evaluate(arguments: argparse.Namespace) -> None:
+    spark, folder = create_session(), arguments.output
+    with scratch_scope(spark):
+        rows = materialize(monitoring.release_training_rows(read_csv_archive(spark, arguments.data)), "training")
+        if arguments.fit:
+            monitoring.fit_on_release(rows, arguments.release, folder)
+        monitoring.evaluate_releases(rows, [arguments.release], folder)
+    monitoring.read_metrics(spark, folder).orderBy("release_date", "model").show()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = all_queries()[arguments.name](create_session(), arguments.data)
     if arguments.output:

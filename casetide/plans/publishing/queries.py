@@ -45,7 +45,7 @@ def country_dashboard(
     """
     boosted, test = None, None
     if models is not None:
-        boosted = ModelStore(spark, models).load().get(BOOSTED)
+        boosted = ModelStore(spark, models).load(BOOSTED).get(BOOSTED)
         _, test = sides(split_by_position(stored_training(spark, data_dir)))
     dashboard = Dashboard(spark, output or new_folder(spark, "dashboard"))
     dashboard.publish(sheet_scores(spark, data_dir), country, boosted, test)

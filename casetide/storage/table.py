@@ -73,7 +73,7 @@ class Table:
     def has_applied(self, batch: str) -> bool:
         """Whether any write was that of ``batch``, however long ago."""
         version = self._current()
-        return batch in version["batches"] or _is_number(batch) and int(batch) <= version["last_number"]
+        return batch in version["batches"] or (_is_number(batch) and int(batch) <= version["last_number"])
 
     def is_at(self, batch: str | None) -> bool:
         """Whether the latest write was that of ``batch``."""

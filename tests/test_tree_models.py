@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
+from casetide import cli
 from casetide.jobs import monitoring
 from casetide.jobs.dashboard import Dashboard
 from casetide.models import trees
@@ -19,7 +20,6 @@ from casetide.plans.publishing.queries import country_dashboard
 from casetide.plans.regression import queries
 from casetide.plans.trends.queries import trend_shape_clusters
 from casetide.session import small_frame
-from casetide.sources.tables import read_csv_archive
 from casetide.storage.table import Table
 from tests.builders import FEW_TREES, archive_of, csv_of, day, totals, tuples
 from tests.compare import assert_same_rows, expected_frame
@@ -144,8 +144,7 @@ def test_saved_models_are_judged_on_the_rows_that_each_release_adds(spark, tmp_p
     assert [row[-1] for row in metrics] == [latest["importance"].where("rank = 1").first().feature, None, None] * 2
 
     monkeypatch.delattr(Estimator, "fit")
-    rows = monitoring.release_training_rows(read_csv_archive(spark, str(tmp_path)))
-    monitoring.evaluate_releases(rows, [day(107)], folder)
+    cli.main(["evaluate", str(tmp_path), folder, str(day(107))])
     assert tuples(monitoring.read_metrics(spark, folder)) == [pytest.approx(row) for row in metrics]
 
 
