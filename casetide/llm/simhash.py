@@ -15,7 +15,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -64,11 +64,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`: one with the smallest id."""
-    first = _groups(docs, shingle_words, max_distance).where(F.col("document") == F.col("first"))
-    rows = packed(docs).join(first.select("document"), "document", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unpacked(rows.withColumn("copy", copy).where(F.col("copy") == 1))
+    """Exactly one row of each of the `near_duplicate_groups`: one with the smallest id.
+
+    Only the keys of the rows that go are joined to the texts. A wholly repeated row has no key of its
+    own, so it goes too, and one copy is then put back.
+    """
+    keys = _groups(docs, shingle_words, max_distance).groupBy("document", "first").count()
+    is_first, is_repeated = F.col("document") == F.col("first"), F.col("count") > 1
+    going = Lookup(keys.where(~is_first | is_repeated).select("document", is_first.alias("returns")), "document")
+    kept = going.join_to(packed(docs), how="left_anti")
+    returning = Lookup(going.table.where("returns"), "document")
+    if returning.n_rows:
+        kept = kept.unionByName(returning.join_to(packed(docs), how="left_semi").dropDuplicates(["document"]))
+    return unpacked(kept)
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_rows: int = 32_768) -> DataFrame:
