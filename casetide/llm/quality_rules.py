@@ -98,7 +98,7 @@ class LabelModel:
         return 1 / (1 + F.exp(-log_odds))
 
     def keeps(self, text: Column | str, min_probability: float = 0.5) -> Column:
-        """The verdict of `assess_quality` as a filter for any table of texts."""
+        """The decision of `assess_quality` as a filter for any table of texts."""
 
         def passes(counts: Column) -> Column:
             return ~_base_failed(counts) & (self.probability(counts) >= min_probability)

@@ -7,7 +7,8 @@ column expression, so scoring a corpus is a scan with no model, Python or shuffl
 
 import math
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from casetide.llm.text import let
 from casetide.llm.text_statistics import text_counts, text_ratios
-from casetide.storage.scratch import materialize, scratch_folder, scratch_scope
+from casetide.storage.scratch import materialize, scratch_scope
+
+_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature ([0-9]+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
 @dataclass(frozen=True, order=True)
@@ -108,27 +111,21 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
 
 
 def _grow_rules(examples: DataFrame, n_trees: int, max_conditions: int, seed: int) -> list[Rule]:
-    """The distinct paths of a random forest, read from the table of nodes that MLlib saves."""
-    spark, measures = examples.sparkSession, examples.columns[1:]
+    """The distinct paths of a random forest, read from the indented outline that MLlib gives of its trees."""
+    measures = examples.columns[1:]
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed
     )
-    folder = scratch_folder(spark, "forest")
-    forest.fit(_with_features(examples, measures)).save(folder)
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
-
-    def paths(tree: int, node_id: int, path: Rule) -> Iterator[Rule]:
-        node = nodes[tree, node_id]
-        if node.leftChild >= 0:
-            measure, (threshold,) = measures[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-            for child, above in ((node.leftChild, False), (node.rightChild, True)):
-                # A later bound on the same side of a measure is the tighter one.
-                others = [condition for condition in path if (condition.measure, condition.above) != (measure, above)]
-                rule = tuple(sorted([*others, Condition(measure, above, threshold)]))
-                yield rule
-                yield from paths(tree, child, rule)
-
-    return sorted({rule for tree in range(n_trees) for rule in paths(tree, 0, ())})
+    outline = forest.fit(_with_features(examples, measures)).toDebugString
+    rules, path_at_depth = set(), {}
+    for indent, feature, comparison, threshold in _BRANCH.findall(outline):
+        new = Condition(measures[int(feature)], comparison == ">", float(threshold))
+        # A later bound on the same side of a measure is the tighter one.
+        path = path_at_depth.get(len(indent) - 1, ())
+        others = [old for old in path if (old.measure, old.above) != (new.measure, new.above)]
+        path_at_depth[len(indent)] = rule = tuple(sorted([*others, new]))
+        rules.add(rule)
+    return sorted(rules)
 
 
 def _with_features(examples: DataFrame, features: Sequence[Column | str]) -> DataFrame:

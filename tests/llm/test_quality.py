@@ -103,7 +103,7 @@ def test_few_rules_separate_unseen_junk_despite_odd_rows(spark, rng):
     docs = with_clashing_columns(frame(spark, mixed_corpus(rng, 700) + odd_rows(rng)))
     labels = [(n, int(n % 5 > 0)) for n in range(500)] + [(1, 1), (2, 0), (3, None), (None, 1), (9001, 0), (123_456, 1)]
     model = fit_rule_ensemble(docs, frame(spark, labels, LABELS), max_examples=400)
-    assert 0 < len(model.weights) < 40
+    assert 0 < len(model.weights) < 40 and max(map(len, model.weights)) in (2, 3)
     scores = docs.select("doc_id", model.score("text")).collect()
     assert all(0 <= score <= 1 for _, score in scores)
     assert sum((score >= 0.5) == (n % 5 > 0) for n, score in scores if n in range(500, 700)) >= 198
