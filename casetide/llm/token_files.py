@@ -34,7 +34,7 @@ MAGIC = b"CTDAC001"
 
 _FILES_SCHEMA = "file string, part bigint, number bigint, n_documents bigint, n_tokens bigint"
 _MANIFEST_SCHEMA = "file string, start bigint, n_documents bigint, n_tokens bigint"
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def write_token_files(
@@ -50,6 +50,7 @@ def write_token_files(
     ``folder`` must be new, and on a file system that both Spark and PyArrow reach. ``chunk_bits``
     are the widths of the first levels; a last one takes the bits that the vocabulary needs beyond
     them. A file is closed soon after it holds ``file_tokens``, and a document is never split.
+    A task builds one file at a time in memory, so raise that where executors have room.
 
     A null or empty text is just the end id. Every row is written, also a repeated one. Rows without
     an id come first, and rows that share one are ordered by a hash of their text. An empty table
@@ -176,6 +177,7 @@ def _tokenized(
     pending, n_tokens = [], 0
     for batch in slices_by_size(batches, "text", min(_TEXT_BYTES_AT_ONCE, file_tokens)):
         ids, ends = encoder.encode(batch["text"])
+        ids = ids.astype(np.result_type(ids, np.min_scalar_type(end_id), np.uint16), copy=False)
         offsets = np.append(0, ends) + np.arange(len(ends) + 1)
         closed = pa.LargeListArray.from_arrays(offsets, np.insert(ids, ends, end_id))
         pending.append(pa.record_batch({"doc_id": batch["doc_id"], "ids": closed}))

@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from casetide.llm.arrays import flat_bytes
 
-REMEMBERED_BYTES = 40 << 20
+REMEMBERED_BYTES = 20 << 20
 
 _WORDS_PER_CALL = 500
 
@@ -65,7 +65,7 @@ class Encoder:
         else:
             encodings = self._tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
             ids, ends = pa.array([encoding.ids for encoding in encodings], self._ids.type), slice(1, None)
-        return ids.values.to_numpy().astype(np.uint32), ids.offsets.to_numpy()[ends]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[ends]
 
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         """Where a word is sure to start: with a text, at the last blank of a run, after a line break or a letter."""
