@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# ASCII white space. Listed one by one instead of as a range, it becomes a bit set in Java's matcher.
+BLANKS = r"\x20\x09\x0A\x0B\x0C\x0D"
+WORD = f"[^{BLANKS}]+"
 
 
 def or_empty(text: Column | str) -> Column:

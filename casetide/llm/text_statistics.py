@@ -1,9 +1,14 @@
 """Counts and ratios that describe a whole text, as column expressions without a shuffle."""
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetide.llm.text import WORD, covered_length, let, map_windows, or_empty, words
+from casetide.llm.text import BLANKS, WORD, covered_length, let, or_empty, words
 
 REPEAT_WINDOW_WORDS = 5
 SYMBOLS = r"[#*$%&|<>]"
@@ -18,11 +23,12 @@ def text_counts(text: Column | str) -> Column:
     ``n_echoes`` are the words that equal the one before.
     """
     text = or_empty(text)
+    # Prose is nearly all lower case, so the other characters are set apart once and counted there.
+    unusual = F.regexp_replace(text, f"[{ascii_lowercase}{BLANKS}]+", "")
     parts = F.struct(
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # Prose is nearly all lower case, so the other characters are set apart once and counted there.
-        F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}\x20\x09-\x0D]+", "").alias("marks"),
+        F.regexp_replace(unusual, r"[\p{Ll}\p{Lo}\p{M}]+", "").alias("marks"),
     )
 
     def count(parts: Column) -> Column:
@@ -78,20 +84,43 @@ def text_ratios(counts: Column) -> dict[str, Column]:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side. Texts whose window hashes all differ need no sort."""
+    """The words in windows that recur. Checksums single out the suspects, and only these are compared as text."""
     width = REPEAT_WINDOW_WORDS
-    hashes = map_windows(all_words, width, lambda window, _: F.xxhash64(window))
-    all_differ = let(hashes, lambda values: F.size(F.array_distinct(values)) == F.size(values))
 
-    def placed(window: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window).alias("window"), start.alias("start"))
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", *(all_words[start + step] for step in range(width)))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    def covered(checksums: Column) -> Column:
+        # With its checksum in the upper half and its start in the lower, a window sorts as a plain number.
+        numbered = F.transform(checksums, lambda checksum, start: F.shiftleft(checksum, 32) + start)
+        suspects = _with_twin(numbered, lambda number: F.shiftright(number, 32))
+        windows = F.transform(suspects, lambda number: spelt(number.bitwiseAND(0xFFFFFFFF).cast("int")))
+        starts = F.sort_array(_with_twin(windows, lambda entry: entry["window"])["start"])
+        spans = F.transform(starts, lambda at: F.struct(at.alias("start"), (at + width).alias("end")))
+        all_differ = F.size(F.array_distinct(checksums)) == F.size(checksums)
+        return F.when(all_differ, 0).otherwise(covered_length(spans))
+
+    return let(let(F.transform(all_words, lambda word: F.crc32(word)), _window_checksums), covered)
+
+
+def _window_checksums(word_checksums: Column) -> Column:
+    """A polynomial in the 32-bit checksums of each window's words, too small to overflow."""
+
+    def polynomial(_: Column, start: Column) -> Column:
+        return reduce(operator.add, (word_checksums[start + step] * 131**step for step in range(REPEAT_WINDOW_WORDS)))
+
+    return F.transform(F.array_repeat(F.lit(0), F.size(word_checksums) - REPEAT_WINDOW_WORDS + 1), polynomial)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Sorting them must bring equal keys together."""
 
-    def covered(ordered: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["window"] for step in (-1, 1))
-            return entry["window"].eqNullSafe(before) | entry["window"].eqNullSafe(after)
+            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+            return key(entry).eqNullSafe(before) | key(entry).eqNullSafe(after)
 
-        starts = F.sort_array(F.filter(ordered, has_twin)["start"])
-        return covered_length(F.transform(starts, lambda at: F.struct(at.alias("start"), (at + width).alias("end"))))
+        return F.filter(ordered, has_twin)
 
-    return F.when(all_differ, 0).otherwise(let(F.sort_array(map_windows(all_words, width, placed)), covered))
+    return let(F.sort_array(entries), twins)

@@ -52,6 +52,13 @@ def test_counts_match_plain_python_on_odd_rows(spark, rng):
     assert judged.where("kept IS NULL OR (kept AND base_failed) OR NOT probability BETWEEN 0 AND 1").isEmpty()
 
 
+def test_windows_with_equal_checksums_repeat_only_if_their_words_are_equal(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    one, other = "plumless a b c d", "buckeroo a b c d"
+    docs = frame(spark, [(1, f"{one} {other}"), (2, f"{one} x {other} y {one}")])
+    assert dict(docs.select("doc_id", text_counts("text")["n_repeat_words"]).collect()) == {1: 0, 2: 10}
+
+
 def test_accuracies_are_recovered_from_agreement_alone(spark, rng):
     truths = [{GOOD: good, BAD: bad} for good, bad in ((0.97, 0.9), (0.9, 0.6), (0.7, 0.85), (0.95, 0.8), (0.5, 0.5))]
     labels = rng.choices([GOOD, BAD], [7, 3], k=20_000)
