@@ -13,9 +13,12 @@ refill a filter that has run full. Deleting a document gives its lines back to t
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass, replace
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.llm.arrays import flat_bytes, slices_by_size
+from casetide.llm.arrays import flat_bytes, run_starts, slices_by_size
 from casetide.llm.cuckoo import KEY_BYTES, CuckooFilter
 from casetide.llm.rows import DOCUMENT_KEY_TYPE, document_key, packed, unpacked
 from casetide.llm.text import utf8
@@ -39,24 +42,52 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class _Update:
+    """Where an update's tables lie, the named batches in them, and the index's settings and size after it.
+
+    The tables of one that ``is_whole`` hold the entire index, so nothing before it is read.
+    """
+
+    number: int
+    folder: str
+    is_whole: bool
+    batches: list[str]
+    min_chars: int
+    n_shards: int
+    n_repeated: int
+
+
 class LineIndex:
     """The index in the folder ``path``, which has one writer at a time.
 
-    Lines whose key has fewer than ``min_chars`` code points are never dropped. A task holds the keys
-    of one of ``n_shards``; the default is the session's number of shuffle partitions. An index that
-    exists keeps the settings it was made with.
+    Lines whose key has fewer than ``min_chars`` code points are never dropped. A new index starts with
+    ``n_shards``, by default the session's number of shuffle partitions; one that exists keeps both
+    settings. A task holds one shard's filter, so the repeated keys are dealt to more shards whenever
+    these average over ``shard_keys``. An index that has ``max_updates`` is compacted before the next.
 
     An update takes effect in one step, so one that was stopped can be run again. If it names its
     ``batch``, running it again after it has finished changes nothing either.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_chars: int = 10, n_shards: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        min_chars: int = 10,
+        n_shards: int | None = None,
+        shard_keys: int = 1_000_000,
+        max_updates: int = 32,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        published = self._folder.names("updates")
-        self._updates = [json.loads(self._folder.read_text(f"updates/{name}")) for name in published]
-        settings = {"min_chars": min_chars, "n_shards": n_shards or shuffle_partitions(spark)}
-        self._settings = self._updates[0]["settings"] if self._updates else settings
+        self._shard_keys, self._max_updates = shard_keys, max_updates
+        self._empty = _Update(-1, "", True, [], min_chars, n_shards or shuffle_partitions(spark), 0)
+        self._updates: list[_Update] = []
+        for name in reversed(self._folder.names("updates")):
+            self._updates.insert(0, _Update(**json.loads(self._folder.read_text(f"updates/{name}"))))
+            if self._updates[0].is_whole:
+                break
 
     def insert(self, docs: DataFrame, batch: str | None = None) -> None:
         """Add documents. Rows that share an id are one document, and rows without an id are left out."""
@@ -70,6 +101,21 @@ class LineIndex:
             change = (-F.least("asked", "change")).alias("change")
             self._update(asked.join(held, ["key", "doc_id"]).select("key", "doc_id", change), batch)
 
+    def compact(self) -> None:
+        """Fold all updates into one, without what was deleted. Results and the known batches stay as they are.
+
+        The earlier updates' files stay for running readers; all but the `folders` may be removed later.
+        """
+        update = self._next_update([batch for earlier in self._updates for batch in earlier.batches], is_whole=True)
+        self._store(update, "references", _summed(self._read("references")).where(F.col("change") != 0))
+        counts = self._store(update, "counts", _repeated(self._read("counts")).withColumn("was_repeated", F.lit(False)))
+        self._store(update, "filters", _filters_of(counts, update.n_shards))
+        self._publish(update)
+
+    def folders(self) -> list[str]:
+        """The folders under ``data`` that the index reads now."""
+        return [f"{self._folder.path}/{update.folder}" for update in self._updates]
+
     def drop_repeated_lines(self, docs: DataFrame) -> DataFrame:
         """Take from each ``text`` the lines that several indexed documents have and another one owns.
 
@@ -82,7 +128,7 @@ class LineIndex:
         """
         lines = materialize(self._lines(docs), "lines")
         suspects = materialize(self._probe(lines.select("key").distinct()), "suspect-keys")
-        owners = self._counts_of(suspects).where(F.col("n_docs") > 1).select("key", "owner")
+        owners = _repeated(self._read("counts").join(suspects, "key", "left_semi")).select("key", "owner")
         owned = Lookup(owners, "key").join_to(lines, "document")
         others = owned.where(~F.col("owner").eqNullSafe(F.col("document.doc_id")))
         dropped = Lookup(others.groupBy("document").agg(F.collect_set("line").alias("dropped")), "document")
@@ -102,9 +148,13 @@ class LineIndex:
         }
         return unpacked(dropped.join_to(packed(docs), how="left"), results)
 
+    @property
+    def _last(self) -> _Update:
+        return self._updates[-1] if self._updates else self._empty
+
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The ``document``, ``line`` number and ``key`` of every line that is long enough."""
-        min_chars = self._settings["min_chars"]
+        min_chars = self._last.min_chars
         texts = docs.select(document_key(), utf8("text").alias("text"))
         schema = f"document {DOCUMENT_KEY_TYPE}, line int, key binary"
         return texts.mapInArrow(lambda batches: _keyed_lines(batches, min_chars), schema)
@@ -115,63 +165,94 @@ class LineIndex:
 
     def _update(self, changes: DataFrame, batch: str | None) -> None:
         """Store changes of references, then the counts and filters that they alter, and publish all three."""
-        if batch is not None and any(update["batch"] == batch for update in self._updates):
+        if any(batch in update.batches for update in self._updates):
             return
-        update = {"folder": f"data/{uuid.uuid4().hex}", "batch": batch, "settings": self._settings}
-        number = len(self._updates)
-
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            numbered = rows.withColumn("number", F.lit(number).cast("long"))
-            numbered.write.parquet(f"{self._folder.path}/{update['folder']}/{name}")
-            return self._read(name, [update])
-
-        changes = store("references", changes)
-        touched = changes.select("key")
-        holders = _summed(self._read("references").join(touched, "key", "left_semi").unionByName(changes))
+        if len(self._updates) >= self._max_updates:
+            self.compact()
+        update = self._next_update([] if batch is None else [batch], is_whole=not self._updates)
+        with scratch_scope(self._spark):
+            counts = self._store(update, "counts", self._changed_counts(self._store(update, "references", changes)))
+            (growth,) = counts.agg(F.count_if(F.col("n_docs") > 1) - F.count_if("was_repeated")).first()
+            update = replace(update, n_repeated=update.n_repeated + growth)
+            if update.n_repeated > update.n_shards * self._shard_keys:
+                update = replace(update, n_shards=math.ceil(2 * update.n_repeated / self._shard_keys))
+                filters = _filters_of(_repeated(self._read("counts").unionByName(counts)), update.n_shards)
+            else:
+                filters = self._changed_filters(counts)
+            self._store(update, "filters", filters)
+        self._publish(update)
+
+    def _changed_counts(self, changes: DataFrame) -> DataFrame:
+        """The new counts of the keys that ``changes`` of references touch, if they are or were repeated."""
+        references, before = self._read("references"), self._read("counts")
+        if self._updates:
+            touched = Lookup(changes.select("key").distinct(), "key")
+            references = touched.join_to(references, "doc_id", "left_semi")
+            before = touched.join_to(before, how="left_semi")
+        holders = _summed(references.unionByName(changes))
         holder = F.when(F.col("change") > 0, F.col("doc_id"))
         now = holders.groupBy("key").agg(F.count(holder).alias("n_docs"), F.min(holder).alias("owner"))
-        before = self._counts_of(touched).select("key", (F.col("n_docs") > 1).alias("was_repeated"))
-        counts = now.join(before, "key", "left").fillna(False, ["was_repeated"])
-        counts = store("counts", counts.where((F.col("n_docs") > 1) | F.col("was_repeated")))
-        with scratch_scope(self._spark):
-            store("filters", self._changed_filters(counts))
-        self._folder.write_text(f"updates/{number:012d}.json", json.dumps(update))
-        self._updates.append(update)
+        counts = now.join(_repeated(before).select("key", F.lit(True).alias("was_repeated")), "key", "left")
+        return counts.fillna(False, ["was_repeated"]).where((F.col("n_docs") > 1) | F.col("was_repeated"))
 
     def _changed_filters(self, counts: DataFrame) -> DataFrame:
         """The filters of the shards in which the new ``counts`` make a key repeated, or no longer so."""
-        enters = F.col("n_docs") > 1
-        moves = counts.where(enters != F.col("was_repeated")).select(self._shard(), "key", enters.alias("enters"))
-        grouped = moves.groupBy("shard").cogroup(self._filters().groupBy("shard"))
+        enters, n_shards = F.col("n_docs") > 1, self._last.n_shards
+        moves = counts.where(enters != F.col("was_repeated")).select(_shard(n_shards), "key", enters.alias("enters"))
+        stored = self._filters().join(moves.select("shard").distinct(), "shard", "left_semi")
+        grouped = moves.groupBy("shard").cogroup(stored.groupBy("shard"))
         changed = materialize(grouped.applyInArrow(_apply_moves, "shard bigint, filter binary"), "filters")
         full = changed.where(F.isnull("filter"))
         if full.isEmpty():
             return changed
-        history = self._read("counts").unionByName(counts).select("*", self._shard()).join(full, "shard", "left_semi")
-        repeated = _latest(history, "key", ["shard", "n_docs"]).where(enters)
-        refilled = repeated.groupBy("shard").applyInArrow(_new_filter, "shard bigint, filter binary")
+        history = self._read("counts").unionByName(counts).select("*", _shard(n_shards))
+        refilled = _filters_of(_repeated(history.join(full, "shard", "left_semi")), n_shards)
         return changed.where(F.isnotnull("filter")).unionByName(refilled)
 
     def _probe(self, keys: DataFrame) -> DataFrame:
-        """Those of the distinct ``keys`` that their shard's filter may hold."""
-        grouped = keys.select(self._shard(), "key").groupBy("shard").cogroup(self._filters().groupBy("shard"))
-        return grouped.applyInArrow(_passing_keys, "key binary")
-
-    def _counts_of(self, keys: DataFrame) -> DataFrame:
-        return _latest(self._read("counts").join(keys, "key", "left_semi"), "key", ["n_docs", "owner"])
+        """Those of the distinct ``keys`` that their shard's filter may hold. They stream past it, however many."""
+        rows = keys.select(_shard(self._last.n_shards), "key").unionByName(self._filters(), allowMissingColumns=True)
+        filter_first = 2 * F.col("shard") + F.isnull("filter").cast("int")
+        return rows.repartition("shard").sortWithinPartitions(filter_first).mapInArrow(_passing_keys, "key binary")
 
     def _filters(self) -> DataFrame:
-        return _latest(self._read("filters"), "shard", ["filter"])
+        same_shards = [update for update in self._updates if update.n_shards == self._last.n_shards]
+        return _latest(self._read("filters", same_shards), "shard", ["filter"])
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("key"), F.lit(self._settings["n_shards"])).alias("shard")
+    def _next_update(self, batches: list[str], is_whole: bool) -> _Update:
+        folder = f"data/{uuid.uuid4().hex}"
+        return replace(self._last, number=self._last.number + 1, folder=folder, is_whole=is_whole, batches=batches)
 
-    def _read(self, name: str, updates: list[dict] | None = None) -> DataFrame:
-        paths = [f"{self._folder.path}/{update['folder']}/{name}" for update in updates or self._updates]
+    def _store(self, update: _Update, name: str, rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("number", F.lit(update.number).cast("long"))
+        numbered.write.parquet(f"{self._folder.path}/{update.folder}/{name}")
+        return self._read(name, [update])
+
+    def _publish(self, update: _Update) -> None:
+        self._folder.write_text(f"updates/{update.number:012d}.json", json.dumps(asdict(update)))
+        self._updates = [update] if update.is_whole else [*self._updates, update]
+
+    def _read(self, name: str, updates: list[_Update] | None = None) -> DataFrame:
+        paths = [f"{self._folder.path}/{update.folder}/{name}" for update in updates or self._updates]
         schema = _SCHEMAS[name]
         return self._spark.read.schema(schema).parquet(*paths) if paths else small_frame(self._spark, [], schema)
 
 
+def _shard(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(n_shards)).alias("shard")
+
+
+def _repeated(counts: DataFrame) -> DataFrame:
+    """Each ``key`` that is repeated by its latest count, with ``n_docs`` and ``owner``."""
+    return _latest(counts, "key", ["n_docs", "owner"]).where(F.col("n_docs") > 1)
+
+
+def _filters_of(keys: DataFrame, n_shards: int) -> DataFrame:
+    """A new filter for each shard that has any of the distinct ``keys``."""
+    by_shard = keys.select(_shard(n_shards), "key").groupBy("shard")
+    return by_shard.applyInArrow(_new_filter, "shard bigint, filter binary")
+
+
 def _summed(references: DataFrame) -> DataFrame:
     return references.groupBy("key", "doc_id").agg(F.sum("change").alias("change"))
 
@@ -216,7 +297,14 @@ def _apply_moves(moves: pa.Table, stored: pa.Table) -> pa.Table:
     return _filter_row(moves, held if held.insert(_key_bytes(moves.filter(moves["enters"]))) else None)
 
 
-def _passing_keys(keys: pa.Table, stored: pa.Table) -> pa.Table:
-    if not stored.num_rows:
-        return keys.select(["key"]).slice(0, 0)
-    return keys.select(["key"]).filter(CuckooFilter(stored["filter"][0].as_py()).contains(_key_bytes(keys)))
+def _passing_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that pass, from rows that give each shard's filter, if it has one, and then its keys."""
+    held_shard, held = None, None
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        for start, stop in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
+            rows = batch.slice(start, stop - start)
+            if rows["filter"][0].is_valid:
+                held_shard, held, rows = shards[start], CuckooFilter(rows["filter"][0].as_py()), rows.slice(1)
+            if shards[start] == held_shard and rows.num_rows:
+                yield rows.select(["key"]).filter(held.contains(flat_bytes(rows["key"])[0]))

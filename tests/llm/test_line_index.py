@@ -9,6 +9,7 @@ import pytest
 from casetide.llm import queries
 from casetide.llm.cuckoo import KEY_BYTES, CuckooFilter
 from casetide.llm.line_index import LineIndex
+from casetide.operators.sharding import BROADCAST_SETTING
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import frame, odd_rows, sentence, with_clashing_columns
 
@@ -81,6 +82,43 @@ def test_after_each_insertion_and_deletion_the_index_equals_a_fresh_one(spark, r
         assert deduplicated(index, frame(spark, present)) == Counter(brute_force(present))
 
 
+def test_a_growing_index_takes_more_shards_and_streams_keys_past_them(spark, rng, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", BROADCAST_SETTING: "-1"})
+    lines = [sentence(rng, 5) for _ in range(150)]
+    rows = [(doc_id, "\n".join(["In every document", *rng.choices(lines, k=6)])) for doc_id in range(60)]
+    index = LineIndex(spark, str(tmp_path), n_shards=1, shard_keys=20)
+    index.insert(frame(spark, rows[:3]))
+    index.insert(frame(spark, rows[3:]))
+    first, second = (pq.read_table(f"{folder}/filters").num_rows for folder in index.folders())
+    assert first == 1 and second >= 8
+    reopened = LineIndex(spark, str(tmp_path))
+    reopened.delete(frame(spark, rows[:20]))
+    assert deduplicated(reopened, frame(spark, rows[20:])) == Counter(brute_force(rows[20:]))
+
+
+def test_a_small_update_writes_only_the_filter_that_it_changes(spark, tmp_path):
+    shared = "\n".join(f"Shared line {number}" for number in range(50))
+    rows = [(1, f"{shared}\nShared only later"), (2, shared), (3, "Shared only later")]
+    index = LineIndex(spark, str(tmp_path), n_shards=4)
+    index.insert(frame(spark, rows[:2]))
+    index.insert(frame(spark, rows[2:]))
+    assert [pq.read_table(f"{folder}/filters").num_rows for folder in index.folders()] == [4, 1]
+    assert deduplicated(index, frame(spark, rows)) == Counter(brute_force(rows))
+
+
+def test_compaction_forgets_deleted_documents_and_no_batch(spark, tmp_path):
+    rows = [(doc_id, f"A line they share\nThe own line of {doc_id}") for doc_id in (1, 2, 3, 4)]
+    index = LineIndex(spark, str(tmp_path), max_updates=2)
+    index.insert(frame(spark, rows[:3]), "first")
+    index.delete(frame(spark, rows[:1]))
+    index.insert(frame(spark, rows[3:]))
+    reopened = LineIndex(spark, str(tmp_path))
+    reopened.insert(frame(spark, rows[:3]), "first")
+    compacted, _ = reopened.folders()
+    assert sorted(pq.read_table(f"{compacted}/references")["doc_id"].to_pylist()) == [2, 2, 3, 3]
+    assert deduplicated(reopened, frame(spark, rows[1:])) == Counter(brute_force(rows[1:]))
+
+
 def test_stopped_repeated_and_unknown_updates_do_no_harm(spark, tmp_path, stop_before_publishing):
     rows = [(doc_id, "A line they share") for doc_id in (1, 2, 3)]
     index = LineIndex(spark, str(tmp_path / "index"))
