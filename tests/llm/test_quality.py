@@ -40,7 +40,10 @@ class RecordedRule:
     """A rule whose votes are given."""
 
     def __init__(self, index):
-        self.vote = lambda counts: counts[self.index]
+        self.index = index
+
+    def vote(self, counts):
+        return counts[self.index]
 
 
 def test_counts_match_plain_python_on_odd_rows(spark, rng):
