@@ -11,6 +11,10 @@ SHARDS_PER_PARTITION = 4
 BROADCAST_SETTING = "spark.casetide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+# The room that a 64-bit word of a Bloom filter takes in a broadcast, and the load at which a sixth of all keys pass.
+_BYTES_PER_FILTER_WORD = 32
+_KEYS_PER_FILTER_WORD = 16
+
 
 def with_shard(rows: DataFrame, *spread_by: Column | str) -> DataFrame:
     """Add ``shard``, a salt that spreads a key's rows over all partitions and is stable on retry."""
@@ -41,7 +45,9 @@ class Lookup:
         self._key = key
         size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
         self.n_rows, n_bytes = self.table.agg(F.count("*"), size).first()
-        self._is_small = n_bytes <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        max_bytes = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._is_small = n_bytes <= max_bytes
+        self._n_filter_words = max_bytes // _BYTES_PER_FILTER_WORD
 
     def join_to(self, rows: DataFrame, spread_by: Column | str | None = None, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table. ``spread_by`` varies within a key; leave it out for unique keys."""
@@ -50,3 +56,30 @@ class Lookup:
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self._key, how)
         return join_sharded(with_shard(rows, spread_by), self.table, [self._key], how=how).drop("shard")
+
+    def join_to_few(self, rows: DataFrame, spread_by: Column | str | None = None, how: str = "inner") -> DataFrame:
+        """The result of `join_to`, for ``rows`` of which few have a partner. ``how`` is inner or a left join.
+
+        Of a table that is too large to broadcast, a Bloom filter may still fit the same bound. Then only
+        the rows that pass it are shuffled, and a join that also keeps the others reads ``rows`` again.
+        """
+        key = self._key
+        hash_alike = rows.schema[key].dataType.simpleString() == self.table.schema[key].dataType.simpleString()
+        if self._is_small or not hash_alike or self.n_rows > self._n_filter_words * _KEYS_PER_FILTER_WORD:
+            return self.join_to(rows, spread_by, how)
+        word, bits = _filter_place(self.table[key], self._n_filter_words)
+        bloom = F.broadcast(self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+        word, bits = _filter_place(rows[key], self._n_filter_words)
+        passes = (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits)
+        joined = self.join_to(rows.join(bloom, passes, "left_semi"), spread_by, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _filter_place(key: Column, n_words: int) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that stands for ``key``, and the three bits that it sets there."""
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(F.shiftright(hashed, 18), F.lit(n_words)), first.bitwiseOR(second).bitwiseOR(third)
