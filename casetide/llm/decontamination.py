@@ -47,7 +47,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
 
         return F.transform("stretches", spell)
 
-    suspects = candidates.join_to(docs.select(document_key(), "text"))
+    suspects = candidates.join_to_few(docs.select(document_key(), "text"))
     passages = suspects.select("document", "n_words", F.inline(let(words("text", WORD), spelt_out)))
     verified = windows.join_to(passages, F.struct("document", "start"))
     return verified.select("document", "n_words", "item_id", "start", "end")
@@ -78,7 +78,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, one_in: int = 20) -> DataFrame:
     """The rows that `contamination_report` does not call contaminated, with all their columns."""
     contaminated = _hits(docs, benchmark, window_words, one_in).where("contaminated").select("document")
-    return unpacked(Lookup(contaminated, "document").join_to(packed(docs), how="left_anti"))
+    return unpacked(Lookup(contaminated, "document").join_to_few(packed(docs), how="left_anti"))
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, one_in: int) -> DataFrame:
@@ -125,7 +125,7 @@ def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     hashes = F.array(*(F.when(run[width - 1].isNotNull(), F.xxhash64(*run[:width])) for width in widths))
     rows = runs.select("document", "n_words", "position", F.explode(hashes).alias("shingle"))
     known = Lookup(shingles.select("shingle").distinct(), "shingle")
-    return known.join_to(rows, F.struct("document", "position"), "left_semi")
+    return known.join_to_few(rows, F.struct("document", "position"), "left_semi")
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:

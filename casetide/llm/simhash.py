@@ -72,10 +72,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     keys = _groups(docs, shingle_words, max_distance).groupBy("document", "first").count()
     is_first, is_repeated = F.col("document") == F.col("first"), F.col("count") > 1
     going = Lookup(keys.where(~is_first | is_repeated).select("document", is_first.alias("returns")), "document")
-    kept = going.join_to(packed(docs), how="left_anti")
+    kept = going.join_to_few(packed(docs), how="left_anti")
     returning = Lookup(going.table.where("returns"), "document")
     if returning.n_rows:
-        kept = kept.unionByName(returning.join_to(packed(docs), how="left_semi").dropDuplicates(["document"]))
+        kept = kept.unionByName(returning.join_to_few(packed(docs), how="left_semi").dropDuplicates(["document"]))
     return unpacked(kept)
 
 

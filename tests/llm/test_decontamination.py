@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from casetide.llm import queries
 from casetide.llm.decontamination import contamination_report, drop_contaminated
+from casetide.operators.sharding import BROADCAST_SETTING
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 
@@ -65,6 +66,17 @@ def test_only_contaminated_rows_are_dropped(spark, rng):
     assert Counter(row[:2] for row in kept.collect()) == Counter(row for row in rows if row[1] != rows[4][1])
 
 
+def test_a_benchmark_of_which_only_a_filter_can_be_broadcast(spark, rng, configure):
+    configure({BROADCAST_SETTING: "1000"})
+    items = [(n, prose(rng, 20)) for n in range(15)]
+    leaks = [(n, f"{prose(rng, 5 * n)} {items[n % 15][1]}") for n in range(0, 120, 2)]
+    rows = leaks + [(n, prose(rng, 50)) for n in range(1, 120, 2)]
+    kept = drop_contaminated(with_clashing_columns(frame(spark, rows)), frame(spark, items, ITEMS))
+    clean = sorted(doc_id for doc_id, *_, contaminated in brute_force(rows, items) if not contaminated)
+    assert sorted(row.doc_id for row in kept.collect()) == clean
+    assert 60 < len(clean) < 100
+
+
 def test_empty_tables(spark, rng):
     assert report(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS)) == {(1, 2, 0, (), False): 1}
     assert not report(frame(spark, []), frame(spark, [(1, prose(rng, 20))], ITEMS))

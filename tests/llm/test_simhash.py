@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from casetide.llm import queries, simhash
 from casetide.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from casetide.operators.sharding import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 
 ALL_BITS = 2**64 - 1
@@ -80,7 +81,9 @@ def test_odd_rows_and_near_copies_match_brute_force(spark, rng, either_join):
     assert Counter((i, value & ALL_BITS, first) for i, value, first in found) == Counter(brute_force(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rng):
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, 64], ids=["broadcast", "filtered"])
+def test_exactly_one_row_of_each_group_stays(spark, rng, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: str(broadcast_bytes)})
     nameless = prose(rng, 20)
     rows = odd_rows(rng) + [(None, nameless), (None, nameless.replace(" ", "  "))]
     docs = with_clashing_columns(frame(spark, rows))
