@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.rows import unpacked
+from casetide.llm.rows import document_key, unpacked
 from casetide.operators.ordering import with_rank
 from casetide.operators.sharding import Lookup
 from casetide.storage.scratch import materialize
@@ -57,17 +57,21 @@ def plan_mix(sources: DataFrame, total_share: float = 1.0, max_rate: float = 4.0
     return sources.withColumns({"target": target, "rate": F.zeroifnull(F.try_divide(target, size))})
 
 
-def mix(docs: DataFrame, plan: DataFrame, seed: int = 42, copy_column: str | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame, plan: DataFrame, seed: int = 42, copy_column: str | None = None, identity: Column | None = None
+) -> DataFrame:
     """Emit each row ``floor(rate)`` times, and once more with the probability of the rate's fraction.
 
-    The draw is a hash of ``seed``, ``doc_id`` and ``source``, so reruns and retries agree however the
-    rows are partitioned. Rows that agree in both, be they null, share their draw, and each is emitted
-    on its own. Copies keep their id; ``copy_column`` numbers them from 0. The text plays no part here.
+    The draw is a hash of ``seed``, ``source`` and the document's ``identity``, by default its id and text,
+    so reruns and retries agree however the rows are partitioned. Different texts draw on their own even
+    if their id is null or shared. Wholly repeated rows share their draw, and each of them is emitted.
+    Copies keep their id; ``copy_column`` numbers them from 0. A null or empty text is drawn like any other.
     Sources that the plan lacks are left out, and an empty table stays empty.
     """
+    draw = F.xxhash64(F.lit(seed), document_key() if identity is None else identity, "source")
     # As a struct, the null source joins like any other.
     source = F.struct("source").alias("source_key")
-    rows = docs.select(source, F.xxhash64(F.lit(seed), "doc_id", "source").alias("draw"), F.struct("*").alias("row"))
+    rows = docs.select(source, draw.alias("draw"), F.struct("*").alias("row"))
     rated = Lookup(plan.select(source, "rate"), "source_key").join_to(rows, "draw")
     whole = F.floor("rate")
     one_more = F.shiftrightunsigned("draw", 11) / float(1 << 53) < F.col("rate") - whole

@@ -17,6 +17,7 @@ from casetide.llm.main_text import main_text
 from casetide.llm.personal_data import SEED_FORMS, find_personal_data
 from casetide.llm.quality_rules import assess_quality
 from casetide.llm.repeated_passages import remove_repeated_passages
+from casetide.llm.rows import document_key
 from casetide.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from casetide.llm.simhash import near_duplicate_groups
 from casetide.llm.text import utf8, word_count
@@ -104,13 +105,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sizes = docs.select("doc_id", document_key(), "source", word_count("text").alias("size"))
     sizes = materialize(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     plan = training_mix_plan(sizes, F.col("size"))
-    taken = mixing.mix(sizes, plan).groupBy("row").agg(F.sum("size").alias("taken"))
+    taken = mixing.mix(sizes, plan, identity=F.col("document")).groupBy("row").agg(F.sum("size").alias("taken"))
     source = F.struct("source").alias("source_key")
     targets = Lookup(plan.select(source, "source_size", "target"), "source_key")
-    rows = targets.join_to(sizes.join(taken, "row", "left").select("*", source), "row")
+    rows = targets.join_to(sizes.drop("document").join(taken, "row", "left").select("*", source), "row")
     return rows.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
 
 

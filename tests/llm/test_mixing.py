@@ -50,6 +50,13 @@ def test_copies_are_the_whole_rate_and_a_stable_draw_for_the_fraction(spark, eit
     assert Counter(mixing.mix(docs.repartition(7), plan, copy_column="copy").collect()) == Counter(mixed)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_draw_on_their_own(spark, doc_id):
+    docs = frame(spark, [(doc_id, f"text {n}", "web") for n in range(3000)], DOCS)
+    mixed = mixing.mix(docs, frame(spark, [("web", 1.5)], "source string, rate double"))
+    assert mixed.count() / 3000 == pytest.approx(1.5, abs=0.03)
+
+
 def test_odd_rows_and_clashing_columns(spark, rng):
     docs = with_clashing_columns(frame(spark, [(*row, None) for row in odd_rows(rng)], DOCS))
     sources = mixing.with_repeating_weights(mixing.source_sizes(docs, word_count("text")), [1])
