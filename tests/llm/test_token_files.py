@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from casetide.llm import addressable_codes, queries, tokenizing
+from casetide.llm import addressable_codes, queries, token_files, tokenizing
 from casetide.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
 from casetide.llm.tokenizing import Encoder
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
@@ -113,6 +114,25 @@ def test_odd_rows_round_trip_in_order_and_by_random_access(spark, rng, tmp_path,
         write_token_files(frame(spark, rows), folder, tokenizer_path)
 
 
+def test_a_task_that_dies_after_a_file_neither_loses_nor_repeats_a_token(
+    spark, rng, tmp_path, tokenizer_path, ids_of, monkeypatch
+):
+    write_file = token_files._write_file
+
+    def write_and_die_once(*arguments):
+        sizes = write_file(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped by the test")
+        return sizes
+
+    monkeypatch.setattr(token_files, "_write_file", write_and_die_once)
+    rows = [(doc_id, prose(rng, 60)) for doc_id in range(50)]
+    write_token_files(frame(spark, rows), str(tmp_path), tokenizer_path, file_tokens=1000)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.doc_id, *row.ids) for row in stored] == [(doc_id, *ids_of(text), 0) for doc_id, text in rows]
+    assert len(list(tmp_path.glob("data/*.tokens"))) > read_manifest(spark, str(tmp_path)).count()
+
+
 def test_empty_table(spark, tmp_path):
     assert queries.export_tokens(frame(spark, []), str(tmp_path)).count() == 0
 
