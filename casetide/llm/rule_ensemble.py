@@ -101,7 +101,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     """The ``label`` and the measures of the sample, in a fixed order."""
     draw = [F.xxhash64(F.lit(seed), "doc_id"), "label"]
     usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
-    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
+    present = usable.distinct().join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(*draw).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     counted = texts.select("doc_id", "label", text_counts("text").alias("counts")).distinct()
