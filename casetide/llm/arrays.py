@@ -1,10 +1,24 @@
 """Helpers for tasks that work on Arrow batches with NumPy."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from casetide.session import configured
+
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """In a ``with`` block, a batch that goes to Python ends with the row that brings it to `BATCH_BYTES`.
+
+    Spark's own batches of texts take tens of megabytes, and a task holds several copies outside the heap.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
 def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from casetide.llm.arrays import run_starts
+from casetide.llm.arrays import run_starts, small_batches
 from casetide.llm.rows import DOCUMENT_KEY_TYPE, document_key, packed, unpacked
 from casetide.llm.text import utf8
 from casetide.operators.components import connected_components
@@ -121,7 +121,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
     texts = docs.select(document_key(), utf8("text").alias("text"))
     schema = f"document {DOCUMENT_KEY_TYPE}, fingerprint bigint"
-    rows = materialize(texts.mapInArrow(fingerprint_texts, schema), "prints")
+    with small_batches(docs.sparkSession):
+        rows = materialize(texts.mapInArrow(fingerprint_texts, schema), "prints")
     place = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
     classes = rows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("n_rows"))
     classes = materialize(classes, "distinct-prints")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.llm import addressable_codes
-from casetide.llm.arrays import slices_by_size
+from casetide.llm.arrays import slices_by_size, small_batches
 from casetide.llm.text import utf8
 from casetide.llm.tokenizing import Encoder
 from casetide.operators.ordering import with_running_total
@@ -75,7 +75,7 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8(F.make_valid_utf8("text")).alias("text"))
     written = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write_part, _FILES_SCHEMA)
-    with scratch_scope(spark):
+    with scratch_scope(spark), small_batches(spark):
         files = with_running_total(materialize(written, "token-files"), ["part", "number"], F.col("n_tokens"), "end")
         start = (F.col("end") - F.col("n_tokens")).alias("start")
         files.select("file", start, "n_documents", "n_tokens").write.parquet(f"{address}/manifest", mode="append")
