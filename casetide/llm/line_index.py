@@ -26,10 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.llm.arrays import flat_bytes, run_starts, slices_by_size
+from casetide.llm.arrays import flat_bytes, run_starts, small_batches
 from casetide.llm.cuckoo import KEY_BYTES, CuckooFilter
 from casetide.llm.rows import DOCUMENT_KEY_TYPE, document_key, packed, unpacked
-from casetide.llm.text import utf8
+from casetide.llm.text import let, or_empty, utf8
 from casetide.operators.sharding import Lookup
 from casetide.session import shuffle_partitions, small_frame
 from casetide.storage.files import Folder
@@ -95,7 +95,7 @@ class LineIndex:
 
     def delete(self, docs: DataFrame, batch: str | None = None) -> None:
         """Undo the insertion of these rows. What the index does not hold is ignored."""
-        with scratch_scope(self._spark):
+        with scratch_scope(self._spark), small_batches(self._spark):
             asked = materialize(_summed(self._references(docs)).withColumnRenamed("change", "asked"), "deletions")
             held = _summed(self._read("references").join(asked, ["key", "doc_id"], "left_semi"))
             change = (-F.least("asked", "change")).alias("change")
@@ -126,27 +126,16 @@ class LineIndex:
         A null or empty text is one empty line and comes back empty. Rows that share an id are treated
         alike, each with its own text. A row without an id owns nothing. An empty table stays empty.
         """
-        lines = materialize(self._lines(docs), "lines")
+        with small_batches(self._spark):
+            lines = materialize(self._lines(docs), "lines")
         suspects = materialize(self._probe(lines.select("key").distinct()), "suspect-keys")
         owners = _repeated(self._read("counts").join(suspects, "key", "left_semi")).select("key", "owner")
         owned = Lookup(owners, "key").join_to(lines, "document")
         others = owned.where(~F.col("owner").eqNullSafe(F.col("document.doc_id")))
         dropped = Lookup(others.groupBy("document").agg(F.collect_set("line").alias("dropped")), "document")
-
-        def without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-            kept = []
-            for text, gone in zip(texts.to_pylist(), map(set, numbers.to_pylist()), strict=True):
-                lines = (line for number, line in enumerate(text.split(b"\n")) if number not in gone)
-                kept.append(b"\n".join(lines) if gone else text)
-            return pa.array(kept, pa.binary())
-
-        text, numbers = utf8("row.text"), F.coalesce("dropped", F.array())
-        results = {
-            "text": F.arrow_udf(without_lines, "binary")(text, numbers).cast("string"),
-            "n_lines": F.size(F.split(text.cast("string"), "\n")).cast("long"),
-            "n_dropped": F.size(numbers).cast("long"),
-        }
-        return unpacked(dropped.join_to(packed(docs), how="left"), results)
+        results = _without_lines(or_empty("row.text"), F.col("dropped"))
+        rows = dropped.join_to(packed(docs), how="left").withColumns(results)
+        return unpacked(rows, {name: rows[name] for name in results})
 
     @property
     def _last(self) -> _Update:
@@ -170,7 +159,7 @@ class LineIndex:
         if len(self._updates) >= self._max_updates:
             self.compact()
         update = self._next_update([] if batch is None else [batch], is_whole=not self._updates)
-        with scratch_scope(self._spark):
+        with scratch_scope(self._spark), small_batches(self._spark):
             counts = self._store(update, "counts", self._changed_counts(self._store(update, "references", changes)))
             (growth,) = counts.agg(F.count_if(F.col("n_docs") > 1) - F.count_if("was_repeated")).first()
             update = replace(update, n_repeated=update.n_repeated + growth)
@@ -238,6 +227,20 @@ class LineIndex:
         return self._spark.read.schema(schema).parquet(*paths) if paths else small_frame(self._spark, [], schema)
 
 
+def _without_lines(text: Column, numbers: Column) -> dict[str, Column]:
+    """The ``text`` less the lines with the given ``numbers``, null for none, and ``n_lines`` and ``n_dropped``."""
+
+    def others(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    return {
+        "text": F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), others)),
+        "n_lines": F.size(F.split(text, "\n")).cast("long"),
+        "n_dropped": F.size(F.coalesce(numbers, F.array())).cast("long"),
+    }
+
+
 def _shard(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("key"), F.lit(n_shards)).alias("shard")
 
@@ -263,7 +266,7 @@ def _latest(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 
 def _keyed_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices_by_size(batches, "text", 4 << 20):
+    for batch in batches:
         rows, numbers, keys = [], [], []
         for row, text in enumerate(batch["text"]):
             for number, line in enumerate(map(bytes.strip, text.as_py().lower().split(b"\n"))):
