@@ -10,25 +10,25 @@
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetide.llm.rows import unpacked
 from casetide.llm.suffix_buckets import BLOCK_SCHEMA, FINDING_SCHEMA, Shape, deal, sample_keys, search
 from casetide.llm.text import utf8
 from casetide.operators.ordering import with_rank
-from casetide.session import shuffle_partitions
+from casetide.session import configured, shuffle_partitions
 from casetide.storage.scratch import materialize
 
 SAMPLES_PER_BUCKET = 64
 # Bounds the splitters that are collected and sent to the tasks at one time; more buckets make more waves.
 BUCKETS_PER_WAVE = 250_000
 
+# Has Spark drop a write's shuffle files when it ends, and not at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CUT_TYPE = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 
@@ -59,7 +59,7 @@ def remove_repeated_passages(
     splitters = _splitters(texts, shape, bucket_records)
     n_buckets = splitters.count() + 1
     step = min(-(-n_buckets // waves), BUCKETS_PER_WAVE)
-    with _shuffle_files_freed(docs.sparkSession):
+    with configured(docs.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         found = [_search_wave(texts, shape, splitters, first, step) for first in range(0, n_buckets, step)]
 
     # As one number, a stretch is gathered and shuffled at a third of the cost of a struct.
@@ -122,14 +122,3 @@ def _cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
     runs = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     results = [cut_one(text.as_py(), found) for text, found in zip(texts, stretches, strict=True)]
     return pa.array(results, pa.struct({"kept": pa.binary(), "removed": runs}))
-
-
-@contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
