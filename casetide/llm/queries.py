@@ -1,4 +1,4 @@
-"""Each operator applied to the tables of a data folder with production settings, one row per document.
+"""Each operator applied to the tables of a data folder with production settings.
 
 The results are digests that are easy to compare between runs. The operators themselves return the
 texts, spans and files.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casetide.llm import mixing
 from casetide.llm.decontamination import contamination_report
+from casetide.llm.language import fit_language_model, with_language
 from casetide.llm.line_index import LineIndex
 from casetide.llm.main_text import main_text
 from casetide.llm.personal_data import SEED_FORMS, find_personal_data
@@ -19,6 +20,7 @@ from casetide.llm.quality_rules import assess_quality
 from casetide.llm.repeated_passages import remove_repeated_passages
 from casetide.llm.rows import document_key
 from casetide.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from casetide.llm.search import SearchIndex
 from casetide.llm.simhash import near_duplicate_groups
 from casetide.llm.text import utf8, word_count
 from casetide.llm.token_files import read_token_files, write_token_files
@@ -128,6 +130,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether it was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = with_language(docs, fit_language_model(docs.where(~_held_out())))
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by way of a new search index."""
+    index = SearchIndex.build(_texts(spark, data_dir), new_folder(spark, "search-index"))
+    return index.search(read_table(spark, data_dir, "benchmark"), count=10)
+
+
 def train_quality_classifier(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Learn ``labels.quality``, holding out the fifth of the documents that a checksum of the id selects."""
     return fit_rule_ensemble(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))
