@@ -24,6 +24,7 @@ from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor, DayOutput
 from casetide.streaming.outputs import FeatureLog, ModelCheck, SpikeWatch
 from casetide.streaming.releases import ReleaseWatcher
+from casetide.streaming.silence import SilenceWatch
 
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,13 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch.alerts.read()
 
 
+def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alarm whenever a location is not heard for over 96 hours, closed when it reports again."""
+    watch = SilenceWatch(spark, new_folder(spark, "silence-watch"))
+    watch.finish(_play_reports(spark, data_dir, watch))
+    return watch.alarms.read()
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model, fitted on the sheet and saved, applied to each closed day of the live feed."""
     fitted = fit_baseline(side(split_by_position(stored_training(spark, data_dir)), TRAIN))

@@ -1,9 +1,11 @@
 """Creating a Spark session and asking it for the few things the jobs depend on."""
 
+import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +40,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's Python code travel with the tasks that run it, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session was sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
