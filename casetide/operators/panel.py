@@ -41,6 +41,12 @@ def sum_wide_rows(rows: DataFrame, keys: Keys, partition_by: Keys | None = None)
     return days.where(F.col("confirmed").isNotNull()).select(*keys, date.alias("date"), "confirmed")
 
 
+def pack_series(rows: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
+    """One row per series, with all other columns as the array ``days`` in date order. The calendar bounds it."""
+    others = [name for name in rows.columns if name not in (*keys, "date")]
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", *others))).alias("days"))
+
+
 def accumulate(changes: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     """Turn one ``change`` per series and date into a panel without gaps.
 
