@@ -1,10 +1,13 @@
 """Trends of the wide sheet, and the hotspots among them."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.keys import LOCATION
 from casetide.models import shapes
-from casetide.operators import hotspots, trends
+from casetide.operators import change_points, hotspots, scan, trends
+from casetide.operators.sheet import date_columns
 from casetide.plans.inputs import sheet_features, sheet_scores, sheet_snapshot
 from casetide.sources.tables import read_sheet
 from casetide.storage.scratch import materialize, new_folder
@@ -21,6 +24,11 @@ def trend_sparkline(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.sparklines(sheet_features(spark, data_dir))
 
 
+def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each country's 7-day average kept one level, and the break-outs among them."""
+    return change_points.level_segments(sheet_features(spark, data_dir))
+
+
 def weekday_reporting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's counts are spread over the days of the week."""
     return trends.weekday_profile(sheet_features(spark, data_dir))
@@ -59,3 +67,12 @@ def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast-growing locations joined into outbreak areas by chains of at most 150 km."""
     hot = hotspots.hot_series(sheet_features(spark, data_dir, LOCATION), keys=LOCATION)
     return hotspots.outbreak_areas(hot, hotspots.location_positions(read_sheet(spark, data_dir)))
+
+
+def space_time_scan(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
+    """Areas with more cases in the last 7 or 14 days than their history explains, each tested against chance.
+
+    The days end with the sheet, or with ``today``.
+    """
+    sheet = read_sheet(spark, data_dir)
+    return scan.scan_cells(scan.cell_panel(sheet), today or max(date_columns(sheet).values(), default=dt.date.min))

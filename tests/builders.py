@@ -32,6 +32,13 @@ def panel_of(spark: SparkSession, series: Mapping[str, Iterable[int]]) -> DataFr
     return small_frame(spark, reversed(rows), "country string, date date, confirmed bigint")
 
 
+def sheet_of(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """A wide sheet from (province, country, lat, lon, counts from the first day on)."""
+    dates = [f"d_{date.month}_{date.day}_{date:%y} bigint" for date in map(day, range(len(rows[0][-1])))]
+    schema = ", ".join(["province string, country string, lat double, lon double", *dates])
+    return small_frame(spark, [(*place, *counts) for *place, counts in rows], schema)
+
+
 def reports_of(spark: SparkSession, reports: Iterable[tuple], first_id: int = 0) -> DataFrame:
     """Reports from (country, province, day offset, count, moment), with rising ids."""
     rows = [
