@@ -30,35 +30,39 @@ _REACH = 1.75 * 2**_CELL_BITS
 _NEIGHBOURS = [offset for offset in itertools.product(range(-2, 3), repeat=3) if offset > (0, 0, 0)]
 
 
-def with_cell(points: DataFrame, reach_km: float) -> DataFrame:
-    """Add the grid ``point`` and the ``cell`` of rows with ``lat`` and ``lon``."""
+def with_cell(points: DataFrame, reach_km: float, layer: Column | None = None) -> DataFrame:
+    """Add the grid ``point`` and the ``cell`` of rows with ``lat`` and ``lon``.
+
+    Each value of ``layer`` has a grid of its own, so points of different layers are never connected.
+    """
     if not 0.01 <= reach_km < math.inf:
         raise ValueError(f"The reach must be at least 0.01 km, not {reach_km}")
     steps_per_km = _REACH / chord_km(reach_km)
     axes = cartesian_km(F.col("lat"), F.col("lon"))
-    located = points.withColumn("point", _vector(F.floor(axis * steps_per_km) for axis in axes))
+    steps = (F.floor(axis * steps_per_km) for axis in axes)
+    located = points.withColumn("point", _place(F.lit(0) if layer is None else layer, steps))
     return located.withColumn("cell", _coarsen(F.col("point"), _CELL_BITS))
 
 
 def connected_cells(located: DataFrame) -> DataFrame:
     """One row per occupied ``cell`` of `with_cell`, with an ``area`` shared by all connected cells."""
-    linked = connected_components(_links(located.select("point").distinct())).toDF("cell", "area")
+    linked = connected_components(linked_cells(located)).toDF("cell", "area")
     cells = located.select("cell").distinct().join(linked, "cell", "left")
     return cells.withColumn("area", F.coalesce("area", "cell"))
 
 
-def _links(points: DataFrame) -> DataFrame:
-    """The pairs of cells ``a`` and ``b`` that have two points within reach.
+def linked_cells(located: DataFrame) -> DataFrame:
+    """The pairs of cells ``a`` and ``b`` of `with_cell` that have two points within reach.
 
     Two boxes are linked if some of their probes are within reach. They are apart if their bounds
     are out of reach or the probes were all their points. Only pairs that neither test decides are
     split into smaller boxes, and only while their cells have no link yet.
     """
-    bits = _CELL_BITS
+    points, bits = located.select("point").distinct(), _CELL_BITS
     boxes = _boxes(points, bits)
     offsets = ", ".join(f"named_struct('x', {x}, 'y', {y}, 'z', {z})" for x, y, z in _NEIGHBOURS)
     around = boxes.select(F.struct("*").alias("a"), F.explode(F.expr(f"array({offsets})")).alias("offset"))
-    neighbour = _vector(F.col("a.box")[axis] + F.col("offset")[axis] for axis in _AXES)
+    neighbour = _place(F.col("a.box.layer"), (F.col("a.box")[axis] + F.col("offset")[axis] for axis in _AXES))
     pairs = around.join(boxes.select(F.struct("*").alias("b")), neighbour == F.col("b.box"))
 
     links = None
@@ -112,8 +116,12 @@ def _vector(axes: Iterable[Column]) -> Column:
     return F.struct(*(axis.alias(name) for name, axis in zip(_AXES, axes, strict=True)))
 
 
-def _coarsen(vector: Column, bits: int) -> Column:
-    return _vector(F.shiftright(vector[axis], bits) for axis in _AXES)
+def _place(layer: Column, axes: Iterable[Column]) -> Column:
+    return F.struct(*(axis.alias(name) for name, axis in zip(_AXES, axes, strict=True)), layer.alias("layer"))
+
+
+def _coarsen(place: Column, bits: int) -> Column:
+    return _place(place["layer"], (F.shiftright(place[axis], bits) for axis in _AXES))
 
 
 def _in_reach(differences: Iterable[Column]) -> Column:

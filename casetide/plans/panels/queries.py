@@ -4,13 +4,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.jobs.aliases import merge_spellings
 from casetide.jobs.csv_export import publish_wide_csv
 from casetide.jobs.ingest import load_csv_folder
 from casetide.models.training import stage_profile
 from casetide.operators import notices, reports
+from casetide.operators.repair import with_repaired_totals
 from casetide.operators.wide_csv import render_reports
 from casetide.plans.inputs import newest_release_files, sheet_panel
-from casetide.sources.tables import read_notices, read_reports
+from casetide.sources.tables import read_notices, read_reports, read_sheet
 from casetide.storage.scratch import materialize, new_folder
 
 
@@ -19,6 +21,19 @@ def wide_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_panel(spark, data_dir)
 
 
+def monotone_panel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet's panel with the closest totals that never fall, and the daily counts that add up to them."""
+    return with_repaired_totals(sheet_panel(spark, data_dir))
+
+
+def country_alias_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each country name with the usual spelling of it, under which the merged panel is stored.
+
+    The tables ``aliases`` and ``panel`` go to the folder ``output``, if one is given.
+    """
+    return merge_spellings(read_sheet(spark, data_dir), output or new_folder(spark, "aliases"))
+
+
 def load_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest CSV release read from files into a stored panel, with bad lines set aside."""
     return load_csv_folder(spark, newest_release_files(spark, data_dir), new_folder(spark, "csv-load"))
