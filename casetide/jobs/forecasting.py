@@ -1,10 +1,14 @@
-"""The forecast job: a saved model per horizon and a table of the coming days."""
+"""The forecast jobs, which store tables of the coming days."""
 
 from pyspark.sql import DataFrame
 
+from casetide.keys import LOCATION
 from casetide.models.forecast import fit_forecasters, forecasts, labelled_targets, stored_origins
+from casetide.models.hierarchy import base_forecasts, reconcile
 from casetide.models.store import ModelStore
 from casetide.models.training import TRAIN, side
+from casetide.operators.sheet import sheet_to_panel
+from casetide.storage.scratch import scratch_scope
 from casetide.storage.table import Table
 
 
@@ -22,3 +26,11 @@ def publish_forecasts(features: DataFrame, output_folder: str) -> DataFrame:
     predicted = forecasts(origins, {int(horizon): model for horizon, model in store.load().items()})
     Table(spark, f"{output_folder}/forecast").replace(predicted.where("is_latest").drop("is_latest", "actual"))
     return predicted
+
+
+def publish_reconciled_forecasts(sheet: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with forecasts for locations, countries and the world that add up; returns it."""
+    table = Table(sheet.sparkSession, path)
+    with scratch_scope(sheet.sparkSession):
+        table.replace(reconcile(base_forecasts(sheet_to_panel(sheet, LOCATION), sheet_to_panel(sheet))))
+    return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions.numeric import clamp
 from casetide.functions.risk import DEFAULT_RULE, RiskRule, scaled_trend_terms
-from casetide.keys import in_date_order
+from casetide.keys import COUNTRY, Keys, in_date_order
 from casetide.models.linear import LinearModel, fit_linear
 from casetide.models.regressors import as_case_count
 from casetide.operators.features import with_daily_cases, with_trend_features, with_trends
@@ -19,20 +19,33 @@ _HISTORY_DAYS = 14
 _LEAST_HISTORY_DAYS = 8
 
 
-def fit_next_day(panel: DataFrame) -> LinearModel | None:
-    """Least squares of a day's new cases on what was known the evening before, over all countries.
+def fit_next_day(panel: DataFrame, keys: Keys = COUNTRY) -> LinearModel | None:
+    """Least squares of a day's new cases on what was known the evening before, over all series.
 
-    There is no intercept, so a country without cases stays without.
+    There is no intercept, so a series without cases stays without.
     """
-    series = in_date_order()
+    series = in_date_order(keys)
     averages = {f"previous_{name}": F.lag(name).over(series) for name in ("ma_7", "ma_14")}
-    rows = with_trend_features(panel).withColumns(averages).dropna(subset=list(averages))
+    rows = with_trend_features(panel, keys).withColumns(averages).dropna(subset=list(averages))
     return fit_linear(rows, ["lag_1", "lag_7", *averages], "daily_new_cases", intercept=False)
 
 
 def roll_forward(panel: DataFrame, model: LinearModel | None, days: int = FORECAST_DAYS) -> DataFrame:
     """The ``predicted`` count of every country with features for each of the next ``days``."""
-    ahead = _continued(panel, model, days).where(F.col("horizon") > 0)
+    return roll_counts_forward(recent_counts(panel), model, days)
+
+
+def recent_counts(panel: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
+    """The last ``daily_new_cases`` of each series, as many as a forecast starts from."""
+    daily = with_daily_cases(panel, keys).where(F.col("daily_new_cases").isNotNull())
+    return last_rows(daily, _HISTORY_DAYS, keys).select(*keys, "date", "daily_new_cases")
+
+
+def roll_counts_forward(
+    recent: DataFrame, model: LinearModel | None, days: int = FORECAST_DAYS, keys: Keys = COUNTRY
+) -> DataFrame:
+    """`roll_forward` from `recent_counts`, or from their sums over several series."""
+    ahead = _continued(recent, model, days, keys).where(F.col("horizon") > 0)
     return ahead.withColumnsRenamed({"date": "target_date", "daily_new_cases": "predicted"})
 
 
@@ -40,24 +53,23 @@ def future_risk(
     panel: DataFrame, model: LinearModel | None, days: int = FORECAST_DAYS, rule: RiskRule = DEFAULT_RULE
 ) -> DataFrame:
     """Score the forecast days on the scale of the observed ones, each as if it were the latest."""
-    trends = with_trends(_continued(panel, model, days)).where(F.col("horizon") > 0)
+    trends = with_trends(_continued(recent_counts(panel), model, days)).where(F.col("horizon") > 0)
     rows = trends.withColumn("extremes", extremes_of(with_trend_features(panel)))
     terms = {name: clamp(term, 0.0, 1.0) for name, term in scaled_trend_terms(F.col("extremes")).items()}
     scored = with_score(rows, {**terms, "recency": F.lit(1.0)}, rule)
     return scored.select("country", "horizon", F.col("date").alias("target_date"), "ma_7", "risk_score", "risk_label")
 
 
-def _continued(panel: DataFrame, model: LinearModel | None, days: int) -> DataFrame:
-    """Each country's last daily counts followed by its forecast; ``horizon`` is 0 on its last day.
+def _continued(recent: DataFrame, model: LinearModel | None, days: int, keys: Keys = COUNTRY) -> DataFrame:
+    """Each series' last daily counts followed by its forecast; ``horizon`` is 0 on its last day.
 
-    The steps are a fold over one short array per country, so all of them run in one stage.
+    The steps are a fold over one short array per series, so all of them run in one stage.
     """
-    recent = last_rows(with_daily_cases(panel).where(F.col("daily_new_cases").isNotNull()), _HISTORY_DAYS)
-    countries = recent.groupBy("country").agg(
+    series = recent.groupBy(*keys).agg(
         F.max("date").alias("last_date"),
         F.sort_array(F.collect_list(F.struct("date", "daily_new_cases")), asc=False)["daily_new_cases"].alias("counts"),
     )
-    countries = countries.where(F.size("counts") >= _LEAST_HISTORY_DAYS)
+    series = series.where(F.size("counts") >= _LEAST_HISTORY_DAYS)
 
     def add_day(counts: Column, _: Column) -> Column:
         inputs = {
@@ -69,12 +81,12 @@ def _continued(panel: DataFrame, model: LinearModel | None, days: int) -> DataFr
         return F.concat(F.array(as_case_count(model.estimate(inputs))), counts)
 
     if model is None:
-        rolled = countries.limit(0)
+        rolled = series.limit(0)
     else:
-        rolled = countries.withColumn("counts", F.aggregate(F.array_repeat(F.lit(0), days), "counts", add_day))
-    rows = rolled.select("country", "last_date", F.posexplode_outer("counts").alias("age", "daily_new_cases"))
+        rolled = series.withColumn("counts", F.aggregate(F.array_repeat(F.lit(0), days), "counts", add_day))
+    rows = rolled.select(*keys, "last_date", F.posexplode_outer("counts").alias("age", "daily_new_cases"))
     dated = rows.withColumn("horizon", days - F.col("age")).withColumn("date", F.date_add("last_date", "horizon"))
-    return dated.select("country", "horizon", "date", "daily_new_cases")
+    return dated.select(*keys, "horizon", "date", "daily_new_cases")
 
 
 def _mean_of_first(counts: Column, days: int) -> Column:

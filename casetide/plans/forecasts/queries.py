@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetide.jobs.forecasting import publish_forecasts
+from casetide.jobs.forecasting import publish_forecasts, publish_reconciled_forecasts
 from casetide.models import forecast, recursive
 from casetide.models.intervals import with_interval
 from casetide.models.per_country import ERROR_COLUMNS, fit_country_models
 from casetide.models.training import TRAIN, side, sides
 from casetide.plans.inputs import sheet_features, sheet_panel
+from casetide.sources.tables import read_sheet
 from casetide.storage.scratch import new_folder
 from casetide.storage.table import Table
 
@@ -59,6 +60,14 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return recursive.roll_forward(panel, recursive.fit_next_day(panel))
 
 
+def reconciled_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecasts 7 to 14 days ahead in which provinces add up to countries, and countries to the world.
+
+    They replace the table at ``output``, if one is given.
+    """
+    return publish_reconciled_forecasts(read_sheet(spark, data_dir), output or new_folder(spark, "reconciled"))
+
+
 def forecast_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores and labels for each country's next 14 days, from its forecast counts."""
     panel = sheet_panel(spark, data_dir)
