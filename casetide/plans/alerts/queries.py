@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.keys import LOCATION
-from casetide.operators import alert_analysis, alerts
+from casetide.operators import alert_analysis, alerts, seasonal
 from casetide.plans.inputs import sheet_features, sheet_panel, sheet_scores
 
 
@@ -38,6 +38,12 @@ def robust_spike_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.quiet_baselines(sheet_features(spark, data_dir))
 
 
+def seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases split into trend, weekly season and remainder, with the days above the seasonal norm."""
+    daily = sheet_features(spark, data_dir).select("country", "date", "daily_new_cases", "day_of_week")
+    return seasonal.with_seasonal_alerts(seasonal.with_decomposition(daily)).drop("day_of_week")
+
+
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its likely cause and a line that gives the evidence."""
     return alert_analysis.explanations(sheet_features(spark, data_dir))

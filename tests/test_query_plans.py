@@ -31,6 +31,7 @@ def static_plans(configure):
         "alert_episodes",
         "alert_lead_time",
         "robust_spike_baseline",
+        "seasonal_anomalies",
         "trend_sparkline",
         "weekday_reporting_profile",
         "panel_profile",
@@ -69,6 +70,14 @@ def test_the_present_state_scans_and_sorts_the_panel_once(spark, awkward_data, s
     assert not re.search("Join|Cartesian|Python|Arrow|Subquery", plan)
 
 
+@pytest.mark.parametrize(("query", "shuffles"), [("monotone_panel_repair", 2), ("trend_change_points", 3)])
+def test_series_go_to_python_once_as_arrays_and_their_days_are_never_shuffled(
+    spark, awkward_data, static_plans, query, shuffles
+):
+    plan = plan_of(QUERIES[query](spark, awkward_data))
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, shuffles)
+
+
 def test_top_lists_do_not_sort_the_whole_table(spark, awkward_data, static_plans):
     plan = plan_of(QUERIES["alert_feed"](spark, awkward_data))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
