@@ -32,6 +32,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such an entry, visible or not."""
+        return self._files.exists(self._resolve(name))
+
     def read_bytes(self, name: str) -> bytes:
         """The content of a file."""
         stream = self._files.open(self._resolve(name))

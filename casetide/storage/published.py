@@ -11,14 +11,21 @@ from casetide.storage.files import Folder
 # Writes ``part-*`` files to the new folder that it is given.
 Writer = Callable[[str], None]
 
+# Lies in a folder for as long as it may hold old and new files side by side.
+UNFINISHED_MARKER = "_UNFINISHED"
+
+
+class UnfinishedTableError(RuntimeError):
+    """A table is being replaced, or the job that replaced it stopped and has to be run again."""
+
 
 def publish_files(spark: SparkSession, path: str, suffix: str, write: Writer, write_blank: Writer) -> None:
     """Make the files of ``write`` the whole content of the folder, as ``part-00000<suffix>`` and so on.
 
     They are written beside the folder and then renamed onto those of the same number, so no file is
     ever half-written. Numbers that only an earlier, larger output used get the file of ``write_blank``,
-    which has no rows. Files of any other name are left alone. A run that stops among the renames leaves
-    old and new files side by side until it is repeated.
+    which has no rows. Files of any other name are left alone. During the renames the folder holds the
+    `UNFINISHED_MARKER`. A run that stops among them leaves it there until the run is repeated.
     """
     target = Folder(spark, path)
     parent, name = target.address.rsplit("/", 1)
@@ -32,11 +39,12 @@ def publish_files(spark: SparkSession, path: str, suffix: str, write: Writer, wr
         surplus = [file for file in target.names() if ours.fullmatch(file) and file not in numbered]
         if surplus:
             write_blank(f"{staging.path}/blank")
-            blank = staging.read_bytes(f"blank/{staging.names('blank')[0]}")
-            for file in surplus:
-                target.write_bytes(file, blank, replace=True)
+        target.write_text(UNFINISHED_MARKER, "", replace=True)
+        for file in surplus:
+            target.write_bytes(file, staging.read_bytes(f"blank/{staging.names('blank')[0]}"), replace=True)
         for new_name, file in numbered.items():
             staging.move(f"rows/{file}", target, new_name, replace=True)
+        target.remove(UNFINISHED_MARKER)
     finally:
         Folder(spark, parent).remove(staging_name)
 
@@ -53,7 +61,9 @@ class PublishedTable:
         return bool(Folder(self._spark, self.path).names())
 
     def read(self) -> DataFrame:
-        """Whatever lies under the path."""
+        """Whatever lies under the path. Raises `UnfinishedTableError` rather than mix two versions."""
+        if Folder(self._spark, self.path).exists(UNFINISHED_MARKER):
+            raise UnfinishedTableError(f"{self.path} is only partly replaced")
         return self._spark.read.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
@@ -63,4 +73,4 @@ class PublishedTable:
     def clear(self) -> None:
         """Leave the table without rows. One that was never written stays unwritten."""
         if self.exists():
-            self.replace(self.read().limit(0))
+            self.replace(self._spark.read.parquet(self.path).limit(0))

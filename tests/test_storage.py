@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetide.storage import table as table_module
 from casetide.storage.files import Folder
 from casetide.storage.keyed import KeyedTable
-from casetide.storage.published import PublishedTable
+from casetide.storage.published import PublishedTable, UnfinishedTableError
 from casetide.storage.scratch import materialize, scratch_scope, shared_folder
 from casetide.storage.table import Table
 
@@ -133,6 +133,19 @@ def test_a_published_path_holds_only_the_current_rows_and_spares_other_files(spa
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_a_table_that_stopped_between_two_renames_is_refused_until_a_rerun(spark, tmp_path, stop_before_publishing):
+    table = PublishedTable(spark, str(tmp_path / "numbers"))
+    table.replace(spark.range(0, 40, 1, 4))
+    stop_before_publishing("numbers", passes=3)
+    with pytest.raises(InterruptedError):
+        table.replace(spark.range(100, 140, 1, 4))
+    assert pq.read_table(tmp_path / "numbers")["id"].to_pylist() == [*range(100, 120), *range(20, 40)]
+    with pytest.raises(UnfinishedTableError):
+        table.read()
+    table.replace(spark.range(100, 140, 1, 4))
+    assert ids(table.read()) == list(range(100, 140))
+
+
 def test_a_document_is_replaced_only_on_request_and_never_takes_the_place_of_a_folder(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_text("notes/a.txt", "één")
