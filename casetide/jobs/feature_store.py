@@ -1,7 +1,7 @@
 """A stored feature table that follows the report feed without recomputing its history."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ from casetide.operators.reports import (
     with_change,
 )
 from casetide.operators.sharding import Lookup
+from casetide.storage.buckets import DEFAULT_BUCKETS, MOST_BUCKETS, country_bucket
 from casetide.storage.keyed import KeyedTable
 from casetide.storage.scratch import cached, scratch_scope
 from casetide.storage.table import Table
 
-# The partition of each location's newest report. It sorts after every month.
+# Stands for the month of each location's newest report. It sorts after every real one.
 _IN_FORCE = 999_999
 
 
@@ -37,16 +38,17 @@ class FeatureStore:
     reported. Reports are therefore filed under the month in which they were superseded by a later
     day's, and the newest ones apart: the partitions from any month on hold all that was in force.
     A report that is filed anew leaves a copy behind, which is harmless, as any repeated report is.
+
+    Both tables are partitioned by month and by ``buckets`` of countries. A batch reads only the buckets
+    that it reports for, each from its own earliest month, so one old revision does not read all history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.features = KeyedTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["country", "date"], month_of("date"))
-        self._reports = Table(
-            spark,
-            f"{folder}/reports",
-            f"{CURRENT_REPORT_SCHEMA}, next_date date",
-            F.coalesce(month_of("next_date"), F.lit(_IN_FORCE)),
-        )
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        self.bucket = country_bucket(spark, folder, buckets)
+        by_date = month_of("date") * MOST_BUCKETS + self.bucket
+        by_end = F.coalesce(month_of("next_date"), F.lit(_IN_FORCE)) * MOST_BUCKETS + self.bucket
+        self.features = KeyedTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["country", "date"], by_date)
+        self._reports = Table(spark, f"{folder}/reports", f"{CURRENT_REPORT_SCHEMA}, next_date date", by_end)
 
     def merge(self, reports: DataFrame, batch: str, on_change: Callable[[DataFrame], None] | None = None) -> None:
         """Apply a named batch of raw reports, unless a batch of that name was applied before.
@@ -60,7 +62,7 @@ class FeatureStore:
             redo = Lookup(self._days_to_redo(valid), "country")
             if not redo.n_rows:
                 return
-            earliest = redo.table.agg(F.min("redo_from")).first()[0]
+            earliest = dict(redo.table.groupBy(self.bucket).agg(F.min("redo_from")).collect())
             stored = self._reports_in_force(redo, earliest)
             current = current_reports(stored.drop("next_date").unionByName(valid))
             next_date = F.lead("report_date").over(in_date_order(LOCATION, "report_date"))
@@ -73,19 +75,20 @@ class FeatureStore:
 
     def _days_to_redo(self, valid: DataFrame) -> DataFrame:
         reported = Lookup(valid.groupBy("country").agg(F.min("report_date").alias("first_reported")), "country")
-        newest = reported.join_to(self._reports.read([str(_IN_FORCE)]), "province", "left_semi")
+        in_force = self._reports.partitions_of(reported.table.withColumn("next_date", F.lit(None).cast("date")))
+        newest = reported.join_to(self._reports.read(in_force), "province", "left_semi")
         both = reported.table.unionByName(newest.select("country", "report_date"), allowMissingColumns=True)
         redo_from = F.least(F.min("first_reported"), F.date_add(F.max("report_date"), 1))
         return both.groupBy("country").agg(redo_from.alias("redo_from"))
 
-    def _reports_in_force(self, redo: Lookup, earliest: dt.date) -> DataFrame:
+    def _reports_in_force(self, redo: Lookup, earliest: Mapping[int, dt.date]) -> DataFrame:
         """The stored reports that count on some day which the redone features look back to."""
-        months = _from_month_of(self._reports, earliest - dt.timedelta(days=LOOKBACK_ROWS))
-        reports = redo.join_to(self._reports.read(months), "province")
+        looked_back = {bucket: day - dt.timedelta(days=LOOKBACK_ROWS) for bucket, day in earliest.items()}
+        reports = redo.join_to(self._reports.read(_from_month_of(self._reports, looked_back)), "province")
         still_counts = F.isnull("next_date") | (F.col("next_date") > F.date_sub("redo_from", LOOKBACK_ROWS))
         return reports.where(still_counts).drop("redo_from")
 
-    def _redone_months(self, redo: Lookup, earliest: dt.date) -> DataFrame:
+    def _redone_months(self, redo: Lookup, earliest: Mapping[int, dt.date]) -> DataFrame:
         def redone(rows: DataFrame) -> DataFrame:
             return redo.join_to(rows).where(F.col("date") >= F.trunc("redo_from", "month")).drop("redo_from")
 
@@ -113,5 +116,8 @@ def _without_copies_in_force(reports: DataFrame) -> DataFrame:
     return dated.where(F.isnotnull("next_date") | (F.col("report_date") == F.col("newest"))).drop("newest")
 
 
-def _from_month_of(table: Table, day: dt.date) -> list[str]:
-    return [name for name in table.partitions() if int(name) >= day.year * 100 + day.month]
+def _from_month_of(table: Table, days: Mapping[int, dt.date]) -> list[str]:
+    """The partitions of the buckets in ``days``, each from the month of its own day on."""
+    first_months = {bucket: day.year * 100 + day.month for bucket, day in days.items()}
+    places = {name: divmod(int(name), MOST_BUCKETS) for name in table.partitions()}
+    return [name for name, (month, bucket) in places.items() if bucket in days and month >= first_months[bucket]]

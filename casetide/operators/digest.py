@@ -40,14 +40,21 @@ def country_digests(features: DataFrame, *further: Column) -> DataFrame:
     return materialize(digest(features, F.lit(0), *further), "digests")
 
 
-def snapshot_of_digests(digests: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
-    """The `latest_snapshot` that scoring all the features behind ``digests`` would give."""
-    period, extremes = F.col("period"), F.col("extremes")
-    countries = digests.groupBy("country").agg(
-        F.struct(*(latest_known(F.col("shown")[name], period).alias(name) for name in _SHOWN)).alias("shown"),
+def merged_digests(digests: DataFrame) -> DataFrame:
+    """One `digest` per country for all its periods, numbered 0."""
+    shown = (latest_known(F.col("shown")[name], F.col("period")).alias(name) for name in _SHOWN)
+    return digests.groupBy("country").agg(
+        F.lit(0).alias("period"),
+        merged_extremes(F.col("extremes")).alias("extremes"),
+        F.struct(*shown).alias("shown"),
         F.max("scorable").alias("scorable"),
     )
+
+
+def snapshot_of_digests(digests: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
+    """The `latest_snapshot` that scoring all the features behind one digest per country would give."""
+    extremes = F.col("extremes")
     overall = digests.agg(merged_extremes(extremes)).scalar()
-    days = countries.select("country", "shown", "scorable.*", overall.alias("extremes")).dropna(subset="date")
+    days = digests.select("country", "shown", "scorable.*", overall.alias("extremes")).dropna(subset="date")
     scored = with_score(days, scaled_terms(extremes), rule)
     return scored.select("country", "shown.*", "risk_score", "risk_label", F.col("date").alias("score_date"))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from casetide.functions.calendar import month_of
 from casetide.jobs.feature_store import FeatureStore
 from casetide.keys import COUNTRY, LOCATION
-from casetide.operators.digest import DIGEST_SCHEMA, digest, snapshot_of_digests
+from casetide.operators.digest import DIGEST_SCHEMA, digest, merged_digests, snapshot_of_digests
 from casetide.operators.reports import valid_reports
 from casetide.operators.sharding import Lookup
 from casetide.operators.snapshot import rank_by_risk
+from casetide.storage.buckets import DEFAULT_BUCKETS, country_bucket
 from casetide.storage.keyed import KeyedTable
 from casetide.storage.scratch import materialize
 from casetide.storage.table import Table
@@ -28,15 +29,16 @@ class LatestTotals(StreamJob):
 
     Spark's state holds one report per location, so it does not grow with time and a large country
     is spread over all partitions. A batch emits only the locations that it reports for, and only their
-    countries are summed and written again.
+    countries are summed and written again, from the ``buckets`` of stored locations that hold them.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
+        bucket = country_bucket(spark, folder, buckets)
         self.totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, COUNTRY)
-        self._locations = KeyedTable(spark, f"{folder}/locations", _LOCATION_SCHEMA, LOCATION)
+        self._locations = KeyedTable(spark, f"{folder}/locations", _LOCATION_SCHEMA, LOCATION, bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct("report_date", "published_at", "report_id", "confirmed"))
@@ -47,7 +49,8 @@ class LatestTotals(StreamJob):
         changed = materialize(rows, "changed-locations")
         self._locations.upsert(changed, batch)
         countries = Lookup(changed.select("country").distinct(), "country")
-        locations = self._locations.read(only=lambda stored: countries.join_to(stored, "province", "left_semi"))
+        buckets = self._locations.changes.partitions_of(countries.table)
+        locations = self._locations.read(buckets, lambda stored: countries.join_to(stored, "province", "left_semi"))
         totals = locations.groupBy("country").agg(
             F.sum("confirmed").alias("confirmed"),
             F.count("*").alias("locations"),
@@ -61,19 +64,26 @@ class RiskBoard(StreamJob):
     """Keeps ``board``: all countries ranked by their current risk.
 
     Any report can move the scale of all scores. So that rescoring does not read all history, each
-    country's month of features is kept as a `digest`, redone only when a batch changes it. The board
-    is swapped in one step.
+    country's month of features is kept as a `digest`, redone only when a batch changes it, and the
+    months are merged into one digest per country. A batch thus reads the stored months of its own
+    ``buckets`` of countries, and one row of every other country. The board is swapped in one step.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self.board = Table(spark, f"{folder}/board", _BOARD_SCHEMA)
-        self._digests = KeyedTable(spark, f"{folder}/digests", DIGEST_SCHEMA, ["country", "period"], F.col("period"))
-        self._store = FeatureStore(spark, folder)
+        self._store = FeatureStore(spark, folder, buckets)
+        self._months = KeyedTable(spark, f"{folder}/digests", DIGEST_SCHEMA, ["country", "period"], self._store.bucket)
+        self._countries = KeyedTable(spark, f"{folder}/countries", DIGEST_SCHEMA, COUNTRY)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         def rescore(changed_months: DataFrame) -> None:
-            self._digests.upsert(digest(changed_months, month_of("date")), batch)
-            self.board.replace(rank_by_risk(snapshot_of_digests(self._digests.read())), batch)
+            changed = materialize(digest(changed_months, month_of("date")), "changed-months")
+            self._months.upsert(changed, batch)
+            countries = changed.select("country").hint("merge")
+            buckets = self._months.changes.partitions_of(changed)
+            months = self._months.read(buckets, lambda stored: stored.join(countries, "country", "left_semi"))
+            self._countries.upsert(merged_digests(months), batch)
+            self.board.replace(rank_by_risk(snapshot_of_digests(self._countries.read())), batch)
 
         self._store.merge(rows, batch, on_change=rescore)
