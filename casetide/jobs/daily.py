@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetide.jobs.dashboard import Dashboard
 from casetide.jobs.ingest import load_csv_folder
+from casetide.jobs.selection import publish_winner
 from casetide.jobs.summary import SUMMARY_COUNTS, SUMMARY_FILE, read_summary, write_summary
 from casetide.models.regressors import (
     BOOSTED,
@@ -37,15 +38,18 @@ def run_daily(
     threshold: float = SPIKE_THRESHOLD,
     trees: TreeSettings = DEFAULT_TREES,
     date_format: str | None = None,
+    choose_model: bool = False,
 ) -> DataFrame:
     """Run the whole chain on the CSV files in ``input_folder`` and return its `run_report`.
 
     ``output_folder`` gets the tables ``panel``, ``quarantine``, ``scored``, ``alerts``,
     ``training``, ``metrics`` and ``importance``, the ``models``, the ``dashboard`` of ``country``
-    and, last of all, ``summary.json``.
+    and, last of all, ``summary.json``. The dashboard's predictions are the boosted model's, or with
+    ``choose_model`` those of the best one, which `publish_winner` then saves too.
 
-    Every output is published in one step and records the input files and settings it was made
-    from. A restarted run skips what is already up to date, the trained models above all.
+    The tables and models are each published in one step and record the input files and settings they
+    were made from. A restarted run skips those that are up to date. The dashboard's tables are replaced
+    file by file, and are marked as unfinished meanwhile.
     """
 
     def stored(name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -73,6 +77,8 @@ def run_daily(
     stored("importance", fitted, lambda: feature_ranking(spark, models.get(BOOSTED)))
 
     Dashboard(spark, f"{output_folder}/dashboard").publish(scored, country, models.get(BOOSTED), test)
+    if choose_model:
+        publish_winner(models, test, output_folder)
     write_summary(risk_summary(latest_snapshot(scored), alerts.count()), f"{output_folder}/{SUMMARY_FILE}")
     return run_report(spark, output_folder)
 

@@ -16,6 +16,7 @@ from casetide.operators.ordering import top_ranked
 Regressor = LinearModel | PipelineModel
 
 LINEAR, FOREST, BOOSTED = "Linear Regression", "Random Forest", "Gradient Boosting"
+MODEL_NAMES = (LINEAR, FOREST, BOOSTED)
 RULES_OF_THUMB = ("lag_1", "lag_7", "ma_7")
 
 
