@@ -11,18 +11,19 @@ from casetide.jobs.daily import run_daily
 from casetide.models.regressors import LINEAR
 from casetide.models.store import ModelStore
 from casetide.operators.alerts import SPIKE_THRESHOLD, first_alerts
+from casetide.operators.silences import SILENCE_WAIT
 from casetide.plans.catalog import all_queries
 from casetide.session import create_session
 from casetide.sources.csv_files import stream_release_text
 from casetide.sources.feeds import stream_notices, stream_reports
 from casetide.sources.tables import read_csv_archive
-from casetide.storage.scratch import materialize, scratch_scope
 from casetide.storage.table import Table
 from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor
 from casetide.streaming.outputs import FeatureLog, ModelCheck, SpikeWatch
 from casetide.streaming.releases import ReleaseWatcher
+from casetide.streaming.silence import SilenceWatch
 
 # Each streaming job that takes no settings, with the reader of its inbox.
 STREAMS = {
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("output", help="folder for the tables, the models and the summary")
     daily.add_argument("--country", required=True, help="country of the dashboard, spelled as in the files")
     daily.add_argument("--date-format", help="Spark pattern of the date columns, if they are not like 3/31/24")
+    daily.add_argument("--choose-model", action="store_true", help="chart the best model instead of the boosted one")
     daily.set_defaults(run=_daily)
 
     monitor = commands.add_parser("monitor", help="log features and raise alerts as the days of the feed close")
@@ -58,6 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--finish", action="store_true", help="the feed has ended: catch up and close all days")
     monitor.set_defaults(run=_monitor)
 
+    silence = commands.add_parser("silence", help="raise an alarm while a location's feed is silent")
+    silence.add_argument("--wait", type=_hours, default=SILENCE_WAIT, help="hours until an alarm (default: 96)")
+    silence.add_argument("--slack", type=_hours, default="0", help="hours by which reports may arrive out of order")
+    silence.add_argument("--finish", action="store_true", help="the feed has ended: catch up and hold nothing back")
+    silence.set_defaults(run=_silence)
+
     stream = commands.add_parser("stream", help="run another streaming job")
     stream.add_argument("job", choices=STREAMS)
     stream.set_defaults(run=_stream)
@@ -66,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--threshold", type=float, default=SPIKE_THRESHOLD, help="z-score of an alert (default: %(default)s)"
         )
-    for command in (monitor, stream):
+    for command in (monitor, silence, stream):
         command.add_argument("inbox", help="folder in which the input files arrive")
         command.add_argument("output", help="folder for the job's tables and its checkpoint")
         command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
@@ -92,11 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _hours(text: str) -> dt.timedelta:
+    return dt.timedelta(hours=float(text))
+
+
 def _daily(arguments: argparse.Namespace) -> None:
     spark, folder = create_session(), arguments.output
-    report = run_daily(
-        spark, arguments.input, folder, arguments.country, arguments.threshold, date_format=arguments.date_format
-    )
+    options = {"date_format": arguments.date_format, "choose_model": arguments.choose_model}
+    report = run_daily(spark, arguments.input, folder, arguments.country, arguments.threshold, **options)
     first_alerts(Table(spark, f"{folder}/alerts").read()).show()
     Table(spark, f"{folder}/metrics").read().select("model", *metric_texts()).show()
     Table(spark, f"{folder}/importance").read().orderBy("rank").show()
@@ -118,6 +129,16 @@ def _monitor(arguments: argparse.Namespace) -> None:
         monitor.start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
 
 
+def _silence(arguments: argparse.Namespace) -> None:
+    spark = create_session()
+    watch = SilenceWatch(spark, arguments.output, arguments.wait, arguments.slack)
+    if arguments.finish:
+        watch.finish(arguments.inbox)
+    else:
+        watch.start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
+    watch.open_alarms().orderBy("alarm_at", ascending=False).show(truncate=60)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     spark = create_session()
     job, read = STREAMS[arguments.job]
@@ -126,11 +147,10 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _evaluate(arguments: argparse.Namespace) -> None:
     spark, folder = create_session(), arguments.output
-    with scratch_scope(spark):
-        rows = materialize(monitoring.release_training_rows(read_csv_archive(spark, arguments.data)), "training")
-        if arguments.fit:
-            monitoring.fit_on_release(rows, arguments.release, folder)
-        monitoring.evaluate_releases(rows, [arguments.release], folder)
+    archive = read_csv_archive(spark, arguments.data)
+    if arguments.fit:
+        monitoring.fit_on_release(archive, arguments.release, folder)
+    monitoring.evaluate_release(archive, arguments.release, folder)
     monitoring.read_metrics(spark, folder).orderBy("release_date", "model").show()
 
 

@@ -1,16 +1,15 @@
 """Fitting the regressors once, and following their errors on the rows that later releases add.
 
 The folder holds the ``models``, a note of what they were ``fitted_on``, and for each release the plain
-tables ``metrics``, ``predictions``, ``importance`` and ``chart`` under ``releases/<date>``.
+tables ``metrics``, ``predictions``, ``importance`` and ``chart`` under ``releases/<date>``. The table
+``first_seen`` has the countries and dates that each release added, so no release is parsed to judge another.
 """
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.keys import RELEASE_COUNTRY
 from casetide.models.regressors import (
     BOOSTED,
     compare_models,
@@ -23,7 +22,7 @@ from casetide.models.store import ModelStore
 from casetide.models.training import sides, split_by_position, training_table
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, feature_ranking
 from casetide.operators.features import with_trend_features
-from casetide.operators.releases import release_panels
+from casetide.operators.releases import release_dates, release_panel
 from casetide.session import small_frame
 from casetide.storage.files import Folder
 from casetide.storage.published import PublishedTable
@@ -34,43 +33,46 @@ _METRICS_SCHEMA = (
     "release_date date, model string, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, "
     "baseline_mae double, top_feature string"
 )
+_FIRST_SEEN_SCHEMA = "country string, date date, release_date date"
 
 
-def release_training_rows(archive: DataFrame) -> DataFrame:
-    """The training table of every release in the archive, each from its own panel, by ``release_date``."""
-    return training_table(with_trend_features(release_panels(archive), RELEASE_COUNTRY), RELEASE_COUNTRY)
-
-
-def fit_on_release(rows: DataFrame, release: dt.date, folder: str, trees: TreeSettings = DEFAULT_TREES) -> None:
-    """Fit the three models on the training side of one release of `release_training_rows`, and save them."""
-    spark = rows.sparkSession
+def fit_on_release(archive: DataFrame, release: dt.date, folder: str, trees: TreeSettings = DEFAULT_TREES) -> None:
+    """Fit the three models on the training side of one release in the archive of CSV lines, and save them."""
+    spark = archive.sparkSession
     with scratch_scope(spark):
-        train, _ = sides(split_by_position(rows.where(F.col("release_date") == release)))
+        train, _ = sides(split_by_position(_training_rows(archive, release)))
         ModelStore(spark, f"{folder}/models").save(fit_regressors(train, trees))
         Table(spark, f"{folder}/fitted_on").replace(training_summary(train).withColumn("release_date", F.lit(release)))
 
 
-def evaluate_releases(rows: DataFrame, releases: Iterable[dt.date], folder: str) -> None:
-    """Replace the tables of the given releases from the saved models; nothing is fitted.
+def evaluate_release(archive: DataFrame, release: dt.date, folder: str) -> None:
+    """Replace the tables of one release from the saved models; nothing is fitted.
 
     The release of the fit is judged on its held-out side, and any other on the countries and dates
-    that no earlier one has in ``rows``.
+    that no earlier one has. An earlier release is parsed only if this folder has never seen it.
     """
-    spark = rows.sparkSession
+    spark = archive.sparkSession
     models, fitted_on = ModelStore(spark, f"{folder}/models").load(), Table(spark, f"{folder}/fitted_on").read()
+    first_seen = Table(spark, f"{folder}/first_seen", _FIRST_SEEN_SCHEMA, F.col("release_date"))
+    for earlier in release_dates(archive.where(F.col("release_date") < release)):
+        if not first_seen.has_applied(str(earlier)):
+            with scratch_scope(spark):
+                _note_added(first_seen, _training_rows(archive, earlier), earlier)
+
+    names = ("metrics", "predictions", "importance", "chart")
+    tables = {name: PublishedTable(spark, f"{folder}/releases/{release}/{name}") for name in names}
+    with scratch_scope(spark):
+        own = _training_rows(archive, release)
+        added = _note_added(first_seen, own, release)
+        test = sides(split_by_position(own))[1] if release == fitted_on.first().release_date else added
+        tables["predictions"].replace(predict_all(models, test))
+        tables["chart"].replace(first_predictions(models.get(BOOSTED), test))
     importance = feature_ranking(spark, models.get(BOOSTED))
+    tables["importance"].replace(importance)
     top_feature = F.when(F.col("model") == BOOSTED, importance.where(F.col("rank") == 1).select("feature").scalar())
-    for release in releases:
-        names = ("metrics", "predictions", "importance", "chart")
-        tables = {name: PublishedTable(spark, f"{folder}/releases/{release}/{name}") for name in names}
-        with scratch_scope(spark):
-            test = materialize(_test_rows(rows, release, fitted_on.first().release_date), "test-rows")
-            tables["predictions"].replace(predict_all(models, test))
-            tables["chart"].replace(first_predictions(models.get(BOOSTED), test))
-        tables["importance"].replace(importance)
-        errors = compare_models(tables["predictions"].read(), fitted_on.drop("release_date"))
-        stamp = F.lit(release).alias("release_date")
-        tables["metrics"].replace(errors.select(stamp, "*", top_feature.alias("top_feature")))
+    errors = compare_models(tables["predictions"].read(), fitted_on.drop("release_date"))
+    stamp = F.lit(release).alias("release_date")
+    tables["metrics"].replace(errors.select(stamp, "*", top_feature.alias("top_feature")))
 
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +82,15 @@ def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_METRICS_SCHEMA).parquet(f"{folder}/releases/*/metrics")
 
 
-def _test_rows(rows: DataFrame, release: dt.date, release_of_fit: dt.date) -> DataFrame:
-    own = rows.where(F.col("release_date") == release)
-    if release == release_of_fit:
-        return sides(split_by_position(own))[1]
-    return own.join(rows.where(F.col("release_date") < release), ["country", "date"], "left_anti")
+def _training_rows(archive: DataFrame, release: dt.date) -> DataFrame:
+    return materialize(training_table(with_trend_features(release_panel(archive, release))), "training")
+
+
+def _note_added(first_seen: Table, rows: DataFrame, release: dt.date) -> DataFrame:
+    """Record and return the release's ``rows`` whose country and date no earlier release has."""
+    name = str(release)
+    earlier = first_seen.read([other for other in first_seen.partitions() if other < name])
+    added = materialize(rows.join(earlier.hint("merge"), ["country", "date"], "left_anti"), "added-rows")
+    keys = added.select("country", "date", F.lit(release).alias("release_date"))
+    first_seen.replace(keys, None if first_seen.has_applied(name) else name, partitions=[name])
+    return added

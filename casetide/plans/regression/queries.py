@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.jobs import monitoring
-from casetide.models import regressors, training
+from casetide.jobs.selection import publish_winner
+from casetide.models import permutation, regressors, training
 from casetide.models.linear import coefficient_table
 from casetide.models.moments import correlations, standardize
-from casetide.models.regressors import BOOSTED
+from casetide.models.regressors import BOOSTED, Regressor
 from casetide.models.store import ModelStore
 from casetide.models.training import FEATURES, TRAIN, side, sides, split_by_date, split_by_position, with_cutoff_date
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, error_curve, feature_ranking, fit_boosted
 from casetide.operators.releases import release_dates
 from casetide.plans.inputs import sheet_features, stored_training
 from casetide.sources.tables import read_csv_archive
-from casetide.storage.scratch import materialize, new_folder
+from casetide.storage.scratch import new_folder
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,7 @@ def train_regressors(
     They are saved in the folder ``models``, if one is given.
     """
     train, test = sides(split_by_position(stored_training(spark, data_dir)))
-    store = ModelStore(spark, models or new_folder(spark, "models"))
-    store.save(regressors.fit_regressors(train, trees))
-    return regressors.predict_all(store.load(), test)
+    return regressors.predict_all(_fit_and_save(train, trees, models), test)
 
 
 def model_comparison(
@@ -88,6 +87,35 @@ def model_comparison_by_date(spark: SparkSession, data_dir: str, trees: TreeSett
     return _compare(_stored_date_split(spark, data_dir), trees)
 
 
+def model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    trees: TreeSettings = DEFAULT_TREES,
+    models: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The differences in held-out error between the models, with 95% bounds, and the winner.
+
+    The winner and its chart data are published in the folder ``output``, if one is given. With saved
+    ``models``, nothing is fitted.
+    """
+    train, test = sides(split_by_position(stored_training(spark, data_dir)))
+    contenders = regressors.fit_regressors(train, trees) if models is None else ModelStore(spark, models).load()
+    return publish_winner(contenders, test, output or new_folder(spark, "selection"))
+
+
+def permutation_importance(
+    spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, models: str | None = None
+) -> DataFrame:
+    """The held-out error that each saved model gains when one feature is shuffled.
+
+    The models are fitted and saved first, unless the folder of saved ``models`` is given.
+    """
+    train, test = sides(split_by_position(stored_training(spark, data_dir)))
+    saved = _fit_and_save(train, trees) if models is None else ModelStore(spark, models).load()
+    return permutation.permutation_importance(saved, test)
+
+
 def feature_importance(
     spark: SparkSession, data_dir: str, trees: TreeSettings = DEFAULT_TREES, models: str | None = None
 ) -> DataFrame:
@@ -119,13 +147,20 @@ def saved_model_monitoring(
     """The errors on every CSV release of three models that were fitted once, on the oldest, and saved."""
     archive, folder = read_csv_archive(spark, data_dir), folder or new_folder(spark, "monitoring")
     releases = release_dates(archive)
-    rows = materialize(monitoring.release_training_rows(archive), "training")
     if releases:
-        monitoring.fit_on_release(rows, releases[0], folder, trees)
-        monitoring.evaluate_releases(rows, releases, folder)
+        monitoring.fit_on_release(archive, releases[0], folder, trees)
+    for release in releases:
+        monitoring.evaluate_release(archive, release, folder)
     return monitoring.read_metrics(spark, folder)
 
 
+def _fit_and_save(train: DataFrame, trees: TreeSettings, folder: str | None = None) -> dict[str, Regressor]:
+    """The three models as they are read back from ``folder``, or from a new one."""
+    store = ModelStore(train.sparkSession, folder or new_folder(train.sparkSession, "models"))
+    store.save(regressors.fit_regressors(train, trees))
+    return store.load()
+
+
 def _stored_date_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_date(with_cutoff_date(stored_training(spark, data_dir)))
 

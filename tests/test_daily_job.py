@@ -50,10 +50,12 @@ def test_a_stopped_run_resumes_without_training_again(spark, small_data, tmp_pat
 def test_a_run_without_training_rows_writes_the_rest_and_follows_new_files(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     command = ["daily", str(tmp_path / "in"), str(tmp_path / "out"), "--country", "A", "--date-format", "yyyy-MM-dd"]
+    command.append("--choose-model")
     for count in (2, 70):
         (tmp_path / "in" / "cases.csv").write_text(f"Country/Region,1969-12-31,1970-01-01\nA,1,{count}\n")
         cli.main(command)
     assert "panel_rows" in capsys.readouterr().out
+    assert Table(spark, str(tmp_path / "out" / "selection")).read().isEmpty()
     assert tuples(daily.run_report(spark, str(tmp_path / "out"))) == [(2, *[0] * 8, *[None] * 4)]
     assert tuples(Table(spark, str(tmp_path / "out" / "panel")).read(), "confirmed") == [(1,), (70,)]
     summary = json.loads((tmp_path / "out" / "summary.json").read_text())

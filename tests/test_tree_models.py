@@ -144,10 +144,22 @@ def test_saved_models_are_judged_on_the_rows_that_each_release_adds(spark, tmp_p
     assert [row[-1] for row in metrics] == [latest["importance"].where("rank = 1").first().feature, None, None] * 2
 
     monkeypatch.delattr(Estimator, "fit")
+    parsed, parse = [], monitoring.release_panel
+    monkeypatch.setattr(monitoring, "release_panel", lambda lines, on: parsed.append(on) or parse(lines, on))
     cli.main(["evaluate", str(tmp_path), folder, str(day(107))])
+    assert parsed == [day(107)]
     assert tuples(monitoring.read_metrics(spark, folder)) == [pytest.approx(row) for row in metrics]
 
 
+def test_a_release_that_was_never_evaluated_still_counts_as_earlier(spark, tmp_path):
+    counts = totals(np.random.default_rng(3).integers(20, 90, 70).tolist())
+    first, skipped, last = (archive_of(spark, csv_of({"A": counts[:n]}), release=day(n)) for n in (50, 60, 64))
+    archive = first.union(skipped).union(last)
+    monitoring.fit_on_release(archive, day(50), str(tmp_path), dataclasses.replace(FEW_TREES, boosted_trees=1))
+    monitoring.evaluate_release(archive, day(64), str(tmp_path))
+    assert tuples(monitoring.read_metrics(spark, str(tmp_path)), "release_date", "test_rows") == [(day(64), 4)] * 3
+
+
 def test_trend_shapes_sit_nearest_to_their_own_cluster_mean(spark, medium_data, tmp_path):
     heights = expected_frame(medium_data, "trend_sparkline")
     shapes = heights.pivot(index="country", columns="position", values="height_pct").dropna()
