@@ -63,18 +63,29 @@ class Lookup:
         Of a table that is too large to broadcast, a Bloom filter may still fit the same bound. Then only
         the rows that pass it are shuffled, and a join that also keeps the others reads ``rows`` again.
         """
-        key = self._key
-        hash_alike = rows.schema[key].dataType.simpleString() == self.table.schema[key].dataType.simpleString()
-        if self._is_small or not hash_alike or self.n_rows > self._n_filter_words * _KEYS_PER_FILTER_WORD:
+        if self._is_small or not self._can_filter(rows):
             return self.join_to(rows, spread_by, how)
-        word, bits = _filter_place(self.table[key], self._n_filter_words)
-        bloom = F.broadcast(self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
-        word, bits = _filter_place(rows[key], self._n_filter_words)
-        passes = (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits)
-        joined = self.join_to(rows.join(bloom, passes, "left_semi"), spread_by, how)
+        joined = self.join_to(self._filtered(rows, "left_semi"), spread_by, how)
         if how in ("inner", "left_semi"):
             return joined
-        return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+        return joined.unionByName(self._filtered(rows, "left_anti"), allowMissingColumns=True)
+
+    def count_in(self, rows: DataFrame) -> DataFrame:
+        """Each of the table's keys that occurs in ``rows``, with its ``count`` there. Only partial counts are shuffled."""
+        if self._is_small:
+            return self.join_to(rows, how="left_semi").groupBy(self._key).count()
+        likely = self._filtered(rows, "left_semi") if self._can_filter(rows) else rows
+        return self.join_to(likely.groupBy(self._key).count(), how="left_semi")
+
+    def _can_filter(self, rows: DataFrame) -> bool:
+        own, other = (side.schema[self._key].dataType.simpleString() for side in (self.table, rows))
+        return own == other and self.n_rows <= self._n_filter_words * _KEYS_PER_FILTER_WORD
+
+    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bits = _filter_place(self.table[self._key], self._n_filter_words)
+        bloom = F.broadcast(self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+        word, bits = _filter_place(rows[self._key], self._n_filter_words)
+        return rows.join(bloom, (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits), how)
 
 
 def _filter_place(key: Column, n_words: int) -> tuple[Column, Column]:

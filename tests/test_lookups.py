@@ -50,3 +50,11 @@ def test_settings_are_restored_after_an_error(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise InterruptedError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get(BROADCAST_SETTING, None)) == ("8", None)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "1000", "-1"])
+def test_only_the_lookup_keys_are_counted(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: broadcast_bytes})
+    rows = spark.range(3000).selectExpr("if(id < 1000, 0, id % 1000) AS id")
+    counts = Lookup(spark.range(0, 2000, 10), "id").count_in(rows)
+    assert dict(counts.collect()) == {0: 1002} | dict.fromkeys(range(10, 1000, 10), 2)
