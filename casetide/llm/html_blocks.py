@@ -29,19 +29,33 @@ _ENDED_BY = {
     "a": (("a",), ()),
 }
 
-# Tags, and words in a class, id or role, by which a page declares its furniture.
+# Tags and roles by which a page declares its furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog aside banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply search share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-# Words by which it declares its content.
+# Words that mean furniture in any class name.
+_PLAIN_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement breadcrumb breadcrumbs comment comments disqus footer masthead "
+    "modal nav navbar newsletter pager pagination popup promo signup sponsored subscribe toolbar topbar".split()
+)
+# Those, and words that may as well name a subject, as in "side-effects" or "market-share".
+_FURNITURE_WORDS = _PLAIN_WORDS | frozenset(
+    "advertising alert aside banner consent cookie cookies copyright dialog disclaimer foot gdpr header login menu "
+    "navigation notice recommended related replies reply search share sharing side sidebar social sponsor widget".split()
+)
+# Words that only say where on a page something is, or what shape it has.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons col column container entry global icons inner item "
+    "items js left links list main mobile outer page panel post posts primary reader right secondary section site "
+    "slot stories thread tools top unit user wrap wrapper".split()
+)
+# Words by which a page declares its content.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class that begins with one of these describes a state or a topic, as in "has-sidebar" or "tag-ads".
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# A name with one of these describes a state or a topic, as in "has-sidebar", "comments-open" or "tag-ads".
+_QUALIFIERS = frozenset("category closed disabled enabled free has no open tag with without".split())
+# Parts of running text, whose names say what they are within it, as in a table's "header" row.
+_TEXT_PARTS = HEADINGS | frozenset("blockquote caption dd dt figcaption pre summary tbody td tfoot th thead tr".split())
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
@@ -50,18 +64,23 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element, what its tag and names declare it to be, and what lies within it; links are not counted."""
+    """An element, what its tag and names declare it to be, and what lies within it.
+
+    One that only ``sounds_like_furniture`` has a name that can be read either way. ``n_chars`` leaves out links.
+    """
 
     tag: str
     classes: str
     parent: "Element | None"
     is_furniture: bool = False
+    sounds_like_furniture: bool = False
     is_content: bool = False
     is_unread: bool = False
     is_link: bool = False
     n_chars: int = 0
+    n_link_chars: int = 0
+    n_links: int = 0
     has_blocks: bool = False
-    has_headline: bool = False
     has_main: bool = False
 
 
@@ -94,6 +113,7 @@ class _BlockReader(HTMLParser):
         self._block = root
         self._pieces: list[str] = []
         self._n_link_chars = 0
+        self._is_all_furniture = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].is_unread:
@@ -114,8 +134,10 @@ class _BlockReader(HTMLParser):
             self.elements.append(element)
             self._block.has_blocks = True
             self._block = element
-        elif element.is_furniture and self._depth(("p", "pre", "code", *HEADINGS)) == 0:
-            element.is_unread = True
+        else:
+            is_code = self._depth(("pre", "code")) > 0
+            element.is_furniture = self._in_inline_furniture() or (element.is_furniture and not is_code)
+            self._block.n_links += tag == "a"
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
 
@@ -128,6 +150,7 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].is_unread:
             self._pieces.append(data)
             self._n_link_chars += len(data.strip()) * self._open[-1].is_link
+            self._is_all_furniture &= self._in_inline_furniture() or data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![`` as the start of a comment, where the base class may raise."""
@@ -138,9 +161,12 @@ class _BlockReader(HTMLParser):
         self._end_block()
         self._end_from(1)
 
+    def _in_inline_furniture(self) -> bool:
+        return self._open[-1] is not self._block and self._open[-1].is_furniture
+
     def _depth(self, tags) -> int:
         """How deep the innermost open element with one of the tags lies; 0 if there is none."""
-        return max((depths[-1] for tag, depths in self._depths.items() if tag in tags), default=0)
+        return max((self._depths[tag][-1] for tag in tags if tag in self._depths), default=0)
 
     def _end_nearest(self, tags, shields) -> None:
         """End the innermost open element with one of the ``tags``, unless one of ``shields`` is open within it."""
@@ -159,33 +185,44 @@ class _BlockReader(HTMLParser):
                 self._end_block()
                 self._block = parent = element.parent
                 parent.n_chars += element.n_chars
-                parent.has_headline |= element.has_headline
+                parent.n_link_chars += element.n_link_chars
+                parent.n_links += element.n_links
                 parent.has_main |= element.has_main
 
     def _end_block(self) -> None:
+        """No word is cut out of a block, but one that is nothing but inline furniture gets an element that says so."""
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(Block(self._block, text, min(self._n_link_chars, len(text))))
-            self._block.n_chars += max(len(text) - self._n_link_chars, 0)
-        self._pieces, self._n_link_chars = [], 0
+            element, n_link_chars = self._block, min(self._n_link_chars, len(text))
+            element.n_chars += len(text) - n_link_chars
+            element.n_link_chars += n_link_chars
+            if self._is_all_furniture and element.tag not in _TEXT_PARTS:
+                self.elements.append(element := Element("span", "", element, is_furniture=True))
+            self.blocks.append(Block(element, text, n_link_chars))
+        self._pieces, self._n_link_chars, self._is_all_furniture = [], 0, True
 
 
 def _declared(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     """A new element with what its tag and attributes say about it."""
-    named = set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
-        if not _QUALIFIERS.intersection(parts[:-1]) and not _GENERATED_NAME.search(name):
-            named.update(parts)
-    is_main = tag == "main" or attributes.get("role") == "main"
+    named, is_named_furniture = set(), False
+    for key in ("class", "id", "role", "itemprop"):
+        for name in attributes.get(key, "").split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            if words.isdisjoint(_QUALIFIERS) and not _GENERATED_NAME.search(name):
+                named |= words
+                # An id is often made from a title, so it has to say furniture with every word.
+                is_plain = key == "class" and not words.isdisjoint(_PLAIN_WORDS)
+                is_named_furniture |= is_plain or set() < words - _LAYOUT_WORDS <= _FURNITURE_WORDS
+    role = attributes.get("role")
+    is_landmark = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return Element(
         tag,
         attributes.get("class", ""),
         parent,
-        is_furniture=tag in _FURNITURE_TAGS or not named.isdisjoint(_FURNITURE_WORDS),
+        is_furniture=is_landmark or (is_named_furniture and tag not in _TEXT_PARTS),
+        sounds_like_furniture=not named.isdisjoint(_FURNITURE_WORDS),
         is_content=tag in _CONTENT_WORDS or not named.isdisjoint(_CONTENT_WORDS),
         is_unread=tag in _UNREAD or is_hidden or bool(_HIDDEN_STYLE.search(attributes.get("style", ""))),
         is_link=tag == "a" and "href" in attributes,
-        has_headline=tag == "h1",
-        has_main=is_main,
+        has_main="main" in (tag, role),
     )

@@ -4,17 +4,20 @@ An article's blocks share a few root-to-leaf paths that carry long, punctuated t
 notices are many short blocks on other paths. Both amounts are summed per path and smoothed over the
 tree of paths, so that a heading or a list profits from the paragraphs beside it. They are then fused
 into one score, and paths that come near the page's best are its content.
+
+What a page says about its elements, by tags and names, raises or lowers the ratios below them. It never
+removes a block: that is decided by the score alone.
 """
 
 import math
-from collections.abc import Callable
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetide.llm.html_blocks import HEADINGS, Element, read_blocks
+from casetide.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from casetide.llm.text import utf8
 
 PUNCTUATION = ".,;:!?。，、；：！？"
@@ -24,21 +27,31 @@ _PROSE_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-# The share of a ratio that passes into or out of a layout element when smoothing, and the same within an article.
+_HEADER_NAME = re.compile("header|banner|masthead", re.IGNORECASE)
+# The share of a ratio that passes into or out of a layout element when smoothing.
 _LAYOUT_DECAY = 0.3
-_ARTICLE_DECAY = 0.6
-# How many times more text counts in a region that the page declares as its content, and beside its headline.
+# How much text counts in a region that the page declares as its content, and beside its headline.
 _CONTENT_WEIGHT = 20
 _HEADLINE_WEIGHT = 4
-_MAX_LINK_SHARE = 0.6
+# How much it counts in what the page declares as furniture, and in what only sounds like that.
+_FURNITURE_WEIGHT = 0.005
+_DOUBTFUL_WEIGHT = 0.25
+# The score of a single letter. A page is never measured against less, so its furniture cannot win by default.
+_LEAST_BEST_SCORE = 1.0
 
 
 @dataclass(eq=False)
 class _Path:
-    """All elements that the same tags and classes lead to, and the totals of the blocks directly in them."""
+    """All elements that the same tags and classes lead to, and the totals of the blocks directly in them.
+
+    ``outward`` and ``inward`` are the shares of a ratio that pass the path's last step.
+    """
 
     tag: str
     parent: "_Path | None" = None
+    has_headline: bool = False
+    stands_apart: bool = False
+    in_furniture: bool = False
     in_content: bool = False
     in_article: bool = False
     weight: float = 1.0
@@ -46,12 +59,20 @@ class _Path:
     inward: float = 0.0
     n_blocks: int = 0
     n_chars: int = 0
-    n_link_chars: int = 0
     n_marks: int = 0
 
     @property
-    def is_links(self) -> bool:
-        return self.n_link_chars > _MAX_LINK_SHARE * self.n_chars and self.tag not in HEADINGS
+    def encloses_article(self) -> bool:
+        return self.tag == "article" or (self.has_headline and self.tag not in _PROSE_TAGS)
+
+    def add(self, block: Block) -> None:
+        self.n_blocks += 1
+        self.n_chars += len(block.text) - block.n_link_chars
+        self.n_marks += sum(map(block.text.count, PUNCTUATION))
+
+    def ratio(self, amount: int) -> float:
+        """The geometric mean of a total ``amount`` and that amount per block, weighted."""
+        return self.weight * amount / math.sqrt(self.n_blocks) if self.n_blocks else 0.0
 
 
 def main_text(html: Column | str, threshold: float = 0.5) -> Column:
@@ -71,86 +92,124 @@ def main_text(html: Column | str, threshold: float = 0.5) -> Column:
 def extract_main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks on paths that score at least ``threshold`` times the best, in order and joined by a space.
 
-    Character references are decoded, and white space within a block becomes one space. What the page
-    declares as a menu, header, footer, sidebar, notice, advert, form or comment is never content. A
-    page with nothing else gives an empty text. Time and memory are linear in the page's length.
+    Character references are decoded, and white space within a block becomes one space. The element that
+    holds the best path is the article, and passes its ratios on in full to all within it but declared
+    furniture and bare collections of links. A page with only a menu and a footer gives an empty text. A
+    page of any length is read whole, in linear time and memory.
     """
     elements, blocks = read_blocks(html)
     path_of = _paths(elements)
-    blocks = [block for block in blocks if block.element in path_of]
     for block in blocks:
-        path = path_of[block.element]
-        path.n_blocks += 1
-        path.n_chars += len(block.text)
-        path.n_link_chars += block.n_link_chars
-        path.n_marks += sum(map(block.text.count, PUNCTUATION))
-
+        path_of[block.element].add(block)
     paths = list(dict.fromkeys(path_of.values()))
-    text = _smoothed(paths, lambda path: path.n_chars - path.n_link_chars)
-    punctuation = _smoothed(paths, lambda path: path.n_marks + 1)
-    scores = {path: math.sqrt(text[path] * punctuation[path]) for path in paths if path.n_blocks and not path.is_links}
-    least = threshold * max(scores.values(), default=0)
-    return " ".join(block.text for block in blocks if scores.get(path_of[block.element], -1) >= least)
+    text = {path: path.ratio(path.n_chars) for path in paths}
+    punctuation = {path: path.ratio(path.n_marks + 1) for path in paths}
+
+    _open_article(paths, max(paths, key=lambda path: text[path] * punctuation[path]))
+    text, punctuation = _smoothed(text), _smoothed(punctuation)
+    scores = {path: math.sqrt(text[path] * punctuation[path]) for path in paths if path.n_blocks}
+    least = threshold * max([_LEAST_BEST_SCORE, *scores.values()])
+    return " ".join(block.text for block in blocks if scores[path_of[block.element]] >= least)
 
 
 def _paths(elements: list[Element]) -> dict[Element, _Path]:
-    """The path of every element that is not, and is not within, the page's furniture."""
-    root = elements[0]
-    path_of, known, article_headers = {root: _Path(root.tag)}, {}, set()
+    """The path of every element."""
+    root, headlines = elements[0], _headlines(elements)
+    above_headline = set()
+    for element in headlines:
+        while element is not None and element not in above_headline:
+            above_headline.add(element)
+            element = element.parent
     # The element that holds a headline together with a fair share of the text, and not just the site's name.
-    headed = next((h.parent for h in elements if h.tag == "h1" and 5 * h.parent.n_chars > root.n_chars), None)
+    headed = next((line.parent for line in headlines if 5 * line.parent.n_chars > root.n_chars), None)
+
+    path_of, known, article_headers = {root: _Path(root.tag)}, {}, set()
     for element in elements[1:]:
-        parent = path_of.get(element.parent)
-        if parent is None or (element.parent in article_headers and not element.has_headline):
-            continue
-        if element.is_furniture and not _wraps_content(element, root):
-            if not (parent.in_content and element.has_headline):
-                continue
+        parent, has_headline = path_of[element.parent], element in above_headline
+        is_furniture = element.is_furniture and not _wraps_content(element, root, above_headline)
+        is_furniture |= element.parent in article_headers
+        # An article's own header is furniture only beside the way to its headline.
+        if is_furniture and has_headline and parent.in_content:
             article_headers.add(element)
-        step = (parent, element.tag, element.classes, element.is_content, element.has_headline, element.has_blocks)
-        if step not in known:
-            known[step] = _extended(parent, element)
-            known[step].weight *= _HEADLINE_WEIGHT if element is headed else 1
-        path_of[element] = known[step]
+            is_furniture = False
+        path = _extended(parent, element, has_headline, is_furniture)
+        path.weight *= _HEADLINE_WEIGHT if element is headed else 1
+        step = (parent, element.tag, element.classes, has_headline, path.stands_apart, path.weight, path.outward)
+        path_of[element] = known.setdefault(step, path)
     return path_of
 
 
-def _wraps_content(element: Element, root: Element) -> bool:
-    """Whether an element only sounds like furniture, such as a form around the whole page."""
-    holds_most = element.has_headline and 2 * element.n_chars > root.n_chars
-    return element.has_main or (holds_most and element.tag != "header")
+def _headlines(elements: list[Element]) -> list[Element]:
+    """The ``h1`` elements that may title the article, or else the first of the highest headings that may.
 
-
-def _extended(parent: _Path, element: Element) -> _Path:
-    """The path one step further, with the shares of a ratio that pass that step outwards and inwards."""
-    is_article = element.tag == "article"
-    is_lead_article = is_article and element.has_headline and not parent.in_article
-    declares = is_lead_article or (element.is_content and not parent.in_content)
-    is_prose = element.tag in _PROSE_TAGS or (parent.in_content and (element.tag == "section" or element.has_headline))
+    A heading in a small piece of furniture may not, unless that is a header within declared content.
+    """
+    root, in_content, in_furniture = elements[0], set(), set()
+    for element in elements[1:]:
+        is_minor = element.is_furniture and 2 * element.n_chars <= root.n_chars and not element.has_main
+        is_own_header = element.parent in in_content and _HEADER_NAME.search(f"{element.tag} {element.classes}")
+        if element.parent in in_furniture or (is_minor and not is_own_header):
+            in_furniture.add(element)
+        elif element.is_content or element.parent in in_content:
+            in_content.add(element)
+    headings = [element for element in elements if element.tag in HEADINGS and element not in in_furniture]
+    return [line for line in headings if line.tag == "h1"] or sorted(headings, key=lambda line: line.tag)[:1]
+
+
+def _wraps_content(element: Element, root: Element, above_headline: set[Element]) -> bool:
+    """Whether an element holds the article though it is declared as furniture, such as a form around the page."""
+    holds_most = 2 * element.n_chars > root.n_chars and element.tag != "header"
+    return element.has_main or (holds_most and (element in above_headline if above_headline else element.tag == "form"))
+
+
+def _is_link_list(element: Element) -> bool:
+    return element.n_links >= 3 and element.n_link_chars > 4 * element.n_chars
+
+
+def _extended(parent: _Path, element: Element, has_headline: bool, is_furniture: bool) -> _Path:
+    """The path one step further."""
+    in_furniture = parent.in_furniture or is_furniture
+    is_content = element.is_content and not in_furniture
+    is_article = is_content and element.tag == "article"
+    declares = (is_article and has_headline and not parent.in_article) or (is_content and not parent.in_content)
+    is_prose = element.tag in _PROSE_TAGS or (parent.in_content and (element.tag == "section" or has_headline))
+    is_menu = _is_link_list(element) and not (element.tag == "p" or (is_prose and parent.in_article))
     # A table cell may be a column of the page's layout, so what it holds says little about its neighbours.
     # A div with nothing but text in it serves as a paragraph.
     is_open = (is_prose and element.tag not in ("td", "th")) or (parent.in_content and not declares)
     is_open |= element.tag == "div" and not (element.has_blocks or declares)
-    belongs = parent.in_article or (parent.in_content and element.is_content)
+    trust = _FURNITURE_WEIGHT if is_furniture else _DOUBTFUL_WEIGHT if element.sounds_like_furniture else 1
     return _Path(
         element.tag,
         parent,
-        in_content=parent.in_content or element.is_content,
+        has_headline,
+        stands_apart=is_furniture or is_menu,
+        in_furniture=in_furniture,
+        in_content=parent.in_content or is_content,
         in_article=parent.in_article or is_article,
-        weight=parent.weight * (_CONTENT_WEIGHT if declares else 1),
+        weight=parent.weight * trust * (_CONTENT_WEIGHT if declares else 1),
         outward=1.0 if is_open else _LAYOUT_DECAY,
-        inward=1.0 if is_prose else _ARTICLE_DECAY if belongs else _LAYOUT_DECAY,
+        inward=_FURNITURE_WEIGHT if is_furniture else 1.0 if is_prose and not is_menu else _LAYOUT_DECAY,
     )
 
 
-def _smoothed(paths: list[_Path], amount: Callable[[_Path], int]) -> dict[_Path, float]:
-    """Each path's ratio, raised to what reaches it from any other path. ``paths`` has parents first.
-
-    The ratio is the geometric mean of the path's total ``amount`` and its amount per block.
-    """
-    ratios = {path: path.weight * amount(path) / math.sqrt(path.n_blocks) if path.n_blocks else 0.0 for path in paths}
-    for path in reversed(paths[1:]):
-        ratios[path.parent] = max(ratios[path.parent], ratios[path] * path.outward)
-    for path in paths[1:]:
-        ratios[path] = max(ratios[path], ratios[path.parent] * path.inward)
-    return ratios
+def _open_article(paths: list[_Path], best: _Path) -> None:
+    """Let ratios pass undiminished into the layout elements of the article that holds the ``best`` path."""
+    article = best
+    while article.outward == 1 and not article.encloses_article:
+        article = article.parent
+    within = set() if article.parent is None else {article}
+    for path in paths:
+        if not path.stands_apart and (path.parent in within or (path.parent and path.parent.in_article)):
+            within.add(path)
+            path.inward = 1.0
+
+
+def _smoothed(ratios: dict[_Path, float]) -> dict[_Path, float]:
+    """Each path's ratio, raised to what reaches it from any other path. Parents come first."""
+    smoothed, paths = dict(ratios), list(ratios)[1:]
+    for path in reversed(paths):
+        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * path.outward)
+    for path in paths:
+        smoothed[path] = max(smoothed[path], smoothed[path.parent] * path.inward)
+    return smoothed
