@@ -20,7 +20,11 @@ from casetide.llm.text import let, or_empty, words
 from casetide.operators.sharding import Lookup
 from casetide.storage.scratch import materialize
 
-CONTEXT_CHARS = 48
+# A word of a context is a run of letters or of digits with the marks that follow it, or marks alone.
+_STEM, _MARK = r"(?:[\p{L}\p{M}]++|[0-9]++)", r"[^\p{L}\p{M}0-9\s]"
+_CONTEXT_WORD = rf"{_STEM}{_MARK}*+|{_MARK}++"
+_FIRST_TWO_WORDS = rf"\A(?:\s*+(?:{_CONTEXT_WORD})){{0,2}}"
+_FIRST_TWO_WORDS_BACKWARDS = rf"\A(?:\s*+(?:{_MARK}*+{_STEM}|{_MARK}++)){{0,2}}"
 
 
 @dataclass(frozen=True)
@@ -85,13 +89,12 @@ CANDIDATE_FORM = Form(
 class Bootstrap:
     """A pattern is trusted from ``min_support`` known identifiers of one kind and ``min_confidence``.
 
-    The graph is scored until no identifier is added, at most ``max_passes`` times, because every step
-    away from the seeds drifts further from their meaning.
+    The graph is scored until no identifier is added. Confidence falls with every step away from the
+    seeds, so ``min_confidence`` also limits how far their meaning can drift.
     """
 
     min_confidence: float = 0.75
     min_support: int = 3
-    max_passes: int = 4
 
 
 DEFAULT_BOOTSTRAP = Bootstrap()
@@ -106,9 +109,9 @@ def find_personal_data(
     and those of different kinds may overlap. A discovered identifier is reported wherever it occurs
     outside them. ``seeds`` (``value``, ``kind``) adds known identifiers, also of new kinds.
 
-    A null text is empty and has no spans. Every row is returned with the spans of its own text, whether
-    its id is null or repeated. If two kinds are equally likely, the later name wins. Other columns are
-    ignored, and an empty table stays empty.
+    A null text is empty and has no spans, and a very long one is searched whole, in linear time. Every row
+    is returned with the spans of its own text, whether its id is null or repeated. If two kinds are equally
+    likely, the later name wins. Other columns are ignored, and an empty table stays empty.
     """
     text = or_empty("text")
     matches = F.concat(*(_matches(text, form, order) for order, form in enumerate((*SEED_FORMS, CANDIDATE_FORM))))
@@ -136,20 +139,22 @@ def score_identifiers(contexts: DataFrame, seeds: DataFrame, bootstrap: Bootstra
     certain = seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     seeds = materialize(certain, "seeds")
     unknown = graph.join(seeds, "value", "left_anti")
-    known, n_discovered = seeds, 0
-    for _ in range(bootstrap.max_passes):
-        trusted = Lookup(trusted_patterns(graph, known, bootstrap), "pattern")
+    discovered, n_discovered = seeds.limit(0), 0
+    while True:
+        trusted = Lookup(trusted_patterns(graph, seeds.unionByName(discovered), bootstrap), "pattern")
         if not trusted.n_rows:
             break
         # An identifier is wrong only if all its patterns are.
         any_right = F.round(1 - F.product(1 - F.col("confidence")), 9).alias("confidence")
         per_kind = trusted.join_to(unknown, "value").groupBy("value", "kind").agg(any_right)
-        likeliest = per_kind.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        # What was discovered stays so, which makes sure that the passes end.
+        scores = per_kind.unionByName(discovered).groupBy("value")
+        likeliest = scores.agg(F.max(F.struct("confidence", "kind")).alias("best"))
         discovered = materialize(likeliest.select("value", "best.*"), "discovered")
-        known, n_before, n_discovered = seeds.unionByName(discovered), n_discovered, discovered.count()
+        n_before, n_discovered = n_discovered, discovered.count()
         if n_discovered == n_before:
             break
-    return known
+    return seeds.unionByName(discovered)
 
 
 def trusted_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:
@@ -167,19 +172,31 @@ def trusted_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap =
 
 
 def _matches(text: Column, form: Form, order: int) -> Column:
-    """All matches of a form, valid or not, each with the text around it and the length of the gap before it."""
+    """All matches of a form, valid or not, each with the length of the gap before it.
+
+    The valid ones have the two words of the text ``before`` and ``after`` them, at any distance. Every match
+    holds a word, so these lie within the next two matches and their gaps, and no more than that is read.
+    """
 
     def describe(values: Column, gaps: Column) -> Column:
+        def stretch(first: Column) -> Column:
+            pieces = [F.get(array, first + step) for step in range(3) for array in (gaps, values)]
+            return F.concat_ws("", *pieces[:-1])
+
         def match(value: Column, index: Column) -> Column:
+            return let(form.is_valid(value), lambda is_valid: checked(value, index, is_valid))
+
+        def checked(value: Column, index: Column, is_valid: Column) -> Column:
+            before = F.reverse(F.regexp_extract(F.reverse(stretch(index - 2)), _FIRST_TWO_WORDS_BACKWARDS, 0))
             fields = {
                 "form": F.lit(order),
                 "kind": F.lit(form.kind).cast("string"),
                 "index": index,
                 "value": value,
-                "is_valid": form.is_valid(value),
+                "is_valid": is_valid,
                 "gap": F.length(gaps[index]),
-                "before": F.right(gaps[index], F.lit(CONTEXT_CHARS)),
-                "after": F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)),
+                "before": F.when(is_valid, before),
+                "after": F.when(is_valid, F.regexp_extract(stretch(index + 1), _FIRST_TWO_WORDS, 0)),
             }
             return F.struct(*(field.alias(name) for name, field in fields.items()))
 
@@ -207,7 +224,8 @@ def _mentions(matches: DataFrame) -> DataFrame:
 
 def _patterns() -> Column:
     """The lexical patterns of a mention, from up to two words on each side, in lower case and with numbers as 0."""
-    before, after = (words(F.regexp_replace(F.lower(side), "[0-9]+", "0")) for side in ("before", "after"))
+    sides = (F.regexp_replace(F.lower(side), "[0-9]+", "0") for side in ("before", "after"))
+    before, after = (words(side, _CONTEXT_WORD) for side in sides)
     far_left, left = (F.try_element_at(before, F.lit(place)) for place in (-2, -1))
     right, far_right = (F.try_element_at(after, F.lit(place)) for place in (1, 2))
     space, slot = F.lit(" "), F.lit(" _ ")

@@ -1,14 +1,16 @@
 """All addresses, numbers and handles here are made up for the tests."""
 
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from casetide.llm import queries
-from casetide.llm.personal_data import Bootstrap, find_personal_data
-from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
+from casetide.llm.personal_data import CANDIDATE_FORM, find_personal_data
+from tests.llm.corpora import frame, odd_rows, prose, sentence, with_clashing_columns
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -61,10 +63,59 @@ def test_trusted_contexts_discover_unseen_identifiers(spark, rng, either_join):
 def test_discovered_identifiers_induce_further_patterns(spark):
     texts = [f"please call +1 202 555 01{n:02d}" for n in range(60)]
     texts += [f"{context} 555-01{n:02d}" for n in range(10) for context in ("please call", "fax")] + ["fax 555-0177"]
-    assert ("phone", "555-0177") not in discovered(spark, texts, bootstrap=Bootstrap(max_passes=1))
+    assert ("phone", "555-0177") not in discovered(spark, [text for text in texts if "call 555" not in text])
     assert ("phone", "555-0177") in discovered(spark, texts)
 
 
+def test_contexts_reach_over_any_distance_and_over_other_numbers(spark):
+    texts = [f"{context} +1 202 555 02{n:02d}" for n in range(20) for context in ("please call", "Hotline 2:")]
+    texts += [f"please{' ' * 5000}call{' ' * 48}555-0100", "Hotline 2: 555-0102"]
+    assert discovered(spark, texts) == {("phone", "555-0100"): 1, ("phone", "555-0102"): 1}
+
+
+def plain_bootstrap(texts):
+    """Each discovered value with its kind and confidence, and the number of passes that added any."""
+    word = r"(?:[^\W\d_]+|[0-9]+)(?:[^\w\s]|_)*|(?:[^\w\s]|_)+"
+    values_of, seeds = defaultdict(set), {}
+    for text in texts:
+        spans = plain_spans(text)
+        seeds |= {text[start:end]: (1.0, kind) for kind, start, end in spans}
+        candidates = [match.span() for match in re.finditer(CANDIDATE_FORM.pattern, text, re.ASCII) if len(match[0]) >= 6]
+        apart = [(a, b) for a, b in candidates if not any(a < end and start < b for _, start, end in spans)]
+        for start, end in [span[1:] for span in spans] + apart:
+            left, right = (re.findall(word, re.sub("[0-9]+", "0", side.lower())) for side in (text[:start], text[end:]))
+            for back, ahead in ((1, 0), (2, 0), (1, 1), (0, 2)):
+                if len(left) >= back and len(right) >= ahead:
+                    values_of[*left[len(left) - back :], None, *right[:ahead]].add(text[start:end])
+    found = {}
+    for n_passes in range(len(texts)):
+        known, doubts, n_found = found | seeds, defaultdict(list), len(found)
+        for values in values_of.values():
+            for kind in PLAIN_PATTERNS:
+                support = [known[value][0] for value in values if value in known and known[value][1] == kind]
+                if len(support) >= 3 and (confidence := sum(support) / (len(values) + 1)) >= 0.75:
+                    for value in values - seeds.keys():
+                        doubts[value, kind].append(1 - confidence)
+        for (value, kind), own in doubts.items():
+            found[value] = max(found.get(value, (0, "")), (1 - math.prod(own), kind))
+        if len(found) == n_found:
+            return {value: (kind, pytest.approx(confidence)) for value, (confidence, kind) in found.items()}, n_passes
+
+
+def test_a_long_chain_is_followed_to_its_end_like_a_plain_bootstrap(spark, rng):
+    numbers = [f"+1 202 555 01{n:02d}" for n in range(20)] + [f"555-0{n}" for n in range(100, 118)]
+    texts = [
+        f"Room {step} {sentence(rng, 2)} {cue}s {cue}: {number}{rng.choice(['', f' {cue}é 7, 8'])}"
+        for step, cue in enumerate(["call", "ring", "dial", "fax", "text", "page"])
+        for number in numbers[3 * step : 3 * step + 23]
+    ]
+    wanted, n_passes = plain_bootstrap(texts)
+    assert (len(wanted), n_passes) == (18, 6)
+    rows = find_personal_data(frame(spark, list(enumerate(texts)))).collect()
+    added = [(texts[row.doc_id], span) for row in rows for span in row.spans if not span.by_form]
+    assert {text[span.start : span.end]: (span.kind, span.confidence) for text, span in added} == wanted
+
+
 def test_copies_of_one_page_do_not_make_a_pattern(spark):
     assert not discovered(spark, ["order a@example.org"] * 300 + ["order A-123456"])
 
