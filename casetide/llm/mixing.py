@@ -65,8 +65,8 @@ def mix(
     The draw is a hash of ``seed``, ``source`` and the document's ``identity``, by default its id and text,
     so reruns and retries agree however the rows are partitioned. Different texts draw on their own even
     if their id is null or shared. Wholly repeated rows share their draw, and each of them is emitted.
-    Copies keep their id; ``copy_column`` numbers them from 0. A null or empty text is drawn like any other.
-    Sources that the plan lacks are left out, and an empty table stays empty.
+    Copies keep their id; ``copy_column`` numbers them from 0. A null, empty or very long text is drawn like
+    any other, and always whole. Sources that the plan lacks are left out, and an empty table stays empty.
     """
     draw = F.xxhash64(F.lit(seed), document_key() if identity is None else identity, "source")
     # As a struct, the null source joins like any other.

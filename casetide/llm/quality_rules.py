@@ -7,6 +7,7 @@ veto it as it would if all rules had to pass.
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -110,6 +111,7 @@ def fit_label_model(counted: DataFrame, rules: Sequence[Rule] = PROSE_RULES, max
     """Estimate the model from all rows of ``counted``, whose column ``counts`` holds `text_counts`.
 
     One aggregation counts the documents per combination of votes, which is all the estimate depends on.
+    It warns if the estimate has not settled after ``max_steps``.
     """
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"Give 1 to {MAX_RULES} rules")
@@ -122,6 +124,8 @@ def fit_label_model(counted: DataFrame, rules: Sequence[Rule] = PROSE_RULES, max
         previous, beliefs = beliefs, _expect(model, tallies)
         if all(abs(old - new) < 1e-6 for old, new in zip(previous, beliefs, strict=True)):
             break
+    else:
+        warnings.warn(f"The rules' accuracies were still changing after {max_steps} steps", RuntimeWarning, 2)
     return model
 
 
@@ -131,8 +135,9 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min_pro
     ``base_failed`` marks texts of under 10 words, or with over a fifth of them in repeated windows.
     These are never kept; the others are if their ``probability`` is at least ``min_probability``.
 
-    A null or empty text has no words and fails. Every row is judged, and counts in the estimate, by its
-    text alone, whether its id is null or repeated. Other columns are ignored. An empty table stays empty.
+    A null or empty text has no words and fails, and a very long one is counted whole. Every row is judged,
+    and counts in the estimate, by its text alone, whether its id is null or repeated. Other columns are
+    ignored. An empty table stays empty.
     """
     counted = materialize(docs.select("doc_id", text_counts("text").alias("counts")), "text-counts")
     counts = F.col("counts")

@@ -8,6 +8,7 @@ column expression, so scoring a corpus is a scan with no model, Python or shuffl
 import math
 import operator
 import re
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -47,7 +48,7 @@ class RuleEnsemble:
     weights: Mapping[Rule, float]
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 from the whole text and nothing else. Null is scored as an empty text."""
+        """The probability of label 1 from the whole text, however long, and nothing else. Null counts as empty."""
 
         def probability(counts: Column) -> Column:
             measures = text_ratios(counts)
@@ -71,11 +72,12 @@ def fit_rule_ensemble(
     max_conditions: int = 3,
     lasso: float = 0.002,
     seed: int = 42,
+    max_steps: int = 60,
 ) -> RuleEnsemble:
     """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from the texts of ``docs``.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. A larger
-    ``lasso`` penalty leaves fewer rules.
+    ``lasso`` penalty leaves fewer rules. It warns if their weights have not settled after ``max_steps``.
 
     Labels that are null, or whose id is null or has no document, are ignored. Repeated rows count once,
     and a document with both labels counts for both. If there is nothing to tell apart, as with one
@@ -90,9 +92,11 @@ def fit_rule_ensemble(
         indicators = _with_features(examples, [_holds(rule, examples) for rule in rules])
         # Left unscaled, a rule that covers few examples has to earn its weight against the full penalty.
         regression = LogisticRegression(
-            regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5
+            regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=max_steps, tol=1e-5
         )
         fitted = regression.fit(indicators)
+    if fitted.summary.totalIterations >= max_steps:
+        warnings.warn(f"The rules' weights were still changing after {max_steps} steps", RuntimeWarning, 2)
     weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -116,9 +120,12 @@ def _grow_rules(examples: DataFrame, n_trees: int, max_conditions: int, seed: in
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed
     )
-    outline = forest.fit(_with_features(examples, measures)).toDebugString
+    grown = forest.fit(_with_features(examples, measures))
+    branches = _BRANCH.findall(grown.toDebugString)
+    if len(branches) != grown.totalNumNodes - n_trees:
+        raise RuntimeError("MLlib's outline of the forest is not in the form that rules are read from")
     rules, path_at_depth = set(), {}
-    for indent, feature, comparison, threshold in _BRANCH.findall(outline):
+    for indent, feature, comparison, threshold in branches:
         new = Condition(measures[int(feature)], comparison == ">", float(threshold))
         # A later bound on the same side of a measure is the tighter one.
         path = path_at_depth.get(len(indent) - 1, ())

@@ -55,9 +55,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Documents are linked if their `simhash` differs in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that a chain of links reaches.
 
-    Null and empty texts have the fingerprint 0 and link like any other. Every row is returned, also
-    a repeated one, and rows that share an id are grouped each by its own text. A row without an id
-    takes part, and a group of such rows alone has no ``component_id``. An empty table stays empty.
+    Null and empty texts have the fingerprint 0 and link like any other. In a very long text every
+    shingle counts. Every row is returned, also a repeated one, and rows that share an id are grouped each
+    by its own text. A row without an id takes part, and a group of such rows alone has no
+    ``component_id``. An empty table stays empty.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -1,7 +1,10 @@
+import itertools
+import struct
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from casetide.llm import mixing, queries
 from casetide.llm.text import word_count
@@ -71,6 +74,45 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     assert mixing.mix(docs, queries.training_mix_plan(docs, word_count("text"))).count() == 0
 
 
+def plain_mix(rows):
+    """The result of the query, from resharing step by step and hashing each document as Spark does."""
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").encode().split())
+    open_weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), itertools.cycle([5, 2, 1])))
+    targets, left = {}, 1.5 * sizes.total()
+    while open_weights:
+        targets |= {name: left * weight / sum(open_weights.values()) for name, weight in open_weights.items()}
+        if not (full := [name for name in open_weights if targets[name] > 2 * sizes[name]]):
+            break
+        for name in full:
+            targets[name] = 2 * sizes[name]
+            left -= targets[name]
+            del open_weights[name]
+
+    def chained(*parts):
+        hashed = 42
+        for part in parts:
+            hashed = hashed if part is None else xxh64_intdigest(part, hashed)
+        return hashed
+
+    for doc_id, text, source in rows:
+        number = None if doc_id is None else struct.pack("<q", doc_id)
+        draw = chained(struct.pack("<i", 42), number, struct.pack("<Q", chained(text)), source) / 2**64
+        whole, fraction = divmod(targets[source] / (sizes[source] or 1), 1)
+        size = len((text or "").encode().split())
+        yield doc_id, size, sizes[source], round(targets[source], 4), size * int(whole + (draw < fraction)), source
+
+
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_query_equals_plain_python_on_odd_rows(spark, rng, tmp_path, n_rows):
+    rows = [(*row, rng.choice(["a", None])) for row in odd_rows(rng)] + [(1, None, "wordless")]
+    rows += [(n, "w " * rng.randrange(900), rng.choices(["", "B", "c", "d", None], [1, 9, 30, 4, 9])[0]) for n in range(300)]
+    frame(spark, rows[:n_rows], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert Counter((*row[:3], round(row.target, 4), *row[4:]) for row in found) == Counter(plain_mix(rows[:n_rows]))
+
+
 def test_query_takes_about_the_target_of_every_source(spark, medium_data):
     rows = queries.source_mix(spark, medium_data).toPandas()
     docs = pq.read_table(f"{medium_data}/documents.parquet").to_pylist()

@@ -1,15 +1,17 @@
+import math
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from casetide.llm import queries
-from casetide.llm.quality_rules import ABSTAIN, BAD, GOOD, assess_quality, fit_label_model
+from casetide.llm import queries, rule_ensemble
+from casetide.llm.quality_rules import ABSTAIN, BAD, GOOD, PROSE_RULES, assess_quality, fit_label_model
 from casetide.llm.rule_ensemble import Condition, RuleEnsemble, fit_rule_ensemble
-from casetide.llm.text_statistics import text_counts
+from casetide.llm.text_statistics import text_counts, text_ratios
 from tests.llm.corpora import frame, junk, odd_rows, prose, with_clashing_columns
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -77,6 +79,36 @@ def test_accuracies_are_recovered_from_agreement_alone(spark, rng):
     assert outvoted[0] > 0.9 and condemned[0] < 0.1
 
 
+def measures_of(docs):
+    """Each document's number of words and measures, by id."""
+    counted = docs.select("doc_id", text_counts("text").alias("counts")).toArrow()
+    ratios = [value.alias(name) for name, value in text_ratios(F.col("counts")).items()]
+    return sorted(docs.sparkSession.createDataFrame(counted).select("doc_id", "counts.n_words", *ratios).collect())
+
+
+def plain_vote(rule, measures):
+    value = measures[rule.measure]
+    is_usual, is_possible = (low <= value <= high for low, high in (rule.usual, rule.possible))
+    return ABSTAIN if measures.n_words < rule.min_words else GOOD if is_usual else ABSTAIN if is_possible else BAD
+
+
+def test_the_posterior_equals_plain_expectation_maximisation_over_all_documents(spark, rng):
+    blends = [(n, f"{prose(rng, n % 70)} {junk(rng, 1 + n % 9)}") for n in range(200, 400)]
+    docs = frame(spark, mixed_corpus(rng, 200) + blends)
+    votes = np.array([[plain_vote(rule, measures) for rule in PROSE_RULES] for measures in measures_of(docs)])
+    good, bad = votes == GOOD, votes == BAD
+    share, on_good, on_bad = 0.8, np.full(len(PROSE_RULES), 0.95), np.full(len(PROSE_RULES), 0.5)
+    for _ in range(1000):
+        evidence = good @ np.log(on_good / (1 - on_bad)).clip(min=0) + bad @ np.log((1 - on_good) / on_bad).clip(max=0)
+        posterior = 1 / (1 + (1 - share) / share * np.exp(-evidence))
+        share = (posterior.sum() + 8) / (len(votes) + 10)
+        on_good = (posterior @ good + 9.5) / (posterior @ (good | bad) + 10)
+        on_bad = ((1 - posterior) @ bad + 5) / ((1 - posterior) @ (good | bad) + 10)
+    judged = sorted(assess_quality(docs).collect())
+    assert [row.probability for row in judged] == pytest.approx(posterior, abs=1e-4)
+    assert [row.kept for row in judged] == [p >= 0.5 and not row.base_failed for row, p in zip(judged, posterior)]
+
+
 def test_votes_keep_prose_and_drop_junk(spark, rng):
     docs = frame(spark, mixed_corpus(rng, 400))
     good = {doc_id for doc_id in range(400) if doc_id % 5}
@@ -120,6 +152,31 @@ def test_few_rules_separate_unseen_junk_despite_odd_rows(spark, rng):
     assert fit_rule_ensemble(docs.repartition(5), frame(spark, labels[::-1], LABELS), max_examples=400) == model
 
 
+def test_scores_equal_the_rules_applied_in_plain_python_and_their_weights_solve_the_lasso(spark, rng):
+    docs, labels = frame(spark, mixed_corpus(rng, 300)), [int((n % 5 > 0) != (n % 23 == 0)) for n in range(300)]
+    model = fit_rule_ensemble(docs, frame(spark, list(enumerate(labels)), LABELS), n_trees=6, lasso=0.01, max_steps=200)
+
+    def holds(rule, measures):
+        return all((measures[part.measure] > part.threshold) == part.above for part in rule)
+
+    held = np.array([[holds(rule, measures) for rule in model.weights] for measures in measures_of(docs)])
+    weights = np.array(list(model.weights.values()))
+    wanted = [1 / (1 + math.exp(-model.intercept - total)) for total in held @ weights]
+    assert [score for _, score in sorted(docs.select("doc_id", model.score("text")).collect())] == pytest.approx(wanted)
+    assert (np.subtract(labels, wanted) @ held) / 300 == pytest.approx(0.01 * np.sign(weights), abs=0.002)
+
+
+def test_fits_that_stop_early_or_cannot_read_the_forest_say_so(spark, rng, monkeypatch):
+    docs, labels = frame(spark, mixed_corpus(rng, 50)), frame(spark, [(n, int(n % 5 > 0)) for n in range(50)], LABELS)
+    with pytest.warns(RuntimeWarning, match="accuracies were still changing"):
+        fit_label_model(frame(spark, [([1],), ([-1],)], "counts array<int>"), [RecordedRule(0)], max_steps=1)
+    with pytest.warns(RuntimeWarning, match="weights were still changing"):
+        fit_rule_ensemble(docs, labels, n_trees=2, max_steps=1)
+    monkeypatch.setattr(rule_ensemble, "_BRANCH", re.compile("another form"))
+    with pytest.raises(RuntimeError, match="outline"):
+        fit_rule_ensemble(docs, labels, n_trees=2)
+
+
 @pytest.mark.parametrize(
     "texts, labels, score",
     [([], [], 0.5), (["a", "b"], [], 0.5), (["a", "b"], [1, 1], 0.75), (["same"] * 6, [0, 0, 0, 0, 0, 1], 0.25)],
