@@ -6,6 +6,9 @@ window is the single rarest one (Chaudhuri, Ganti and Kaushik, 2006). Joining on
 The shingle's places in window and document fix where the window would lie, which must be within the
 document. The words at that place are then compared with the window's, so hashes never decide a match.
 
+The corpus is read once to count the shingles and once to place the prefixes, so only those ever carry a
+position. A window is searched for once, however many items share it, as with a common prompt.
+
 A-Z count as lower case, and words are the runs of ASCII letters, digits and all non-ASCII characters.
 """
 
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.rows import document_key, packed, unpacked
-from casetide.llm.text import covered_length, let, lower_ascii, map_windows, word_count, words
+from casetide.llm.text import covered_length, let, lower_ascii, map_windows, or_empty, word_count, words
 from casetide.operators.sharding import Lookup
 from casetide.storage.scratch import materialize
 
@@ -22,18 +25,19 @@ WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 SHINGLE_WORDS = 4
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
-    """Every occurrence of a window of a ``benchmark`` item (``item_id``, ``text``) in a document.
+def find_benchmark_passages(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every occurrence in a document of one of the distinct ``windows``, whose words are joined by spaces.
 
-    A window is ``window_words`` consecutive words, or the whole of a shorter item that has any. Each
-    result has the ``document`` key, its ``n_words``, the ``item_id``, and ``start`` and ``end`` in words.
+    Each result has the ``document`` key, its ``n_words``, ``start`` and ``end`` in words, and the columns of
+    the ``window``.
     """
-    windows = Lookup(_windows(benchmark, window_words), "window")
+    windows = Lookup(windows, "window")
     shingles = materialize(_window_shingles(windows.table), "window-shingles")
-    occurrences = materialize(_occurrences(docs, shingles), "shingle-occurrences")
+    occurrences = _corpus_shingles(docs, shingles)
+    prefixes = Lookup(_prefixes(shingles, occurrences.select("shingle")), "shingle")
 
     start = F.col("position") - F.col("offset")
-    joined = Lookup(_prefixes(shingles, occurrences), "shingle").join_to(occurrences, F.struct("document", "position"))
+    joined = prefixes.join_to_few(occurrences, F.struct("document", "position"))
     placed = joined.select("document", "n_words", "position", F.inline("places"))
     fitting = placed.where((F.col("length") <= F.col("n_words")) & start.between(0, F.col("n_words") - F.col("length")))
     stretches = F.collect_set(F.struct(start.alias("start"), "length")).alias("stretches")
@@ -49,22 +53,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
 
     suspects = candidates.join_to_few(docs.select(document_key(), "text"))
     passages = suspects.select("document", "n_words", F.inline(let(words("text", WORD), spelt_out)))
-    verified = windows.join_to(passages, F.struct("document", "start"))
-    return verified.select("document", "n_words", "item_id", "start", "end")
+    return windows.join_to(passages, F.struct("document", "start"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, one_in: int = 20) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``n_hit``, ``items`` and whether it is ``contaminated``.
 
-    ``n_hit`` counts the words inside any of `find_benchmark_passages`, and ``items`` are the ids of the
-    items found, as sorted strings. A document with hits is contaminated if at least ``one_in`` so many
-    of its words are hit.
+    A window is ``window_words`` consecutive words of a ``benchmark`` item (``item_id``, ``text``), or the
+    whole of a shorter item that has any. ``n_hit`` counts the words inside any occurrence of a window, and
+    ``items`` are the ids of the items found, as sorted strings. A document with hits is contaminated if at
+    least ``one_in`` so many of its words are hit.
 
-    A null text has no words, in either table. Every row is returned and judged by its own text, whether
-    its id is null or repeated. Items that share an id are one item, and a null item id is the empty
-    string. Other columns are ignored. An empty benchmark hits nothing, and an empty corpus stays empty.
+    A null text has no words, in either table, and a very long one is searched whole. Every row is returned
+    and judged by its own text, whether its id is null or repeated. Items that share an id are one item, and
+    a null item id is the empty string. Other columns are ignored. An empty benchmark hits nothing, and an
+    empty corpus stays empty.
     """
-    hits = Lookup(_hits(docs, benchmark, window_words, one_in), "document")
+    item_windows = materialize(_windows(benchmark, window_words), "item-windows")
+    # Windows that the same items have are one ``item_set``, named by a 128-bit digest of their ids.
+    item_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")))
+    windows = materialize(item_windows.groupBy("window").agg(item_set.alias("item_set")), "windows")
+    found = materialize(_hits(docs, windows, one_in, F.collect_set("item_set").alias("item_sets")), "hits")
+    hits = Lookup(found.drop("item_sets").join(_items(found, windows, item_windows), "document"), "document")
     sized = docs.select(document_key(), word_count("text", WORD).alias("n_words"))
     return hits.join_to(sized, how="left").select(
         "document.doc_id",
@@ -77,41 +87,50 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window_words: in
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, one_in: int = 20) -> DataFrame:
     """The rows that `contamination_report` does not call contaminated, with all their columns."""
-    contaminated = _hits(docs, benchmark, window_words, one_in).where("contaminated").select("document")
+    windows = _windows(benchmark, window_words).select("window").distinct()
+    contaminated = _hits(docs, windows, one_in).where("contaminated").select("document")
     return unpacked(Lookup(contaminated, "document").join_to_few(packed(docs), how="left_anti"))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, one_in: int) -> DataFrame:
-    """``n_hit``, ``items`` and ``contaminated`` of each ``document`` with a hit."""
-    per_document = find_benchmark_passages(docs, benchmark, window_words).groupBy("document", "n_words")
-    hits = per_document.agg(
-        covered_length(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
-        F.sort_array(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit("")))).alias("items"),
-    )
+def _hits(docs: DataFrame, windows: DataFrame, one_in: int, *further: Column) -> DataFrame:
+    """``n_hit``, ``contaminated`` and any ``further`` aggregates of each ``document`` with a hit."""
+    n_hit = covered_length(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit")
+    hits = find_benchmark_passages(docs, windows).groupBy("document", "n_words").agg(n_hit, *further)
     return hits.withColumn("contaminated", one_in * F.col("n_hit") >= F.col("n_words")).drop("n_words")
 
 
+def _items(hits: DataFrame, windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The ``items`` of each ``document``: its item sets, each spelt out once from one of its windows."""
+    found = hits.select("document", F.explode("item_sets").alias("item_set"))
+    examples = windows.groupBy("item_set").agg(F.min("window").alias("window"))
+    needed = examples.join(found.select("item_set").distinct(), "item_set")
+    members = Lookup(needed, "window").join_to(item_windows, "item").drop("window")
+    named = Lookup(members, "item_set").join_to(found, "document")
+    return named.groupBy("document").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each ``item_id`` with each of its distinct windows, as words joined by spaces."""
+    """Each ``item``, as a string, with each of its distinct windows, as words joined by spaces."""
 
     def cut(all_words: Column) -> Column:
         width = F.greatest(F.least(F.size(all_words), F.lit(window_words)), F.lit(1))
         return map_windows(all_words, width, lambda window, _: F.concat_ws(" ", window))
 
-    return benchmark.select("item_id", F.explode(let(words(lower_ascii("text"), WORD), cut)).alias("window")).distinct()
+    item = or_empty(F.col("item_id").cast("string")).alias("item")
+    return benchmark.select(item, F.explode(let(words(lower_ascii("text"), WORD), cut)).alias("window")).distinct()
 
 
 def _window_shingles(windows: DataFrame) -> DataFrame:
     """Each ``window`` and its ``length`` with every ``shingle`` in it, and that one's ``width`` and ``offset``."""
-    split = windows.select("window").distinct().withColumn("words", F.split("window", " "))
+    split = windows.select("window").withColumn("words", F.split("window", " "))
     width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
     hashes = map_windows(F.col("words"), width, lambda shingle, _: F.xxhash64(shingle))
     sizes = [F.size("words").alias("length"), width.alias("width")]
     return split.select("window", *sizes, F.posexplode(hashes).alias("offset", "shingle"))
 
 
-def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each ``position`` at which a ``document`` of ``n_words`` has a ``shingle`` of the benchmark."""
+def _corpus_shingles(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``shingle`` at each ``position`` of a ``document`` of ``n_words``, in every width that ``shingles`` has."""
     # Items shorter than a shingle add narrower ones; there are at most SHINGLE_WORDS widths.
     widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
     split = docs.select(document_key(), words(lower_ascii("text"), WORD).alias("words"))
@@ -123,9 +142,7 @@ def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     )
     run = [F.col("run")[name] for name in runs.schema["run"].dataType.names]
     hashes = F.array(*(F.when(run[width - 1].isNotNull(), F.xxhash64(*run[:width])) for width in widths))
-    rows = runs.select("document", "n_words", "position", F.explode(hashes).alias("shingle"))
-    known = Lookup(shingles.select("shingle").distinct(), "shingle")
-    return known.join_to_few(rows, F.struct("document", "position"), "left_semi")
+    return runs.select("document", "n_words", "position", F.explode(hashes).alias("shingle"))
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -133,7 +150,8 @@ def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
 
     The window length bounds the places, so an occurrence gives few candidates even if it is in many windows.
     """
-    counted = shingles.join(occurrences.groupBy("shingle").count(), "shingle", "left")
+    counts = Lookup(shingles.select("shingle").distinct(), "shingle").count_in(occurrences)
+    counted = Lookup(counts, "shingle").join_to(shingles, "window", "left")
     rarest = F.min(F.struct(F.zeroifnull("count").alias("count"), "shingle", "offset")).alias("rarest")
     prefixes = counted.groupBy("window", "length").agg(rarest).select("length", "rarest.*").where(F.col("count") > 0)
     return prefixes.groupBy("shingle").agg(F.collect_set(F.struct("offset", "length")).alias("places"))

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from casetide.llm import queries
+from casetide.llm import decontamination, queries
 from casetide.llm.decontamination import contamination_report, drop_contaminated
 from casetide.operators.sharding import BROADCAST_SETTING
 from tests.compare import assert_same_rows, run_sql
@@ -77,6 +77,20 @@ def test_a_benchmark_of_which_only_a_filter_can_be_broadcast(spark, rng, configu
     assert 60 < len(clean) < 100
 
 
+def test_a_prompt_that_many_items_share_is_found_once_per_occurrence(spark, rng, monkeypatch):
+    prompt, passages, find = prose(rng, 40), [], decontamination.find_benchmark_passages
+    items = [(n, f"{prompt} q{n}") for n in range(300)]
+    rows = [(n, f"{prose(rng, 20)} {prompt} end") for n in range(20)] + [(20, items[7][1])]
+
+    def watched(docs, windows):
+        passages.append(find(docs, windows))
+        return passages[-1]
+
+    monkeypatch.setattr(decontamination, "find_benchmark_passages", watched)
+    assert report(frame(spark, rows), frame(spark, items, ITEMS)) == Counter(brute_force(rows, items))
+    assert [found.count() for found in passages] == [21 * 28 + 1]
+
+
 def test_empty_tables(spark, rng):
     assert report(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS)) == {(1, 2, 0, (), False): 1}
     assert not report(frame(spark, []), frame(spark, [(1, prose(rng, 20))], ITEMS))
