@@ -14,13 +14,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.llm.rows import unpacked
 from casetide.llm.suffix_buckets import BLOCK_SCHEMA, FINDING_SCHEMA, Shape, deal, sample_keys, search
 from casetide.llm.text import utf8
 from casetide.operators.ordering import with_rank
+from casetide.operators.sharding import Lookup
 from casetide.session import configured, shuffle_partitions
 from casetide.storage.scratch import materialize
 
@@ -47,8 +48,9 @@ def remove_repeated_passages(
     off in ``waves``. Each wave reads the texts again and shuffles only its share, so more waves need less
     disk. Neither setting changes the result.
 
-    A null text is empty. Rows that share an id take nothing from each other, and each is cut by its
-    own text. A row without an id neither loses nor takes anything. An empty table stays empty.
+    A null text is empty, and a very long one is searched whole. Rows that share an id take nothing from
+    each other, and each is cut by its own text. A row without an id neither loses nor takes anything. An
+    empty table stays empty.
     """
     if not 8 <= passage_bytes <= 1000:
         raise ValueError("passage_bytes must be from 8 to 1000")
@@ -97,12 +99,14 @@ def _search_wave(texts: DataFrame, shape: Shape, splitters: DataFrame, first: in
 def _settle_boundaries(findings: DataFrame) -> DataFrame:
     """The repeats found within buckets, and those between them.
 
-    A bucket hands on a passage only for the first document in which it saw it, so even the most
-    frequent passage comes here with one document per bucket.
+    A bucket hands on a passage only for the first document in which it saw it. A frequent passage fills
+    many buckets, so its first holder is found on the map side, and its rows never meet in one task.
     """
-    first_holder = F.min("doc_id").over(Window.partitionBy("passage"))
-    unsettled = findings.where(F.col("passage").isNotNull()).withColumn("first_holder", first_holder)
-    between = unsettled.where(F.col("doc_id") > F.col("first_holder")).drop("first_holder")
+    unsettled = findings.where(F.col("passage").isNotNull())
+    holders = unsettled.groupBy("passage").agg(F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last"))
+    shared = Lookup(holders.where(F.col("first_holder") < F.col("last")).drop("last"), "passage")
+    held = shared.join_to(unsettled, F.struct("doc_id", "start"))
+    between = held.where(F.col("doc_id") > F.col("first_holder")).drop("first_holder")
     return findings.where(F.col("passage").isNull()).unionByName(between)
 
 
