@@ -83,5 +83,6 @@ def _shared_blocks(forms: DataFrame) -> DataFrame:
     cuts = forms.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * size)))
     head, gap = F.shiftright("cut", 1), F.col("cut") % 2
     block = F.sha2(F.concat_ws(" ", F.left(form, head), F.right(form, size - head - gap)), 256)
-    sized = cuts.select("form", block.alias("block")).withColumn("forms", F.count("*").over(Window.partitionBy("block")))
+    blocks = cuts.select("form", block.alias("block"))
+    sized = blocks.withColumn("forms", F.count("*").over(Window.partitionBy("block")))
     return sized.where(F.col("forms") > 1).drop("forms")

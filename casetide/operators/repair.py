@@ -26,13 +26,14 @@ def with_repaired_totals(panel: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     """
 
     def repair(series: pa.Array) -> pa.Array:
-        return pa.array([closest_rising(totals.values.to_numpy().tolist()) for totals in series], pa.list_(pa.float64()))
+        fits = [closest_rising(totals.values.to_numpy().tolist()) for totals in series]
+        return pa.array(fits, pa.list_(pa.float64()))
 
     series = pack_series(panel, keys).withColumn("totals", F.arrow_udf(repair, "array<double>")("days.confirmed"))
     rows = series.select(*keys, "totals", F.posexplode_outer("days").alias("row", "day"))
     repaired, previous = (F.get("totals", F.col("row") - back) for back in (0, 1))
-    unpacked = rows.select(*keys, "day.*", repaired.alias("repaired"), (repaired - previous).alias("repaired_new_cases"))
-    return unpacked.select(*panel.columns, "repaired", "repaired_new_cases")
+    added = {"repaired": repaired, "repaired_new_cases": repaired - previous}
+    return rows.withColumns(added).select(*keys, "day.*", *added).select(*panel.columns, *added)
 
 
 def repaired_panel(panel: DataFrame, keys: Keys = COUNTRY) -> DataFrame:

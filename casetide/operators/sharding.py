@@ -71,7 +71,7 @@ class Lookup:
         return joined.unionByName(self._filtered(rows, "left_anti"), allowMissingColumns=True)
 
     def count_in(self, rows: DataFrame) -> DataFrame:
-        """Each of the table's keys that occurs in ``rows``, with its ``count`` there. Only partial counts are shuffled."""
+        """The table's keys that occur in ``rows``, with their ``count`` there. Only partial counts are shuffled."""
         if self._is_small:
             return self.join_to(rows, how="left_semi").groupBy(self._key).count()
         likely = self._filtered(rows, "left_semi") if self._can_filter(rows) else rows

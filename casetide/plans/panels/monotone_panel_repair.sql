@@ -1,4 +1,5 @@
--- Isotonic regression by its closed form: the greatest, over all starts up to a day, of the least mean to any end from it.
+-- Isotonic regression by its closed form: a day gets the greatest, over all starts up to it,
+-- of the least mean from that start to any end from it on.
 -- steps: sheet_cells, sheet_panel
 WITH means AS (
     SELECT country, since.date AS start, panel.date,

@@ -47,7 +47,7 @@ def test_crowded_names_link_like_all_pairs_and_no_case_is_lost(spark, tmp_path,
     configure({BROADCAST_SETTING: broadcast_bytes})
     draw = random.Random(6)
     names = ["".join(draw.choices("abcdeÉ ", k=draw.randint(2, 4))) for _ in range(200)] + ["abc"] * 100
-    rows = [(None, name, draw.uniform(40, 52), draw.uniform(0, 22), [draw.randrange(9), None, 20]) for name in names]
+    rows = [(None, name, draw.uniform(40, 60), draw.uniform(0, 40), [draw.randrange(9), None, 20]) for name in names]
     sheet = sheet_of(spark, rows)
     sheet.toPandas().astype({"d_1_23_20": "Int64"}).to_parquet(tmp_path / "confirmed_wide.parquet")
     aliases = country_alias_merge(spark, str(tmp_path), f"{tmp_path}/merged")

@@ -15,8 +15,8 @@ def levels_of(spark, locations, countries, world):
         schema = ", ".join([*(f"{key} string" for key in keys), "horizon int", "base double"])
         return Level(name, keys, small_frame(spark, [(*key, 7, float(base)) for key, base in bases.items()], schema))
 
-    countries = {(name,): base for name, base in countries.items()}
-    return [level("location", LOCATION, locations), level("country", COUNTRY, countries), level("world", (), {(): world})]
+    countries, world = {(name,): base for name, base in countries.items()}, {(): world}
+    return [level("location", LOCATION, locations), level("country", COUNTRY, countries), level("world", (), world)]
 
 
 def assert_equals_matrix_solution(rows):

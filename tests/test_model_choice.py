@@ -116,5 +116,6 @@ def test_queries_judge_all_three_saved_models_without_fitting(spark, awkward_dat
     assert sorted(row[:2] for row in importances) == sorted(itertools.product(MODEL_NAMES, FEATURES))
     assert sorted(row.rank for row in importances) == sorted([*range(1, 9)] * 3)
     for row in importances:
-        assert (row.test_rows, row.base_mse) == pytest.approx((metrics[row.model].test_rows, metrics[row.model].rmse ** 2))
+        assert row.test_rows == metrics[row.model].test_rows
+        assert row.base_mse == pytest.approx(metrics[row.model].rmse ** 2)
         assert row.permuted_mse - row.base_mse == pytest.approx(row.importance, abs=1e-9 * row.base_mse)

@@ -36,5 +36,5 @@ def test_a_recount_is_spread_over_the_days_that_it_contradicts(spark):
 
 def test_daily_counts_add_up_to_the_total_only_after_the_repair(spark):
     panel = panel_of(spark, {"A": [0, 50, 0, 60, 61, 40, 70]})
-    clipped, repaired = (with_daily_cases(rows).groupBy().sum("daily_new_cases") for rows in (panel, repaired_panel(panel)))
-    assert (clipped.first()[0], repaired.first()[0]) == (141, pytest.approx(70))
+    for rows, total in ((panel, 141), (repaired_panel(panel), 70)):
+        assert with_daily_cases(rows).groupBy().sum("daily_new_cases").first()[0] == pytest.approx(total)

@@ -5,9 +5,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pytest import approx
 
 from casetide.operators.scan import ScanSettings, cell_panel, scan_cells
-from casetide.operators.sheet import date_columns
+from casetide.operators.sheet import PLACE_COLUMNS, date_columns
 from casetide.plans.trends.queries import space_time_scan
 from casetide.sources.tables import read_sheet
 from tests.builders import day, sheet_of, totals, tuples
@@ -33,11 +34,12 @@ def brute_force(rows):
     for days in (7, 14):
         observed, expected = (zones @ counts[:, -days:].sum(axis=1) for counts in (cases, means))
         best = np.maximum(best, scores_of(worlds[..., -days:].sum(axis=2) @ zones, expected).max(axis=1))
-        candidates += zip(cells, [days] * len(cells), observed, expected, scores_of(observed, expected), zones, strict=True)
+        scores = scores_of(observed, expected)
+        candidates += zip(cells, [days] * len(cells), observed, expected, scores, zones, strict=True)
     candidates.sort(key=lambda candidate: (-round(candidate[4], 6), candidate[1], candidate[0]))
     kept = [own for at, own in enumerate(candidates) if own[4] > 0 and not any(own[5] @ c[5] for c in candidates[:at])]
     return sorted(
-        (*cell, rank, days, observed, *map(pytest.approx, (expected, score)), pytest.approx(np.mean(best >= score), abs=0.06))
+        (*cell, rank, days, observed, approx(expected), approx(score), approx(np.mean(best >= score), abs=0.06))
         for rank, (cell, days, observed, expected, score, _) in enumerate(kept, start=1)
     )
 
@@ -86,5 +88,5 @@ def test_periods_must_rise():
 
 def test_query_equals_brute_force(spark, medium_data):
     sheet = read_sheet(spark, medium_data)
-    rows = [(*row[:4], row[4:]) for row in sheet.select("province", "country", "lat", "lon", *date_columns(sheet)).collect()]
+    rows = [(*row[:4], row[4:]) for row in sheet.select(*PLACE_COLUMNS, *date_columns(sheet)).collect()]
     assert tuples(space_time_scan(spark, medium_data)) == brute_force(rows)
