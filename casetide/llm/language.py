@@ -96,7 +96,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = 5000, feature_bits:
     They are read whole, a repeated text counts once, and all languages weigh the same. Rows without a
     language or without a letter teach nothing; if there are no others, the result is None.
     """
-    labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
+    labelled = docs.select("doc_id", _text(), F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
     sizes = labelled.groupBy("lang").count()
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} values of lang")
@@ -132,10 +132,14 @@ def with_language(docs: DataFrame, model: LanguageModel | None, min_score: float
         fields = {"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()}
         return pa.array([identify_one(text.as_py()) for text in texts], pa.struct(fields))
 
-    result = F.arrow_udf(identify, _RESULT_TYPE)(F.when(_has_letter(), F.col("text")))
+    result = F.arrow_udf(identify, _RESULT_TYPE)(F.when(_has_letter(), _text()))
     return docs.withColumns({name: result[name] for name in ("lang_pred", "score", "ambiguous")})
 
 
+def _text() -> Column:
+    return F.make_valid_utf8("text").alias("text")
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

@@ -13,7 +13,11 @@ from casetide.llm.language import codewords, fit_language_model, with_language
 from tests.llm.corpora import frame, odd_rows, with_clashing_columns
 
 LABELLED = "doc_id bigint, text string, lang string"
-FAMILIES = {"latin": ("bdfgklmnprst", "aeiouéö", 8), "cyrillic": ("бвгдклмнпрст", "аеиоуя", 3), "han": ("日月山川", "水火木", 1)}
+FAMILIES = {
+    "latin": ("bdfgklmnprst", "aeiouéö", 8),
+    "cyrillic": ("бвгдклмнпрст", "аеиоуя", 3),
+    "han": ("日月山川", "水火木", 1),
+}
 
 
 def invent_languages() -> dict[str, list[str]]:
@@ -98,11 +102,19 @@ def test_odd_rows_and_clashing_columns(spark, rng, model):
     assert sorted(found.columns) == sorted([*docs.columns, "lang_pred", "ambiguous"])
     assert Counter(row[:2] for row in found.collect()) == Counter(rows)
     for row in found.collect():
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in LANGUAGES and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in LANGUAGES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     assert with_language(docs.limit(0), model).count() == 0
 
 
+def test_broken_bytes_are_read_as_replacement_characters(spark):
+    # The byte 0xFF, which no UTF-8 text has, is put in for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, cast(X'74657874FF' AS string) AS text, 'one' AS lang")
+    assert with_language(docs, fit_language_model(docs)).select("lang_pred").first()[0] == "one"
+
+
 def test_one_language_or_none(spark):
     only = fit_language_model(frame(spark, [(1, "a", "one")], LABELLED))
     assert identified(spark, only, ["text"])[0][2:] == ("one", 1.0, False)
