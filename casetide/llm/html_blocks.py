@@ -42,7 +42,8 @@ _PLAIN_WORDS = frozenset(
 # Those, and words that may as well name a subject, as in "side-effects" or "market-share".
 _FURNITURE_WORDS = _PLAIN_WORDS | frozenset(
     "advertising alert aside banner consent cookie cookies copyright dialog disclaimer foot gdpr header login menu "
-    "navigation notice recommended related replies reply search share sharing side sidebar social sponsor widget".split()
+    "navigation notice recommended related replies reply search share sharing side sidebar social sponsor "
+    "widget".split()
 )
 # Words that only say where on a page something is, or what shape it has.
 _LAYOUT_WORDS = frozenset(

@@ -107,7 +107,8 @@ def plain_mix(rows):
 @pytest.mark.parametrize("n_rows", [0, 300])
 def test_query_equals_plain_python_on_odd_rows(spark, rng, tmp_path, n_rows):
     rows = [(*row, rng.choice(["a", None])) for row in odd_rows(rng)] + [(1, None, "wordless")]
-    rows += [(n, "w " * rng.randrange(900), rng.choices(["", "B", "c", "d", None], [1, 9, 30, 4, 9])[0]) for n in range(300)]
+    sources = rng.choices(["", "B", "c", "d", None], [1, 9, 30, 4, 9], k=300)
+    rows += [(n, "w " * rng.randrange(900), source) for n, source in enumerate(sources)]
     frame(spark, rows[:n_rows], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.source_mix(spark, str(tmp_path)).collect()
     assert Counter((*row[:3], round(row.target, 4), *row[4:]) for row in found) == Counter(plain_mix(rows[:n_rows]))

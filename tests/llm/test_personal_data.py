@@ -80,7 +80,8 @@ def plain_bootstrap(texts):
     for text in texts:
         spans = plain_spans(text)
         seeds |= {text[start:end]: (1.0, kind) for kind, start, end in spans}
-        candidates = [match.span() for match in re.finditer(CANDIDATE_FORM.pattern, text, re.ASCII) if len(match[0]) >= 6]
+        matches = re.finditer(CANDIDATE_FORM.pattern, text, re.ASCII)
+        candidates = [match.span() for match in matches if len(match[0]) >= 6]
         apart = [(a, b) for a, b in candidates if not any(a < end and start < b for _, start, end in spans)]
         for start, end in [span[1:] for span in spans] + apart:
             left, right = (re.findall(word, re.sub("[0-9]+", "0", side.lower())) for side in (text[:start], text[end:]))

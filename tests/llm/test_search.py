@@ -31,10 +31,10 @@ def brute_force(rows, items, count=10):
     for item_id, text in set(items):
         asked[item_id] += terms_of(text)
     for item_id, terms in asked.items():
-        scores = [
-            (doc_id, sum(weights[term] * (10**9 * own[term] // (1000 * own[term] + norm)) for term in terms if own[term]))
-            for (doc_id, own), norm in zip(docs, norms, strict=True)
-        ]
+        scores = []
+        for (doc_id, own), norm in zip(docs, norms, strict=True):
+            parts = (weights[term] * (10**9 * own[term] // (1000 * own[term] + norm)) for term in terms if term in own)
+            scores.append((doc_id, sum(parts)))
         best = sorted((hit for hit in scores if hit[1]), key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
         yield from ((item_id, rank, *hit) for rank, hit in enumerate(best[:count], start=1))
 
@@ -59,7 +59,7 @@ def test_skipping_loses_no_document_and_breaks_ties_by_place(terms, count, short
 def test_long_lists_are_skipped_through(monkeypatch, rng):
     visits = []
     take = top_documents._Cursor.take
-    monkeypatch.setattr(top_documents._Cursor, "take", lambda cursor, place: visits.append(place) or take(cursor, place))
+    monkeypatch.setattr(top_documents._Cursor, "take", lambda cursor, at: visits.append(at) or take(cursor, at))
     common = [(1, postings_of({place: rng.randint(1, 9) for place in range(10_000)})) for _ in range(5)]
     rare = [(50, postings_of({rng.randrange(10_000): rng.randint(1, 9) for _ in range(40)})) for _ in range(3)]
     assert len(top_documents.top_documents(common + rare, 10, 100)) == 10
@@ -71,7 +71,8 @@ def test_odd_rows_in_many_segments_and_blocks_match_brute_force(spark, rng, tmp_
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     copied = prose(rng, 30)
     rows = odd_rows(rng) + [(n, prose(rng, n % 90)) for n in range(200)] + [(n, copied) for n in range(400, 300, -1)]
-    items = [(n, prose(rng, n)) for n in range(20)] + [(30, copied), (31, rows[4][1]), (32, rows[3][1]), (33, rows[10][1])]
+    items = [(n, prose(rng, n)) for n in range(20)]
+    items += [(30, copied), (31, rows[4][1]), (32, rows[3][1]), (33, rows[10][1])]
     items += [(40, None), (41, "?!"), (42, "unheard"), (None, "of é of"), (None, "the"), items[5], (6, "x" * 20_000)]
     SearchIndex.build(with_clashing_columns(frame(spark, rows)), f"{tmp_path}/index", segment_bytes=5000)
     asked = with_clashing_columns(frame(spark, items, ITEMS))

@@ -22,7 +22,7 @@ def one_edit_apart(a, b):
 def brute_force(occurrences, min_length=7, min_count=2, dominance=10):
     counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
     near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
-    strongest = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    strongest = {word: min(near[word], key=lambda other: (-counts[other], other)) for word in near if near[word]}
     forms = {word: form for word, form in strongest.items() if counts[form] >= dominance * counts[word]}
 
     def root(word):
@@ -69,7 +69,8 @@ def test_a_long_chain_ends_at_its_root(spark):
 
 
 def test_anagrams_are_split_into_small_frames(spark):
-    anagrams = frame(spark, [("pre" + "".join(order), 2) for order in itertools.permutations("abcdefg")], "word string, n int")
+    rows = [("pre" + "".join(order), 2) for order in itertools.permutations("abcdefg")]
+    anagrams = frame(spark, rows, "word string, n int")
     assert max(row["count"] for row in spelling._framed(anagrams, 50).groupBy("frame").count().collect()) <= 50
     assert near_words(anagrams, PartEnum(frame_words=50)).count() == 0
 
