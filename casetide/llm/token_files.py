@@ -1,6 +1,6 @@
 """A corpus as binary files of token ids, any of which can be read without decoding its neighbours.
 
-A folder holds ``data/*.tokens`` and ``manifest``, a Parquet table with the name, the first token's
+A folder holds ``data/*/*.tokens`` and ``manifest``, a Parquet table with the name, the first token's
 position and the sizes of each file. Each task attempt writes under names of its own, and Spark commits
 only the manifest rows of the attempt that succeeds, so files of a lost executor are never read.
 
@@ -31,10 +31,12 @@ from casetide.storage.files import Folder
 from casetide.storage.scratch import materialize, scratch_scope
 
 MAGIC = b"CTDAC001"
+FILE_TOKENS = 2_000_000
 
 _FILES_SCHEMA = "file string, part bigint, number bigint, n_documents bigint, n_tokens bigint"
 _MANIFEST_SCHEMA = "file string, start bigint, n_documents bigint, n_tokens bigint"
 _TEXT_BYTES_AT_ONCE = 1 << 20
+_TASKS_PER_FOLDER = 16
 
 
 def write_token_files(
@@ -43,7 +45,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int = 0,
     chunk_bits: Sequence[int] = (10, 3),
-    file_tokens: int = 2_000_000,
+    file_tokens: int = FILE_TOKENS,
 ) -> None:
     """Write the ids of all texts, each followed by ``end_id``, in ascending order of ``doc_id``.
 
@@ -67,7 +69,7 @@ def write_token_files(
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         for number, documents in enumerate(_tokenized(batches, shared_encoder.value, end_id, file_tokens)):
-            name = f"data/{part:06d}-{number:05d}-{attempt}.tokens"
+            name = f"data/{part // _TASKS_PER_FOLDER:05d}/{part:06d}-{number:05d}-{attempt}.tokens"
             sizes = _write_file(f"{address}/{name}", documents, widths)
             pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_pylist([{"file": name, "part": part, "number": number, **sizes}])

@@ -16,6 +16,7 @@ from casetide.llm.mixing import mix
 from casetide.llm.queries import MIN_QUALITY_SCORE, export_tokens, train_quality_classifier, training_mix_plan
 from casetide.llm.simhash import drop_near_duplicates
 from casetide.llm.text import word_count
+from casetide.llm.token_files import FILE_TOKENS
 from casetide.session import create_session
 from casetide.sources.tables import read_table
 from casetide.storage.scratch import new_folder, scratch_folder, scratch_scope
@@ -42,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, training_mix_plan(docs, word_count("text")))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None, file_tokens: int = FILE_TOKENS
+) -> DataFrame:
     """Write every row's token ids, by default to a new shared folder, and return their places and checksums."""
-    return export_tokens(docs, token_dir or new_folder(spark, "tokens"))
+    return export_tokens(docs, token_dir or new_folder(spark, "tokens"), file_tokens=file_tokens)
 
 
 STAGES = [
@@ -56,7 +59,7 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None, file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Apply the `STAGES` to ``documents`` and return one row per document in the token files.
 
     What a stage keeps is written as Parquet to the shared folder and read again, so a lost executor
@@ -70,16 +73,18 @@ def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataF
             with scratch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(kept)
             docs = spark.read.parquet(kept)
-        return export(spark, docs, sf_dir, token_dir)
+        return export(spark, docs, sf_dir, token_dir, file_tokens)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a folder of documents into token files for training.")
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("token_dir", help="new folder for the token files and their table of documents")
+    parser.add_argument("--file-tokens", type=int, default=FILE_TOKENS, help="tokens per file (default: %(default)s)")
     arguments = parser.parse_args()
     spark = create_session("corpus-pipeline")
-    run(spark, arguments.data_dir, arguments.token_dir).write.parquet(f"{arguments.token_dir}/documents")
+    documents = run(spark, arguments.data_dir, arguments.token_dir, arguments.file_tokens)
+    documents.write.parquet(f"{arguments.token_dir}/documents")
 
 
 if __name__ == "__main__":

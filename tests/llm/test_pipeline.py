@@ -46,7 +46,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_the_rest_reaches_the_fil
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     wanted = [(n, zlib.crc32(np.array([*tokenizer.encode(texts[n]).ids, 0], "<u4"))) for n in kept[3]]
-    written = corpus_pipeline.run(spark, folder).orderBy("start").collect()
+    written = corpus_pipeline.run(spark, folder, f"{folder}/tokens", file_tokens=3000).orderBy("start").collect()
+    assert len(list(tmp_path.glob("tokens/data/*/*.tokens"))) > 10
     assert [(row.doc_id, row.ids_crc32) for row in written] == wanted
 
 
@@ -55,5 +56,16 @@ def test_odd_rows_pass_through_every_stage(spark, rng, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {-7, 9001, 9004, 9005, 9006, 2**62}
 
 
+def test_odd_rows_meet_real_labels_and_a_real_benchmark(spark, rng, tmp_path):
+    odd = odd_rows(rng)
+    rows = [(doc_id, (prose if doc_id < 150 else junk)(rng, rng.randint(25, 200))) for doc_id in range(200)] + odd
+    labels = [(doc_id, int(doc_id < 150)) for doc_id in range(200)]
+    labels += [(9004, 1), (9005, 1), (9001, 0), (None, 1), (9, None)]
+    benchmark = [(1, odd[4][1]), (1, odd[4][1]), (None, rows[0][1]), (2, None), (3, odd[3][1][:400])]
+    folder = write_tables(spark, tmp_path, documents=[(*row, None) for row in rows], labels=labels, benchmark=benchmark)
+    written = {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()}
+    assert written & {*range(200), 9004, 9005} == {*range(1, 150), 9004}
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).count() == 0

@@ -130,7 +130,7 @@ def test_a_task_that_dies_after_a_file_neither_loses_nor_repeats_a_token(
     write_token_files(frame(spark, rows), str(tmp_path), tokenizer_path, file_tokens=1000)
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     assert [(row.doc_id, *row.ids) for row in stored] == [(doc_id, *ids_of(text), 0) for doc_id, text in rows]
-    assert len(list(tmp_path.glob("data/*.tokens"))) > read_manifest(spark, str(tmp_path)).count()
+    assert len(list(tmp_path.glob("data/*/*.tokens"))) > read_manifest(spark, str(tmp_path)).count()
 
 
 def test_empty_table(spark, tmp_path):
