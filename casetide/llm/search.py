@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casetide.llm.arrays import flat_bytes, run_starts, small_batches
+from casetide.llm.arrays import flat_bytes, run_starts, slices_by_size, small_batches
 from casetide.llm.text import lower_ascii, utf8, words
 from casetide.llm.top_documents import Postings, top_documents
 from casetide.operators.sharding import Lookup
@@ -28,6 +28,8 @@ from casetide.storage.scratch import materialize
 # Terms are the runs of ASCII letters, digits and all non-ASCII characters, with A-Z in lower case.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in bytes(range(256)).lower()], "u1")
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_TERMS_AT_ONCE = 4096
 
 # A row is either the postings of a term in a segment, or, without a term, the segment's documents.
 _INDEX = pa.schema(
@@ -89,6 +91,7 @@ class SearchIndex:
             first_number = TaskContext.get().partitionId() << 32
             for number, texts in enumerate(_gathered(batches, segment_bytes), first_number):
                 yield from _inverted(texts, number)
+                pa.default_memory_pool().release_unused()
 
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
         with small_batches(docs.sparkSession):
@@ -167,32 +170,40 @@ def _gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Ta
 
 def _inverted(texts: pa.Table, segment: int) -> Iterator[pa.RecordBatch]:
     """The index rows of a segment. Its documents take their places in the order of their ids."""
-    texts = texts.sort_by("doc_id")
-    data, offsets = flat_bytes(texts["text"].combine_chunks())
-    spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(_TERM_BYTES[data]))
-    trimmed = pc.ascii_trim_whitespace(spaced)
-    has_terms = pc.not_equal(trimmed, "")
-    split = pc.ascii_split_whitespace(trimmed.filter(has_terms))
-    n_docs, lengths = len(split), pc.list_value_length(split).to_numpy()
-    if not n_docs:
+    doc_ids, lengths, terms = _split(texts.sort_by("doc_id"))
+    if not len(doc_ids):
         return
+    yield _index_rows(segment, n_docs=[len(doc_ids)], n_terms=[len(terms)], counts=[lengths], doc_ids=[doc_ids])
 
-    terms = split.flatten().dictionary_encode()
-    pairs = terms.indices.to_numpy() * np.int64(n_docs)
-    pairs += np.repeat(np.arange(n_docs, dtype=np.int32), lengths)
+    pairs = terms.indices.to_numpy() * np.int64(len(doc_ids))
+    pairs += np.repeat(np.arange(len(doc_ids), dtype=np.int32), lengths)
     pairs.sort()
-    firsts = np.flatnonzero(run_starts(pairs))
-    term_numbers, places = np.divmod(pairs[firsts], n_docs)
-    bounds = np.append(np.flatnonzero(run_starts(term_numbers)), len(places))
-    doc_ids = texts["doc_id"].filter(has_terms).to_pylist()
-    yield _index_rows(segment, n_docs=[n_docs], n_terms=[len(pairs)], counts=[lengths], doc_ids=[doc_ids])
-    yield _index_rows(
-        segment,
-        term=terms.dictionary,
-        n_docs=np.diff(bounds),
-        places=pa.ListArray.from_arrays(bounds, places),
-        counts=pa.ListArray.from_arrays(bounds, np.diff(firsts, append=len(pairs))),
-    )
+    for first in range(0, len(terms.dictionary), _TERMS_AT_ONCE):
+        start, end = pairs.searchsorted([first * len(doc_ids), (first + _TERMS_AT_ONCE) * len(doc_ids)])
+        heads = start + np.flatnonzero(run_starts(pairs[start:end]))
+        term_numbers, places = np.divmod(pairs[heads], len(doc_ids))
+        bounds = np.append(np.flatnonzero(run_starts(term_numbers)), len(places))
+        yield _index_rows(
+            segment,
+            term=terms.dictionary[first : first + _TERMS_AT_ONCE],
+            n_docs=np.diff(bounds),
+            places=pa.ListArray.from_arrays(bounds, places),
+            counts=pa.ListArray.from_arrays(bounds, np.diff(heads, append=end)),
+        )
+
+
+def _split(texts: pa.Table) -> tuple[list[int | None], np.ndarray, pa.DictionaryArray]:
+    """The ids and lengths of the texts that have terms, and all these terms in order."""
+    doc_ids, pieces = [], []
+    for batch in slices_by_size(texts.to_batches(), "text", _TEXT_BYTES_AT_ONCE):
+        data, offsets = flat_bytes(batch["text"])
+        spaced = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(_TERM_BYTES[data]))
+        trimmed = pc.ascii_trim_whitespace(spaced).cast(pa.string())
+        has_terms = pc.not_equal(trimmed, "")
+        doc_ids += batch["doc_id"].filter(has_terms).to_pylist()
+        pieces.append(pc.ascii_split_whitespace(trimmed.filter(has_terms)))
+    split = pa.chunked_array(pieces)
+    return doc_ids, pc.list_value_length(split).to_numpy(), pc.list_flatten(split).dictionary_encode().combine_chunks()
 
 
 def _index_rows(segment: int, **columns) -> pa.RecordBatch:
