@@ -91,16 +91,29 @@ class LineIndex:
 
     def insert(self, docs: DataFrame, batch: str | None = None) -> None:
         """Add documents. Rows that share an id are one document, and rows without an id are left out."""
-        self._update(self._references(docs), batch)
+        self._update(_references(self._lines(docs)), batch)
+
+    def insert_and_drop(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
+        """`insert` the documents and then `drop_repeated_lines` from them, hashing every line only once."""
+        lines = self._stored_lines(docs)
+        self._update(_references(lines), batch)
+        return self._without_repeats(docs, lines)
 
     def delete(self, docs: DataFrame, batch: str | None = None) -> None:
         """Undo the insertion of these rows. What the index does not hold is ignored."""
         with scratch_scope(self._spark), small_batches(self._spark):
-            asked = materialize(_summed(self._references(docs)).withColumnRenamed("change", "asked"), "deletions")
+            asked = materialize(_summed(_references(self._lines(docs))).toDF("key", "doc_id", "asked"), "deletions")
             held = _summed(self._read("references").join(asked, ["key", "doc_id"], "left_semi"))
             change = (-F.least("asked", "change")).alias("change")
             self._update(asked.join(held, ["key", "doc_id"]).select("key", "doc_id", change), batch)
 
+    def delete_ids(self, ids: DataFrame, batch: str | None = None) -> None:
+        """Undo all insertions under each ``doc_id``, for a takedown that no longer has the texts."""
+        with scratch_scope(self._spark):
+            leaving = Lookup(ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), "doc_id")
+            held = _summed(leaving.join_to_few(self._read("references"), "key", "left_semi"))
+            self._update(held.where(F.col("change") > 0).withColumn("change", -F.col("change")), batch)
+
     def compact(self) -> None:
         """Fold all updates into one, without what was deleted. Results and the known batches stay as they are.
 
@@ -123,18 +136,20 @@ class LineIndex:
         with ``n_lines`` before and ``n_dropped``. The owner keeps all its copies of a line, and so does a
         document that shares it with no other.
 
-        A null or empty text is one empty line and comes back empty. Rows that share an id are treated
-        alike, each with its own text. A row without an id owns nothing. An empty table stays empty.
+        A null or empty text is one empty line and comes back empty. Texts and lines of any length are read
+        whole. Rows that share an id are treated alike, each with its own text. A row without an id owns
+        nothing. An empty table stays empty.
         """
-        with small_batches(self._spark):
-            lines = materialize(self._lines(docs), "lines")
+        return self._without_repeats(docs, self._stored_lines(docs))
+
+    def _without_repeats(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         suspects = materialize(self._probe(lines.select("key").distinct()), "suspect-keys")
         owners = _repeated(self._read("counts").join(suspects, "key", "left_semi")).select("key", "owner")
-        owned = Lookup(owners, "key").join_to(lines, "document")
+        owned = Lookup(owners, "key").join_to_few(lines, "document")
         others = owned.where(~F.col("owner").eqNullSafe(F.col("document.doc_id")))
         dropped = Lookup(others.groupBy("document").agg(F.collect_set("line").alias("dropped")), "document")
         results = _without_lines(or_empty("row.text"), F.col("dropped"))
-        rows = dropped.join_to(packed(docs), how="left").withColumns(results)
+        rows = dropped.join_to_few(packed(docs), how="left").withColumns(results)
         return unpacked(rows, {name: rows[name] for name in results})
 
     @property
@@ -148,9 +163,9 @@ class LineIndex:
         schema = f"document {DOCUMENT_KEY_TYPE}, line int, key binary"
         return texts.mapInArrow(lambda batches: _keyed_lines(batches, min_chars), schema)
 
-    def _references(self, docs: DataFrame) -> DataFrame:
-        lines = self._lines(docs.where(F.isnotnull("doc_id")))
-        return lines.select("key", "document.doc_id", F.lit(1).cast("long").alias("change"))
+    def _stored_lines(self, docs: DataFrame) -> DataFrame:
+        with small_batches(self._spark):
+            return materialize(self._lines(docs), "lines")
 
     def _update(self, changes: DataFrame, batch: str | None) -> None:
         """Store changes of references, then the counts and filters that they alter, and publish all three."""
@@ -241,6 +256,10 @@ def _without_lines(text: Column, numbers: Column) -> dict[str, Column]:
     }
 
 
+def _references(lines: DataFrame) -> DataFrame:
+    return lines.select("key", "document.doc_id", F.lit(1).cast("long").alias("change")).where(F.isnotnull("doc_id"))
+
+
 def _shard(n_shards: int) -> Column:
     return F.pmod(F.xxhash64("key"), F.lit(n_shards)).alias("shard")
 

@@ -23,7 +23,7 @@ from casetide.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from casetide.llm.search import SearchIndex
 from casetide.llm.simhash import near_duplicate_groups
 from casetide.llm.text import utf8, word_count
-from casetide.llm.token_files import read_token_files, write_token_files
+from casetide.llm.token_files import FILE_TOKENS, read_token_files, write_token_files
 from casetide.operators.sharding import Lookup
 from casetide.sources.tables import read_table
 from casetide.storage.scratch import materialize, new_folder
@@ -92,10 +92,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that an earlier one has, by way of a new line index."""
-    docs = _texts(spark, data_dir)
     index = LineIndex(spark, new_folder(spark, "line-index"), min_chars=10)
-    index.insert(docs)
-    kept = index.drop_repeated_lines(docs)
+    kept = index.insert_and_drop(_texts(spark, data_dir))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
@@ -154,12 +152,15 @@ def training_mix_plan(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.plan_mix(weighted, total_share=1.5, max_rate=2)
 
 
-def export_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, file_tokens: int = FILE_TOKENS
+) -> DataFrame:
     """Write token files and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read from them.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(docs, folder, tokenizer, file_tokens=file_tokens)
     stored = read_token_files(docs.sparkSession, folder, as_bytes=True)
     n_tokens = (F.length("ids") / 4).cast("long")
     return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

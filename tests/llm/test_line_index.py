@@ -132,6 +132,14 @@ def test_stopped_repeated_and_unknown_updates_do_no_harm(spark, tmp_path, stop_b
     assert deduplicated(index, frame(spark, rows[1:])) == Counter([(2, "A line they share", 1, 0), (3, "", 1, 1)])
 
 
+def test_a_takedown_needs_only_ids(spark, tmp_path):
+    rows = [(doc_id, f"A line they share\nShared by the pair {doc_id // 2}") for doc_id in range(4)]
+    index = LineIndex(spark, str(tmp_path))
+    index.insert(frame(spark, rows + rows[:1]))
+    index.delete_ids(frame(spark, [(0,), (0,), (2,), (None,), (99,)], "doc_id int"))
+    assert deduplicated(index, frame(spark, rows[1::2])) == Counter(brute_force(rows[1::2]))
+
+
 def test_false_positives_of_the_filters_drop_nothing(spark, tmp_path, monkeypatch):
     rows = [(1, "A line they share\nThe first one's own"), (2, "A line they share\nThe second one's own")]
     index = LineIndex(spark, str(tmp_path))
