@@ -52,9 +52,10 @@ def merged_digests(digests: DataFrame) -> DataFrame:
 
 
 def snapshot_of_digests(digests: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
-    """The `latest_snapshot` that scoring all the features behind one digest per country would give."""
+    """The `latest_snapshot` that scoring all the features behind ``digests`` would give."""
     extremes = F.col("extremes")
     overall = digests.agg(merged_extremes(extremes)).scalar()
-    days = digests.select("country", "shown", "scorable.*", overall.alias("extremes")).dropna(subset="date")
+    countries = merged_digests(digests)
+    days = countries.select("country", "shown", "scorable.*", overall.alias("extremes")).dropna(subset="date")
     scored = with_score(days, scaled_terms(extremes), rule)
     return scored.select("country", "shown.*", "risk_score", "risk_label", F.col("date").alias("score_date"))
