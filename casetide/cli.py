@@ -21,7 +21,7 @@ from casetide.storage.table import Table
 from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor
-from casetide.streaming.outputs import FeatureLog, ModelCheck, SpikeWatch
+from casetide.streaming.outputs import BreakoutWatch, FeatureLog, ModelCheck, SpikeWatch
 from casetide.streaming.releases import ReleaseWatcher
 from casetide.streaming.silence import SilenceWatch
 
@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitor", help="log features and raise alerts as the days of the feed close")
     monitor.add_argument("--models", help="models saved by the daily job, to check each closed day against")
     monitor.add_argument("--model-name", default=LINEAR, help="which of them (default: %(default)s)")
+    monitor.add_argument("--breakouts", action="store_true", help="also store each country's shifts to a new level")
     monitor.add_argument("--slack-days", type=int, default=0, help="days by which files may arrive out of order")
     monitor.add_argument("--finish", action="store_true", help="the feed has ended: catch up and close all days")
     monitor.set_defaults(run=_monitor)
@@ -117,6 +118,8 @@ def _daily(arguments: argparse.Namespace) -> None:
 def _monitor(arguments: argparse.Namespace) -> None:
     spark, folder = create_session(), arguments.output
     outputs = [FeatureLog(spark, folder), SpikeWatch(spark, folder, arguments.threshold)]
+    if arguments.breakouts:
+        outputs.append(BreakoutWatch(spark, folder))
     if arguments.models:
         model = ModelStore(spark, arguments.models).load(arguments.model_name).get(arguments.model_name)
         if model is None:

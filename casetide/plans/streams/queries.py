@@ -22,7 +22,7 @@ from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.job import StreamJob
 from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor, DayOutput
-from casetide.streaming.outputs import FeatureLog, ModelCheck, SpikeWatch
+from casetide.streaming.outputs import BreakoutWatch, FeatureLog, ModelCheck, SpikeWatch
 from casetide.streaming.releases import ReleaseWatcher
 from casetide.streaming.silence import SilenceWatch
 
@@ -62,6 +62,13 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch.alerts.read()
 
 
+def stream_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's shifts to a new level, and the break-outs among them, raised as days close."""
+    watch = BreakoutWatch(spark, new_folder(spark, "live-breakouts"))
+    _monitor_reports(spark, data_dir, watch)
+    return watch.shifts.read()
+
+
 def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alarm whenever a location is not heard for over 96 hours, closed when it reports again."""
     watch = SilenceWatch(spark, new_folder(spark, "silence-watch"))

@@ -1,4 +1,4 @@
-"""What the live monitor can do with closed days: log their features, raise alerts, check a model."""
+"""What the live monitor can do with closed days: log their features, warn of spikes and break-outs, check a model."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -9,7 +9,16 @@ from casetide.keys import earlier_rows
 from casetide.models.regressors import Regressor, with_prediction
 from casetide.models.training import training_table
 from casetide.operators.alerts import SPIKE_THRESHOLD, above_baseline
+from casetide.operators.breakouts import (
+    DEFAULT_SHIFT_RULE,
+    SHIFT_SCHEMA,
+    STRETCH_TYPE,
+    ShiftRule,
+    follow_series,
+    shifts_of,
+)
 from casetide.operators.features import FEATURE_SCHEMA
+from casetide.storage.scratch import cached
 from casetide.storage.table import Table
 
 _BASELINE_TYPE = "struct<rows: bigint, mean: double, squares: double, lowest: double, highest: double>"
@@ -60,6 +69,27 @@ class SpikeWatch:
         self._baselines.replace(both.select("country", pooled.alias("history")), batch)
 
 
+class BreakoutWatch:
+    """Appends to ``shifts`` each move of a country to a new level, on the first closed day that shows it.
+
+    A country's history is kept as the few sums that `follow_series` continues from, so no day is read again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: ShiftRule = DEFAULT_SHIFT_RULE):
+        self.shifts = Table(spark, f"{folder}/shifts", f"country string, {SHIFT_SCHEMA}", month_of("date"))
+        self._stretches = Table(spark, f"{folder}/stretches", f"country string, stretch {STRETCH_TYPE}")
+        self._rule = rule
+
+    def add(self, features: DataFrame, batch: str) -> None:
+        if self._stretches.is_at(batch):
+            return
+        stretches = self._stretches.read()
+        with cached(follow_series(features, stretches, self._rule)) as followed:
+            self.shifts.append(shifts_of(followed), batch)
+            unchanged = stretches.join(followed.select("country").hint("merge"), "country", "left_anti")
+            self._stretches.replace(unchanged.unionByName(followed.drop("shifts")), batch)
+
+
 class ModelCheck:
     """Appends to ``predictions`` each complete closed day's count beside a fitted model's estimate."""
 
