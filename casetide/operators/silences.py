@@ -1,11 +1,11 @@
-"""Silences in the report feed: stretches of time in which nothing is heard from a location."""
+"""Silences in the report feed: stretches of time in which nothing is heard from a location, or most of a country."""
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.keys import LOCATION, in_date_order
+from casetide.keys import LOCATION, in_date_order, rows_so_far
 from casetide.operators.reports import valid_reports
 
 SILENCE_WAIT = dt.timedelta(hours=96)
@@ -36,3 +36,49 @@ def silences(reports: DataFrame, wait: dt.timedelta = SILENCE_WAIT) -> DataFrame
     )
     end_of_feed = valid.agg(F.max("published_at")).scalar()
     return followed.where(F.coalesce("resumed_at", end_of_feed) > F.col("alarm_at"))
+
+
+def first_heard(reports: DataFrame) -> DataFrame:
+    """Each location with ``first_heard_at``, the moment of its first valid report."""
+    return valid_reports(reports).groupBy(*LOCATION).agg(F.min("published_at").alias("first_heard_at"))
+
+
+def outages(alarms: DataFrame, locations: DataFrame, least_share: float = 0.5, least_locations: int = 2) -> DataFrame:
+    """Condense ``alarms`` that overlap into one outage of their country, which points to a common cause.
+
+    The alarms are `silences`, or those of a running watch, and the ``locations`` are as from `first_heard`.
+    Every full hour judges what happened before it. A country is out while at least ``least_locations``, and
+    at least ``least_share`` of those heard so far, have an open alarm. ``ended_at`` is the first hour at
+    which that no longer holds, and null while it does. ``most_silent`` is the peak of the open alarms, and
+    ``locations`` the number known by the outage's last hour.
+
+    Alarms count up and down and are summed per hour on the map side. The sweep over a country therefore
+    has at most a row per hour, however many locations go silent, and no two alarms are ever compared.
+    """
+    if not 0 <= least_share <= 1 or least_locations < 1:
+        raise ValueError("An outage takes at least one location, and a share from 0 to 1")
+
+    def change(moment: str, known: int = 0, silent: int = 0) -> Column:
+        return F.struct(F.col(moment).alias("moment"), F.lit(known).alias("known"), F.lit(silent).alias("silent"))
+
+    joined = locations.select("country", F.inline(F.array(change("first_heard_at", known=1))))
+    alarmed = alarms.select("country", F.inline(F.array(change("alarm_at", silent=1), change("resumed_at", silent=-1))))
+    changes = joined.unionByName(alarmed).dropna(subset="moment")
+    hourly = changes.groupBy("country", F.window("moment", "1 hour")["end"].alias("hour")).agg(
+        F.sum("known").alias("known"), F.sum("silent").alias("silent")
+    )
+    so_far = rows_so_far(date="hour")
+    states = hourly.withColumns({name: F.sum(name).over(so_far) for name in ("known", "silent")})
+    is_out = (F.col("silent") >= least_locations) & (F.try_divide("silent", "known") >= least_share)
+    runs = states.select(
+        "*",
+        F.count_if(~is_out).over(so_far).alias("run"),
+        F.lead("hour").over(in_date_order(date="hour")).alias("next_hour"),
+    )
+    summaries = runs.where(is_out).groupBy("country", "run").agg(
+        F.min("hour").alias("started_at"),
+        F.max_by("next_hour", "hour").alias("ended_at"),
+        F.max("silent").alias("most_silent"),
+        F.max("known").alias("locations"),
+    )
+    return summaries.drop("run")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.jobs.ingest import clean_reports, quarantine_lines
-from casetide.operators import quality
+from casetide.operators import quality, silences
 from casetide.operators.releases import ARCHIVED_FILE
 from casetide.sources.tables import read_csv_archive, read_reports, read_sheet
 from casetide.storage.scratch import new_folder
@@ -31,6 +31,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(read_reports(spark, data_dir))
 
 
+def country_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which at least two, and at least half, of a country's locations were silent at once."""
+    reports = read_reports(spark, data_dir)
+    return silences.outages(silences.silences(reports), silences.first_heard(reports))
+
+
 def reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many hours reports take to appear, per country and overall."""
     return quality.delay_quantiles(read_reports(spark, data_dir))
