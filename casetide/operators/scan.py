@@ -4,6 +4,10 @@ Every occupied cell of one degree is the centre of a zone of three by three cell
 the same share of its cases in the last days as the world has, and is scored by the Poisson likelihood ratio
 of what it had instead (Neill et al., 2005). Among thousands of zones some score high by chance alone, so a
 score is judged against the best ones of simulated worlds in which all expectations hold (Kulldorff, 1997).
+
+Real counts vary more than Poisson counts, through waves, backlogs and batch reporting, so any large zone
+comes out as significant. The overdispersed scan measures by what factor each cell did so in the past. It
+divides a zone's ratio by that factor (Wedderburn, 1974), and simulates counts that vary as much.
 """
 
 import datetime as dt
@@ -34,11 +38,12 @@ _TILE_DEGREES = 16
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """The ``periods``, in days up to the scan's date, and the number of simulated worlds."""
+    """The ``periods``, in days up to the scan's date, the number of simulated worlds, and how counts vary."""
 
     periods: tuple[int, ...] = (7, 14)
     replicates: int = 999
     seed: int = 42
+    overdispersed: bool = False
 
     def __post_init__(self):
         if not self.periods or any(shorter >= longer for shorter, longer in itertools.pairwise((0, *self.periods))):
@@ -61,8 +66,9 @@ def scan_cells(panel: DataFrame, today: dt.date, settings: ScanSettings = DEFAUL
     A candidate is a zone over one of the periods, with its ``observed`` and ``expected`` cases. It is
     a cluster if its ``score`` is positive and no better candidate, cluster or not, shares a cell with it.
     ``p_value`` is the share of all worlds, the real one included, whose best score reaches the cluster's.
+    An overdispersed scan adds the zone's ``dispersion``, its variance as a multiple of its mean.
     """
-    cells = materialize(_cell_cases(panel, today, settings.periods), "cell-cases")
+    cells = materialize(_cell_cases(panel, today, settings), "cell-cases")
     periods = range(len(settings.periods))
     totals = (F.zeroifnull(F.sum(cases)) for cases in (F.col("total"), *(F.col("recent")[at] for at in periods)))
     total, *recent = cells.agg(*totals).first()
@@ -77,10 +83,10 @@ def scan_cells(panel: DataFrame, today: dt.date, settings: ScanSettings = DEFAUL
             F.lit(settings.periods[at]).alias("days"),
             observed.alias("observed"),
             expected.alias("expected"),
-            F.when(exceeds, ratio).otherwise(0.0).alias("score"),
+            F.when(exceeds, ratio / F.col("dispersion")).otherwise(0.0).alias("score"),
         )
 
-    candidates = zones.select(*CELL, "members", F.inline(F.array(*map(candidate, periods))))
+    candidates = zones.select(*CELL, "members", "dispersion", F.inline(F.array(*map(candidate, periods))))
     order = [(-comparable(F.col("score"))).alias("weakness"), "days", *CELL]
     clusters = with_rank(_undominated(candidates, F.struct(*order)).where(F.col("score") > 0), order)
 
@@ -88,34 +94,61 @@ def scan_cells(panel: DataFrame, today: dt.date, settings: ScanSettings = DEFAUL
     compared = clusters.withColumn("best", best.agg(F.collect_list(comparable(F.col("score")))).scalar())
     reaching = F.size(F.filter("best", lambda simulated: simulated >= comparable(F.col("score"))))
     p_value = ((1 + reaching) / (1 + settings.replicates)).alias("p_value")
-    return compared.select(*CELL, F.col("rank").cast("int"), "days", "observed", "expected", "score", p_value)
+    measures = ["days", "observed", "expected", "score", p_value, *(["dispersion"] if settings.overdispersed else [])]
+    return compared.select(*CELL, F.col("rank").cast("int"), *measures)
 
 
 def _wrapped(lon: Column) -> Column:
     return F.pmod(lon + 180, F.lit(360)) - 180
 
 
-def _cell_cases(panel: DataFrame, today: dt.date, periods: tuple[int, ...]) -> DataFrame:
-    """Each cell's ``total`` of daily increases, and its ``recent`` ones for every period."""
+def _cell_cases(panel: DataFrame, today: dt.date, settings: ScanSettings) -> DataFrame:
+    """Each cell's ``total`` of daily increases, its ``recent`` ones for every period, and its ``dispersion``."""
     increase = F.col("confirmed") - F.lag("confirmed").over(in_date_order(CELL))
-    daily = panel.where(F.col("date") <= today).withColumn("cases", F.greatest(increase, F.lit(0)))
-    recent = (F.sum(F.when(F.datediff(F.lit(today), "date") < days, F.col("cases")).otherwise(0)) for days in periods)
-    return daily.groupBy(*CELL).agg(F.sum("cases").alias("total"), F.array(*recent).alias("recent"))
+    daily = panel.where(F.col("date") <= today).select(
+        *CELL, F.datediff(F.lit(today), "date").alias("age"), F.greatest(increase, F.lit(0)).alias("cases")
+    )
+    recent = (F.sum(F.when(F.col("age") < days, F.col("cases")).otherwise(0)) for days in settings.periods)
+    sums = F.sum("cases").alias("total"), F.array(*recent).alias("recent")
+    if not settings.overdispersed:
+        return daily.groupBy(*CELL).agg(*sums).withColumn("dispersion", F.lit(1.0))
+    daily = materialize(daily, "cell-days")
+    cells = daily.groupBy(*CELL).agg(*sums).join(_dispersions(daily, settings.periods), list(CELL), "left")
+    return cells.withColumn("dispersion", F.greatest("dispersion", F.lit(1.0)))
+
+
+def _dispersions(daily: DataFrame, periods: tuple[int, ...]) -> DataFrame:
+    """Pearson's statistic per degree of freedom of each cell's past, in blocks as long as the shortest period.
+
+    The past ends before the longest period, so an outbreak cannot excuse itself. As in the scan, a cell is
+    expected to follow the world. Cells without a past are left out, and one block alone gives null.
+    """
+    past = daily.where((F.col("age") >= periods[-1]) & (F.col("cases") > 0))
+    block = F.floor((F.col("age") - periods[-1]) / periods[0]).alias("block")
+    blocks = past.groupBy(*CELL, block).agg(F.sum("cases").cast("double").alias("cases"))
+    world = blocks.groupBy("block").agg(F.sum("cases").alias("world_cases"))
+    n_blocks, world_total = world.agg(F.count("*"), F.zeroifnull(F.sum("world_cases"))).first()
+    cases, total = F.col("cases"), F.sum("cases")
+    pearson = F.sum(cases * cases / F.col("world_cases")) * world_total / total - total
+    by_cell = blocks.join(F.broadcast(world), "block").groupBy(*CELL)
+    return by_cell.agg(F.try_divide(pearson, F.lit(n_blocks - 1)).alias("dispersion"))
 
 
 def _zones(cells: DataFrame, periods: range) -> DataFrame:
     """The cases and the occupied ``members`` around each occupied cell. A cell adds itself to nine zones."""
     lat, lon = map(F.col, CELL)
+    variance = F.col("dispersion") * F.col("total")
     steps = itertools.product((-1, 0, 1), repeat=2)
     centres = F.array(*(F.struct((lat + up).alias("lat"), _wrapped(lon + east).alias("lon")) for up, east in steps))
     around = cells.select("*", F.inline(centres)).groupBy("lat", "lon")
     zones = around.agg(
         F.sum("total").alias("total"),
         F.array(*(F.sum(F.col("recent")[at]) for at in periods)).alias("recent"),
-        F.collect_list(F.struct(*CELL, "total")).alias("members"),
+        F.coalesce(F.try_divide(F.sum(variance), F.sum("total")), F.lit(1.0)).alias("dispersion"),
+        F.collect_list(F.struct(*CELL, "total", "dispersion")).alias("members"),
         F.bool_or((lat == F.col("lat")) & (lon == F.col("lon"))).alias("is_occupied"),
     )
-    return zones.where("is_occupied").drop("is_occupied").toDF(*CELL, "total", "recent", "members")
+    return zones.where("is_occupied").drop("is_occupied").toDF(*CELL, "total", "recent", "dispersion", "members")
 
 
 def _undominated(candidates: DataFrame, order: Column) -> DataFrame:
@@ -130,25 +163,30 @@ def _best_simulated_scores(zones: DataFrame, shares: np.ndarray, settings: ScanS
     """The best ``score`` of each ``replicate``, given each period's share of all cases.
 
     A cell's draws are seeded by its place. Every zone and every task therefore sees the same world, and
-    no draw is ever shuffled. Sums of Poisson counts are Poisson, so days are drawn a period at a time.
+    no draw is ever shuffled. A count is Poisson, about a mean that is itself drawn from a gamma distribution
+    where the cell is overdispersed. Sums of such counts are of the same kind, so days are drawn a period at a time.
     """
     replicates, seed = settings.replicates, settings.seed
 
     def simulate(tile: pa.Table) -> pa.Table:
         @functools.cache
-        def drawn(cell_lat: int, cell_lon: int, total: int) -> np.ndarray:
+        def drawn(cell_lat: int, cell_lon: int, total: int, dispersion: float) -> np.ndarray:
             draw = np.random.default_rng([seed, cell_lat + 90, cell_lon + 180])
-            return draw.poisson(total * np.diff(shares, prepend=0), (replicates, len(shares))).cumsum(axis=1)
+            means, shape = total * np.diff(shares, prepend=0), (replicates, len(shares))
+            if dispersion > 1:
+                means = draw.gamma(means / (dispersion - 1), dispersion - 1, shape)
+            return draw.poisson(means, shape).cumsum(axis=1)
 
         best = np.zeros(replicates)
-        for members in tile["members"].to_pylist():
+        for members, dispersion in zip(tile["members"].to_pylist(), tile["dispersion"].to_pylist(), strict=True):
             expected = sum(member["total"] for member in members) * shares
             excess = (sum(drawn(**member) for member in members) - expected).clip(min=0)
             scores = (expected + excess) * np.log1p(excess / np.where(expected > 0, expected, 1)) - excess
-            best = np.maximum(best, scores.max(axis=1))
+            best = np.maximum(best, scores.max(axis=1) / dispersion)
         return pa.table({"replicate": np.arange(replicates), "score": best})
 
-    tiled = zones.select(F.xxhash64(*(F.floor(F.col(name) / _TILE_DEGREES) for name in CELL)).alias("tile"), "members")
+    corner = (F.floor(F.col(name) / _TILE_DEGREES) for name in CELL)
+    tiled = zones.select(F.xxhash64(*corner).alias("tile"), "members", "dispersion")
     # A fixed count keeps Spark from merging partitions that are small but take long to simulate.
     tiles = tiled.repartition(shuffle_partitions(zones.sparkSession), "tile").groupBy("tile")
     per_tile = tiles.applyInArrow(simulate, "replicate bigint, score double")

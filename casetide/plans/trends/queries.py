@@ -74,5 +74,14 @@ def space_time_scan(spark: SparkSession, data_dir: str, today: dt.date | None =
 
     The days end with the sheet, or with ``today``.
     """
-    sheet = read_sheet(spark, data_dir)
-    return scan.scan_cells(scan.cell_panel(sheet), today or max(date_columns(sheet).values(), default=dt.date.min))
+    return _scan_sheet(read_sheet(spark, data_dir), today, scan.DEFAULT_SCAN)
+
+
+def overdispersed_scan(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
+    """The space-time scan with each area's excess judged against how erratically it has always reported."""
+    return _scan_sheet(read_sheet(spark, data_dir), today, scan.ScanSettings(overdispersed=True))
+
+
+def _scan_sheet(sheet: DataFrame, today: dt.date | None, settings: scan.ScanSettings) -> DataFrame:
+    today = today or max(date_columns(sheet).values(), default=dt.date.min)
+    return scan.scan_cells(scan.cell_panel(sheet), today, settings)

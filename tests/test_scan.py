@@ -9,7 +9,7 @@ from pytest import approx
 
 from casetide.operators.scan import ScanSettings, cell_panel, scan_cells
 from casetide.operators.sheet import PLACE_COLUMNS, date_columns
-from casetide.plans.trends.queries import space_time_scan
+from casetide.plans.trends.queries import overdispersed_scan, space_time_scan
 from casetide.sources.tables import read_sheet
 from tests.builders import day, sheet_of, totals, tuples
 
@@ -19,7 +19,16 @@ def scores_of(observed, expected):
     return np.where(observed > expected, observed * np.log(ratio) - observed + expected, 0)
 
 
-def brute_force(rows):
+def dispersions_of(cases):
+    """Each cell's Pearson statistic per degree of freedom, over the weeks before the last two."""
+    past = cases[:, :-14][:, ::-1]
+    weeks = np.add.reduceat(past, range(0, past.shape[1], 7), axis=1)
+    weeks = weeks[:, weeks.any(axis=0)]
+    means = np.outer(weeks.sum(axis=1), weeks.sum(axis=0)) / weeks.sum()
+    return (((weeks - means) ** 2 / np.where(means > 0, means, 1)).sum(axis=1) / (weeks.shape[1] - 1)).clip(min=1)
+
+
+def brute_force(rows, overdispersed=False):
     sums = defaultdict(int)
     for _, country, lat, lon, counts in rows:
         if country and None not in (lat, lon) and abs(lat) <= 90 and abs(lon) <= 180 and (lat, lon) != (0, 0):
@@ -29,12 +38,18 @@ def brute_force(rows):
     zones = np.array([[abs(a - c) <= 1 and (b - d) % 360 in (0, 1, 359) for c, d in cells] for a, b in cells], int)
     means = np.outer(cases.sum(axis=1), cases.sum(axis=0)) / cases.sum()
     worlds = np.random.default_rng(1).poisson(means[:, -14:], (4000, len(cells), 14))
+    factors = np.ones(len(cells))
+    if overdispersed:
+        spread = dispersions_of(cases)[:, None] + 1e-9
+        sizes = (means[:, -14:] / (spread - 1)).clip(min=1e-12)
+        worlds = np.random.default_rng(1).negative_binomial(sizes, 1 / spread, worlds.shape)
+        factors = (zones @ (spread * cases).sum(axis=1) / (zones @ cases.sum(axis=1)).clip(min=1)).clip(min=1)
 
     candidates, best = [], 0
     for days in (7, 14):
         observed, expected = (zones @ counts[:, -days:].sum(axis=1) for counts in (cases, means))
-        best = np.maximum(best, scores_of(worlds[..., -days:].sum(axis=2) @ zones, expected).max(axis=1))
-        scores = scores_of(observed, expected)
+        best = np.maximum(best, (scores_of(worlds[..., -days:].sum(axis=2) @ zones, expected) / factors).max(axis=1))
+        scores = scores_of(observed, expected) / factors
         candidates += zip(cells, [days] * len(cells), observed, expected, scores, zones, strict=True)
     candidates.sort(key=lambda candidate: (-round(candidate[4], 6), candidate[1], candidate[0]))
     kept = [own for at, own in enumerate(candidates) if own[4] > 0 and not any(own[5] @ c[5] for c in candidates[:at])]
@@ -81,12 +96,30 @@ def test_zones_that_move_exactly_with_the_world_have_no_excess(spark):
     assert scanned(spark, [(None, "A", 5.0 * n, 1.0, totals([7 * n] * 37 + [11 * n] * 3)) for n in (1, 3, 7, 13)]) == []
 
 
+def test_only_the_overdispersed_scan_tells_an_outbreak_from_cases_that_come_in_batches(spark):
+    batched = [(*row[:4], [25 * count for count in row[4]]) for row in noise()]
+    rows = [*batched, (None, "B", -40.5, 20.5, totals([20] * 33 + [50] * 7))]
+    assert sum(row[-1] <= 0.05 for row in scanned(spark, rows)) > 2
+
+    found = scan_cells(cell_panel(sheet_of(spark, rows)), day(40), ScanSettings(overdispersed=True))
+    assert tuples(found.drop("dispersion")) == brute_force(rows, overdispersed=True)
+    assert tuples(found.where("p_value <= 0.05"), "cell_lat", "rank", "dispersion") == [(-41, 1, 1)]
+    assert all(10 < factor < 50 for (factor,) in tuples(found.where("rank > 1"), "dispersion"))
+
+
+@pytest.mark.parametrize("today", [12, 20])
+def test_without_two_weeks_of_past_counts_are_taken_to_be_poisson(spark, today):
+    found = scan_cells(cell_panel(sheet_of(spark, noise())), day(today), ScanSettings(overdispersed=True))
+    assert tuples(found) == [(*row, 1) for row in scanned(spark, noise(), today)] != []
+
+
 def test_periods_must_rise():
     with pytest.raises(ValueError, match="rising"):
         ScanSettings(periods=(14, 7))
 
 
-def test_query_equals_brute_force(spark, medium_data):
+@pytest.mark.parametrize(("query", "overdispersed"), [(space_time_scan, False), (overdispersed_scan, True)])
+def test_query_equals_brute_force(spark, medium_data, query, overdispersed):
     sheet = read_sheet(spark, medium_data)
     rows = [(*row[:4], row[4:]) for row in sheet.select(*PLACE_COLUMNS, *date_columns(sheet)).collect()]
-    assert tuples(space_time_scan(spark, medium_data)) == brute_force(rows)
+    assert tuples(query(spark, medium_data).drop("dispersion")) == brute_force(rows, overdispersed)
