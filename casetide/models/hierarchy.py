@@ -5,6 +5,7 @@ the smoother totals know. Reconciling projects all forecasts onto the nearest on
 by the inverse of its variance (Hyndman, Lee and Wang, 2016), which for a count is taken to be its size.
 """
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -12,10 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetide.functions.metrics import mean_absolute_error, mean_squared_error
+from casetide.functions.numeric import comparable
 from casetide.keys import COUNTRY, LOCATION, Keys
 from casetide.models.forecast import HORIZONS
 from casetide.models.linear import LinearModel
-from casetide.models.recursive import fit_next_day, recent_counts, roll_counts_forward
+from casetide.models.recursive import counts_around, fit_next_day, recent_counts, roll_counts_forward
 from casetide.operators.sharding import Lookup
 from casetide.storage.scratch import materialize
 
@@ -34,21 +37,61 @@ def base_forecasts(locations: DataFrame, countries: DataFrame, horizons: Sequenc
     Locations and countries get a model each. The world is the sum of the countries' daily counts, and too
     little data for a model of its own, so it is rolled forward with theirs.
     """
-
-    def rolled(recent: DataFrame, model: LinearModel | None, keys: Keys) -> DataFrame:
-        ahead = roll_counts_forward(recent, model, max(horizons), keys).where(F.col("horizon").isin(*horizons))
-        return ahead.withColumnRenamed("predicted", "base")
-
     location_model, country_model = fit_next_day(locations, LOCATION), fit_next_day(countries)
     country_counts = materialize(recent_counts(countries), "recent-counts")
     world_counts = country_counts.groupBy("date").agg(F.sum("daily_new_cases").alias("daily_new_cases"))
     return [
-        Level("location", LOCATION, rolled(recent_counts(locations, LOCATION), location_model, LOCATION)),
-        Level("country", COUNTRY, rolled(country_counts, country_model, COUNTRY)),
-        Level("world", (), rolled(world_counts, country_model, ())),
+        Level("location", LOCATION, _rolled(recent_counts(locations, LOCATION), location_model, LOCATION, horizons)),
+        Level("country", COUNTRY, _rolled(country_counts, country_model, COUNTRY, horizons)),
+        Level("world", (), _rolled(world_counts, country_model, (), horizons)),
     ]
 
 
+def past_forecasts(
+    locations: DataFrame, countries: DataFrame, origins: Sequence[dt.date], horizons: Sequence[int] = HORIZONS
+) -> list[Level]:
+    """`base_forecasts` from each ``origin_date``, with the ``actual`` count where the panels have that day.
+
+    The models know nothing after the earliest origin, and a forecast nothing after its own. The origin is
+    one more key of every level, so all origins are rolled forward and reconciled in the same passes.
+    """
+
+    def prepared(panel: DataFrame, keys: Keys) -> tuple[DataFrame, LinearModel | None]:
+        model = fit_next_day(panel.where(F.col("date") <= min(origins, default=dt.date.min)), keys)
+        return materialize(counts_around(panel, origins, max(horizons), keys), "counts"), model
+
+    def level(name: str, keys: Keys, counts: DataFrame, model: LinearModel | None) -> Level:
+        keys, is_known = (*keys, "origin_date"), F.col("date") <= F.col("origin_date")
+        day = F.struct(*keys, "target_date").alias("day")
+        later = counts.where(~is_known).withColumnsRenamed({"date": "target_date", "daily_new_cases": "actual"})
+        forecasts = _rolled(counts.where(is_known), model, keys, horizons).select("*", day)
+        return Level(name, keys, forecasts.join(later.select(day, "actual").hint("merge"), "day", "left").drop("day"))
+
+    country_counts, country_model = prepared(countries, COUNTRY)
+    world_counts = country_counts.groupBy("origin_date", "date").agg(F.sum("daily_new_cases").alias("daily_new_cases"))
+    return [
+        level("location", LOCATION, *prepared(locations, LOCATION)),
+        level("country", COUNTRY, country_counts, country_model),
+        level("world", (), world_counts, country_model),
+    ]
+
+
+def reconciliation_errors(reconciled: DataFrame) -> DataFrame:
+    """Per level and horizon, the errors of reconciled `past_forecasts` before and after they were made to add up.
+
+    Of the ``forecasts`` with a known outcome, ``improved`` came closer to it and ``worsened`` moved away.
+    """
+    actual, kinds = F.col("actual"), ("base", "reconciled")
+    gain = comparable(F.abs(F.col("base") - actual) - F.abs(F.col("reconciled") - actual))
+    return reconciled.dropna(subset="actual").groupBy("level", "horizon").agg(
+        F.count("*").alias("forecasts"),
+        F.count_if(gain > 0).alias("improved"),
+        F.count_if(gain < 0).alias("worsened"),
+        *(mean_absolute_error(actual, F.col(kind)).alias(f"{kind}_mae") for kind in kinds),
+        *(F.sqrt(mean_squared_error(actual, F.col(kind))).alias(f"{kind}_rmse") for kind in kinds),
+    )
+
+
 def reconcile(levels: Sequence[Level]) -> DataFrame:
     """All levels' rows, with their ``level`` and the ``reconciled`` forecast. Keys that a level lacks are null.
 
@@ -66,6 +109,11 @@ def reconcile(levels: Sequence[Level]) -> DataFrame:
     return rows.select("level", *finest.forecasts.columns, "reconciled")
 
 
+def _rolled(recent: DataFrame, model: LinearModel | None, keys: Keys, horizons: Sequence[int]) -> DataFrame:
+    ahead = roll_counts_forward(recent, model, max(horizons), keys).where(F.col("horizon").isin(*horizons))
+    return ahead.withColumnRenamed("predicted", "base")
+
+
 def _reconciled(level: Level, estimates: DataFrame, n_pooled: int, coarser: Sequence[Level]) -> list[DataFrame]:
     """The rows of this level and those above, given an ``estimate`` that pools ``n_pooled`` levels' bases."""
     estimates = materialize(estimates.withColumn("level", F.lit(level.name)), "estimates")

@@ -1,5 +1,8 @@
 """A one-day autoregression rolled forward, each estimate standing in as that day's count."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,18 @@ def recent_counts(panel: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     return last_rows(daily, _HISTORY_DAYS, keys).select(*keys, "date", "daily_new_cases")
 
 
+def counts_around(panel: DataFrame, origins: Sequence[dt.date], days: int, keys: Keys = COUNTRY) -> DataFrame:
+    """For each ``origin_date``, the `recent_counts` as of that day and the counts of the ``days`` after it."""
+    daily = with_daily_cases(panel, keys).where(F.col("daily_new_cases").isNotNull())
+    daily = daily.withColumn("outdated_on", F.lead("date", _HISTORY_DAYS).over(in_date_order(keys)))
+
+    def is_near(origin: Column) -> Column:
+        return (F.datediff("date", origin) <= days) & (F.isnull("outdated_on") | (F.col("outdated_on") > origin))
+
+    near = F.filter(F.lit(list(origins)).cast("array<date>"), is_near)
+    return daily.select(*keys, F.explode(near).alias("origin_date"), "date", "daily_new_cases")
+
+
 def roll_counts_forward(
     recent: DataFrame, model: LinearModel | None, days: int = FORECAST_DAYS, keys: Keys = COUNTRY
 ) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.jobs.forecasting import publish_forecasts, publish_reconciled_forecasts
-from casetide.models import forecast, recursive
+from casetide.keys import LOCATION
+from casetide.models import forecast, hierarchy, recursive
 from casetide.models.intervals import with_interval
 from casetide.models.per_country import ERROR_COLUMNS, fit_country_models
 from casetide.models.training import TRAIN, side, sides
+from casetide.operators.sheet import date_columns, sheet_to_panel
 from casetide.plans.inputs import sheet_features, sheet_panel
 from casetide.sources.tables import read_sheet
 from casetide.storage.scratch import new_folder
@@ -68,6 +70,14 @@ def reconciled_forecast(spark: SparkSession, data_dir: str, output: str | None =
     return publish_reconciled_forecasts(read_sheet(spark, data_dir), output or new_folder(spark, "reconciled"))
 
 
+def reconciliation_backtest(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
+    """Whether making the forecasts add up lowered their errors, per level and horizon, over the last fortnights."""
+    sheet, step = read_sheet(spark, data_dir), max(forecast.HORIZONS)
+    origins = sorted(date_columns(sheet).values(), reverse=True)[step::step][:folds]
+    levels = hierarchy.past_forecasts(sheet_to_panel(sheet, LOCATION), sheet_to_panel(sheet), origins)
+    return hierarchy.reconciliation_errors(hierarchy.reconcile(levels))
+
+
 def forecast_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores and labels for each country's next 14 days, from its forecast counts."""
     panel = sheet_panel(spark, data_dir)

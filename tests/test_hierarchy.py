@@ -1,13 +1,16 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from casetide.keys import COUNTRY, LOCATION
-from casetide.models.hierarchy import Level, reconcile
+from casetide.models.hierarchy import Level, past_forecasts, reconcile
 from casetide.operators.sharding import BROADCAST_SETTING
-from casetide.operators.sheet import date_columns
-from casetide.plans.forecasts.queries import reconciled_forecast
+from casetide.operators.sheet import date_columns, sheet_to_panel
+from casetide.plans.forecasts.queries import reconciled_forecast, reconciliation_backtest
 from casetide.session import small_frame
 from casetide.sources.tables import read_sheet
+from tests.builders import day, sheet_of, totals
+from tests.compare import assert_same_rows
 
 
 def levels_of(spark, locations, countries, world):
@@ -19,13 +22,17 @@ def levels_of(spark, locations, countries, world):
     return [level("location", LOCATION, locations), level("country", COUNTRY, countries), level("world", (), world)]
 
 
-def assert_equals_matrix_solution(rows):
-    """Projects the bases onto the solutions of all the sums at once, with the bases as variances."""
+def matrix_solution(rows):
+    """The sums as a matrix, and the bases projected onto all their solutions at once, with the bases as variances."""
     level, country, base = (rows[name].to_numpy() for name in ("level", "country", "base"))
     sums = [1.0 * (level == "world") - (level == "country")]
     sums += [(country == name) * (1.0 * (level == "country") - (level == "location")) for name in set(country) - {None}]
     sums = np.array(sums)
-    wanted = base - base * (sums.T @ np.linalg.lstsq((sums * base) @ sums.T, sums @ base, rcond=1e-15)[0])
+    return sums, base - base * (sums.T @ np.linalg.lstsq((sums * base) @ sums.T, sums @ base, rcond=1e-15)[0])
+
+
+def assert_equals_matrix_solution(rows):
+    sums, wanted = matrix_solution(rows)
     np.testing.assert_allclose(rows["reconciled"], wanted, rtol=1e-7, atol=1e-6)
     np.testing.assert_allclose(sums @ rows["reconciled"], 0, atol=1e-6)
     assert (rows["reconciled"] >= 0).all()
@@ -79,3 +86,42 @@ def test_query_forecasts_every_level_and_reconciles_each_horizon(spark, small_da
         own = rows[rows["level"] == level].sort_values(["country", "province", "horizon"])
         np.testing.assert_allclose(own["base"], bases.ravel(), rtol=1e-6, atol=1e-6)
         assert own["horizon"].tolist() == list(range(7, 15)) * len(bases)
+
+
+def test_past_forecasts_know_nothing_after_their_origin(spark):
+    def forecasts(later):
+        series = {name: totals([n * n % cycle for n in range(40)] + later) for name, cycle in ((None, 11), ("x", 13))}
+        sheet = sheet_of(spark, [(name, "A", 1.0, 1.0, counts) for name, counts in series.items()])
+        return reconcile(past_forecasts(sheet_to_panel(sheet, LOCATION), sheet_to_panel(sheet), [day(30), day(40)]))
+
+    ended, surging = forecasts([]), forecasts([900] * 14)
+    assert_same_rows(ended.drop("actual"), surging.drop("actual"))
+    assert [rows.dropna(subset="actual").count() for rows in (ended, surging)] == [4 * 4, 4 * 16]
+
+
+def test_backtest_equals_forecasting_and_solving_each_origin_on_its_own(spark, small_data):
+    sheet = read_sheet(spark, small_data).where("country <> ''")
+    dates, cells = list(date_columns(sheet)), sheet.toPandas()
+    sums = [cells.groupby(list(keys), dropna=False)[dates].sum() for keys in (LOCATION, COUNTRY)]
+    locations, countries = (np.diff(own.to_numpy(float)).clip(min=0) for own in sums)
+    world = countries.sum(axis=0, keepdims=True)
+    names = [*sums[0].index.get_level_values("country"), *sums[1].index, None]
+    levels = ["location"] * len(locations) + ["country"] * len(countries) + ["world"]
+
+    parts = []
+    for end in (-14, -28):
+        finest = plain_forecasts(locations[:, :-28], locations[:, :end])
+        bases = np.vstack([*finest, *plain_forecasts(countries[:, :-28], countries[:, :end], world[:, :end])])
+        for horizon, base in enumerate(bases.T, start=7):
+            actual = np.vstack([locations, countries, world])[:, end + horizon - 1]
+            rows = pd.DataFrame({"level": levels, "country": names, "horizon": horizon, "base": base})
+            parts.append(rows.assign(base=abs(base - actual), reconciled=abs(matrix_solution(rows)[1] - actual)))
+    errors = pd.concat(parts).groupby(["level", "horizon"])
+
+    found = reconciliation_backtest(spark, small_data, folds=2).collect()
+    assert len(found) == len(errors) == 24
+    for row in found:
+        own = errors.get_group((row.level, row.horizon))[["base", "reconciled"]]
+        gains = (own["base"] - own["reconciled"]).round(6)
+        wanted = (len(own), sum(gains > 0), sum(gains < 0), *own.mean(), *np.sqrt((own**2).mean()))
+        assert row[2:] == pytest.approx(wanted)
