@@ -4,11 +4,15 @@ The index is partitioned by document. Every task turns the texts that it reads i
 shuffle, so a term that all documents have is cut into as many lists as there are segments. A search sends
 each block of queries the lists of its terms, finds the best documents of every segment with
 `casetide.llm.top_documents`, and merges those. Frequencies and lengths are those of the whole corpus.
+
+Segments hold no statistic of the corpus, so further documents are added as new segments and nothing is rewritten.
 """
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,20 @@ from casetide.llm.text import lower_ascii, utf8, words
 from casetide.llm.top_documents import Postings, top_documents
 from casetide.operators.sharding import Lookup
 from casetide.session import shuffle_partitions
+from casetide.storage.files import Folder
 from casetide.storage.scratch import materialize
 
+SEGMENT_BYTES = 16 << 20
+
 # Terms are the runs of ASCII letters, digits and all non-ASCII characters, with A-Z in lower case.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in bytes(range(256)).lower()], "u1")
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _TERMS_AT_ONCE = 4096
+# A segment's number is that of the task that built it, followed by this many bits.
+_SEGMENT_BITS = 32
+# Holds a small file for each finished batch of documents, which names the folder of its segments.
+_BATCHES = "batches"
 
 # A row is either the postings of a term in a segment, or, without a term, the segment's documents.
 _INDEX = pa.schema(
@@ -68,17 +79,23 @@ DEFAULT_BM25 = Bm25()
 
 
 class SearchIndex:
-    """The index in ``folder``. It is built once and can then be searched by any session."""
+    """The index in ``folder``. Any session can open it, and then searches the documents that it had by that time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        reader = spark.read.schema(from_arrow_schema(_INDEX))
-        self._postings = reader.parquet(folder).where("is_postings")
-        self._segments = reader.parquet(folder).where("NOT is_postings")
+        self._folder = Folder(spark, folder)
+        parts = [self._folder.read_text(f"{_BATCHES}/{name}") for name in self._folder.names(_BATCHES)]
+        if not parts:
+            raise FileNotFoundError(f"No search index has been built in {folder}")
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        reader = spark.read.schema(from_arrow_schema(_INDEX)).option("basePath", folder)
+        self._postings = reader.parquet(*paths).where("is_postings")
+        self._segments = reader.parquet(*paths).where("NOT is_postings")
         totals = (F.zeroifnull(F.sum(name)) for name in ("n_docs", "n_terms"))
-        self.n_docs, self.n_terms = self._segments.agg(*totals).first()
+        n_tasks = F.zeroifnull(F.shiftright(F.max("segment"), _SEGMENT_BITS) + 1)
+        self.n_docs, self.n_terms, self._n_tasks = self._segments.agg(*totals, n_tasks).first()
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str, segment_bytes: int = 16 << 20) -> "SearchIndex":
+    def build(cls, docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> "SearchIndex":
         """Index every term of every text in the new ``folder``.
 
         A segment ends with the batch that brings it to ``segment_bytes`` of text, and building it takes about
@@ -86,17 +103,23 @@ class SearchIndex:
         are no documents, and do not count in any statistic. Every other row is one, also if it is repeated
         or lacks an id. Other columns are ignored, and an empty table gives an index that finds nothing.
         """
+        target = Folder(docs.sparkSession, folder)
+        if target.names(_BATCHES):
+            raise FileExistsError(f"{folder} already holds a search index")
+        _write_batch(docs, target, f"{_BATCHES}/built", 0, segment_bytes)
+        return cls(docs.sparkSession, folder)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first_number = TaskContext.get().partitionId() << 32
-            for number, texts in enumerate(_gathered(batches, segment_bytes), first_number):
-                yield from _inverted(texts, number)
-                pa.default_memory_pool().release_unused()
+    def add(self, docs: DataFrame, batch: str, segment_bytes: int = SEGMENT_BYTES) -> "SearchIndex":
+        """Index further documents as `build` does, and open the index again with them.
 
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-        with small_batches(docs.sparkSession):
-            texts.mapInArrow(index, from_arrow_schema(_INDEX)).write.parquet(folder, partitionBy="is_postings")
-        return cls(docs.sparkSession, folder)
+        Searches then give what they would if all documents had been indexed at once. A batch counts wholly
+        or not at all, and one whose name the index knows is skipped, so a stopped job can simply be run
+        again. An index has one writer at a time.
+        """
+        spark, marker = docs.sparkSession, f"{_BATCHES}/added-{quote(batch, safe='')}"
+        if not self._folder.exists(marker):
+            _write_batch(docs, self._folder, marker, SearchIndex(spark, self._folder.path)._n_tasks, segment_bytes)
+        return SearchIndex(spark, self._folder.path)
 
     def search(
         self,
@@ -155,6 +178,22 @@ class SearchIndex:
         return asked.join(sizes.groupBy("term").agg(weight).where(F.col("weight") > 0).hint("merge"), "term")
 
 
+def _write_batch(docs: DataFrame, folder: Folder, marker: str, first_task: int, segment_bytes: int) -> None:
+    """Write the segments of ``docs`` to a new subfolder, and only then the ``marker`` that makes them count."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_number = (first_task + TaskContext.get().partitionId()) << _SEGMENT_BITS
+        for number, texts in enumerate(_gathered(batches, segment_bytes), first_number):
+            yield from _inverted(texts, number)
+            pa.default_memory_pool().release_unused()
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
+    rows, part = texts.mapInArrow(index, from_arrow_schema(_INDEX)), f"part={uuid.uuid4()}"
+    with small_batches(docs.sparkSession):
+        rows.write.parquet(f"{folder.path}/{part}", partitionBy="is_postings")
+    folder.write_text(marker, part)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     """The batches in tables of ``n_bytes`` or a little more, and then the rest."""
     pending, size = [], 0

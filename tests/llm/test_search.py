@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from casetide.llm import queries, top_documents
 from casetide.llm.search import SearchIndex
 from casetide.llm.top_documents import Postings
+from casetide.storage.files import Folder
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
 
@@ -87,6 +88,33 @@ def test_items_may_have_names_and_outgrow_a_broadcast(spark, rng, tmp_path, eith
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows, items, count=3))
 
 
+def test_added_batches_rank_like_one_corpus_despite_a_stop_and_a_repeat(spark, rng, tmp_path, monkeypatch):
+    rows = [(n * 7 % 90, prose(rng, n % 40)) for n in range(90)] + odd_rows(rng)
+    items, folder = [(n, prose(rng, 6)) for n in range(10)], f"{tmp_path}/index"
+    first = SearchIndex.build(frame(spark, rows[:30]), folder)
+
+    def stop(*_):
+        raise InterruptedError
+
+    def hits(index):
+        return Counter(map(tuple, index.search(frame(spark, items, ITEMS)).collect()))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_text", stop)
+        first.add(frame(spark, rows[30:60]), "crawl 2024/03: a")
+    for batch, own in [("crawl 2024/03: a", rows[30:60]), ("", []), ("built", rows[60:]), ("built", rows[60:])]:
+        grown = first.add(frame(spark, own), batch)
+    assert hits(grown) == Counter(brute_force(rows, items))
+    assert hits(first) == Counter(brute_force(rows[:30], items))
+    with pytest.raises(FileExistsError):
+        SearchIndex.build(frame(spark, rows), folder)
+
+
+def test_a_folder_without_an_index_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        SearchIndex(spark, str(tmp_path))
+
+
 def test_empty_tables(spark, tmp_path):
     some, none = frame(spark, [(1, "word")], ITEMS), frame(spark, [], ITEMS)
     assert SearchIndex.build(frame(spark, []), f"{tmp_path}/empty").search(some).count() == 0
