@@ -10,7 +10,9 @@ Spark counts the n-grams and derives weights and accuracies. Only the model, who
 fix, reaches the application and is sent to the tasks.
 """
 
+import io
 import itertools
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -19,10 +21,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.llm.arrays import small_batches
+from casetide.storage.files import Folder
 from casetide.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -30,6 +33,7 @@ MAX_LANGUAGES = 4096
 LONGEST_NGRAM = 4
 MIN_SCORE = 0.9
 
+_MODEL_FILE = "language.npz"
 _RESULT_TYPE = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 _SPACE = ord(" ")
 # ASCII digits, punctuation and white space say little about a language and only separate words.
@@ -77,6 +81,18 @@ class LanguageModel:
         score = 1 / np.exp(len(margins) * (distances[nearest] - distances)).sum()
         return self.languages[nearest], score, bool(score < min_score or distances[nearest] > _FAR)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in ``folder`` as one file, which takes the place of an earlier one in one step."""
+        content = io.BytesIO()
+        np.savez_compressed(content, **vars(self) | {"languages": json.dumps(self.languages)})
+        Folder(spark, folder).write_bytes(_MODEL_FILE, content.getvalue(), replace=True)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that `save` stored, for a corpus without labels. The file holds only arrays, and no code."""
+        with np.load(io.BytesIO(Folder(spark, folder).read_bytes(_MODEL_FILE))) as arrays:
+            return cls(**dict(arrays) | {"languages": tuple(json.loads(arrays["languages"].item()))})
+
 
 def codewords(n_languages: int) -> np.ndarray:
     """A row of signs per language: all divisions of up to six, and for more the best of some random codes."""

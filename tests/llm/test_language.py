@@ -115,6 +115,14 @@ def test_broken_bytes_are_read_as_replacement_characters(spark):
     assert with_language(docs, fit_language_model(docs)).select("lang_pred").first()[0] == "one"
 
 
+def test_a_saved_model_replaces_the_earlier_one_and_predicts_the_same(spark, rng, model, tmp_path):
+    fit_language_model(frame(spark, [(1, "a", "one")], LABELLED)).save(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    loaded, texts = language.LanguageModel.load(spark, str(tmp_path)), [speech(rng, name, 8) for name in LANGUAGES]
+    assert loaded.languages == model.languages
+    assert identified(spark, loaded, texts) == identified(spark, model, texts)
+
+
 def test_one_language_or_none(spark):
     only = fit_language_model(frame(spark, [(1, "a", "one")], LABELLED))
     assert identified(spark, only, ["text"])[0][2:] == ("one", 1.0, False)
