@@ -81,18 +81,6 @@ class LanguageModel:
         score = 1 / np.exp(len(margins) * (distances[nearest] - distances)).sum()
         return self.languages[nearest], score, bool(score < min_score or distances[nearest] > _FAR)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in ``folder`` as one file, which takes the place of an earlier one in one step."""
-        content = io.BytesIO()
-        np.savez_compressed(content, **vars(self) | {"languages": json.dumps(self.languages)})
-        Folder(spark, folder).write_bytes(_MODEL_FILE, content.getvalue(), replace=True)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        """The model that `save` stored, for a corpus without labels. The file holds only arrays, and no code."""
-        with np.load(io.BytesIO(Folder(spark, folder).read_bytes(_MODEL_FILE))) as arrays:
-            return cls(**dict(arrays) | {"languages": tuple(json.loads(arrays["languages"].item()))})
-
 
 def codewords(n_languages: int) -> np.ndarray:
     """A row of signs per language: all divisions of up to six, and for more the best of some random codes."""
@@ -130,6 +118,19 @@ def fit_language_model(docs: DataFrame, max_examples: int = 5000, feature_bits:
         return LanguageModel(languages, codes, weights, *_calibrate(examples, codes, weights))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store the model in ``folder`` as one file, which takes the place of an earlier one in one step."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **vars(model) | {"languages": json.dumps(model.languages)})
+    Folder(spark, folder).write_bytes(_MODEL_FILE, content.getvalue(), replace=True)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model stored in ``folder``, for a corpus without labels. The file holds only arrays, and no code."""
+    with np.load(io.BytesIO(Folder(spark, folder).read_bytes(_MODEL_FILE))) as arrays:
+        return LanguageModel(**dict(arrays) | {"languages": tuple(json.loads(arrays["languages"].item()))})
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, as `LanguageModel.decode` gives them.
 

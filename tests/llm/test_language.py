@@ -2,11 +2,14 @@
 
 import itertools
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from casetide.llm import language, queries
 from casetide.llm.language import codewords, fit_language_model, with_language
@@ -116,13 +119,18 @@ def test_broken_bytes_are_read_as_replacement_characters(spark):
 
 
 def test_a_saved_model_replaces_the_earlier_one_and_predicts_the_same(spark, rng, model, tmp_path):
-    fit_language_model(frame(spark, [(1, "a", "one")], LABELLED)).save(spark, str(tmp_path))
-    model.save(spark, str(tmp_path))
-    loaded, texts = language.LanguageModel.load(spark, str(tmp_path)), [speech(rng, name, 8) for name in LANGUAGES]
+    for saved in (fit_language_model(frame(spark, [(1, "a", "one")], LABELLED)), model):
+        language.save_language_model(spark, saved, str(tmp_path))
+    loaded, texts = language.load_language_model(spark, str(tmp_path)), [speech(rng, name, 8) for name in LANGUAGES]
     assert loaded.languages == model.languages
     assert identified(spark, loaded, texts) == identified(spark, model, texts)
 
 
+def test_a_model_works_on_an_executor_without_this_package(model):
+    script = "import pickle, sys; sys.modules['casetide'] = None; pickle.load(sys.stdin.buffer).margins('text')"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(model), check=True)
+
+
 def test_one_language_or_none(spark):
     only = fit_language_model(frame(spark, [(1, "a", "one")], LABELLED))
     assert identified(spark, only, ["text"])[0][2:] == ("one", 1.0, False)
