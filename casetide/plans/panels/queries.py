@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casetide.jobs.aliases import merge_spellings
 from casetide.jobs.csv_export import publish_wide_csv
 from casetide.jobs.ingest import load_csv_folder
+from casetide.keys import LOCATION
 from casetide.models.training import stage_profile
 from casetide.operators import notices, reports
+from casetide.operators.backlogs import spread_by_location
 from casetide.operators.repair import with_repaired_totals
 from casetide.operators.wide_csv import render_reports
 from casetide.plans.inputs import newest_release_files, sheet_panel
@@ -26,6 +28,11 @@ def monotone_panel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_repaired_totals(sheet_panel(spark, data_dir))
 
 
+def backlog_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet's panel with each location's batch reports spread over the days on which it had paused."""
+    return spread_by_location(sheet_panel(spark, data_dir, LOCATION))
+
+
 def country_alias_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each country name with the usual spelling of it, under which the merged panel is stored.
 
