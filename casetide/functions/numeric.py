@@ -48,6 +48,12 @@ def min_max_scale(value: Column, lowest: Column, highest: Column) -> Column:
     return nan_to_null((value - lowest) / span)
 
 
+def sorted_median(values: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    lower, upper = (F.get(values, F.shiftright(F.size(values) - less, 1)) for less in (1, 0))
+    return (lower + upper) / 2
+
+
 def latest_known(value: Column, date: Column) -> Column:
     """Aggregate: ``value`` on the latest date on which it is not null."""
     return F.max_by(value, F.when(value.isNotNull(), date))

@@ -8,7 +8,7 @@ backlog cannot pull towards itself and so hide.
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from casetide.functions.numeric import comparable, floor_at
+from casetide.functions.numeric import comparable, floor_at, sorted_median
 from casetide.keys import COUNTRY, Keys, in_date_order, whole_series
 from casetide.operators.alerts import SPIKE_THRESHOLD
 
@@ -42,13 +42,16 @@ def with_seasonal_alerts(decomposed: DataFrame, threshold: float = SPIKE_THRESHO
     """
     typical = F.median(F.abs("remainder")).over(whole_series([*keys, "day_of_week"]))
     rows = decomposed.withColumn("expected_cases", floor_at(F.expm1(F.col("trend") + F.col("season")), 0.0))
-    deviation = F.greatest(1 / F.sqrt(1 + F.col("expected_cases")), _DEVIATION_PER_MAD * typical)
-    scored = rows.withColumn("score", F.col("remainder") / deviation)
+    scored = rows.withColumn("score", F.col("remainder") / robust_deviation(typical, F.col("expected_cases")))
     return scored.withColumn("is_alert", comparable(F.col("score")) > threshold)
 
 
+def robust_deviation(typical: Column, expected_cases: Column) -> Column:
+    """The deviation of a logarithmic count whose median absolute one is ``typical``, and at least that of chance."""
+    return F.greatest(1 / F.sqrt(1 + expected_cases), _DEVIATION_PER_MAD * typical)
+
+
 def _with_moving_median(rows: DataFrame, name: str, value: Column, frame: WindowSpec) -> DataFrame:
     """Spark's own median takes no moving frame."""
     framed = rows.withColumn("frame", F.sort_array(F.collect_list(value).over(frame)))
-    lower, upper = (F.get("frame", F.shiftright(F.size("frame") - less, 1)) for less in (1, 0))
-    return framed.withColumn(name, (lower + upper) / 2).drop("frame")
+    return framed.withColumn(name, sorted_median(F.col("frame"))).drop("frame")

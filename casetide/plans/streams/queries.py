@@ -22,7 +22,7 @@ from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.job import StreamJob
 from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor, DayOutput
-from casetide.streaming.outputs import BreakoutWatch, FeatureLog, ModelCheck, SpikeWatch
+from casetide.streaming.outputs import BreakoutWatch, FeatureLog, ModelCheck, SeasonalWatch, SpikeWatch
 from casetide.streaming.releases import ReleaseWatcher
 from casetide.streaming.silence import SilenceWatch
 
@@ -69,6 +69,13 @@ def stream_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch.shifts.read()
 
 
+def stream_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days far above their country's norm for the weekday, raised as days close, from earlier weeks only."""
+    watch = SeasonalWatch(spark, new_folder(spark, "live-seasonal-alerts"))
+    _monitor_reports(spark, data_dir, watch)
+    return watch.alerts.read()
+
+
 def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alarm whenever a location is not heard for over 96 hours, closed when it reports again."""
     watch = SilenceWatch(spark, new_folder(spark, "silence-watch"))

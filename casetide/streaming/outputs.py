@@ -1,4 +1,4 @@
-"""What the live monitor can do with closed days: log their features, warn of spikes and break-outs, check a model."""
+"""What the live monitor can do with closed days: log their features, raise each kind of warning, check a model."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ from casetide.operators.breakouts import (
     shifts_of,
 )
 from casetide.operators.features import FEATURE_SCHEMA
+from casetide.operators.trends import last_rows
+from casetide.operators.weekday_norm import (
+    ALERT_SCHEMA,
+    DEFAULT_NORM,
+    STEP_SCHEMA,
+    NormRule,
+    above_weekday_norm,
+    weekday_steps,
+)
 from casetide.storage.scratch import cached
 from casetide.storage.table import Table
 
@@ -90,6 +99,26 @@ class BreakoutWatch:
             self._stretches.replace(unchanged.unionByName(followed.drop("shifts")), batch)
 
 
+class SeasonalWatch:
+    """Appends to ``alerts`` the closed days that are far above their country's norm for the weekday.
+
+    A country's history is kept as the steps of the weeks that the rule looks back on, so it does not grow.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: NormRule = DEFAULT_NORM):
+        self.alerts = Table(spark, f"{folder}/seasonal_alerts", f"country string, {ALERT_SCHEMA}", month_of("date"))
+        self._steps = Table(spark, f"{folder}/weekday_steps", f"country string, {STEP_SCHEMA}")
+        self._rule = rule
+
+    def add(self, features: DataFrame, batch: str) -> None:
+        if self._steps.is_at(batch):
+            return
+        # The stored steps have no cases, so they shape the norm but are not judged again.
+        steps = weekday_steps(features).unionByName(self._steps.read(), allowMissingColumns=True)
+        self.alerts.append(above_weekday_norm(steps, self._rule), batch)
+        self._steps.replace(last_rows(steps, self._rule.lookback_rows).select("country", "date", "step"), batch)
+
+
 class ModelCheck:
     """Appends to ``predictions`` each complete closed day's count beside a fitted model's estimate."""
 
