@@ -1,10 +1,12 @@
 """Silences in the report feed: stretches of time in which nothing is heard from a location, or most of a country."""
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.functions.numeric import sorted_median
 from casetide.keys import LOCATION, in_date_order, rows_so_far
 from casetide.operators.reports import valid_reports
 
@@ -15,6 +17,25 @@ SILENCE_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Habit:
+    """A location is silent by habit if ``least_silences`` began on the ``days`` before the present one did.
+
+    It is then given ``allowance`` times their median length to report again.
+    """
+
+    days: int = 56
+    least_silences: int = 3
+    allowance: float = 1.5
+
+    def __post_init__(self):
+        if self.days < 1 or self.least_silences < 1 or self.allowance < 1:
+            raise ValueError("A habit takes at least one day and one silence, and an allowance of at least 1")
+
+
+DEFAULT_HABIT = Habit()
+
+
 def silences(reports: DataFrame, wait: dt.timedelta = SILENCE_WAIT) -> DataFrame:
     """Every moment after which a location published no valid report for more than ``wait``.
 
@@ -25,8 +46,7 @@ def silences(reports: DataFrame, wait: dt.timedelta = SILENCE_WAIT) -> DataFrame
     moment on the map side, which leaves a location few rows however often it reports.
     """
     slot = F.window("published_at", f"{wait // dt.timedelta.resolution} microseconds")
-    valid = valid_reports(reports)
-    slots = valid.groupBy(*LOCATION, slot).agg(
+    slots = valid_reports(reports).groupBy(*LOCATION, slot).agg(
         F.min("published_at").alias("first_heard_at"), F.max("published_at").alias("last_heard_at")
     )
     followed = slots.select(
@@ -34,8 +54,33 @@ def silences(reports: DataFrame, wait: dt.timedelta = SILENCE_WAIT) -> DataFrame
         (F.col("last_heard_at") + F.lit(wait)).alias("alarm_at"),
         F.lead("first_heard_at").over(in_date_order(LOCATION, "last_heard_at")).alias("resumed_at"),
     )
-    end_of_feed = valid.agg(F.max("published_at")).scalar()
-    return followed.where(F.coalesce("resumed_at", end_of_feed) > F.col("alarm_at"))
+    return followed.where(F.coalesce("resumed_at", end_of_feed(reports)) > F.col("alarm_at"))
+
+
+def end_of_feed(reports: DataFrame) -> Column:
+    """The moment of the last valid report."""
+    return valid_reports(reports).agg(F.max("published_at")).scalar()
+
+
+def overdue(alarms: DataFrame, now: Column, habit: Habit = DEFAULT_HABIT) -> DataFrame:
+    """The ``alarms`` that their location's own rhythm does not explain, so a weekly reporter raises none weekly.
+
+    The alarms are `silences`, or those of a running watch, and an open one lasts until ``now``. One is kept if
+    it lasts beyond ``overdue_at``. That is the end of its `Habit`'s allowance on the ``usual_hours``; without
+    a habit, these are null and it is ``alarm_at``. Both are known as soon as the silence begins.
+
+    Each silence outlasts the wait, so the calendar bounds a location's rows however often it reports.
+    """
+    began = F.unix_date(F.col("last_heard_at").cast("date"))
+    recent = in_date_order(LOCATION, "began").rangeBetween(-habit.days, -1)
+    seconds = (F.col("resumed_at") - F.col("last_heard_at")).cast("bigint")
+    rows = alarms.withColumn("began", began).withColumn("earlier", F.sort_array(F.collect_list(seconds).over(recent)))
+    usual = F.when(F.size("earlier") >= habit.least_silences, sorted_median(F.col("earlier")))
+    allowed = F.timestamp_add("SECOND", F.ceil(habit.allowance * usual), "last_heard_at")
+    judged = rows.select(
+        *alarms.columns, (usual / 3600).alias("usual_hours"), F.greatest("alarm_at", allowed).alias("overdue_at")
+    )
+    return judged.where(F.coalesce("resumed_at", now) > F.col("overdue_at"))
 
 
 def first_heard(reports: DataFrame) -> DataFrame:

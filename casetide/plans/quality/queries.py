@@ -31,6 +31,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_gaps(read_reports(spark, data_dir))
 
 
+def overdue_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences of over 96 hours that their location's own rhythm of reporting does not explain."""
+    reports = read_reports(spark, data_dir)
+    return silences.overdue(silences.silences(reports), silences.end_of_feed(reports))
+
+
 def country_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which at least two, and at least half, of a country's locations were silent at once."""
     reports = read_reports(spark, data_dir)

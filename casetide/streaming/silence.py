@@ -19,7 +19,15 @@ from casetide.functions.calendar import month_of
 from casetide.functions.numeric import clamp
 from casetide.keys import LOCATION
 from casetide.operators.reports import valid_reports
-from casetide.operators.silences import SILENCE_KEYS, SILENCE_SCHEMA, SILENCE_WAIT, silences
+from casetide.operators.silences import (
+    DEFAULT_HABIT,
+    SILENCE_KEYS,
+    SILENCE_SCHEMA,
+    SILENCE_WAIT,
+    Habit,
+    overdue,
+    silences,
+)
 from casetide.session import send_with_tasks
 from casetide.sources.feeds import delivered_reports, stream_reports
 from casetide.storage.files import Folder
@@ -64,6 +72,12 @@ class SilenceWatch(StreamJob):
         """The locations that are silent now."""
         return self.alarms.read().where(F.isnull("resumed_at")).drop("resumed_at")
 
+    def overdue_alarms(self, now: dt.datetime, habit: Habit = DEFAULT_HABIT) -> DataFrame:
+        """Those of the `open_alarms` that are `overdue` at ``now``, which is in UTC unless it has a zone."""
+        in_utc = now.astimezone(dt.timezone.utc).replace(tzinfo=None) if now.tzinfo else now
+        alarms = overdue(self.alarms.read(), _moment(F.lit(_microseconds(in_utc - _EPOCH))), habit)
+        return alarms.where(F.isnull("resumed_at")).drop("resumed_at")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.alarms.changes.is_at(_END_OF_FEED):
             raise RuntimeError("This watch has seen the end of its feed and cannot take further reports")
