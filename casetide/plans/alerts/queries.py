@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetide.keys import LOCATION
 from casetide.operators import alert_analysis, alerts, seasonal
+from casetide.operators.breakouts import level_shifts
+from casetide.operators.change_points import level_segments
+from casetide.operators.warning_quality import compare_warnings
+from casetide.operators.weekday_norm import above_weekday_norm, weekday_steps
 from casetide.plans.inputs import sheet_features, sheet_panel, sheet_scores
+from casetide.storage.scratch import materialize
 
 
 def trend_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +64,18 @@ def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_analysis.lead_times(sheet_features(spark, data_dir))
 
 
+def warning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many confirmed break-outs each live rule catches, how soon, and how many of its warnings are timely."""
+    columns = ["country", "date", "daily_new_cases", "ma_7", "lag_7"]
+    features = materialize(sheet_features(spark, data_dir).select(*columns), "features")
+    rules = {
+        "spike": alerts.expanding_spikes(features),
+        "breakout": level_shifts(features).where("is_breakout"),
+        "seasonal": above_weekday_norm(weekday_steps(features)),
+    }
+    return compare_warnings(rules, level_segments(features))
+
+
 def outbreak_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which cases return after 13 or more days without any, which the risk score cannot rate."""
     return alert_analysis.onsets(sheet_features(spark, data_dir))

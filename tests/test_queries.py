@@ -11,7 +11,7 @@ QUERIES = all_queries()
 WITHOUT_SQL = sorted(QUERIES.keys() - DEFINITIONS.keys())
 
 # Rows that a query without a definition returns for tables without rows, where that is not none.
-ROWS_WHEN_EMPTY = {"feature_quantiles": 42, "outbreak_daily_run": 1}
+ROWS_WHEN_EMPTY = {"feature_quantiles": 42, "outbreak_daily_run": 1, "warning_comparison": 3}
 
 
 @pytest.fixture(scope="module")
