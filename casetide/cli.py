@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from casetide.functions.metrics import metric_texts
 from casetide.jobs import monitoring
+from casetide.jobs.aliases import merge_spellings
+from casetide.jobs.cleaning import Cleaning
 from casetide.jobs.daily import run_daily
 from casetide.models.regressors import LINEAR
 from casetide.models.store import ModelStore
@@ -16,12 +18,12 @@ from casetide.plans.catalog import all_queries
 from casetide.session import create_session
 from casetide.sources.csv_files import stream_release_text
 from casetide.sources.feeds import stream_notices, stream_reports
-from casetide.sources.tables import read_csv_archive
+from casetide.sources.tables import read_csv_archive, read_sheet
 from casetide.storage.table import Table
 from casetide.streaming.boards import LatestTotals, RiskBoard
 from casetide.streaming.landing import NoticeCounter, ReportIngest
 from casetide.streaming.monitor import DayMonitor
-from casetide.streaming.outputs import BreakoutWatch, FeatureLog, ModelCheck, SpikeWatch
+from casetide.streaming.outputs import BreakoutWatch, FeatureLog, ModelCheck, SeasonalWatch, SpikeWatch
 from casetide.streaming.releases import ReleaseWatcher
 from casetide.streaming.silence import SilenceWatch
 
@@ -51,12 +53,19 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--country", required=True, help="country of the dashboard, spelled as in the files")
     daily.add_argument("--date-format", help="Spark pattern of the date columns, if they are not like 3/31/24")
     daily.add_argument("--choose-model", action="store_true", help="chart the best model instead of the boosted one")
+    daily.add_argument("--aliases", help="table stored by the aliases command, to merge each country's spellings")
+    daily.add_argument("--spread-backlogs", action="store_true", help="spread batch reports over the pause before them")
+    daily.add_argument("--repair-totals", action="store_true", help="use the closest totals that never fall")
     daily.set_defaults(run=_daily)
 
+    aliases = commands.add_parser("aliases", help="find the spellings of each country in the wide sheet")
+    aliases.add_argument("data", help="folder of the input tables")
+    aliases.add_argument("output", help="folder for the tables aliases and panel")
+    aliases.set_defaults(run=_aliases)
+
     monitor = commands.add_parser("monitor", help="log features and raise alerts as the days of the feed close")
     monitor.add_argument("--models", help="models saved by the daily job, to check each closed day against")
     monitor.add_argument("--model-name", default=LINEAR, help="which of them (default: %(default)s)")
-    monitor.add_argument("--breakouts", action="store_true", help="also store each country's shifts to a new level")
     monitor.add_argument("--slack-days", type=int, default=0, help="days by which files may arrive out of order")
     monitor.add_argument("--finish", action="store_true", help="the feed has ended: catch up and close all days")
     monitor.set_defaults(run=_monitor)
@@ -65,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     silence.add_argument("--wait", type=_hours, default=SILENCE_WAIT, help="hours until an alarm (default: 96)")
     silence.add_argument("--slack", type=_hours, default="0", help="hours by which reports may arrive out of order")
     silence.add_argument("--finish", action="store_true", help="the feed has ended: catch up and hold nothing back")
+    silence.add_argument("--overdue", action="store_true", help="show only the alarms that no habit explains by now")
     silence.set_defaults(run=_silence)
 
     stream = commands.add_parser("stream", help="run another streaming job")
@@ -75,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--threshold", type=float, default=SPIKE_THRESHOLD, help="z-score of an alert (default: %(default)s)"
         )
+        command.add_argument("--breakouts", action="store_true", help="also store each country's shifts to a new level")
+        command.add_argument("--seasonal", action="store_true", help="also store the days above their weekday's norm")
     for command in (monitor, silence, stream):
         command.add_argument("inbox", help="folder in which the input files arrive")
         command.add_argument("output", help="folder for the job's tables and its checkpoint")
@@ -107,7 +119,8 @@ def _hours(text: str) -> dt.timedelta:
 
 def _daily(arguments: argparse.Namespace) -> None:
     spark, folder = create_session(), arguments.output
-    options = {"date_format": arguments.date_format, "choose_model": arguments.choose_model}
+    options = {name: getattr(arguments, name) for name in ("date_format", "choose_model", "breakouts", "seasonal")}
+    options["cleaning"] = Cleaning(arguments.aliases, arguments.spread_backlogs, arguments.repair_totals)
     report = run_daily(spark, arguments.input, folder, arguments.country, arguments.threshold, **options)
     first_alerts(Table(spark, f"{folder}/alerts").read()).show()
     Table(spark, f"{folder}/metrics").read().select("model", *metric_texts()).show()
@@ -115,11 +128,18 @@ def _daily(arguments: argparse.Namespace) -> None:
     report.show(truncate=False, vertical=True)
 
 
+def _aliases(arguments: argparse.Namespace) -> None:
+    aliases = merge_spellings(read_sheet(create_session(), arguments.data), arguments.output)
+    aliases.where("country != canonical_country").orderBy("confirmed", ascending=False).show(truncate=60)
+
+
 def _monitor(arguments: argparse.Namespace) -> None:
     spark, folder = create_session(), arguments.output
     outputs = [FeatureLog(spark, folder), SpikeWatch(spark, folder, arguments.threshold)]
     if arguments.breakouts:
         outputs.append(BreakoutWatch(spark, folder))
+    if arguments.seasonal:
+        outputs.append(SeasonalWatch(spark, folder))
     if arguments.models:
         model = ModelStore(spark, arguments.models).load(arguments.model_name).get(arguments.model_name)
         if model is None:
@@ -139,7 +159,8 @@ def _silence(arguments: argparse.Namespace) -> None:
         watch.finish(arguments.inbox)
     else:
         watch.start(stream_reports(spark, arguments.inbox), arguments.every).awaitTermination()
-    watch.open_alarms().orderBy("alarm_at", ascending=False).show(truncate=60)
+    alarms = watch.overdue_alarms(dt.datetime.now(dt.timezone.utc)) if arguments.overdue else watch.open_alarms()
+    alarms.orderBy("alarm_at", ascending=False).show(truncate=60)
 
 
 def _stream(arguments: argparse.Namespace) -> None:

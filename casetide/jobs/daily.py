@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetide.jobs.cleaning import NO_CLEANING, Cleaning
 from casetide.jobs.dashboard import Dashboard
 from casetide.jobs.ingest import load_csv_folder
 from casetide.jobs.selection import publish_winner
@@ -22,8 +23,10 @@ from casetide.models.store import ModelStore
 from casetide.models.training import sides, training_table, with_position
 from casetide.models.trees import DEFAULT_TREES, TreeSettings, feature_ranking
 from casetide.operators.alerts import SPIKE_THRESHOLD, spike_alerts
+from casetide.operators.change_points import level_segments
 from casetide.operators.features import with_trend_features
 from casetide.operators.risk import with_risk
+from casetide.operators.seasonal import with_decomposition, with_seasonal_alerts
 from casetide.operators.snapshot import latest_snapshot, risk_summary
 from casetide.sources.csv_files import fingerprint
 from casetide.storage.scratch import scratch_scope
@@ -39,6 +42,9 @@ def run_daily(
     trees: TreeSettings = DEFAULT_TREES,
     date_format: str | None = None,
     choose_model: bool = False,
+    cleaning: Cleaning = NO_CLEANING,
+    breakouts: bool = False,
+    seasonal: bool = False,
 ) -> DataFrame:
     """Run the whole chain on the CSV files in ``input_folder`` and return its `run_report`.
 
@@ -47,6 +53,10 @@ def run_daily(
     and, last of all, ``summary.json``. The dashboard's predictions are the boosted model's, or with
     ``choose_model`` those of the best one, which `publish_winner` then saves too.
 
+    With any ``cleaning``, the mended panel is stored as ``cleaned`` and everything else is derived from it.
+    ``breakouts`` adds the table ``segments``, each country's levels with the break-outs marked, and
+    ``seasonal`` the table ``seasonal_anomalies``, the days above the seasonal norm.
+
     The tables and models are each published in one step and record the input files and settings they
     were made from. A restarted run skips those that are up to date. The dashboard's tables are replaced
     file by file, and are marked as unfinished meanwhile.
@@ -61,8 +71,15 @@ def run_daily(
 
     files = f"{fingerprint(spark, input_folder)} dated {date_format}"
     panel = load_csv_folder(spark, input_folder, output_folder, date_format, files)
+    if cleaning != NO_CLEANING:
+        loaded, files = panel, f"{files} after {cleaning.version(spark)}"
+        panel = stored("cleaned", files, lambda: cleaning.apply(loaded))
     scored = stored("scored", files, lambda: with_risk(with_trend_features(panel)))
     alerts = stored("alerts", f"{files} above {threshold}", lambda: spike_alerts(scored, threshold))
+    if breakouts:
+        stored("segments", files, lambda: level_segments(scored))
+    if seasonal:
+        stored("seasonal_anomalies", f"{files} above {threshold}", lambda: _seasonal_anomalies(scored, threshold))
     training = stored("training", files, lambda: with_position(training_table(scored)).drop("position"))
     train, test = sides(training)
 
@@ -99,3 +116,8 @@ def run_report(spark: SparkSession, output_folder: str) -> DataFrame:
         F.get("top_10_high_risk", 0)["country"].alias("top_country"),
         *(metrics.where(F.col("model") == model).select("r2").scalar().alias(name) for name, model in scores.items()),
     )
+
+
+def _seasonal_anomalies(features: DataFrame, threshold: float) -> DataFrame:
+    daily = features.select("country", "date", "daily_new_cases", "day_of_week")
+    return with_seasonal_alerts(with_decomposition(daily), threshold).where("is_alert").drop("day_of_week", "is_alert")
