@@ -31,7 +31,8 @@ def test_a_weekly_reporter_is_overdue_only_until_its_rhythm_is_known_and_when_it
 
 
 def test_a_habit_belongs_to_one_location_and_is_forgotten(spark):
-    days_heard = {"weekly": range(0, 121, 7), "daily": [*range(50), *range(55, 120)], "once": [*WEEKLY, *range(43, 110)]}
+    days_heard = {"weekly": range(0, 121, 7), "daily": [*range(50), *range(55, 120)]}
+    days_heard["once"] = [*WEEKLY, *range(43, 110)]
     assert overdue_of(spark, days_heard, since=15) == [
         ("daily", moment(49), None, moment(53)),
         ("once", moment(109), None, moment(113)),

@@ -23,7 +23,8 @@ def brute_force(name, warnings, starts):
     def delay(warning, start):
         return (warning[1] - start[1]).days
 
-    pairs = [(one, start) for one in warnings for start in starts if one[0] == start[0] and -7 <= delay(one, start) <= 14]
+    same_country = [(one, start) for one in warnings for start in starts if one[0] == start[0]]
+    pairs = [pair for pair in same_country if -7 <= delay(*pair) <= 14]
     caught, timely = {start for _, start in pairs}, {one for one, _ in pairs}
     delays = [min(delay(*pair) for pair in pairs if pair[1] == start) for start in caught]
     caught_share, timely_share = approx(len(caught) / len(starts)), approx(len(timely) / len(warnings))
