@@ -13,11 +13,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.llm.lasso import fit_lasso
 from casetide.llm.text import let
 from casetide.llm.text_statistics import text_counts, text_ratios
 from casetide.storage.scratch import materialize, scratch_scope
@@ -72,7 +75,7 @@ def fit_rule_ensemble(
     max_conditions: int = 3,
     lasso: float = 0.002,
     seed: int = 42,
-    max_steps: int = 60,
+    max_steps: int = 100_000,
 ) -> RuleEnsemble:
     """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from the texts of ``docs``.
 
@@ -89,15 +92,12 @@ def fit_rule_ensemble(
         rules = _grow_rules(examples, n_trees, max_conditions, seed) if 0 < n_ones < n_examples else []
         if not rules:
             return RuleEnsemble(math.log((n_ones + 1) / (n_examples - n_ones + 1)), {})
-        indicators = _with_features(examples, [_holds(rule, examples) for rule in rules])
-        # Left unscaled, a rule that covers few examples has to earn its weight against the full penalty.
-        regression = LogisticRegression(
-            regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=max_steps, tol=1e-5
-        )
-        fitted = regression.fit(indicators)
-    if fitted.summary.totalIterations >= max_steps:
+        patterns = _count_patterns(examples, rules)
+    # Left unscaled, a rule that covers few examples has to earn its weight against the full penalty.
+    fitted = fit_lasso(*patterns, lasso, max_steps)
+    if not fitted.has_settled:
         warnings.warn(f"The rules' weights were still changing after {max_steps} steps", RuntimeWarning, 2)
-    weights = zip(rules, fitted.coefficients.toArray().tolist(), strict=True)
+    weights = zip(rules, fitted.weights.tolist(), strict=True)
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
 
@@ -120,7 +120,7 @@ def _grow_rules(examples: DataFrame, n_trees: int, max_conditions: int, seed: in
     forest = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_conditions, maxBins=128, minInstancesPerNode=2, seed=seed
     )
-    grown = forest.fit(_with_features(examples, measures))
+    grown = forest.fit(examples.select("label", array_to_vector(F.array(*measures)).alias("features")))
     branches = _BRANCH.findall(grown.toDebugString)
     if len(branches) != grown.totalNumNodes - n_trees:
         raise RuntimeError("MLlib's outline of the forest is not in the form that rules are read from")
@@ -135,8 +135,15 @@ def _grow_rules(examples: DataFrame, n_trees: int, max_conditions: int, seed: in
     return sorted(rules)
 
 
-def _with_features(examples: DataFrame, features: Sequence[Column | str]) -> DataFrame:
-    return examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+def _count_patterns(examples: DataFrame, rules: Sequence[Rule]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct combinations of rules that hold, and for each its examples with label 1 and all its examples.
+
+    There are never more of them than examples, and as most texts are alike, usually far fewer.
+    """
+    held = examples.select("label", F.array(*(_holds(rule, examples).cast("byte") for rule in rules)).alias("held"))
+    counts = held.groupBy("held").agg(F.sum("label").alias("ones"), F.count("*").alias("all")).orderBy("held").toArrow()
+    patterns = pc.list_flatten(counts["held"]).to_numpy().reshape(-1, len(rules))
+    return patterns, counts["ones"].to_numpy(), counts["all"].to_numpy()
 
 
 def _holds(rule: Rule, measures: Mapping[str, Column] | DataFrame) -> Column:

@@ -154,7 +154,7 @@ def test_few_rules_separate_unseen_junk_despite_odd_rows(spark, rng):
 
 def test_scores_equal_the_rules_applied_in_plain_python_and_their_weights_solve_the_lasso(spark, rng):
     docs, labels = frame(spark, mixed_corpus(rng, 300)), [int((n % 5 > 0) != (n % 23 == 0)) for n in range(300)]
-    model = fit_rule_ensemble(docs, frame(spark, list(enumerate(labels)), LABELS), n_trees=6, lasso=0.01, max_steps=200)
+    model = fit_rule_ensemble(docs, frame(spark, list(enumerate(labels)), LABELS), n_trees=6, lasso=0.01)
 
     def holds(rule, measures):
         return all((measures[part.measure] > part.threshold) == part.above for part in rule)
@@ -163,7 +163,7 @@ def test_scores_equal_the_rules_applied_in_plain_python_and_their_weights_solve_
     weights = np.array(list(model.weights.values()))
     wanted = [1 / (1 + math.exp(-model.intercept - total)) for total in held @ weights]
     assert [score for _, score in sorted(docs.select("doc_id", model.score("text")).collect())] == pytest.approx(wanted)
-    assert (np.subtract(labels, wanted) @ held) / 300 == pytest.approx(0.01 * np.sign(weights), abs=0.002)
+    assert (np.subtract(labels, wanted) @ held) / 300 == pytest.approx(0.01 * np.sign(weights), abs=1e-5)
 
 
 def test_fits_that_stop_early_or_cannot_read_the_forest_say_so(spark, rng, monkeypatch):
