@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
-from casetide.keys import LOCATION, in_date_order, whole_series
+from casetide.keys import COUNTRY, LANE, LOCATION, in_date_order, whole_series
 from casetide.operators.features import FEATURE_SCHEMA, LOOKBACK_ROWS, with_trend_features
+from casetide.operators.lanes import Lanes
 from casetide.operators.panel import accumulate
 from casetide.operators.reports import (
     CURRENT_REPORT_SCHEMA,
@@ -41,6 +42,7 @@ class FeatureStore:
 
     Both tables are partitioned by month and by ``buckets`` of countries. A batch reads only the buckets
     that it reports for, each from its own earliest month, so one old revision does not read all history.
+    Its reports are shuffled once, into `Lanes` of those buckets, and its features are written where they arise.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
@@ -64,14 +66,15 @@ class FeatureStore:
                 return
             earliest = dict(redo.table.groupBy(self.bucket).agg(F.min("redo_from")).collect())
             stored = self._reports_in_force(redo, earliest)
-            current = current_reports(stored.drop("next_date").unionByName(valid))
-            next_date = F.lead("report_date").over(in_date_order(LOCATION, "report_date"))
+            lanes = Lanes(stored.drop("next_date").unionByName(valid), LOCATION, self.bucket)
+            current = lanes.reduced(current_reports)
+            next_date = F.lead("report_date").over(in_date_order([*LOCATION, LANE], "report_date"))
             with cached(with_change(current.withColumn("next_date", next_date))) as in_force:
-                self.features.upsert(_recomputed(in_force, redo), batch)
+                self.features.upsert(_recomputed(in_force, redo, lanes), batch)
                 if on_change is not None:
                     on_change(self._redone_months(redo, earliest))
                 # The reports go last: until they are written, a restart derives the same days to redo.
-                self._reports.append(_to_file(in_force, stored, redo), batch, condense=_without_copies_in_force)
+                self._reports.append(_to_file(in_force, stored, redo, lanes), batch, condense=_without_copies_in_force)
 
     def _days_to_redo(self, valid: DataFrame) -> DataFrame:
         reported = Lookup(valid.groupBy("country").agg(F.min("report_date").alias("first_reported")), "country")
@@ -89,25 +92,41 @@ class FeatureStore:
         return reports.where(still_counts).drop("redo_from")
 
     def _redone_months(self, redo: Lookup, earliest: Mapping[int, dt.date]) -> DataFrame:
-        def redone(rows: DataFrame) -> DataFrame:
-            return redo.join_to(rows).where(F.col("date") >= F.trunc("redo_from", "month")).drop("redo_from")
+        """The batch's own features, which need no search for later versions, and their months' earlier days."""
+        partitions, date = _from_month_of(self.features.changes, earliest), F.col("date")
+        changes = self.features.changes.read(partitions)
+        newest = F.lit(changes.agg(F.max("change_number")).first()[0])
+        latest_start = F.lit(redo.table.agg(F.max("redo_from")).first()[0])
+        own = redo.join_to(changes.where(F.col("change_number") == newest)).where(date >= F.col("redo_from"))
 
-        return self.features.read(_from_month_of(self.features.changes, earliest), redone)
+        def earlier_days(rows: DataFrame) -> DataFrame:
+            joined = redo.join_to(rows.where(date < latest_start))
+            return joined.where((date >= F.trunc("redo_from", "month")) & (date < F.col("redo_from"))).drop("redo_from")
 
+        return own.drop("redo_from", "change_number").unionByName(self.features.read(partitions, earlier_days))
 
-def _recomputed(in_force: DataFrame, redo: Lookup) -> DataFrame:
-    series = ["country", "redo_from"]
-    panel = accumulate(redo.join_to(country_changes(in_force)), series)
+
+def _recomputed(in_force: DataFrame, redo: Lookup, lanes: Lanes) -> DataFrame:
+    series = ["country", "redo_from", LANE]
+    panel = accumulate(lanes.deal(redo.join_to(country_changes(in_force)), COUNTRY), series)
     needed = panel.where(F.col("date") >= F.date_sub("redo_from", LOOKBACK_ROWS)).select(*series, "date", "confirmed")
     return with_trend_features(needed, series).where(F.col("date") >= F.col("redo_from")).drop("redo_from")
 
 
-def _to_file(in_force: DataFrame, stored: DataFrame, redo: Lookup) -> DataFrame:
-    """The reports that are new, or that the batch has superseded earlier than before."""
-    filing = F.struct("report_id", "next_date").alias("filing")
+def _to_file(in_force: DataFrame, stored: DataFrame, redo: Lookup, lanes: Lanes) -> DataFrame:
+    """The reports that are new, or that the batch has superseded earlier than before.
+
+    Those for days after the last stored one are new in any case, and stay in their lanes.
+    """
+    reports = in_force.select(*stored.columns, LANE)
+    last_stored = stored.agg(F.max("report_date")).first()[0]
+    if last_stored is None:
+        return reports
+    filing, is_later = F.struct("report_id", "next_date").alias("filing"), F.col("report_date") > last_stored
     affected = F.isnull("next_date") | (F.col("next_date") >= F.col("redo_from"))
-    candidates = redo.join_to(in_force, "province").where(affected).select(*stored.columns, filing)
-    return candidates.join(stored.select(filing), "filing", "left_anti").drop("filing")
+    candidates = redo.join_to(reports.where(~is_later), "province").where(affected).select(*stored.columns, filing)
+    unfiled = candidates.join(stored.select(filing), "filing", "left_anti").drop("filing")
+    return reports.where(is_later).unionByName(lanes.deal(unfiled, LOCATION))
 
 
 def _without_copies_in_force(reports: DataFrame) -> DataFrame:

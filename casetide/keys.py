@@ -2,13 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 
 Keys = Sequence[str]
 
 COUNTRY = ("country",)
 LOCATION = ("country", "province")
 RELEASE_COUNTRY = ("release_date", "country")
+# The number of the partition that `casetide.operators.lanes` has put a row in.
+LANE = "_lane"
+
+
+def lane_of(rows: DataFrame) -> Keys:
+    """`LANE` if the rows have one. As a further key, it lets a grouping or a window leave them where they are."""
+    return [LANE] if LANE in rows.columns else []
 
 
 def whole_series(keys: Keys = COUNTRY) -> WindowSpec:

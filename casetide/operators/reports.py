@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetide.functions.calendar import in_utc
-from casetide.keys import LOCATION, earlier_rows, in_date_order, rows_so_far, whole_series
+from casetide.keys import LOCATION, earlier_rows, in_date_order, lane_of, rows_so_far, whole_series
 from casetide.operators.panel import accumulate, has_country
 
 CURRENT_REPORT_SCHEMA = (
@@ -72,13 +72,14 @@ def location_day() -> list[Column | str]:
 
 def current_reports(valid: DataFrame) -> DataFrame:
     """The report that stands for each location and day, however often it was repeated or revised."""
-    current = valid.groupBy(*location_day()).agg(last_published().alias("current"))
-    return current.select(*LOCATION, "report_date", "current.*").select(*CURRENT_REPORT_COLUMNS)
+    lane = lane_of(valid)
+    current = valid.groupBy(*location_day(), *lane).agg(last_published().alias("current"))
+    return current.select(*LOCATION, "report_date", "current.*", *lane).select(*CURRENT_REPORT_COLUMNS, *lane)
 
 
 def with_change(current: DataFrame) -> DataFrame:
     """Add ``change``: by how much each current report moves its location's total."""
-    previous = F.lag("confirmed", default=0).over(in_date_order(LOCATION, "report_date"))
+    previous = F.lag("confirmed", default=0).over(in_date_order([*LOCATION, *lane_of(current)], "report_date"))
     return current.withColumn("change", F.col("confirmed") - previous)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casetide.keys import LANE, lane_of
 from casetide.session import small_frame
 from casetide.storage.files import Folder
 
@@ -36,6 +37,7 @@ class Table:
 
     ``partition`` gives each row's partition as a number or a date, such as its month; the calendar
     must bound how many there are. With a ``schema``, a table that was never written reads as empty.
+    Rows are shuffled by partition to be written, unless they come in lanes; `LANE` is not stored.
 
     A write may carry the name of its ``batch``. Repeating the latest batch changes nothing, which
     is what a restarted job or stream does. All names are remembered. Plain numbers, such as a stream's,
@@ -105,14 +107,7 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current version, or some of its partitions. The frame stays as it is for the retention time."""
-        version = self._current()
-        schema = StructType.fromJson(version["schema"]) if version["number"] else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"No table has been written to {self._folder.path}")
-        paths = self._paths(version, partitions)
-        if not paths:
-            return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._read(self._current(), partitions)
 
     def replace(self, rows: DataFrame, batch: str | None = None, partitions: Iterable[str] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
@@ -123,7 +118,7 @@ class Table:
         folders = {name: list(kept) for name, kept in version["folders"].items() if name not in dropped}
         for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)
-        update = {"batch": batch, "folders": folders, "schema": rows.schema.toNullable().jsonValue()}
+        update = {"batch": batch, "folders": folders, "schema": rows.drop(LANE).schema.toNullable().jsonValue()}
         if batch is not None:
             update |= {"last_number": int(batch)} if _is_number(batch) else {"batches": [*version["batches"], batch]}
         self._publish(version | update)
@@ -156,6 +151,15 @@ class Table:
     def _load(self, name: str) -> dict:
         return _UNWRITTEN | json.loads(self._folder.read_text(f"versions/{name}"))
 
+    def _read(self, version: dict, partitions: Iterable[str] | None) -> DataFrame:
+        schema = StructType.fromJson(version["schema"]) if version["number"] else self._schema
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written to {self._folder.path}")
+        paths = self._paths(version, partitions)
+        if not paths:
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*paths)
+
     def _paths(self, version: dict, partitions: Iterable[str] | None) -> list[str]:
         folders = version["folders"]
         names = folders if partitions is None else partitions
@@ -166,11 +170,12 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
         if self._partition is None:
-            rows.write.parquet(path)
+            rows.drop(LANE).write.parquet(path)
             written = {_WHOLE_TABLE: folder}
         else:
+            parted = rows.withColumn("part", self._partition).drop(LANE)
             # Rebalancing gives a small partition one file, and still splits a large one over tasks.
-            rows.withColumn("part", self._partition).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+            (parted if lane_of(rows) else parted.hint("rebalance", "part")).write.parquet(path, partitionBy="part")
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in self._folder.names(folder)}
         self._written.update(dict.fromkeys(written.values()))
         return written
