@@ -6,16 +6,17 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.keys import LOCATION
+from casetide.keys import LOCATION, in_date_order
 from casetide.operators.features import LOOKBACK_ROWS, TREND_COLUMNS, is_warmed_up, with_daily_cases, with_trends
+from casetide.operators.lanes import Lanes
 from casetide.operators.panel import accumulate
 from casetide.operators.reports import (
+    CURRENT_REPORT_COLUMNS,
+    CURRENT_REPORT_SCHEMA,
     GRACE_DAYS,
     country_changes,
     current_reports,
     delay_days,
-    last_published,
-    location_day,
     valid_reports,
     with_change,
 )
@@ -39,10 +40,11 @@ class DayOutput(Protocol):
 class DayMonitor(StreamJob):
     """Turns reports in ``published_at`` order into the features of closed days, for its ``outputs``.
 
-    Reports published after their day has closed are ignored. Open days wait in Spark's state, one
-    row per location and day, until the watermark proves them closed. Closed days then continue two
-    small tables: every location's last count, and every country's last `LOOKBACK_ROWS` days. No
-    state grows with time, and none is keyed by country until its locations have been summed.
+    Reports published after their day has closed are ignored. The others wait in a table, and Spark's
+    state holds one row per open day until the watermark proves it closed, so a large batch costs no
+    state. Closed days then continue two small tables: every location's last count, and every country's
+    last `LOOKBACK_ROWS` days. None of these grows with time, and none is keyed by country until its
+    locations have been summed.
 
     A country's silent days are emitted once it reports again. For a feed whose files can arrive up
     to some days out of order, ``slack_days`` holds every day back by that long.
@@ -53,35 +55,37 @@ class DayMonitor(StreamJob):
         self._outputs = outputs
         self._slack_days = slack_days
         location_schema = "country string, province string, report_date date, confirmed bigint"
+        self._waiting = Table(spark, f"{folder}/waiting", CURRENT_REPORT_SCHEMA)
         self._locations = Table(spark, f"{folder}/locations", location_schema)
         self._tails = Table(spark, f"{folder}/tails", "country string, date date, change bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """The reports that are on time, and a row with only a ``report_date`` for each day that closes."""
         if self._locations.is_at(_END_OF_FEED):
             raise RuntimeError("This monitor has closed all days and cannot take further reports")
         # No valid report precedes its own day, so one for day D proves that day D - 4 has closed.
         day_start = F.timestamp_seconds(F.unix_date("report_date").cast("bigint") * _SECONDS_PER_DAY)
-        return (
-            _on_time(stream)
-            .withColumn("day_start", day_start)
+        reports = _on_time(stream).select(*CURRENT_REPORT_COLUMNS)
+        closing_days = (
+            reports.select("report_date", day_start.alias("day_start"))
             .withWatermark("day_start", f"{GRACE_DAYS + 1 + self._slack_days} days")
-            .groupBy(*location_day(), "day_start")
-            .agg(last_published()["confirmed"].alias("confirmed"))
-            .select(*LOCATION, "report_date", "confirmed")
+            .groupBy("day_start")
+            .agg(F.max("report_date").alias("report_date"))
+            .drop("day_start")
         )
+        return reports.unionByName(closing_days, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as closed:
-            if closed.count() == 0:
-                return
-            reports = self._locations.read().withColumn("is_new", F.lit(False))
-            reports = reports.unionByName(closed.withColumn("is_new", F.lit(True)))
-            if not self._tails.is_at(batch):
-                self._extend_countries(country_changes(with_change(reports).where("is_new")), batch)
-            last = reports.groupBy(*LOCATION).agg(
-                F.max("report_date").alias("report_date"), F.max_by("confirmed", "report_date").alias("confirmed")
-            )
-            self._locations.replace(last, batch)
+        if self._waiting.has_applied(batch):
+            # A repeated batch is still read, for Spark to save its state.
+            rows.count()
+        else:
+            self._waiting.append(rows, batch)
+        waiting, day = self._waiting.read(), F.col("report_date")
+        closed = [date for (date,) in waiting.where(F.isnull("country")).select(day).collect()]
+        if closed:
+            self._close(waiting.where(F.isnotnull("country") & day.isin(closed)), batch)
+            self._waiting.replace(waiting.where(day > max(closed)))
 
     def finish(self, inbox: str) -> None:
         """Take in what is left in ``inbox`` and close the days still open, when a feed has ended for good."""
@@ -93,7 +97,26 @@ class DayMonitor(StreamJob):
         reports = delivered_reports(self.spark, inbox)
         if last_closed is not None:
             reports = reports.where(F.col("report_date") > last_closed)
-        self.apply(current_reports(_on_time(reports)).select(*LOCATION, "report_date", "confirmed"), _END_OF_FEED)
+        if not _on_time(reports).isEmpty():
+            self._close(_on_time(reports), _END_OF_FEED)
+
+    def _close(self, reports: DataFrame, batch: str) -> None:
+        """Continue all series by the days of ``reports``. The stored counts are those without a ``published_at``."""
+        if self._locations.is_at(batch):
+            return
+        both = reports.unionByName(self._locations.read(), allowMissingColumns=True)
+        counts = with_change(Lanes(both, LOCATION).reduced(current_reports)).select(
+            *LOCATION,
+            "report_date",
+            "confirmed",
+            "change",
+            F.isnotnull("published_at").alias("is_new"),
+            F.isnull(F.lead("report_date").over(in_date_order(LOCATION, "report_date"))).alias("is_last"),
+        )
+        with cached(counts):
+            if not self._tails.is_at(batch):
+                self._extend_countries(country_changes(counts.where("is_new")), batch)
+            self._locations.replace(counts.where("is_last").select(*LOCATION, "report_date", "confirmed"), batch)
 
     def _extend_countries(self, changes: DataFrame, batch: str) -> None:
         emitted = self._tails.read().withColumn("emitted", F.lit(1))
