@@ -9,8 +9,9 @@ and Rigaill, 2023). A series is therefore carried from day to day as those few c
 that of every split.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ def follow_series(
     def follow_one(days: pa.ListScalar, levels: pa.ListScalar, saved: pa.StructScalar) -> tuple[list, dict]:
         stretch = _Stretch.restored(**saved.as_py()) if saved.is_valid else _Stretch()
         rows = zip(days.values.to_numpy().tolist(), levels.values.to_numpy().tolist(), strict=True)
-        shifts = [shift for day, level in rows if (shift := stretch.add(day, level, rule))]
+        shifts = list(stretch.follow(rows, rule))
         return shifts, vars(stretch)
 
     def follow(days: pa.Array, levels: pa.Array, saved: pa.Array) -> pa.Array:
@@ -93,12 +94,11 @@ def shifts_of(followed: DataFrame, keys: Keys = COUNTRY) -> DataFrame:
     return followed.select(*keys, F.inline_outer("shifts")).where(F.isnotnull("date"))
 
 
-class _Split(NamedTuple):
-    """The ``rows`` of a stretch before ``day``, and the ``total`` of their levels."""
+# The rows of a stretch before some day, the total of their levels, and that day.
+_Split = tuple[int, float, int]
 
-    rows: int
-    total: float
-    day: int
+# Well above what rounding, to 6 decimals or in the sums, can add to a gain.
+_GAIN_MARGIN = 1e-4
 
 
 @dataclass
@@ -113,36 +113,51 @@ class _Stretch:
 
     @classmethod
     def restored(cls, rows: int, total: float, rose: bool, lower: list[dict], upper: list[dict]) -> "_Stretch":
-        return cls(rows, total, rose, *([_Split(**split) for split in side] for side in (lower, upper)))
-
-    def add(self, day: int, level: float, rule: ShiftRule) -> tuple | None:
-        """Take in the next day. If it shows a shift, return that and begin anew with this day."""
-        if self.rows >= rule.least_days:
-            for side, sign in ((self.lower, 1), (self.upper, -1)):
-                _extend_hull(side, _Split(self.rows, self.total, day), sign)
-        self.rows, self.total = self.rows + 1, self.total + level
-        best = max(sorted(self.lower + self.upper), key=lambda split: round(self._gain(split), 6), default=None)
-        if best is None or round(self._gain(best), 6) <= rule.penalty:
-            return None
-        before, after = self._means(best)
-        shift = (day, best.day, best.rows, before, after, self._gain(best), after > before and not self.rose)
-        self.rows, self.total, self.rose, self.lower, self.upper = 1, level, after > before, [], []
-        return shift
+        sides = ([(split["rows"], split["total"], split["day"]) for split in side] for side in (lower, upper))
+        return cls(rows, total, rose, *sides)
+
+    def follow(self, days: Iterable[tuple[int, float]], rule: ShiftRule) -> Iterator[tuple]:
+        """Take in the next days with their levels. If one shows a shift, yield that and begin anew with that day.
+
+        No split gains more from a day than the day adds to the squared deviations of the whole stretch. The
+        splits are therefore tried only once these additions could have lifted the best one over the penalty.
+        """
+        highest_gain = math.inf
+        for day, level in days:
+            rows, total = self.rows, self.total
+            self.rows, self.total = rows + 1, total + level
+            if rows >= rule.least_days:
+                _extend_hull(self.lower, (rows, total, day), 1)
+                _extend_hull(self.upper, (rows, total, day), -1)
+            if not self.lower:
+                continue
+            highest_gain += (level - total / rows) ** 2 * rows / (rows + 1)
+            if highest_gain + _GAIN_MARGIN <= rule.penalty:
+                continue
+            best = max(sorted({*self.lower, *self.upper}), key=lambda split: round(self._gain(split), 6))
+            highest_gain = self._gain(best)
+            if round(highest_gain, 6) <= rule.penalty:
+                continue
+            (baseline_rows, _, shift_day), (before, after) = best, self._means(best)
+            yield day, shift_day, baseline_rows, before, after, highest_gain, after > before and not self.rose
+            self.rows, self.total, self.rose, self.lower, self.upper = 1, level, after > before, [], []
+            highest_gain = 0.0
 
     def _means(self, split: _Split) -> tuple[float, float]:
-        return split.total / split.rows, (self.total - split.total) / (self.rows - split.rows)
+        rows, total, _ = split
+        return total / rows, (self.total - total) / (self.rows - rows)
 
     def _gain(self, split: _Split) -> float:
-        before, after = self._means(split)
-        return (after - before) ** 2 * split.rows * (self.rows - split.rows) / self.rows
+        rows, (before, after) = split[0], self._means(split)
+        return (after - before) ** 2 * rows * (self.rows - rows) / self.rows
 
 
 def _extend_hull(corners: list[_Split], new: _Split, sign: int) -> None:
     """Append ``new`` to the lower side of a hull, or with a negative ``sign`` to the upper one."""
-
-    def slope(start: _Split, end: _Split) -> float:
-        return sign * (end.total - start.total) / (end.rows - start.rows)
-
-    while len(corners) > 1 and slope(corners[-2], corners[-1]) >= slope(corners[-1], new):
+    new_rows, new_total, _ = new
+    while len(corners) > 1:
+        (old_rows, old_total, _), (rows, total, _) = corners[-2], corners[-1]
+        if not sign * (total - old_total) / (rows - old_rows) >= sign * (new_total - total) / (new_rows - rows):
+            break
         corners.pop()
     corners.append(new)

@@ -7,6 +7,7 @@ from pytest import approx
 
 from casetide import cli
 from casetide.keys import LOCATION
+from casetide.operators import breakouts
 from casetide.operators.breakouts import ShiftRule, follow_series, level_shifts, shifts_of
 from casetide.session import small_frame
 from casetide.streaming.outputs import BreakoutWatch
@@ -67,6 +68,14 @@ def test_years_at_one_level_are_carried_as_a_few_corners(spark):
     assert followed.stretch.rows == 3000 and len(followed.stretch.lower + followed.stretch.upper) < 40
 
 
+def test_splits_are_not_tried_on_days_that_cannot_show_a_shift(monkeypatch):
+    tried, gain = [], breakouts._Stretch._gain
+    monkeypatch.setattr(breakouts._Stretch, "_gain", lambda stretch, split: tried.append(split) or gain(stretch, split))
+    levels = np.log1p([*np.random.default_rng(2).poisson(500, 3000), 50_000]).tolist()
+    shifts = list(breakouts._Stretch().follow(enumerate(levels), ShiftRule()))
+    assert [shift[:2] for shift in shifts] == [(3000, 3000)] and len(tried) < 300
+
+
 def test_a_series_with_a_null_key_continues_too(spark):
     features = features_of(spark, {"A": STEPS}).withColumn("province", F.lit(None).cast("string"))
     earlier = follow_series(features.where(F.col("date") < day(9)), None, keys=LOCATION)
