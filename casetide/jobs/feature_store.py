@@ -49,7 +49,9 @@ class FeatureStore:
         self.bucket = country_bucket(spark, folder, buckets)
         by_date = month_of("date") * MOST_BUCKETS + self.bucket
         by_end = F.coalesce(month_of("next_date"), F.lit(_IN_FORCE)) * MOST_BUCKETS + self.bucket
-        self.features = KeyedTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["country", "date"], by_date)
+        self.features = KeyedTable(
+            spark, f"{folder}/features", FEATURE_SCHEMA, ["country", "date"], by_date, distinct_batches=True
+        )
         self._reports = Table(spark, f"{folder}/reports", f"{CURRENT_REPORT_SCHEMA}, next_date date", by_end)
 
     def merge(self, reports: DataFrame, batch: str, on_change: Callable[[DataFrame], None] | None = None) -> None:

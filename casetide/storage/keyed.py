@@ -13,18 +13,31 @@ class KeyedTable:
     """A table with one row per ``keys``, whose ``partition`` follows from them.
 
     A batch appends just the rows that it changes, numbered, and reading takes each key's latest. The
-    others are dropped when their partition is compacted.
+    others are dropped when their partition is compacted. With ``distinct_batches``, no batch may hold a key
+    twice, and the partitions that only one has written are read without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Keys, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Keys,
+        partition: Column | None = None,
+        distinct_batches: bool = False,
+    ):
         self.changes = Table(spark, path, f"{schema}, change_number bigint", partition)
         self._keys = keys
+        self._distinct_batches = distinct_batches
 
     def read(
         self, partitions: Iterable[str] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The current rows, or those of some ``partitions``. ``only`` picks keys before any row is shuffled."""
-        return self._latest(only(self.changes.read(partitions))).drop("change_number")
+        if not self._distinct_batches:
+            return self._latest(only(self.changes.read(partitions))).drop("change_number")
+        written_once, scattered = self.changes.read_apart(partitions)
+        return only(written_once).unionByName(self._latest(only(scattered))).drop("change_number")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, each in the place of any with its key."""

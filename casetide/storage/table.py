@@ -109,6 +109,14 @@ class Table:
         """The current version, or some of its partitions. The frame stays as it is for the retention time."""
         return self._read(self._current(), partitions)
 
+    def read_apart(self, partitions: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """What `read` gives, as the partitions that hold the rows of one write and those that hold several."""
+        version = self._current()
+        names = list(version["folders"] if partitions is None else partitions)
+        scattered = {name for name, folders in version["folders"].items() if len(folders) > 1}
+        once, often = ([name for name in names if (name in scattered) == wanted] for wanted in (False, True))
+        return self._read(version, once), self._read(version, often)
+
     def replace(self, rows: DataFrame, batch: str | None = None, partitions: Iterable[str] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given partitions."""
         version = self._current()

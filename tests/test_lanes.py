@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
+from casetide.jobs.feature_store import FeatureStore
 from casetide.keys import LANE, LOCATION
 from casetide.operators import lanes
 from casetide.operators.reports import current_reports
@@ -52,3 +53,9 @@ def test_no_lane_is_flooded_by_a_report_that_is_repeated_very_often(feed):
 def test_the_board_shuffles_its_reports_once_and_no_feature_rows(spark, feed, written, tmp_path):
     RiskBoard(spark, str(tmp_path)).apply(feed, "0")
     assert (shuffles(written["reports"]), shuffles(written["features"])) == (1, 3)
+
+
+def test_features_that_were_written_once_are_read_without_a_shuffle(spark, feed, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.merge(feed, "first")
+    assert (shuffles(plan_of(store.features.read())), store.features.read().count()) == (0, 200 * 12)
