@@ -41,12 +41,18 @@ def silences(reports: DataFrame, wait: dt.timedelta = SILENCE_WAIT) -> DataFrame
 
     ``alarm_at`` is when the wait ran out, and ``resumed_at`` when the location was next heard, if ever.
     No time passes after the feed's last valid report.
+    """
+    return silences_between(valid_reports(reports), wait)
+
+
+def silences_between(heard: DataFrame, wait: dt.timedelta) -> DataFrame:
+    """The `silences` of locations that were ``heard`` at these moments ``published_at``.
 
     No silence fits into a slot as long as the wait. Each slot is therefore reduced to its first and last
     moment on the map side, which leaves a location few rows however often it reports.
     """
     slot = F.window("published_at", f"{wait // dt.timedelta.resolution} microseconds")
-    slots = valid_reports(reports).groupBy(*LOCATION, slot).agg(
+    slots = heard.groupBy(*LOCATION, slot).agg(
         F.min("published_at").alias("first_heard_at"), F.max("published_at").alias("last_heard_at")
     )
     followed = slots.select(
@@ -54,7 +60,7 @@ def silences(reports: DataFrame, wait: dt.timedelta = SILENCE_WAIT) -> DataFrame
         (F.col("last_heard_at") + F.lit(wait)).alias("alarm_at"),
         F.lead("first_heard_at").over(in_date_order(LOCATION, "last_heard_at")).alias("resumed_at"),
     )
-    return followed.where(F.coalesce("resumed_at", end_of_feed(reports)) > F.col("alarm_at"))
+    return followed.where(F.coalesce("resumed_at", heard.agg(F.max("published_at")).scalar()) > F.col("alarm_at"))
 
 
 def end_of_feed(reports: DataFrame) -> Column:

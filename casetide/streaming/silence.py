@@ -6,7 +6,7 @@ timers run on the feed's own time, which the other locations' reports advance, a
 
 import datetime as dt
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
@@ -26,13 +26,13 @@ from casetide.operators.silences import (
     SILENCE_WAIT,
     Habit,
     overdue,
-    silences,
+    silences_between,
 )
 from casetide.session import send_with_tasks
 from casetide.sources.feeds import delivered_reports, stream_reports
 from casetide.storage.files import Folder
 from casetide.storage.keyed import KeyedTable
-from casetide.storage.scratch import materialize
+from casetide.storage.scratch import cached, materialize
 from casetide.streaming.job import StreamJob
 
 send_with_tasks(__name__)
@@ -41,6 +41,7 @@ _END_OF_FEED = "end of feed"
 _SPAN_SCHEMA = "country string, province string, first bigint, last bigint"
 _CHANGE_SCHEMA = "country string, province string, last_heard bigint, resumed bigint"
 _STATE_SCHEMA = "spans array<array<bigint>>, is_alarmed boolean"
+_BYTES_PER_REDUCTION = 96 << 20
 
 # Moments are microseconds since 1970. Spark's watermark and timers count milliseconds.
 _TICK = 1000
@@ -112,10 +113,16 @@ class SilenceWatch(StreamJob):
             return
         self.catch_up(stream_reports(self.spark, inbox))
         reports = valid_reports(delivered_reports(self.spark, inbox))
-        clock = reports.agg(F.least(F.max("published_at"), _moment(F.lit(_microseconds(_END_OF_TIME - _EPOCH)))))
-        settled = clock.scalar() - F.lit(self._slack + _TICK * dt.timedelta.resolution)
-        is_held_back = (F.coalesce("resumed_at", "alarm_at") >= settled) | (settled <= _moment(F.lit(_TICK)))
-        self.alarms.upsert(silences(reports, self._wait).where(is_held_back), _END_OF_FEED)
+        clock = F.least(F.max("published_at"), _moment(F.lit(_microseconds(_END_OF_TIME - _EPOCH))))
+        (end,) = reports.agg(F.timestamp_diff("MICROSECOND", _moment(F.lit(0)), clock)).first()
+        settled = _moment(F.lit(end).cast("bigint") - _microseconds(self._slack) - _TICK)
+        is_unsettled = settled <= _moment(F.lit(_TICK))
+        # Of the moments before the watermark, only a location's last can begin a silence that is held back.
+        recent = F.when((F.col("published_at") >= settled) | is_unsettled, F.col("published_at"))
+        moments = reports.groupBy(*LOCATION, recent.alias("recent")).agg(F.max("published_at").alias("published_at"))
+        is_held_back = (F.coalesce("resumed_at", "alarm_at") >= settled) | is_unsettled
+        with cached(moments):
+            self.alarms.upsert(silences_between(moments, self._wait).where(is_held_back), _END_OF_FEED)
 
 
 @dataclass
@@ -154,8 +161,17 @@ class _Hearing:
 
 
 def _spans(wait: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a location's moments to the first and last of each slot of one wait, before they are shuffled."""
-    for batch in batches:
+    """Reduce a location's moments to the first and last of each slot of one wait, before they are shuffled.
+
+    In a feed of many locations, one batch seldom has a location twice, so many are reduced together.
+    """
+    batches = iter(batches)
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < _BYTES_PER_REDUCTION and (further := next(batches, None)) is not None:
+            held.append(further)
+            size += further.nbytes
+        batch = pa.Table.from_batches(held)
         moments = batch["published_at"].cast(pa.int64()).to_numpy()
         slotted = pa.table({name: batch[name] for name in LOCATION} | {"slot": moments // wait, "moment": moments})
         spans = slotted.group_by([*LOCATION, "slot"]).aggregate([("moment", "min"), ("moment", "max")])
@@ -174,7 +190,7 @@ def _follow(wait: int, location: tuple, batches: Iterable[pd.DataFrame], state:
     if not hearing.spans:
         return
     changes = [(*location, *change) for change in hearing.settle(watermark, wait)] if watermark else []
-    state.update(astuple(hearing))
+    state.update((hearing.spans, hearing.is_alarmed))
     if (timeout := hearing.next_change(wait)) is not None:
         state.setTimeoutTimestamp(max(timeout, 1))
     if changes:
