@@ -18,6 +18,9 @@ from casetide.operators.seasonal import robust_deviation
 STEP_SCHEMA = "date date, step double"
 ALERT_SCHEMA = "date date, daily_new_cases double, expected_cases double, weeks int, score double"
 
+# A deviation is at least that of chance, so whatever is expected, no score exceeds 2 / e times sqrt(1 + cases).
+_HIGHEST_SCORE_PER_ROOT = 0.74
+
 
 @dataclass(frozen=True)
 class NormRule:
@@ -60,11 +63,14 @@ def above_weekday_norm(steps: DataFrame, rule: NormRule = DEFAULT_NORM, keys: Ke
     earlier, season, expected = F.col("earlier"), F.col("season"), F.col("expected_cases")
     typical = sorted_median(F.col("distances"))
     score = (F.log1p("daily_new_cases") - F.log1p(expected)) / robust_deviation(typical, expected)
+    could_alert = _HIGHEST_SCORE_PER_ROOT * F.sqrt(1 + F.col("daily_new_cases")) > rule.threshold
     judged = (
         steps.withColumn("weekday", F.weekday("date"))
-        .withColumn("earlier", F.sort_array(F.collect_list("step").over(same_weekday)))
-        .withColumns({"weeks": F.size(earlier), "season": sorted_median(earlier)})
-        .where(F.col("weeks") >= rule.least_weeks)
+        .withColumn("earlier", F.collect_list("step").over(same_weekday))
+        .withColumn("weeks", F.size(earlier))
+        .where(could_alert & (F.col("weeks") >= rule.least_weeks))
+        .withColumn("earlier", F.sort_array(earlier))
+        .withColumn("season", computed_once(sorted_median(earlier)))
         .withColumn("distances", F.sort_array(F.transform(earlier, lambda step: F.abs(step - season))))
         .withColumn("expected_cases", floor_at(F.expm1(F.col("baseline") + season), 0.0))
         .withColumn("score", computed_once(score))

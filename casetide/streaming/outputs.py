@@ -115,8 +115,9 @@ class SeasonalWatch:
             return
         # The stored steps have no cases, so they shape the norm but are not judged again.
         steps = weekday_steps(features).unionByName(self._steps.read(), allowMissingColumns=True)
-        self.alerts.append(above_weekday_norm(steps, self._rule), batch)
-        self._steps.replace(last_rows(steps, self._rule.lookback_rows).select("country", "date", "step"), batch)
+        with cached(steps.repartition("country").sortWithinPartitions("country", "date")) as series:
+            self.alerts.append(above_weekday_norm(series, self._rule), batch)
+            self._steps.replace(last_rows(series, self._rule.lookback_rows).select("country", "date", "step"), batch)
 
 
 class ModelCheck:
