@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
+from casetide.keys import LOCATION
 from casetide.operators.alerts import SPIKE_THRESHOLD, spike_alerts
 from casetide.operators.features import with_trend_features
+from casetide.operators.lanes import Lanes
 from casetide.operators.releases import release_dates, release_panel
 from casetide.operators.reports import CURRENT_REPORT_SCHEMA, current_reports, valid_reports
 from casetide.storage.scratch import scratch_scope
@@ -32,10 +34,15 @@ def upsert_reports(spark: SparkSession, batches: Mapping[str, DataFrame], folder
 
     ``batches`` maps names to raw reports; names that the table has seen are skipped.
     """
-    table = Table(spark, folder, CURRENT_REPORT_SCHEMA, month_of("report_date"))
+    month = month_of("report_date")
+    table = Table(spark, folder, CURRENT_REPORT_SCHEMA, month)
+
+    def combine(reports: DataFrame) -> DataFrame:
+        return Lanes(reports, LOCATION, month).reduced(current_reports)
+
     for name, reports in batches.items():
         if not table.has_applied(name):
-            table.merge(valid_reports(reports), current_reports, name)
+            table.merge(valid_reports(reports), combine, name)
     return table.read()
 
 

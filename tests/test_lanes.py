@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
 from casetide.jobs.feature_store import FeatureStore
+from casetide.jobs.merges import upsert_reports
 from casetide.keys import LANE, LOCATION
 from casetide.operators import lanes
 from casetide.operators.reports import current_reports
@@ -59,3 +60,9 @@ def test_features_that_were_written_once_are_read_without_a_shuffle(spark, feed,
     store = FeatureStore(spark, str(tmp_path))
     store.merge(feed, "first")
     assert (shuffles(plan_of(store.features.read())), store.features.read().count()) == (0, 200 * 12)
+
+
+def test_an_upsert_takes_one_shuffle_and_writes_few_files(spark, feed, written, tmp_path):
+    stored = upsert_reports(spark, {"all": feed}, f"{tmp_path}/current")
+    assert shuffles(written["current"]) == 1 and len(stored.inputFiles()) <= 10 + 1
+    assert tuples(stored) == tuples(current_reports(feed))
