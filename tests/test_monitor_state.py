@@ -21,6 +21,7 @@ def monitored(spark, tmp_path_factory):
     reports_of(spark, reports).write.parquet(f"{folder}/inbox")
     own = {
         "model": outputs.ModelCheck(spark, folder, LinearModel(0.0, (Term("lag_1", 1.0, 0.0, 1.0),), 1)),
+        "log": outputs.FeatureLog(spark, folder),
     }
     query = DayMonitor(spark, folder, list(own.values())).start(stream_reports(spark, f"{folder}/inbox"))
     query.awaitTermination()
@@ -36,3 +37,9 @@ def test_days_are_scored_with_one_row_of_state_each(monitored):
 def test_only_the_reports_of_open_days_keep_waiting(spark, monitored):
     waiting = Table(spark, f"{monitored[0]}/waiting").read()
     assert tuples(waiting.groupBy("report_date").count()) == [(day(at), PROVINCES) for at in range(17, 21)]
+
+
+def test_features_are_logged_without_taking_their_reports_through_the_state(monitored):
+    _, own, states = monitored
+    assert sum(state["numRowsRemoved"] for state in states) == 17
+    assert tuples(own["log"].features.read(), "confirmed") == [(count * PROVINCES,) for count in COUNTS[8:17]]
