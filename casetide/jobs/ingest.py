@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetide.keys import Keys
-from casetide.operators.reports import invalid_reports, valid_reports
+from casetide.operators.reports import distinct_reports, invalid_reports, valid_reports
 from casetide.operators.wide_csv import accepted_panel, check_files, check_lines, rejected_lines, tally_files
 from casetide.sources.csv_files import read_text
 from casetide.storage.scratch import cached, scratch_scope
@@ -40,7 +40,7 @@ def clean_reports(reports: DataFrame, output_folder: str) -> DataFrame:
     Returns the stored quarantine, with each report's ``deliveries`` and ``reason``.
     """
     spark = reports.sparkSession
-    Table(spark, f"{output_folder}/reports").replace(valid_reports(reports).distinct())
+    Table(spark, f"{output_folder}/reports").replace(distinct_reports(valid_reports(reports)))
     quarantine = Table(spark, f"{output_folder}/quarantine")
     quarantine.replace(invalid_reports(reports))
     return quarantine.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions.calendar import in_utc
 from casetide.keys import LOCATION, earlier_rows, in_date_order, lane_of, rows_so_far, whole_series
+from casetide.operators.lanes import Lanes
 from casetide.operators.panel import accumulate, has_country
 
 CURRENT_REPORT_SCHEMA = (
@@ -45,6 +46,11 @@ def valid_reports(reports: DataFrame) -> DataFrame:
     return reports.where(has_country() & (delay_days() >= 0) & (F.col("confirmed") >= 0))
 
 
+def distinct_reports(reports: DataFrame) -> DataFrame:
+    """Each report once. Nearly all are distinct, so they are divided into `Lanes` before a task holds any."""
+    return Lanes(reports, ["report_id"]).reduced(lambda rows: rows.distinct())
+
+
 def invalid_reports(reports: DataFrame) -> DataFrame:
     """One row per unusable report, with its ``reason`` and its number of ``deliveries``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
 from casetide.jobs.feature_store import FeatureStore
+from casetide.jobs.ingest import clean_reports
 from casetide.jobs.merges import upsert_reports
 from casetide.keys import LANE, LOCATION
 from casetide.operators import lanes
@@ -66,3 +67,9 @@ def test_an_upsert_takes_one_shuffle_and_writes_few_files(spark, feed, written,
     stored = upsert_reports(spark, {"all": feed}, f"{tmp_path}/current")
     assert shuffles(written["current"]) == 1 and len(stored.inputFiles()) <= 10 + 1
     assert tuples(stored) == tuples(current_reports(feed))
+
+
+def test_cleaning_holds_no_reports_before_they_are_in_lanes(feed, written, tmp_path):
+    clean_reports(feed, str(tmp_path))
+    _, before = re.split(r"Exchange hashpartitioning\(report_id#\w+, 10\)", written["reports"])
+    assert "Aggregate" not in before
