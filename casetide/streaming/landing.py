@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.operators.notices import distinct_cases
-from casetide.operators.reports import GRACE_DAYS, delay_days, invalid_reports, valid_reports
+from casetide.operators.reports import GRACE_DAYS, delay_days, distinct_reports, invalid_reports, valid_reports
 from casetide.sources.tables import REPORT_SCHEMA
 from casetide.storage.scratch import cached
 from casetide.storage.table import Table
@@ -35,7 +35,7 @@ class ReportIngest(StreamJob):
         with cached(rows):
             touched = self.reports.partitions_of(rows)
             for table, reports in (
-                (self.reports, valid_reports(rows).distinct().withColumns(lateness)),
+                (self.reports, distinct_reports(valid_reports(rows)).withColumns(lateness)),
                 (self.quarantine, invalid_reports(rows).drop("deliveries")),
             ):
                 table.append(reports.join(table.read(touched), "report_id", "left_anti"), batch)

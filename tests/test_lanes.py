@@ -14,6 +14,7 @@ from casetide.keys import LANE, LOCATION
 from casetide.operators import lanes
 from casetide.operators.reports import current_reports
 from casetide.streaming.boards import RiskBoard
+from casetide.streaming.landing import ReportIngest
 from tests.builders import moment, reports_of, tuples
 from tests.test_query_plans import plan_of
 
@@ -73,3 +74,9 @@ def test_cleaning_holds_no_reports_before_they_are_in_lanes(feed, written, tmp_p
     clean_reports(feed, str(tmp_path))
     _, before = re.split(r"Exchange hashpartitioning\(report_id#\w+, 10\)", written["reports"])
     assert "Aggregate" not in before
+
+
+def test_landing_holds_no_reports_before_they_are_in_lanes(spark, feed, written, tmp_path):
+    ReportIngest(spark, str(tmp_path)).apply(feed, "0")
+    _, before = re.split(r"Exchange hashpartitioning\(report_id#\w+, 10\)", written["reports"], maxsplit=1)
+    assert "Aggregate" not in before
