@@ -22,6 +22,7 @@ def monitored(spark, tmp_path_factory):
     own = {
         "model": outputs.ModelCheck(spark, folder, LinearModel(0.0, (Term("lag_1", 1.0, 0.0, 1.0),), 1)),
         "log": outputs.FeatureLog(spark, folder),
+        "spikes": outputs.SpikeWatch(spark, folder),
     }
     query = DayMonitor(spark, folder, list(own.values())).start(stream_reports(spark, f"{folder}/inbox"))
     query.awaitTermination()
@@ -43,3 +44,9 @@ def test_features_are_logged_without_taking_their_reports_through_the_state(moni
     _, own, states = monitored
     assert sum(state["numRowsRemoved"] for state in states) == 17
     assert tuples(own["log"].features.read(), "confirmed") == [(count * PROVINCES,) for count in COUNTS[8:17]]
+
+
+def test_a_spike_is_raised_without_putting_its_reports_into_the_state(monitored):
+    _, own, states = monitored
+    assert sum(state["numRowsUpdated"] for state in states) == len(COUNTS)
+    assert tuples(own["spikes"].alerts.read(), "date") == [(day(16),)]
