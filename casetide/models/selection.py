@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.models.regressors import Regressor, with_prediction
+from casetide.models.regressors import Regressor, with_predictions
 from casetide.session import shuffle_partitions, small_frame
 
 _COMPARISON_SCHEMA = (
@@ -37,10 +37,8 @@ def compare_pairs(
     second's. Its bounds hold ``coverage`` of the `resampled_errors`, so if they enclose 0, the held-out
     countries do not tell the two apart. ``winner`` is the model with the least RMSE, the earlier on a tie.
     """
-    names, rows = [*models, *rules], test
-    for index, model in enumerate(models.values()):
-        rows = with_prediction(rows, model, f"estimate_{index}")
-    estimates = [*(f"estimate_{index}" for index in range(len(models))), *rules]
+    columns = {f"estimate_{index}": model for index, model in enumerate(models.values())}
+    names, estimates, rows = [*models, *rules], [*columns, *rules], with_predictions(test, columns)
     sums = resampled_errors(rows, estimates, resamples, seed).orderBy("resample").collect() if models else []
     if not sums:
         return small_frame(test.sparkSession, [], _COMPARISON_SCHEMA)
