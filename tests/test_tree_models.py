@@ -178,3 +178,8 @@ def test_fewer_shapes_than_clusters_get_a_cluster_each(spark, kinds):
     rows = [(str(index), [100.0, 10.0 * (index % kinds)]) for index in range(30)]
     clustered = with_cluster(small_frame(spark, rows, "country string, shape array<double>"))
     assert sorted(row[0] for row in clustered.select("cluster", "shape").distinct().collect()) == list(range(kinds))
+
+
+def test_two_ensembles_fit_on_the_cores_at_once_until_their_rows_need_more_tasks():
+    assert [trees._task_count(rows, cores=12) for rows in (1000, 3_000_000, 30_000_000, 320_000_000)] == [1, 6, 6, 20]
+    assert trees._task_count(3_000_000, cores=1) == 1
