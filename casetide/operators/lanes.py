@@ -43,11 +43,12 @@ class Lanes:
         self._spans = small_frame(rows.sparkSession, spans, sizes.toDF("_group", "_rows", "_start").schema)
 
     def reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``reduce`` of the rows, in their lanes. It must drop rows within a key, and none when it is repeated.
+        """``reduce`` of the rows, in their lanes. It must drop rows within a key, and none when it is repeated."""
+        return reduce(self.bounded(reduce))
 
-        If one key has more rows than a lane should, they are also reduced beforehand, starting on the map side.
-        """
-        return reduce(self.deal(reduce(self._rows) if self._is_flooded else self._rows, self._keys))
+    def bounded(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows in their lanes. If one key would flood its lane, ``reduce`` comes first, from the map side on."""
+        return self.deal(reduce(self._rows) if self._is_flooded else self._rows, self._keys)
 
     def deal(self, rows: DataFrame, keys: Keys) -> DataFrame:
         """Shuffle the rows, or others that derive from them, into these lanes by ``keys``."""

@@ -1,26 +1,25 @@
 """The live monitor: each country's days are emitted once, when they close, and never changed."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.keys import LOCATION, in_date_order
+from casetide.keys import LOCATION, whole_series
 from casetide.operators.features import LOOKBACK_ROWS, TREND_COLUMNS, is_warmed_up, with_daily_cases, with_trends
 from casetide.operators.lanes import Lanes
 from casetide.operators.panel import accumulate
+from casetide.operators.report_steps import report_steps
 from casetide.operators.reports import (
     CURRENT_REPORT_COLUMNS,
     CURRENT_REPORT_SCHEMA,
     GRACE_DAYS,
-    country_changes,
     current_reports,
     delay_days,
     valid_reports,
-    with_change,
 )
-from casetide.operators.trends import last_rows
 from casetide.sources.feeds import delivered_reports, stream_reports
 from casetide.storage.files import Folder
 from casetide.storage.scratch import cached
@@ -32,7 +31,10 @@ _SECONDS_PER_DAY = 86_400
 
 
 class DayOutput(Protocol):
-    """Something done with the features of newly closed days. It may see the latest batch twice."""
+    """Something done with the features of newly closed days. It may see the latest batch twice.
+
+    One that reads the features more than once caches the columns that it needs.
+    """
 
     def add(self, features: DataFrame, batch: str) -> None: ...
 
@@ -97,38 +99,41 @@ class DayMonitor(StreamJob):
         reports = delivered_reports(self.spark, inbox)
         if last_closed is not None:
             reports = reports.where(F.col("report_date") > last_closed)
-        if not _on_time(reports).isEmpty():
-            self._close(_on_time(reports), _END_OF_FEED)
+        with cached(_on_time(reports)) as still_open:
+            if not still_open.isEmpty():
+                self._close(still_open, _END_OF_FEED)
 
     def _close(self, reports: DataFrame, batch: str) -> None:
         """Continue all series by the days of ``reports``. The stored counts are those without a ``published_at``."""
         if self._locations.is_at(batch):
             return
         both = reports.unionByName(self._locations.read(), allowMissingColumns=True)
-        counts = with_change(Lanes(both, LOCATION).reduced(current_reports)).select(
-            *LOCATION,
-            "report_date",
-            "confirmed",
-            "change",
-            F.isnotnull("published_at").alias("is_new"),
-            F.isnull(F.lead("report_date").over(in_date_order(LOCATION, "report_date"))).alias("is_last"),
-        )
-        with cached(counts):
+        lanes = Lanes(both, LOCATION)
+        with cached(report_steps(lanes.bounded(current_reports))) as steps:
             if not self._tails.is_at(batch):
-                self._extend_countries(country_changes(counts.where("is_new")), batch)
-            self._locations.replace(counts.where("is_last").select(*LOCATION, "report_date", "confirmed"), batch)
-
-    def _extend_countries(self, changes: DataFrame, batch: str) -> None:
-        emitted = self._tails.read().withColumn("emitted", F.lit(1))
-        new = changes.select("country", "date", "change", F.lit(0).alias("emitted"))
-        with cached(with_trends(with_daily_cases(accumulate(emitted.unionByName(new))))) as panel:
-            closed = panel.where(is_warmed_up() & (F.col("emitted") == 0))
+                self._extend_countries(steps.where(F.isnull("report_date")), lanes.count, batch)
+            self._locations.replace(steps.where(F.isnotnull("report_date")).drop("days"), batch)
+
+    def _extend_countries(self, changes: DataFrame, partitions: int, batch: str) -> None:
+        """A country's ``changes`` are shuffled as arrays of days, and become single days only afterwards."""
+        emitted = self._tails.read().select("country", F.array(F.struct("date", "change")).alias("days"))
+        both = changes.select("country", "days", F.lit(0).alias("emitted")).union(emitted.select("*", F.lit(1)))
+        # A fixed count keeps Spark from merging partitions that look small only until they are unpacked.
+        packed = both.repartition(partitions, "country")
+        change = F.sum("change").alias("change")
+        days = packed.select("country", "emitted", F.inline("days")).groupBy("country", "date")
+        panel = with_trends(with_daily_cases(accumulate(days.agg(change, F.max("emitted").alias("emitted")))))
+        closed = panel.where(is_warmed_up() & (F.col("emitted") == 0))
+        features = closed.select("country", "date", "confirmed", *TREND_COLUMNS)
+        with cached(features) if len(self._outputs) > 1 else nullcontext():
             for output in self._outputs:
-                output.add(closed.select("country", "date", "confirmed", *TREND_COLUMNS), batch)
-            # A tail opens with the whole total, so that its running sum gives the counts again.
-            change = F.when(F.col("position") == 1, F.col("confirmed")).otherwise(F.col("change"))
-            tails = last_rows(panel, LOOKBACK_ROWS).select("country", "date", change.alias("change"))
-            self._tails.replace(tails, batch)
+                output.add(features, batch)
+
+        # A tail opens with the whole total, so that its running sum gives the counts again.
+        opening = F.date_sub(F.max(F.array_max("days.date")).over(whole_series()), LOOKBACK_ROWS - 1)
+        ends = packed.withColumn("opening", opening).select("country", "opening", F.inline("days"))
+        tails = accumulate(ends.groupBy("country", F.greatest("date", "opening").alias("date")).agg(change))
+        self._tails.replace(tails.select("country", "date", "change"), batch)
 
 
 def _on_time(reports: DataFrame) -> DataFrame:

@@ -56,10 +56,14 @@ class SpikeWatch:
         self._threshold = threshold
 
     def add(self, features: DataFrame, batch: str) -> None:
+        with cached(features.select("country", "date", "ma_7")) as averages:
+            self._judge(averages, batch)
+
+    def _judge(self, averages: DataFrame, batch: str) -> None:
         history, baseline = self._baselines.read(), F.col("baseline")
         pooled = _pooled(F.col("history"), F.col("recent"))
         days = (
-            features.select("country", "date", "ma_7", _summary(earlier_rows()).alias("recent"))
+            averages.withColumn("recent", _summary(earlier_rows()))
             .join(history, "country", "left")
             .withColumn("baseline", computed_once(pooled))
         )
@@ -74,7 +78,7 @@ class SpikeWatch:
         alerts = above_baseline(compared, self._threshold)
         self.alerts.append(alerts.select("country", "date", "ma_7", "baseline_rows", "z_score"), batch)
 
-        both = features.groupBy("country").agg(_summary().alias("recent")).join(history, "country", "full")
+        both = averages.groupBy("country").agg(_summary().alias("recent")).join(history, "country", "full")
         self._baselines.replace(both.select("country", pooled.alias("history")), batch)
 
 

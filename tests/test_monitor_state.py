@@ -1,6 +1,7 @@
 """The live monitor's state does not grow with the reports of a batch."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetide.models.linear import LinearModel, Term
 from casetide.sources.feeds import stream_reports
@@ -50,3 +51,18 @@ def test_a_spike_is_raised_without_putting_its_reports_into_the_state(monitored)
     _, own, states = monitored
     assert sum(state["numRowsUpdated"] for state in states) == len(COUNTS)
     assert tuples(own["spikes"].alerts.read(), "date") == [(day(16),)]
+
+
+def test_a_spike_watch_derives_each_average_once(spark, tmp_path):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def average(offset):
+        derived.add(1)
+        return 100.0 if offset == 9 else float(offset % 2)
+
+    date = F.date_add(F.lit(day(0)), F.col("id").cast("int"))
+    watch = outputs.SpikeWatch(spark, str(tmp_path))
+    watch.add(spark.range(10).select(F.lit("A"), date, average("id")).toDF("country", "date", "ma_7"), "0")
+    assert derived.value == 10
+    assert tuples(watch.alerts.read(), "date", "baseline_rows") == [(day(9), 9)]
