@@ -66,3 +66,17 @@ def test_a_spike_watch_derives_each_average_once(spark, tmp_path):
     watch.add(spark.range(10).select(F.lit("A"), date, average("id")).toDF("country", "date", "ma_7"), "0")
     assert derived.value == 10
     assert tuples(watch.alerts.read(), "date", "baseline_rows") == [(day(9), 9)]
+
+
+def test_a_lone_output_gets_its_features_without_a_cache_of_their_windows(spark, tmp_path, capsys):
+    class Explained(outputs.FeatureLog):
+        def add(self, features, batch):
+            features.explain()
+            super().add(features, batch)
+
+    log = Explained(spark, str(tmp_path))
+    reports = reports_of(spark, [("A", None, at, count, moment(at)) for at, count in enumerate(COUNTS)])
+    DayMonitor(spark, str(tmp_path), [log])._close(reports, "0")
+    uncached = capsys.readouterr().out.split("InMemoryTableScan")[0]
+    assert "Window" in uncached and uncached.count("Exchange") == 1
+    assert tuples(log.features.read(), "confirmed") == [(count,) for count in COUNTS[8:]]
