@@ -59,11 +59,12 @@ def with_predictions(rows: DataFrame, models: Mapping[str, Regressor]) -> DataFr
     by_row, scored = by_rule.pop(None, {}), rows
     for ensembles in by_rule.values():
         bucketer, cell = next(iter(ensembles.values())).stages[0], F.array(*BUCKETS).alias("_cell")
-        distinct = bucketer.transform(rows).select(*BUCKETS).distinct().select("*", cell)
-        # A fixed count keeps Spark from merging partitions that are small but take long to score.
-        cells = distinct.repartition(shuffle_partitions(rows.sparkSession), "_cell")
+        cells = bucketer.transform(rows).select(*BUCKETS).distinct().select("*", cell)
         for name, model in ensembles.items():
-            cells = with_prediction(cells, PipelineModel(model.stages[1:]), name)
+            # Each ensemble gets a stage of its own, as taking a cell through one after the other is much slower.
+            # A fixed count keeps Spark from merging partitions that are small but take long to score.
+            dealt = cells.repartition(shuffle_partitions(rows.sparkSession))
+            cells = with_prediction(dealt, PipelineModel(model.stages[1:]), name)
         # Once they are stored, no later action scores them again, and Spark can split the join at a crowded cell.
         estimates = materialize(cells.drop(*BUCKETS), "cell-estimates")
         keyed = bucketer.transform(scored).select(*scored.columns, cell)
