@@ -9,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.session import shuffle_partitions
+from casetide.session import configured, shuffle_partitions
 from casetide.sources.tables import NOTICE_SCHEMA, REPORT_SCHEMA
+from casetide.storage.encoding import plain_numbers
 from casetide.storage.files import Folder
 from casetide.storage.scratch import new_folder
 
 _LEAST_ROWS_PER_FILE = 50_000
+_MOST_OPEN_FILES = 4
 
 
 class _Span(NamedTuple):
@@ -66,7 +68,9 @@ def replay(feed: DataFrame, time: str, inbox: str, deliveries: int = 3) -> Itera
     up_to = F.coalesce(*(F.when(day <= span.last, span.last) for span in spans))
     rows_per_file = max(_LEAST_ROWS_PER_FILE, spans[0].rows // shuffle_partitions(spark))
     files = feed.withColumn("up_to", up_to).write.option("maxRecordsPerFile", rows_per_file)
-    files.parquet(staging.path, partitionBy="up_to")
+    # While a task has fewer files open than this, it need not sort its rows by slice.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES)}):
+        files.options(**plain_numbers(feed)).parquet(staging.path, partitionBy="up_to")
     for span in spans:
         staging.move(f"up_to={span.last}", Folder(spark, inbox))
         yield span.last

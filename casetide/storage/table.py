@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from casetide.keys import LANE, lane_of
 from casetide.session import small_frame
+from casetide.storage.encoding import plain_numbers
 from casetide.storage.files import Folder
 
 RETENTION = dt.timedelta(days=1)
@@ -38,6 +39,7 @@ class Table:
     ``partition`` gives each row's partition as a number or a date, such as its month; the calendar
     must bound how many there are. With a ``schema``, a table that was never written reads as empty.
     Rows are shuffled by partition to be written, unless they come in lanes; `LANE` is not stored.
+    A ``plain`` table is written with `plain_numbers`, which suits rows that only pass through it.
 
     A write may carry the name of its ``batch``. Repeating the latest batch changes nothing, which
     is what a restarted job or stream does. All names are remembered. Plain numbers, such as a stream's,
@@ -55,12 +57,14 @@ class Table:
         schema: StructType | str | None = None,
         partition: Column | None = None,
         retention: dt.timedelta = RETENTION,
+        plain: bool = False,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition = partition
         self._retention = retention.total_seconds()
+        self._plain = plain
         # What this writer has made, with the time since which no current version needs it.
         self._written: dict[str, float | None] = {}
 
@@ -177,13 +181,15 @@ class Table:
         """Write ``rows`` to a new folder and return where each partition's files are."""
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{folder}"
+        options = plain_numbers(rows) if self._plain else {}
         if self._partition is None:
-            rows.drop(LANE).write.parquet(path)
+            rows.drop(LANE).write.options(**options).parquet(path)
             written = {_WHOLE_TABLE: folder}
         else:
             parted = rows.withColumn("part", self._partition).drop(LANE)
             # Rebalancing gives a small partition one file, and still splits a large one over tasks.
-            (parted if lane_of(rows) else parted.hint("rebalance", "part")).write.parquet(path, partitionBy="part")
+            placed = parted if lane_of(rows) else parted.hint("rebalance", "part")
+            placed.write.options(**options).parquet(path, partitionBy="part")
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in self._folder.names(folder)}
         self._written.update(dict.fromkeys(written.values()))
         return written

@@ -57,7 +57,7 @@ class DayMonitor(StreamJob):
         self._outputs = outputs
         self._slack_days = slack_days
         location_schema = "country string, province string, report_date date, confirmed bigint"
-        self._waiting = Table(spark, f"{folder}/waiting", CURRENT_REPORT_SCHEMA)
+        self._waiting = Table(spark, f"{folder}/waiting", CURRENT_REPORT_SCHEMA, plain=True)
         self._locations = Table(spark, f"{folder}/locations", location_schema)
         self._tails = Table(spark, f"{folder}/tails", "country string, date date, change bigint")
 

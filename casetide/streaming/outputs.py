@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions.calendar import month_of
 from casetide.functions.evaluation import computed_once
-from casetide.keys import earlier_rows
+from casetide.keys import LANE, earlier_rows
 from casetide.models.regressors import Regressor, with_prediction
 from casetide.models.training import training_table
 from casetide.operators.alerts import SPIKE_THRESHOLD, above_baseline
@@ -40,7 +40,8 @@ class FeatureLog:
         self.features = Table(spark, f"{folder}/features", FEATURE_SCHEMA, month_of("date"))
 
     def add(self, features: DataFrame, batch: str) -> None:
-        self.features.append(features, batch)
+        # The monitor's partitions are already sized by their rows, so each writes its own months.
+        self.features.append(features.withColumn(LANE, F.spark_partition_id()), batch)
 
 
 class SpikeWatch:
