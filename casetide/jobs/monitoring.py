@@ -36,20 +36,35 @@ _METRICS_SCHEMA = (
 _FIRST_SEEN_SCHEMA = "country string, date date, release_date date"
 
 
-def fit_on_release(archive: DataFrame, release: dt.date, folder: str, trees: TreeSettings = DEFAULT_TREES) -> None:
-    """Fit the three models on the training side of one release in the archive of CSV lines, and save them."""
+def split_release(archive: DataFrame, release: dt.date) -> DataFrame:
+    """The stored training table of one release in the archive of CSV lines, with its ``split``."""
+    return split_by_position(materialize(_training_rows(archive, release), "training"))
+
+
+def fit_on_release(
+    archive: DataFrame,
+    release: dt.date,
+    folder: str,
+    trees: TreeSettings = DEFAULT_TREES,
+    split: DataFrame | None = None,
+) -> None:
+    """Fit the three models on the training side of one release in the archive of CSV lines, and save them.
+
+    Given its `split_release` as ``split``, the release is not parsed again.
+    """
     spark = archive.sparkSession
     with scratch_scope(spark):
-        train, _ = sides(split_by_position(_training_rows(archive, release)))
+        train, _ = sides(split_release(archive, release) if split is None else split)
         ModelStore(spark, f"{folder}/models").save(fit_regressors(train, trees))
         Table(spark, f"{folder}/fitted_on").replace(training_summary(train).withColumn("release_date", F.lit(release)))
 
 
-def evaluate_release(archive: DataFrame, release: dt.date, folder: str) -> None:
+def evaluate_release(archive: DataFrame, release: dt.date, folder: str, split: DataFrame | None = None) -> None:
     """Replace the tables of one release from the saved models; nothing is fitted.
 
     The release of the fit is judged on its held-out side, and any other on the countries and dates
     that no earlier one has. An earlier release is parsed only if this folder has never seen it.
+    The release of the fit is not parsed again if its `split_release` is given as ``split``.
     """
     spark = archive.sparkSession
     models, fitted_on = ModelStore(spark, f"{folder}/models").load(), Table(spark, f"{folder}/fitted_on").read()
@@ -62,9 +77,12 @@ def evaluate_release(archive: DataFrame, release: dt.date, folder: str) -> None:
     names = ("metrics", "predictions", "importance", "chart")
     tables = {name: PublishedTable(spark, f"{folder}/releases/{release}/{name}") for name in names}
     with scratch_scope(spark):
-        own = _training_rows(archive, release)
-        added = _note_added(first_seen, own, release)
-        test = sides(split_by_position(own))[1] if release == fitted_on.first().release_date else added
+        if release == fitted_on.first().release_date:
+            own = split_release(archive, release) if split is None else split
+            _note_added(first_seen, own.select("country", "date"), release)
+            _, test = sides(own)
+        else:
+            test = _note_added(first_seen, _training_rows(archive, release), release)
         tables["predictions"].replace(predict_all(models, test))
         tables["chart"].replace(first_predictions(models.get(BOOSTED), test))
     importance = feature_ranking(spark, models.get(BOOSTED))
@@ -83,14 +101,20 @@ def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_rows(archive: DataFrame, release: dt.date) -> DataFrame:
-    return materialize(training_table(with_trend_features(release_panel(archive, release))), "training")
+    return training_table(with_trend_features(release_panel(archive, release)))
 
 
 def _note_added(first_seen: Table, rows: DataFrame, release: dt.date) -> DataFrame:
-    """Record and return the release's ``rows`` whose country and date no earlier release has."""
+    """Record and return the release's ``rows`` whose country and date no earlier release has.
+
+    A country's earlier dates come as one array, which the calendar bounds. The rows then stay in the partitions
+    and the order in which their features were derived, and only the added ones are written.
+    """
     name = str(release)
     earlier = first_seen.read([other for other in first_seen.partitions() if other < name])
-    added = materialize(rows.join(earlier.hint("merge"), ["country", "date"], "left_anti"), "added-rows")
+    seen = earlier.groupBy("country").agg(F.collect_list("date")).toDF("seen_country", "seen_dates")
+    is_seen = (F.col("country") == F.col("seen_country")) & F.array_contains("seen_dates", F.col("date"))
+    added = materialize(rows.join(seen.hint("merge"), is_seen, "left_anti"), "added-rows")
     keys = added.select("country", "date", F.lit(release).alias("release_date"))
     first_seen.replace(keys, None if first_seen.has_applied(name) else name, partitions=[name])
     return added

@@ -14,7 +14,7 @@ from casetide.models.trees import DEFAULT_TREES, TreeSettings, error_curve, feat
 from casetide.operators.releases import release_dates
 from casetide.plans.inputs import sheet_features, stored_training
 from casetide.sources.tables import read_csv_archive
-from casetide.storage.scratch import new_folder
+from casetide.storage.scratch import new_folder, scratch_scope
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +148,11 @@ def saved_model_monitoring(
     archive, folder = read_csv_archive(spark, data_dir), folder or new_folder(spark, "monitoring")
     releases = release_dates(archive)
     if releases:
-        monitoring.fit_on_release(archive, releases[0], folder, trees)
-    for release in releases:
+        with scratch_scope(spark):
+            oldest = monitoring.split_release(archive, releases[0])
+            monitoring.fit_on_release(archive, releases[0], folder, trees, oldest)
+            monitoring.evaluate_release(archive, releases[0], folder, oldest)
+    for release in releases[1:]:
         monitoring.evaluate_release(archive, release, folder)
     return monitoring.read_metrics(spark, folder)
 
